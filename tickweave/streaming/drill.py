@@ -1,0 +1,86 @@
+"""A recovery drill for the candle consumer.
+
+Whether a load is really safe to repeat depends on the cluster's storage and output committer. The drill loads a copy
+of the topic into a scratch warehouse there, and breaks the consumer at the two moments that matter.
+"""
+
+import logging
+import math
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickweave.functions.numbers import is_finite
+from tickweave.sources.files import scratch_folder
+from tickweave.sources.inputs import read_history, read_input
+from tickweave.sources.topics import FolderTopic
+from tickweave.sources.warehouse import HISTORICAL_DATA, INITIAL_LOAD, LOAD_ID, Warehouse
+from tickweave.streaming.consumer import Consumer
+from tickweave.streaming.feeds import HISTORICAL, SENDING_ORDER
+
+log = logging.getLogger(__name__)
+
+BATCHES = 3
+
+
+class FailingConsumer(Consumer):
+    """A candle consumer that breaks at its ``batch``-th batch, either before or after storing it."""
+
+    def __init__(self, warehouse: Warehouse, batch: int, after_storing: bool):
+        super().__init__(warehouse, HISTORICAL)
+        self.batches_left = batch
+        self.after_storing = after_storing
+        self.broke = False
+
+    def store(self, batch: DataFrame, load_id: str) -> None:
+        self.batches_left -= 1
+        if self.batches_left or self.after_storing:
+            super().store(batch, load_id)
+        if not self.batches_left:
+            self.broke = True
+            raise OSError(f"Load {load_id} was broken off by the recovery drill")
+
+    def run_until_broken(self, topic: FolderTopic) -> None:
+        """Run up to the planned fault and report it. Any other failure is raised."""
+        try:
+            self.run(topic)
+        except StreamingQueryException:
+            if not self.broke:
+                raise
+            moment = "after" if self.after_storing else "before"
+            log.warning("A load failed %s its rows were stored; progress was not advanced", moment)
+
+
+def replay_topic(messages: DataFrame, batches: int = BATCHES) -> FolderTopic:
+    """Copy messages to a scratch topic that hands them out in about ``batches`` batches."""
+    files = max(batches, messages.rdd.getNumPartitions())
+    topic = FolderTopic("replay", scratch_folder(messages.sparkSession), math.ceil(files / batches))
+    messages.repartitionByRange(files, *SENDING_ORDER).write.parquet(topic.path)
+    return topic
+
+
+def consume_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the candle topic onto the history through a stop, a failed load and restarts; count the rows per pair."""
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(HISTORICAL_DATA)
+    table.append(read_history(spark, data_dir), INITIAL_LOAD)
+    topic = replay_topic(read_input(spark, data_dir, HISTORICAL.input_table))
+
+    FailingConsumer(warehouse, batch=1, after_storing=True).run_until_broken(topic)
+    FailingConsumer(warehouse, batch=2, after_storing=False).run_until_broken(topic)
+    Consumer(warehouse, HISTORICAL).run(topic)
+    # This last start finds nothing new.
+    Consumer(warehouse, HISTORICAL).run(topic)
+
+    return (
+        table.read_loads()
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(LOAD_ID) != INITIAL_LOAD).alias("appended"),
+            F.count_distinct("timestamp").alias("candles"),
+            F.count_if(is_finite(F.col("close"))).alias("priced"),
+            F.max("timestamp").alias("last_timestamp"),
+        )
+    )
