@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickweave import schemas
+from tickweave.sources.topics import FolderTopic
+from tickweave.sources.warehouse import Table
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -85,3 +88,16 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     columns = [column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(columns, table.column_names).sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def files_of(table: Table) -> set[Path]:
+    """A table's data files. Every write gives its files new names."""
+    return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def deliver(topic: FolderTopic, rows: list[tuple]) -> None:
+    """Put messages on a topic with the offsets that they already have, as one file that appears at once."""
+    folder = Path(topic.path)
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schemas.MESSAGES), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")

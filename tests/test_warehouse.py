@@ -1,0 +1,129 @@
+"""Tables, topics and the shared folder."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from tests.support import at, files_of, rows_of
+from tickweave.jobs.setup import create_tables
+from tickweave.session import session_settings, shared_folder
+from tickweave.sources.files import scratch_folder
+from tickweave.sources.inputs import input_topic, read_history
+from tickweave.sources.topics import Topics, envelope, from_kafka_records, to_kafka_records
+from tickweave.sources.warehouse import HISTORICAL_DATA, MARKET_DATA, TableSpec, Warehouse
+
+NOTES = TableSpec("notes", "key int, note string, part int", "part", key=("key",))
+CANDLES = "id string, timestamp timestamp, close double, ingestion_timestamp timestamp, partition_date date"
+
+
+def candles(spark, *days, pair="A-USD"):
+    return spark.createDataFrame([(pair, at(days=day), 1.0, None, at(days=day).date()) for day in days], CANDLES)
+
+
+def test_a_repeated_load_replaces_itself(spark, warehouse):
+    table = warehouse.table(HISTORICAL_DATA)
+    for load_id in ("first", "second", "second"):
+        table.append(candles(spark, 0, 1), load_id)
+    assert rows_of(table.read_loads(), "load_id") == [("first",), ("first",), ("second",), ("second",)]
+    assert table.read([at().date()]).count() == 2
+    assert table.read().dtypes == candles(spark).dtypes == read_history(spark, warehouse.folder).dtypes
+
+
+def test_setup_finds_the_files_of_an_earlier_process(spark, warehouse):
+    warehouse.table(HISTORICAL_DATA).append(candles(spark, 0, 1), "first")
+    spark.sql(f"DROP TABLE {warehouse.qualified(HISTORICAL_DATA.name)}")
+    reopened = Warehouse(spark, warehouse.folder.rpartition("/")[0], warehouse.dataset)
+    assert [table.read().count() for table in create_tables(reopened)] == [0, 2]
+
+
+def test_a_load_without_a_required_value_fails_whole(spark, warehouse):
+    table = warehouse.table(HISTORICAL_DATA)
+    with pytest.raises(PySparkException, match="historical_data.id is required"):
+        table.append(candles(spark, 0).union(candles(spark, 1, pair=None)), "first")
+    assert table.read().isEmpty()
+
+
+def test_snapshot_files_are_clustered_by_currency(spark, warehouse):
+    table = warehouse.table(MARKET_DATA)
+    rows = [("X", str(number * 7 % 10), str(number * 3 % 4), *[None] * 6, at(days=number % 2).date()) for number in range(99)]
+    table.append(spark.createDataFrame(rows, table.schema), "first")
+    assert len(files_of(table)) == 2
+    for path in files_of(table):
+        currencies = [(row["base_currency"], row["quote_currency"]) for row in pq.ParquetFile(path).read().to_pylist()]
+        assert currencies == sorted(currencies)
+
+
+def test_an_upsert_leaves_other_partitions_alone(spark, warehouse):
+    table = warehouse.table(NOTES)
+    table.upsert(spark.createDataFrame([(1, "old", 0), (2, "old", 0), (3, "old", 1)], NOTES.schema))
+    untouched = {path for path in files_of(table) if path.parent.name == "part=1"}
+    table.upsert(spark.createDataFrame([(2, "new", 0), (4, "new", 2)], NOTES.schema))
+    assert rows_of(table.read()) == [(1, "old", 0), (2, "new", 0), (3, "old", 1), (4, "new", 2)]
+    assert untouched and untouched <= files_of(table)
+
+
+def test_a_merge_that_dies_while_swapping_is_completed_later(spark, warehouse, monkeypatch):
+    table = warehouse.table(NOTES)
+    table.upsert(spark.createDataFrame([(1, "old", 0), (2, "old", 0)], NOTES.schema))
+
+    def die_after_dropping_the_partition(rows):
+        for path in files_of(table):
+            path.unlink()
+        raise OSError("out of power")
+
+    monkeypatch.setattr(table, "_insert", die_after_dropping_the_partition)
+    with pytest.raises(OSError, match="out of power"):
+        table.upsert(spark.createDataFrame([(2, "new", 0)], NOTES.schema))
+
+    reopened = warehouse.table(NOTES)
+    reopened.upsert(spark.createDataFrame([(3, "newer", 0)], NOTES.schema))
+    assert rows_of(reopened.read()) == [(1, "old", 0), (2, "new", 0), (3, "newer", 0)]
+
+
+def test_folder_topic_offsets_rise_and_keys_stay_on_one_partition(spark, topics):
+    for sending in ("first", "second"):
+        rows = spark.range(30).select(*envelope(F.lit(at()), (F.col("id") % 5).cast("string"), F.lit(sending)))
+        assert topics.market.publish(rows) == 30
+    stored = rows_of(topics.market.read(spark), "msg_offset", "msg_value", "msg_key", "msg_partition")
+    assert len({offset for offset, *_ in stored}) == 60
+    assert [value for _, value, *_ in stored] == [b"first"] * 30 + [b"second"] * 30
+    assert len({(key, partition) for *_, key, partition in stored}) == 5
+
+
+def test_kafka_topics_are_wired_to_the_connector(spark, topics):
+    historical = Topics.on_kafka("broker:9092", "ticks", batch_size=100).historical
+    assert historical.writer_options()["topic"] == historical.reader_options()["subscribe"] == "ticks-historical"
+    assert historical.writer_options()["kafka.acks"] == "all"
+    assert historical.reader_options().items() >= {("startingOffsets", "earliest"), ("maxOffsetsPerTrigger", "100")}
+
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    read = from_kafka_records(spark.createDataFrame([(b"k", b"v", "ticks", 2, 7, at())], schema))
+    assert read.dtypes == topics.market.read(spark).dtypes
+    assert rows_of(read) == [(7, 2, at(), b"k", b"v")]
+    assert rows_of(to_kafka_records(read), "key", "value") == [(b"k", b"v")]
+
+
+def test_a_missing_input_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="candle_messages"):
+        input_topic(spark, str(tmp_path), "candle_messages")
+
+
+def test_scratch_space_lies_in_the_shared_folder(spark):
+    assert Path(scratch_folder(spark)).parent == Path(shared_folder(spark))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/x/"})) == "hdfs:/x"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_write_puts_back_the_callers_settings(spark, warehouse):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        warehouse.overwrite("result", candles(spark, 0), partition_by="partition_date")
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"

@@ -7,7 +7,11 @@ TOP_PRODUCTS = 20
 MARKET_TOPIC = "market-data"
 DATASET = "market"
 CONSUMER_GROUP_SUFFIX = "consumer"
+
+# A running stream stores a batch this often. A backlog is worked off in batches of at most these sizes.
 FLUSH_SECONDS = 60
+MESSAGES_PER_BATCH = 10_000_000
+FILES_PER_BATCH = 1000
 
 BACKFILL_DAYS = 365
 REQUEST_DAYS = 7

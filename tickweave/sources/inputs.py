@@ -35,5 +35,7 @@ def input_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
 
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:
-    folder = f"{data_dir}/{name}"
-    return folder if exists(spark, folder) else f"{folder}.parquet"
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
-from tickweave.defaults import MARKET_TOPIC
+from tickweave.defaults import FILES_PER_BATCH, MARKET_TOPIC, MESSAGES_PER_BATCH
 from tickweave.sources.files import exists, scratch_folder
 
 HISTORICAL_SUFFIX = "-historical"
@@ -56,7 +56,7 @@ class FolderTopic:
 
     name: str
     path: str
-    files_per_batch: int = 1000
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds."""
@@ -97,7 +97,7 @@ class KafkaTopic:
 
     name: str
     servers: str
-    messages_per_batch: int = 10_000_000
+    messages_per_batch: int = MESSAGES_PER_BATCH
 
     def writer_options(self) -> dict[str, str]:
         """Options of Spark's Kafka sink."""
@@ -143,14 +143,14 @@ class Topics:
     historical: Topic
 
     @classmethod
-    def on_kafka(cls, servers: str, name: str = MARKET_TOPIC, **options: int) -> "Topics":
-        """Both topics on a Kafka cluster. ``options`` go to :class:`KafkaTopic`."""
-        return cls(*(KafkaTopic(topic, servers, **options) for topic in (name, name + HISTORICAL_SUFFIX)))
+    def on_kafka(cls, servers: str, name: str = MARKET_TOPIC, batch_size: int = MESSAGES_PER_BATCH) -> "Topics":
+        """Both topics on a Kafka cluster."""
+        return cls(*(KafkaTopic(topic, servers, batch_size) for topic in (name, name + HISTORICAL_SUFFIX)))
 
     @classmethod
-    def in_folder(cls, root: str, name: str = MARKET_TOPIC, **options: int) -> "Topics":
-        """Both topics as folders under ``root``. ``options`` go to :class:`FolderTopic`."""
-        return cls(*(FolderTopic(topic, f"{root}/{topic}", **options) for topic in (name, name + HISTORICAL_SUFFIX)))
+    def in_folder(cls, root: str, name: str = MARKET_TOPIC, batch_size: int = FILES_PER_BATCH) -> "Topics":
+        """Both topics as folders under ``root``."""
+        return cls(*(FolderTopic(topic, f"{root}/{topic}", batch_size) for topic in (name, name + HISTORICAL_SUFFIX)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Topics":

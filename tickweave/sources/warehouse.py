@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tickweave import schemas
 from tickweave.defaults import DATASET
 from tickweave.session import cached, session_settings
-from tickweave.sources.files import exists, is_flag_raised, scratch_folder, set_flag
+from tickweave.sources.files import absolute, exists, is_flag_raised, scratch_folder, set_flag
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, dataset: str = DATASET):
         self.spark = spark
         self.dataset = dataset
-        self.folder = f"{root.rstrip('/')}/{dataset}"
+        self.folder = absolute(spark, f"{root}/{dataset}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}` LOCATION {{folder}}", folder=self.folder)
 
     @classmethod
