@@ -10,7 +10,8 @@ from tests.support import at, candle
 BAD_CLOSES = (None, math.nan, math.inf, -math.inf, 0.0, -3.0)
 BAD_NUMBERS = (None, "", "n/a", "1,204.50", "NaN", "1e999", "1d", "0x10", True, [1], {"value": 1})
 BAD_DOCUMENTS = (None, "", "null", "7", "<html>", '{"id": "A-USD"', '[{"id": "A-USD"}]', '{"id": "A-USD"} tail', "{}")
-INSTANTS = ("2025-02-04T03:05:40.570720", "2025-02-04T23:30:00-02:00", "2025-02-05T00:00:00Z", "2025-02-04", "soon", None)
+BAD_INSTANTS = ("2025-02-04", "soon", None)
+INSTANTS = ("2025-02-04T03:05:40.570720", "2025-02-04T23:30:00-02:00", "2025-02-05T00:00:00Z", *BAD_INSTANTS)
 FOLLOWERS = ("A-USD", "a-usd", " A-USD", "B-C-USD", "Ø-USD", "￮-USD", "\U0001f600-USD")
 LONERS = ("L1-USD", "L2-EUR", "L3-USD", "NODASH")
 PRODUCTS = ("BTC-USD", *FOLLOWERS, *LONERS, *(f"P{number}-USD" for number in range(18)))
@@ -52,7 +53,8 @@ def _history(dice: random.Random) -> list[tuple]:
     points += [("TICK-USD", at(days=1, microseconds=step - 2), 2.0 + step) for step in range(5)]
     points += [("BTC-USD", at(days=40, minutes=1), dice.choice([1.0, 2.0, None])) for _ in range(1500)]
     points += [("BTC-USD", at(days=40, hours=23), close) for pair, time, close in points[:240] if time == at(days=40)]
-    points += [(pair, time, close and close * dice.choice([1, 1.001])) for pair, time, close in dice.sample(points[:2000], 300)]
+    repeated = dice.sample(points[:2000], 300)
+    points += [(pair, time, close and close * dice.choice([1, 1.001])) for pair, time, close in repeated]
     loads = (None, at(days=100), at(days=103), at(days=103, microseconds=1), at(days=110))
     return [(*point, dice.choice(loads), dice.choice([None, at().date(), at(days=1).date()])) for point in points]
 
@@ -93,11 +95,13 @@ def _candle_values(dice: random.Random) -> list[dict]:
     """Hourly candles over a weekend, each sent several times with other closes, and some far apart."""
     times = [at(days=6, hours=hour) for hour in range(16, 34)] + [at(days=-20 * step) for step in range(6)]
     values = [
-        candle(pair, dice.choice(times), _number(dice, dice.randint(95, 105)), ingestion_timestamp=dice.choice(INSTANTS))
+        candle(pair, dice.choice(times), _number(dice, dice.randint(95, 105)))
+        | {"ingestion_timestamp": dice.choice(INSTANTS)}
         for pair in dice.choices(["BTC-USD", "A-USD", "Ø-USD", "", 5, None], [8, 6, 3, 1, 1, 1], k=300)
     ]
     odd_times = (0, -1, 1.5, "1704067200", " 1704067200 ", "", None, "soon", 9_999_999_999, 1_704_067_200_000, 10**30)
-    values += [{"id": "A-USD", "timestamp": time, "close": 7, "trace": {"id": "inner"}, "note": ""} for time in odd_times]
+    undeclared = {"trace": {"id": "inner"}, "note": ""}
+    values += [{"id": "A-USD", "timestamp": time, "close": 7, **undeclared} for time in odd_times]
     return [_without_some(dice, value) for value in values]
 
 
@@ -139,7 +143,8 @@ def _listings(dice: random.Random) -> list[tuple]:
     rows = []
     for run in range(3):
         entries = [
-            {"id": f"{base}-{quote}", "base_currency": base, "quote_currency": quote, "quote_increment": _number(dice, 0.01)}
+            {"id": f"{base}-{quote}", "base_currency": base, "quote_currency": quote}
+            | {"quote_increment": _number(dice, 0.01)}
             for base, quote in pairs
         ]
         entries += [{"id": pair, "quote_currency": "USD", "status": 1} for pair in ("", None, 5)]
@@ -159,21 +164,24 @@ def _answers(dice: random.Random, field: str) -> list[tuple]:
             body = json.dumps(_without_some(dice, {field: _number(dice, dice.randint(1, 5)), "other": "1"}))
             status = dice.choice([200] * 40 + [None, 404, 429, 500])
             run_time = at(hours=13 * run, microseconds=7)
-            rows.append((run_time, product, run_time, status, body if dice.random() > 0.06 else dice.choice(BAD_DOCUMENTS)))
+            landed = body if dice.random() > 0.06 else dice.choice(BAD_DOCUMENTS)
+            rows.append((run_time, product, run_time, status, landed))
     return [(number, *row) for number, row in enumerate(rows)]
 
 
 def _candle_answers(dice: random.Random) -> list[tuple]:
     def entry() -> list:
         time = _number(dice, int(at(hours=dice.randrange(48)).timestamp()))
-        return [time, dice.choice([1, 1, 1, 0]), 9, dice.randint(1, 10), _number(dice, 2.5e-1 * dice.randint(3, 30)), dice.randint(-1, 5)]
+        low, opening, close = dice.choice([1, 1, 1, 0]), dice.randint(1, 10), _number(dice, dice.randint(3, 30) / 4)
+        return [time, low, 9, opening, close, dice.randint(-1, 5)]
 
     arrays = [[entry() for _ in range(12)] for _ in range(14)]
-    arrays += [[], [entry()[:5]], [entry()[:3], entry()], [entry(), None], [entry(), "text"], [[*entry(), 1]], [[-5] * 6]]
+    arrays += [[], [entry()[:5]], [entry()[:3], entry()], [entry(), None], [entry(), "text"]]
+    arrays += [[[*entry(), 1]], [[-5] * 6]]
     bodies = [json.dumps(array) for array in arrays] + list(BAD_DOCUMENTS)
-    return [
-        (number, at(days=number % 2), pair, at(), at(days=7), granularity, at(days=dice.choice([100, 120])), status, body)
-        for number, body in enumerate(bodies)
-        for pair, granularity in [(dice.choice(["BTC-USD", "NEW-USD"]), dice.choice([60, 3600]))]
-        for status in [{0: None, 1: 429}.get(number, 200)]
-    ]
+    rows = []
+    for number, body in enumerate(bodies):
+        pair, granularity = dice.choice(["BTC-USD", "NEW-USD"]), dice.choice([60, 3600])
+        fetched_at, status = at(days=dice.choice([100, 120])), {0: None, 1: 429}.get(number, 200)
+        rows.append((number, at(days=number % 2), pair, at(), at(days=7), granularity, fetched_at, status, body))
+    return rows

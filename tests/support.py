@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickweave import schemas
+from tickweave.sources.tables import Table
 from tickweave.sources.topics import FolderTopic
-from tickweave.sources.warehouse import Table
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -48,7 +48,8 @@ def write_inputs(folder: Path, **tables: list[tuple]) -> str:
 def messages(*values: dict | bytes | None, first_offset: int = 0) -> list[tuple]:
     """Topic rows for some values, sent one second apart on one partition."""
     encoded = (json.dumps(value).encode() if isinstance(value, dict) else value for value in values)
-    return [(offset, 0, at(days=400, seconds=offset), None, value) for offset, value in enumerate(encoded, first_offset)]
+    numbered = enumerate(encoded, first_offset)
+    return [(offset, 0, at(days=400, seconds=offset), None, value) for offset, value in numbered]
 
 
 def candle(pair: str, time: datetime, close: object, **fields: object) -> dict:
@@ -85,7 +86,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = [column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table]
+    instant = pa.timestamp("us", "UTC")
+    columns = [column.cast(instant) if pa.types.is_timestamp(column.type) else column for column in table]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return pa.table(columns, table.column_names).sort_by([(field.name, "ascending") for field in exact_first])
 

@@ -32,12 +32,13 @@ def test_from_landed_responses_to_metrics(spark, awkward_dir, warehouse, tmp_pat
     run(spark, f"live live_products {queue} {store} --once")
     run(spark, f"transform {store}")
     run(spark, f"plan-repairs {store} --days 7")
-    run(spark, f"query dashboard_trading_activity --data-dir {warehouse.folder} --set limit=1 --output {tmp_path}/chart")
+    chart = f"{tmp_path}/chart"
+    run(spark, f"query dashboard_trading_activity --data-dir {warehouse.folder} --set limit=1 --output {chart}")
 
     assert spark.table(warehouse.qualified("market_data")).count() == 6
     assert spark.table(warehouse.qualified("live_products")).groupBy().sum("messages").first()[0] == 6
     assert rows_of(warehouse.read_result("repair_requests"), "id", "chunk") == [("BTC-USD", 0), ("NEW-USD", 0)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/chart"), "position", "share") == [(1, 1.0)]
+    assert rows_of(spark.read.parquet(chart), "position", "share") == [(1, 1.0)]
     expected = run_sql(awkward_dir, over("(FROM backfilled_history WHERE landed)", PRICE_INDICES))
     assert_same_rows(warehouse.read_result("price_indices").drop("partition_date"), expected.drop("partition_date"))
 

@@ -1,11 +1,14 @@
 """Decoding and loading. The messages, including the corrupted ones, are made up for the tests."""
 
+from functools import partialmethod
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, candle, deliver, messages, rows_of
+from tests.support import at, candle, deliver, files_of, messages, rows_of
 from tickweave import schemas
 from tickweave.quality.messages import quarantine_bad_messages, quarantine_samples
+from tickweave.sources.tables import Table
 from tickweave.streaming.consumer import Consumer, consume, load_account
 from tickweave.streaming.drill import FailingConsumer
 from tickweave.streaming.feeds import HISTORICAL, MARKET, decode_candles, decode_market
@@ -29,8 +32,8 @@ def test_currencies_come_from_the_id_only_if_the_base_field_is_absent(spark):
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    values = [b"\xff{}", {"timestamp": "x"}, {"id": "A", "timestamp": ""}, {"id": "A", "timestamp": 1.5}, candle("A", at(), "?")]
-    found = decoded(spark, decode_candles, values, "reason")
+    values = [b"\xff{}", {"timestamp": "x"}, {"id": "A", "timestamp": ""}, {"id": "A", "timestamp": 1.5}]
+    found = decoded(spark, decode_candles, [*values, candle("A", at(), "?")], "reason")
     assert found == [("undecodable",), ("missing_id",), ("missing_timestamp",), ("bad_timestamp",), (None,)]
 
 
@@ -82,6 +85,15 @@ def test_a_running_consumer_picks_up_new_messages(warehouse, topics):
         query.stop()
 
 
+def test_a_stream_compacts_its_tables_from_time_to_time(warehouse, topics, monkeypatch):
+    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, max_files=1))
+    consumer = Consumer(warehouse, MARKET)
+    for offset, files in enumerate([1, 2, 1]):
+        deliver(topics.market, messages({"id": "A"}, first_offset=offset))
+        assert consumer.run(topics.market, RunOptions(batches_per_compaction=3)).count() == offset + 1
+        assert len(files_of(consumer.table)) == files
+
+
 def test_quarantine_keeps_everything_and_samples_five_per_reason(spark, inputs, warehouse):
     folder = inputs(market_messages=messages(*[b"junk"] * 8, {}))
     quarantine = quarantine_bad_messages(spark, folder, warehouse=warehouse)

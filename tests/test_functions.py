@@ -30,11 +30,13 @@ def applied(spark, function, cases):
 def test_numbers_are_plain_finite_decimals(spark):
     cases = {"12.5": 12.5, " -1.5e-3 ": -0.0015, ".5": 0.5, "7.": 7.0, "+2": 2.0}
     cases |= dict.fromkeys(["", "NaN", "inf", "1e999", "1,204.50", "1_000", "1d", "0x1p3", "12.3.4", "1\n", None])
+    cases |= dict.fromkeys([" ", "-", ".", "e5", "1e", "1 2", "--1"])
     assert applied(spark, parse_number, cases) == cases
 
 
 def test_integers_fit_in_64_bits(spark):
     cases = {" 42 ": 42, "-7": -7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "1.5", "1e3", "first"])
+    cases |= dict.fromkeys(["", "-", "1 2", "1-", "\t1"])
     assert applied(spark, parse_integer, cases) == cases
 
 
@@ -63,9 +65,8 @@ def test_calendar_arithmetic_floors_before_the_epoch(spark):
 
 def test_only_one_whole_object_is_an_object(spark):
     cases = dict.fromkeys(["{}", ' {"id": "A"}\n', '{"id": NaN}', '{"other": [1, {"id": 2}]}'], True)
-    cases |= dict.fromkeys(
-        ["", "null", "5", '"text"', '[{"id": "A"}]', "{'id': 'A'}", '{"id": "A"', '{"id": "A"} x', "{},{}", "{}]}", None], False
-    )
+    cases |= dict.fromkeys([None, "", "null", "5", '"text"', '[{"id": "A"}]'], False)
+    cases |= dict.fromkeys(["{'id': 'A'}", '{"id": "A"', '{"id": "A"} x', "{},{}", "{}]}"], False)
     parsed = with_json(texts(spark, cases), F.col("text"), object_with(["id"]))
     assert dict(rows_of(parsed.select("text", F.col("json").isNotNull().alias("read")))) == cases
 

@@ -7,6 +7,7 @@ from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, at, candle, deliver, files_of, messages, rows_of, run_sql
 from tickweave import schemas
 from tickweave.sources.inputs import read_input
+from tickweave.sources.tables import Load
 from tickweave.streaming import sql
 from tickweave.streaming.bursts import SendingBursts
 from tickweave.streaming.dedup import CandleVersions
@@ -33,7 +34,7 @@ FINAL_RESULTS = {
 def store(job, number, *values):
     """Hand a job one batch of values that were sent after those of all batches with a lower number."""
     batch = job.warehouse.spark.createDataFrame(messages(*values, first_offset=1000 * number), schemas.MESSAGES)
-    job.store(batch, str(number))
+    job.store(batch, Load(str(number)))
     return job.result()
 
 
@@ -76,7 +77,7 @@ def test_passed_versions_are_never_rewritten(warehouse):
     assert before < files_of(job.table)
 
 
-def test_a_revision_withdraws_an_alert_across_a_week_border(warehouse):
+def test_a_revision_withdraws_an_alert_across_a_month_border(warehouse):
     job = LivePriceAlerts(warehouse)
     assert store(job, 0, candle("A", at(), 110)).isEmpty()
     assert rows_of(store(job, 1, candle("A", at(hours=-1), 100)), "timestamp", "direction") == [(at(), "up")]
@@ -84,26 +85,37 @@ def test_a_revision_withdraws_an_alert_across_a_week_border(warehouse):
     assert rows_of(job.table.read(), "withdrawn") == [(True,)]
 
 
+def test_an_alert_that_stands_is_not_raised_again(warehouse):
+    job = LivePriceAlerts(warehouse)
+    store(job, 0, candle("A", at(), 100), candle("A", at(hours=1), 90))
+    store(job, 1, candle("A", at(hours=1), 90), candle("A", at(hours=2), 91))
+    assert rows_of(job.table.stored(), "timestamp", "direction") == [(at(hours=1), "down")]
+
+
 def test_a_late_benchmark_candle_corrects_the_other_pairs(warehouse):
     job = LiveBeta(warehouse, benchmark="M")
     own = [candle("A", at(hours=hour), close) for hour, close in ((-1, 8), (0, 12), (1, 6))]
-    assert rows_of(store(job, 0, *own, candle("M", at(), 10), candle("M", at(hours=1), 7.5)), "beta") == [(None,), (None,)]
-    assert rows_of(store(job, 1, candle("M", at(hours=-1), 8)), "id", "matches", "beta") == [("A", 2, 2.0), ("M", 2, 1.0)]
+    early = store(job, 0, *own, candle("M", at(), 10), candle("M", at(hours=1), 7.5))
+    assert rows_of(early, "beta") == [(None,), (None,)]
+    corrected = store(job, 1, candle("M", at(hours=-1), 8))
+    assert rows_of(corrected, "id", "matches", "beta") == [("A", 2, 2.0), ("M", 2, 1.0)]
 
 
 def test_a_late_candle_corrects_the_next_seven_and_no_others(warehouse):
     job = LiveVolatility(warehouse)
     store(job, 0, *(candle("A", at(weeks=3 * step), 1) for step in range(20)))
-    before = files_of(job.table)
+    before = set(rows_of(job.table.stored(), "timestamp", "written_at"))
     result = store(job, 1, candle("A", at(weeks=16), 2))
     assert [spread for _, spread in rows_of(result, "timestamp", "price_range_7d")] == [0] * 6 + [100] * 8 + [0] * 7
-    assert len(before - files_of(job.table)) == 7
+    written = set(rows_of(job.table.stored(), "timestamp", "written_at")) - before
+    assert sorted(time for time, _ in written) == [at(weeks=week) for week in (16, *range(18, 37, 3))]
 
 
 def test_a_late_message_joins_two_bursts(spark, warehouse):
     job = SendingBursts(warehouse)
     value = messages(candle("A", at(), 1))[0][-1]
     for load_id, minutes in (("first", (-30, 30)), ("second", (0,))):
-        job.store(spark.createDataFrame([(0, 0, at(minutes=minute), None, value) for minute in minutes], schemas.MESSAGES), load_id)
+        sent = [(0, 0, at(minutes=minute), None, value) for minute in minutes]
+        job.store(spark.createDataFrame(sent, schemas.MESSAGES), Load(load_id))
         assert job.result().count() == len(minutes)
     assert rows_of(job.result()) == [("A", at(minutes=-30), at(minutes=30), 3, 1, at(), at())]

@@ -78,7 +78,8 @@ def test_transform_replaces_its_tables_and_previews_them(spark, inputs, warehous
     transform_all_metrics(spark, folder, warehouse=warehouse)
     with caplog.at_level(logging.INFO, "tickweave"):
         assert_same_rows(transform_all_metrics(spark, folder, settings=settings, warehouse=warehouse), unwritten)
-    stored = {name: spark.table(warehouse.qualified(name)) for name in ("price_indices", "volatility_metrics", "beta_metrics")}
+    names = ("price_indices", "volatility_metrics", "beta_metrics")
+    stored = {name: spark.table(warehouse.qualified(name)) for name in names}
     assert [table.count() for table in stored.values()] == [12, 12, 10]
     assert "volatility_2d" in stored["volatility_metrics"].columns
     assert "beta_3d" in stored["beta_metrics"].columns
@@ -96,8 +97,8 @@ def test_transform_replaces_its_tables_and_previews_them(spark, inputs, warehous
     ],
 )
 def test_a_refresh_touches_only_what_a_load_affects(spark, warehouse, delivery, rows_affected):
-    old = history(spark, [(pair, at(days=10 * step), 1.0 + step % 4, at(days=400)) for pair in "AB" for step in range(30)])
-    new = history(spark, [delivery])
+    rows = [(pair, at(days=10 * step), 1.0 + step % 4, at(days=400)) for pair in "AB" for step in range(30)]
+    old, new = history(spark, rows), history(spark, [delivery])
     assert affected_metrics(refresh_metrics(warehouse, old, "old"), new, "new").count() == rows_affected
 
     refreshed = refresh_metrics(warehouse, new, "new")

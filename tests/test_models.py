@@ -89,8 +89,8 @@ def test_quantiles_are_within_their_rank_error(spark, folder):
 
 
 def test_distinct_counts_are_close(spark, folder):
-    loads = "SELECT id, timestamp, date_trunc('month', timezone('UTC', ingestion_timestamp))::DATE AS month FROM historical_data"
-    rows = run_sql(folder, loads).to_pandas().dropna()
+    loaded_in = "date_trunc('month', timezone('UTC', ingestion_timestamp))::DATE"
+    rows = run_sql(folder, f"SELECT id, timestamp, {loaded_in} AS month FROM historical_data").to_pandas().dropna()
     found = approx_distinct_candles(spark, folder).collect()
     assert {row.month: row.row_count for row in found} == rows["month"].value_counts().to_dict()
     for row in found:
@@ -163,7 +163,8 @@ def test_huber_fit_copes_with_wild_values_on_both_sides(seed):
 def test_garch_beats_every_point_of_a_coarse_grid(spark, folder):
     returns = return_matrix(folder)
     found = garch_volatility(spark, folder).collect()
-    assert {row.id: row.days for row in found} == returns.count()[(returns.count() >= 60) & (returns.abs().max() > 0)].to_dict()
+    fitted = (returns.count() >= 60) & (returns.abs().max() > 0)
+    assert {row.id: row.days for row in found} == returns.count()[fitted].to_dict()
     grid = [(alpha / 20, beta / 20) for alpha in range(20) for beta in range(20 - alpha)]
     for row in found:
         series = returns[row.id].dropna().tolist()
@@ -267,5 +268,5 @@ def test_regimes_recover_a_planted_storm(spark, inputs):
 
     found = [regime == "stormy" for _, regime in rows_of(market_regime_days(spark, folder), "day", "regime")]
     assert np.mean(np.equal(found, stormy)) > 0.95
-    suits = {(pair, regime): better for pair, regime, better in rows_of(market_regimes(spark, folder), "id", "regime", "suits_better")}
+    suits = {(row.id, row.regime): row.suits_better for row in market_regimes(spark, folder).collect()}
     assert (suits["HAVEN", "stormy"], suits["HAVEN", "calm"]) == (True, False)

@@ -13,11 +13,13 @@ from tests.support import assert_same_rows, at, rows_of
 from tickweave.functions.times import DAY, MICROS
 from tickweave.operators.graphs import spanning_forest
 from tickweave.operators.joins import asof_join, salted_join
+from tickweave.operators.moments import Moments
 from tickweave.operators.ranking import number_rows, top_per_group
-from tickweave.operators.series import over_series, weeks_in_reach, with_series_position
+from tickweave.operators.series import BLOCK, over_series, periods_in_reach, with_series_position
 from tickweave.operators.smoothing import pack_blocks, with_exponential_averages
-from tickweave.operators.trailing import over_trailing_days
+from tickweave.operators.trailing import Trailing, over_trailing_days, over_trailing_rows
 from tickweave.operators.versions import keep_greatest
+from tickweave.session import session_settings
 
 
 def whole_series():
@@ -37,7 +39,8 @@ def series(spark):
 
 
 def test_keep_greatest_puts_nulls_last(spark):
-    rows = spark.createDataFrame([("a", None, 9), ("a", 1, None), ("b", 1, None), ("b", 1, 0)], "k string, x int, y int")
+    versions = [("a", None, 9), ("a", 1, None), ("b", 1, None), ("b", 1, 0)]
+    rows = spark.createDataFrame(versions, "k string, x int, y int")
     assert rows_of(keep_greatest(rows, ["k"], ["x", "y"], n=F.count("*"))) == [("a", 1, None, 2), ("b", 1, 0, 2)]
 
 
@@ -46,27 +49,33 @@ def test_blocked_frames_hold_the_same_rows_as_plain_ones(series, before, after):
     def frame(window):
         return {"frame": F.to_json(F.collect_list("x").over(window.rowsBetween(-before, after)))}
 
-    assert_same_rows(over_series(series, frame, before=before, after=after), series.withColumns(frame(whole_series())))
+    blocked = over_series(series, frame, before=before, after=after)
+    assert_same_rows(blocked.drop(BLOCK), series.withColumns(frame(whole_series())))
 
 
 def test_series_positions_run_across_blocks(series):
     plain = series.withColumn("series_rows", F.count("*").over(Window.partitionBy("id")))
     plain = plain.withColumn("row_num", F.row_number().over(whole_series()).cast("bigint"))
-    assert_same_rows(with_series_position(series), plain)
-
-
-@pytest.mark.parametrize("spans", [[1, 7, 30], [3]])
-def test_pooled_moments_equal_a_sliding_frame(series, spans):
-    def pooled(days, window):
-        figures = [window.count(), window.mean("x"), window.covariance("x", "y")]
-        return {f"figure_{days}_{place}": figure for place, figure in enumerate(figures)}
-
-    plain = series
-    for days in spans:
-        frame = Window.partitionBy("id").orderBy(F.unix_micros("timestamp")).rangeBetween(-days * DAY * MICROS, 0)
-        figures = [F.count("y"), F.regr_avgx("y", "x"), F.covar_samp("x", "y")]
-        plain = plain.withColumns({f"figure_{days}_{place}": figure.over(frame) for place, figure in enumerate(figures)})
-    assert_same_rows(over_trailing_days(series, ["x", "y"], spans, pooled).select(plain.columns), plain)
+    assert_same_rows(with_series_position(series).drop(BLOCK), plain)
+
+
+@pytest.mark.parametrize(
+    ("operator", "spans"),
+    [(over_trailing_days, [1, 7, 30]), (over_trailing_days, [0, 100]), (over_trailing_rows, [2, 30])],
+)
+def test_trailing_figures_equal_a_sliding_frame(spark, series, operator, spans):
+    in_time = Window.partitionBy("id").orderBy(F.unix_micros("timestamp"))
+    figures, plain = {}, {}
+    for span in spans:
+        by_rows = operator is over_trailing_rows
+        frame = in_time.rowsBetween(-span, 0) if by_rows else in_time.rangeBetween(-span * DAY * MICROS, 0)
+        figures[f"variation_{span}"] = Trailing(Moments.variation, ("x",), span)
+        figures[f"beta_{span}"] = Trailing(Moments.beta, ("y", "x"), span)
+        plain[f"variation_{span}"] = F.stddev_samp("x").over(frame) / F.avg("x").over(frame)
+        plain[f"beta_{span}"] = F.regr_slope("y", "x").over(frame)
+    # Such small batches cut through most blocks.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        assert_same_rows(operator(series, figures), series.withColumns(plain))
 
 
 def test_exponential_averages_run_across_blocks(series):
@@ -83,7 +92,7 @@ def test_exponential_averages_run_across_blocks(series):
 def test_reach_counts_rows_and_not_weeks(spark):
     sizes = [(0, 9, False), (5, 1, False), (30, 2, False), (31, 0, True), (40, 3, False), (41, 1, False)]
     weeks = spark.createDataFrame(sizes, "week int, rows bigint, touched boolean").withColumn("id", F.lit("A"))
-    assert rows_of(weeks_in_reach(weeks, 3).where("in_reach"), "week") == [(5,), (30,), (31,), (40,)]
+    assert rows_of(periods_in_reach(weeks, "week", 3).where("in_reach"), "week") == [(5,), (30,), (31,), (40,)]
 
 
 def test_numbering_splits_a_hot_group_of_ties(spark, many_partitions):
@@ -99,7 +108,7 @@ def test_numbering_splits_a_hot_group_of_ties(spark, many_partitions):
 
 def test_asof_join_reaches_into_the_previous_block(spark):
     border = 17
-    candles = spark.createDataFrame([("A", at(days=border, hours=-1), 5.0)], "id string, timestamp timestamp, close double")
+    candles = spark.createDataFrame([("A", at(days=border, hours=-1), 5.0)], ["id", "timestamp", "close"])
     asked = [at(days=border, hours=hours) for hours in (-2, -1, 0, 23, 23.001)]
     rows = spark.createDataFrame([("A", time) for time in asked] + [("B", asked[2])], "id string, asked timestamp")
     joined = asof_join(rows, candles, "asked", DAY).select("id", "asked", "match.close")
@@ -116,8 +125,9 @@ def test_salted_join_keeps_every_row_once(spark):
 def test_spanning_forest_equals_kruskal(spark, task_links):
     dice = random.Random(3)
     chain = {(f"c{step:02}", f"c{step + 1:02}"): float(step) for step in range(20)}
-    tangle = {tuple(f"t{end:02}" for end in sorted(dice.sample(range(40), 2))): dice.choice([1.0, 2.0]) for _ in range(90)}
-    links = pd.DataFrame([(*ends, strength) for ends, strength in (chain | tangle).items()], columns=["id_a", "id_b", "strength"])
+    nodes = [f"t{number:02}" for number in range(40)]
+    tangle = {tuple(sorted(dice.sample(nodes, 2))): dice.choice([1.0, 2.0]) for _ in range(90)}
+    links = pd.Series(chain | tangle, name="strength").rename_axis(["id_a", "id_b"]).reset_index()
     expected, trees = kruskal(links)
 
     forest = rows_of(spanning_forest(spark.createDataFrame(links), task_links), "id_a", "id_b", "tree")

@@ -12,6 +12,7 @@ from tickweave.producer.landed import ProductResponses
 from tickweave.producer.selection import Selection, top_products
 from tickweave.producer.service import producer_service_run
 from tickweave.producer.snapshot import daily_snapshot_publish
+from tickweave.sources.tables import ChangeTable
 from tickweave.sources.topics import Topics
 
 
@@ -27,7 +28,8 @@ def landed(*products):
 
 
 def candle_responses(*answers):
-    return [(number, at(), "A-USD", at(), at(days=7), 3600, at(days=8), *answer) for number, answer in enumerate(answers)]
+    request = (at(), "A-USD", at(), at(days=7), 3600, at(days=8))
+    return [(number, *request, *answer) for number, answer in enumerate(answers)]
 
 
 def values_in(spark, topic):
@@ -61,7 +63,8 @@ def test_stats_are_required_but_a_ticker_is_not(spark, inputs):
             ({"id": "whole"}, {"volume_30day": "1"}, {"price": "1"}),
         )
     )
-    assert rows_of(top_products(ProductResponses.read(spark, folder), Selection()), "rank", "id", "volume_30d", "price") == [
+    top = top_products(ProductResponses.read(spark, folder), Selection())
+    assert rows_of(top, "rank", "id", "volume_30d", "price") == [
         (1, "whole", 1.0, 1.0),
         (2, "no-ticker", 9.0, None),
         (3, "no-volume", 0.0, 9.0),
@@ -95,7 +98,7 @@ def test_backfill_sends_each_candle_and_records_what_it_skips(spark, one_product
         ("A-USD", {"timestamp": 7200, "close": 2.5, **common}),
         ("A-USD", {"timestamp": None, "close": None, **common}),
     ]
-    skipped = rows_of(warehouse.table(SKIPPED_RESPONSES).read(), "response_id", "reason")
+    skipped = rows_of(ChangeTable(warehouse, SKIPPED_RESPONSES).read(), "response_id", "reason")
     assert skipped == [(1, "malformed_candle"), (2, "not_an_array"), (3, "failed_call")]
 
 
@@ -112,7 +115,8 @@ def test_a_failed_backfill_does_not_stop_the_snapshot(spark, one_product, topics
         def publish(self, messages):
             raise ConnectionError("no broker")
 
-    report = producer_service_run(spark, one_product, topics=Topics(topics.market, UnreachableTopic()), warehouse=warehouse)
+    half_broken = Topics(topics.market, UnreachableTopic())
+    report = producer_service_run(spark, one_product, topics=half_broken, warehouse=warehouse)
     assert rows_of(report, "candles_sent", "products_sent") == [(0, 1)]
     assert "no broker" in caplog.text
 
@@ -120,5 +124,6 @@ def test_a_failed_backfill_does_not_stop_the_snapshot(spark, one_product, topics
 @pytest.mark.parametrize(("days", "borders"), [(0, []), (14, [-14, -7, 0]), (10, [-10, -3, 0])])
 def test_requests_tile_the_span(spark, one_product, warehouse, days, borders):
     plan = backfill_request_plan(spark, one_product, days=days, granularity="ONE_DAY", warehouse=warehouse)
-    expected = [(chunk, at(days=start), at(days=end), 86400) for chunk, (start, end) in enumerate(itertools.pairwise(borders))]
+    spans = itertools.pairwise(at(days=border) for border in borders)
+    expected = [(chunk, start, end, 86400) for chunk, (start, end) in enumerate(spans)]
     assert rows_of(plan, "chunk", "start_time", "end_time", "granularity") == expected

@@ -113,7 +113,7 @@ def run_live(spark: SparkSession, args: Arguments) -> None:
     """Keep some live tables up to date from the topics."""
     warehouse = _warehouse(spark, args)
     jobs = [LIVE_TABLES[name](warehouse) for name in args.tables]
-    run_streams([(job, job.feed.topic(_topics(args))) for job in jobs], _run_options(args))
+    run_streams(spark, [(job, job.feed.topic(_topics(args))) for job in jobs], _run_options(args))
 
 
 def run_transform(spark: SparkSession, args: Arguments) -> None:
@@ -175,8 +175,8 @@ def build_parser() -> Parser:
     sub.add_argument("--snapshot", action=switch, default=True, help="publish the top products")
 
     sub = command("consume", run_consume, _topic_flags, _warehouse_flags, _stream_flags)
-    sub.add_argument("--market-data", dest="feeds", action="append_const", const=MARKET, help="load the snapshots")
-    sub.add_argument("--historical-data", dest="feeds", action="append_const", const=HISTORICAL, help="load the candles")
+    sub.add_argument("--market-data", dest="feeds", action="append_const", const=MARKET, help="load snapshots")
+    sub.add_argument("--historical-data", dest="feeds", action="append_const", const=HISTORICAL, help="load candles")
     sub.add_argument("--all", dest="feeds", action="store_const", const=list(FEEDS), help="load both (the default)")
     sub = command("live", run_live, _topic_flags, _warehouse_flags, _stream_flags)
     sub.add_argument("tables", nargs="+", choices=LIVE_TABLES, metavar="TABLE", help=", ".join(LIVE_TABLES))

@@ -13,6 +13,9 @@ FLUSH_SECONDS = 60
 MESSAGES_PER_BATCH = 10_000_000
 FILES_PER_BATCH = 1000
 
+# A running stream compacts its tables after this many batches.
+BATCHES_PER_COMPACTION = 60
+
 BACKFILL_DAYS = 365
 REQUEST_DAYS = 7
 

@@ -1,15 +1,15 @@
 """Reading and writing the JSON of response bodies and messages.
 
-Values are read as variants, because the cleaning rules depend on distinctions that a typed struct loses: an absent
-field is SQL null while ``null`` is a variant null, and the string ``"5"`` differs from the number ``5``.
+A typed struct would lose distinctions that the cleaning rules depend on, so fields are read as text or as variants. In
+a variant, an absent field differs from ``null``, and the string ``"5"`` from the number ``5``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.numbers import parse_integer, parse_number
+from tickweave.functions.numbers import parse_number
 
 ANY_OBJECT = "map<string, variant>"
 ANY_ARRAY = "array<variant>"
@@ -18,9 +18,10 @@ _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bro
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
-def object_with(fields: Sequence[str]) -> str:
-    """The shape of a JSON object of which only ``fields`` are wanted."""
-    return f"struct<{', '.join(f'`{name}`: variant' for name in fields)}>"
+def object_with(variants: Sequence[str], texts: Sequence[str] = ()) -> str:
+    """The shape of a JSON object of which only some fields are wanted. Text is the cheaper form to read."""
+    fields = [*(f"`{name}`: variant" for name in variants), *(f"`{name}`: string" for name in texts)]
+    return f"struct<{', '.join(fields)}>"
 
 
 def with_json(rows: DataFrame, text: Column, shape: str) -> DataFrame:
@@ -38,6 +39,11 @@ def with_json(rows: DataFrame, text: Column, shape: str) -> DataFrame:
     )
 
 
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns`` through a generator, so that later filters on them do not repeat the parsing."""
+    return rows.withColumns(dict(columns)).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
 def utf8_text(data: Column) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
     return F.try_validate_utf8(data.cast("string"))
@@ -58,14 +64,9 @@ def as_number(value: Column) -> Column:
     return parse_number(as_text(value))
 
 
-def as_integer(value: Column) -> Column:
-    """A 64-bit integer, whether it was sent bare or quoted."""
-    return parse_integer(as_text(value))
-
-
-def is_blank(value: Column) -> Column:
-    """True when a value is absent, ``null`` or the empty string."""
-    return F.coalesce(as_text(value), F.lit("")) == ""
+def is_blank(text: Column) -> Column:
+    """True for the text of a value that is absent, ``null`` or the empty string."""
+    return F.coalesce(text, F.lit("")) == ""
 
 
 def object_entries(fields: Column) -> Column:

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept forms such as "1d", "0x1p3" and "inf", so text is matched first.
-_DECIMAL = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
-_INTEGER = r"\A *[+-]?\d++ *\z"
+# Spark's casts also accept forms such as "1d", "0x1p3" and "inf", so text is first searched for foreign characters.
+_NOT_DECIMAL = "[^-+.0-9eE ]"
+_NOT_INTEGER = "[^-+0-9 ]"
 
 
 def is_finite(value: Column) -> Column:
@@ -25,14 +25,19 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def parse_double(text: Column) -> Column:
+    """Read decimal text, possibly padded with spaces. A number that is too large for a double becomes infinite."""
+    return F.when(~text.rlike(_NOT_DECIMAL), text).try_cast("double")
+
+
 def parse_number(text: Column) -> Column:
     """Read decimal text, possibly padded with spaces, as a finite double."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return finite(parse_double(text))
 
 
 def parse_integer(text: Column) -> Column:
     """Read whole-number text, possibly padded with spaces, as a 64-bit integer."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(~text.rlike(_NOT_INTEGER), text).try_cast("bigint")
 
 
 def floor_divide(value: Column, divisor: int) -> Column:

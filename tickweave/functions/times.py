@@ -13,9 +13,9 @@ DAY = 24 * HOUR
 # Ten digits of seconds reach the year 2286; anything larger was sent in a finer unit.
 MAX_EPOCH_SECONDS = 9_999_999_999
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_ISO_WITH_ZONE = r"\A.{16}[^Z+-]*[Z+-]"
-_ISO_WITHOUT_SECONDS = r"\A(.{16})(?!:)"
+_ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_SECONDS = r":\d\d(?:\.\d+)?"
+_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def bucket_number(time: Column | str, seconds: int) -> Column:
@@ -60,6 +60,14 @@ def candle_time(epoch_seconds: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time, in UTC unless it carries an offset. Anything else is null."""
-    zone = F.when(text.rlike(_ISO_WITH_ZONE), "").otherwise("Z")
-    complete = F.concat(F.regexp_replace(text, _ISO_WITHOUT_SECONDS, "$1:00"), zone)
-    return F.when(text.rlike(_ISO_INSTANT), complete.try_cast("timestamp"))
+
+    def has(*parts: str) -> Column:
+        return text.rlike(rf"\A{''.join(parts)}\z")
+
+    return (
+        F.when(has(_ISO_MINUTE, _ISO_SECONDS), F.concat(text, F.lit("Z")))
+        .when(has(_ISO_MINUTE, _ISO_SECONDS, _ISO_ZONE), text)
+        .when(has(_ISO_MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(has(_ISO_MINUTE, _ISO_ZONE), F.regexp_replace(text, _ISO_MINUTE, "$0:00"))
+        .try_cast("timestamp")
+    )

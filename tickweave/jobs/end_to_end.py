@@ -1,6 +1,6 @@
 """The whole system in one go: landed responses, topics, warehouse tables, metrics and dashboards."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from tickweave.producer.selection import DEFAULT_SELECTION, Selection
 from tickweave.producer.service import producer_service_run
 from tickweave.producer.snapshot import daily_snapshot_publish
 from tickweave.reports.dashboards import trading_activity, year_performance
+from tickweave.session import side_by_side
+from tickweave.sources.tables import HISTORICAL_DATA, INITIAL_LOAD, LOAD_ID
 from tickweave.sources.topics import Topics
-from tickweave.sources.warehouse import HISTORICAL_DATA, INITIAL_LOAD, LOAD_ID, Warehouse
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.consumer import Consumer, consume
 from tickweave.streaming.feeds import HISTORICAL, MARKET
 
@@ -29,12 +31,15 @@ def end_to_end_price_indices(
     """Send the landed candles through the topic onto the history, and rebuild the price indices from there."""
     topics = topics or Topics.scratch(spark)
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = import_table(warehouse, HISTORICAL_DATA, data_dir)
-    backfill_candles_publish(spark, data_dir, topics=topics, warehouse=warehouse)
+    table, _ = side_by_side(
+        spark,
+        lambda: import_table(warehouse, HISTORICAL_DATA, data_dir),
+        lambda: backfill_candles_publish(spark, data_dir, topics=topics, warehouse=warehouse),
+    )
     history = Consumer(warehouse, HISTORICAL).run(topics.historical)
     indices = warehouse.overwrite(PRICE_INDICES, price_index_table(latest_candles(history, "partition_date")))
 
-    consumed = table.read_loads().where(F.col(LOAD_ID) != INITIAL_LOAD)
+    consumed = table.stored().where(F.col(LOAD_ID) != INITIAL_LOAD.id)
     backfilled = consumed.select(*CANDLE_KEY, F.lit(True).alias("backfilled")).distinct()
     return indices.drop("partition_date").join(backfilled, list(CANDLE_KEY), "left").fillna({"backfilled": False})
 
@@ -72,8 +77,11 @@ def end_to_end_all_outputs(
     """Run every stage once, and describe the two warehouse tables, three metric tables and two dashboards."""
     topics = topics or Topics.scratch(spark)
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = [import_table(warehouse, spec, data_dir) for spec in TABLES]
-    producer_service_run(spark, data_dir, selection=selection, topics=topics, warehouse=warehouse)
+    *tables, _ = side_by_side(
+        spark,
+        *(partial(import_table, warehouse, spec, data_dir) for spec in TABLES),
+        lambda: producer_service_run(spark, data_dir, selection=selection, topics=topics, warehouse=warehouse),
+    )
     consume(warehouse, topics)
 
     stored = {table.spec.name: table.read() for table in tables}
@@ -82,7 +90,7 @@ def end_to_end_all_outputs(
         "year_performance": year_performance(metrics[PRICE_INDICES], metrics[PRICE_INDICES], [settings.benchmark]),
         "trading_activity": trading_activity(stored["market_data"], selection.limit, selection.quote_currency),
     }
-    dashboards = {name: warehouse.overwrite(name, rows) for name, rows in charts.items()}
+    dashboards = warehouse.overwrite_all(charts)
 
     stages = {"warehouse": stored, "metrics": metrics, "dashboard": dashboards}
     outputs = (_describe(stage, name, rows) for stage, named in stages.items() for name, rows in named.items())

@@ -1,29 +1,31 @@
 """Setting up the warehouse."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.session import side_by_side
 from tickweave.sources.inputs import read_input
-from tickweave.sources.warehouse import HISTORICAL_DATA, INITIAL_LOAD, MARKET_DATA, Table, TableSpec, Warehouse
+from tickweave.sources.tables import HISTORICAL_DATA, INITIAL_LOAD, MARKET_DATA, LoadTable, TableSpec
+from tickweave.sources.warehouse import Warehouse
 
 TABLES = (MARKET_DATA, HISTORICAL_DATA)
 
 
-def create_tables(warehouse: Warehouse) -> list[Table]:
+def create_tables(warehouse: Warehouse) -> list[LoadTable]:
     """Create the snapshot table and the candle table, unless they exist. Stored rows are never touched."""
-    return [warehouse.table(spec) for spec in TABLES]
+    return [LoadTable(warehouse, spec) for spec in TABLES]
 
 
-def import_table(warehouse: Warehouse, spec: TableSpec, data_dir: str) -> Table:
-    """Copy the input table of the same name into the warehouse. A second import replaces the first."""
-    table = warehouse.table(spec)
+def import_table(warehouse: Warehouse, spec: TableSpec, data_dir: str) -> LoadTable:
+    """Copy the input table of the same name into the warehouse. A second import adds only what is missing."""
+    table = LoadTable(warehouse, spec)
     table.append(read_input(warehouse.spark, data_dir, spec.name), INITIAL_LOAD)
     return table
 
 
-def describe_partitions(table: Table) -> DataFrame:
+def describe_partitions(table: LoadTable) -> DataFrame:
     """The rows, pairs and latest ingestion time in each day partition of a table."""
     return (
         table.read()
@@ -39,6 +41,5 @@ def describe_partitions(table: Table) -> DataFrame:
 def create_warehouse_tables(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Create and fill both warehouse tables, run the setup once more, and describe what they then hold."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    for spec in TABLES:
-        import_table(warehouse, spec, data_dir)
+    side_by_side(spark, *(partial(import_table, warehouse, spec, data_dir) for spec in TABLES))
     return reduce(DataFrame.unionByName, map(describe_partitions, create_tables(warehouse)))

@@ -6,14 +6,15 @@ zero, when either side stands still. The benchmark's columns are called ``btc_*`
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.defaults import BENCHMARK, BETA_WINDOW, HORIZONS
-from tickweave.functions.statistics import beta, correlation
+from tickweave.functions.statistics import beta
 from tickweave.metrics.returns import with_benchmark_return
-from tickweave.operators.series import over_series
-from tickweave.operators.trailing import Moments, over_trailing_days
+from tickweave.operators.moments import Moments
+from tickweave.operators.series import BLOCK
+from tickweave.operators.trailing import Trailing, over_trailing_days, over_trailing_rows
 from tickweave.prices.candles import latest_candles
 from tickweave.prices.daily import daily_returns_with_benchmark
 from tickweave.sources.inputs import read_history
@@ -26,11 +27,9 @@ OWN, MARKET = "daily_return", "btc_return"
 def beta_table(candles: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
     """The rows of the ``beta_metrics`` table: beta over a return and the ``window`` matched returns before it."""
     name = f"beta_{window}d"
-    return over_series(
-        with_benchmark_return(candles, benchmark),
-        lambda series: {name: beta(OWN, MARKET, series.rowsBetween(-window, 0))},
-        before=window,
-    ).select("id", "timestamp", "close", OWN, MARKET, name, "partition_date")
+    returns = with_benchmark_return(candles, benchmark).drop("ingestion_timestamp")
+    measured = over_trailing_rows(returns, {name: Trailing(Moments.beta, (OWN, MARKET), window)})
+    return measured.select("id", "timestamp", "close", OWN, MARKET, name, "partition_date")
 
 
 def beta_metrics(
@@ -51,32 +50,25 @@ def rolling_benchmark_correlation(
     spark: SparkSession, data_dir: str, *, window: int = BETA_WINDOW, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """The ingredients of beta: rolling correlation with the benchmark, and the deviations of both returns."""
-
-    def measures(series: WindowSpec) -> dict[str, Column]:
-        frame = series.rowsBetween(-window, 0)
-        return {
-            "correlation": correlation(OWN, MARKET, frame),
-            "crypto_stddev": F.stddev_samp(OWN).over(frame),
-            "btc_stddev": F.stddev_samp(MARKET).over(frame),
-        }
-
-    returns = with_benchmark_return(latest_candles(read_history(spark, data_dir)), benchmark)
-    measured = over_series(returns, measures, before=window)
-    return measured.select("id", "timestamp", "correlation", "crypto_stddev", "btc_stddev")
+    figures = {
+        "correlation": Trailing(Moments.correlation, (OWN, MARKET), window),
+        "crypto_stddev": Trailing(Moments.deviation, (OWN,), window),
+        "btc_stddev": Trailing(Moments.deviation, (MARKET,), window),
+    }
+    return over_trailing_rows(_matched_returns(spark, data_dir, benchmark), figures).drop(OWN, MARKET)
 
 
 def beta_calendar_windows(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Daily, weekly and monthly beta over true spans of time, however many candles they hold."""
+    figures = {f"beta_{days}d": Trailing(Moments.beta, (OWN, MARKET), days) for days in horizons}
+    return over_trailing_days(_matched_returns(spark, data_dir, benchmark), figures).drop(OWN, MARKET)
 
-    def measures(days: int, window: Moments) -> dict[str, Column]:
-        slope = F.try_divide(window.covariance(OWN, MARKET), window.covariance(MARKET, MARKET))
-        return {f"beta_{days}d": F.when(window.varies(OWN) & window.varies(MARKET), slope)}
 
+def _matched_returns(spark: SparkSession, data_dir: str, benchmark: str) -> DataFrame:
     returns = with_benchmark_return(latest_candles(read_history(spark, data_dir)), benchmark)
-    measured = over_trailing_days(returns, [OWN, MARKET], horizons, measures)
-    return measured.select("id", "timestamp", *(f"beta_{days}d" for days in horizons))
+    return returns.select("id", BLOCK, "timestamp", OWN, MARKET)
 
 
 def beta_on_daily_closes(

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tickweave.defaults import VOLATILITY_WINDOW
 from tickweave.functions.times import DAY, shifted, utc_week
-from tickweave.metrics.price_index import rebased
+from tickweave.metrics.price_index import rebased, with_price_index
 from tickweave.metrics.volatility import with_volatility
-from tickweave.operators.series import weeks_in_reach
+from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, latest_candles
 from tickweave.session import materialize
 from tickweave.sources.inputs import read_history
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.sources.tables import KeyedTable, TableSpec
+from tickweave.sources.warehouse import Warehouse
 
 CANDLE_METRICS = TableSpec(
     "candle_metrics",
@@ -30,9 +31,13 @@ def refresh_metrics(warehouse: Warehouse, load: DataFrame, load_name: str) -> Da
 
     The outcome equals a rebuild from all loads, in whatever order and however often they are applied.
     """
-    table = warehouse.table(CANDLE_METRICS)
-    table.finish_merge()
-    table.upsert(affected_metrics(table.read(), load, load_name))
+    table = KeyedTable(warehouse, CANDLE_METRICS)
+    table.recover()
+    if table.is_empty():
+        metrics = with_volatility(with_price_index(latest_candles(load)))
+        table.replace_partitions(metrics.withColumns({"first_load": F.lit(load_name), "week": utc_week("timestamp")}))
+    else:
+        table.upsert(affected_metrics(table.read(), load, load_name))
     return table.read()
 
 
@@ -69,7 +74,7 @@ def _weeks_to_recompute(versions: DataFrame) -> DataFrame:
     base, stored_base = (F.max(name).over(Window.partitionBy("id"))["close"] for name in ("opening", "stored_opening"))
     based = weeks.withColumns({"base": base, "base_moved": ~base.eqNullSafe(stored_base)})
     return (
-        weeks_in_reach(based, VOLATILITY_WINDOW)
+        periods_in_reach(based, "week", VOLATILITY_WINDOW)
         .where(F.col("in_reach") | F.col("base_moved"))
         .select("id", "week", "base", "base_moved")
     )

@@ -40,8 +40,9 @@ def exponential_moving_averages(
     fast_name, slow_name = f"ema_{fast}", f"ema_{slow}"
     blocks = pack_blocks(priced_candles(read_history(spark, data_dir)), "close")
     averages = with_exponential_averages(blocks, "close", {fast_name: 2 / (fast + 1), slow_name: 2 / (slow + 1)})
-    trend = averages.withColumn("trend_ratio", F.zip_with(fast_name, slow_name, lambda quick, calm: quick / calm))
-    lines = with_exponential_averages(materialize(trend.drop("close")), "trend_ratio", {"signal_line": 2 / (signal + 1)})
+    ratios = F.zip_with(fast_name, slow_name, lambda quick, calm: quick / calm)
+    trend = materialize(averages.withColumn("trend_ratio", ratios).drop("close"))
+    lines = with_exponential_averages(trend, "trend_ratio", {"signal_line": 2 / (signal + 1)})
     return lines.select("id", F.inline(F.arrays_zip("timestamp", fast_name, slow_name, "trend_ratio", "signal_line")))
 
 

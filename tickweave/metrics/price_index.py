@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.operators.series import BLOCK, carry_between_blocks
+from tickweave.operators.series import carry_between_blocks
 from tickweave.prices.candles import latest_candles
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ def with_first_close(candles: DataFrame) -> DataFrame:
         candles,
         {"opening": F.min_by("close", "timestamp")},
         lambda blocks: {"first_close": F.first("opening").over(blocks)},
-    ).drop(BLOCK)
+    )
 
 
 def with_price_index(candles: DataFrame) -> DataFrame:

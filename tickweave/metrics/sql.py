@@ -19,7 +19,8 @@ steps AS (
            (close - prev_close) / nullif(prev_close, 0) AS daily_return
     FROM candles QUALIFY prev_close IS NOT NULL),
 paired AS (
-    SELECT s.*, b.daily_return AS btc_return FROM steps s JOIN steps b ON s.timestamp = b.timestamp AND b.id = 'BTC-USD')"""
+    SELECT s.*, b.daily_return AS btc_return
+    FROM steps s JOIN steps b ON s.timestamp = b.timestamp AND b.id = 'BTC-USD')"""
 
 
 def _last_days(days: int) -> str:

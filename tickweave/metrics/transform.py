@@ -10,7 +10,7 @@ from tickweave.defaults import BENCHMARK, BETA_WINDOW, VOLATILITY_WINDOW
 from tickweave.metrics.beta import BETA_METRICS, beta_table
 from tickweave.metrics.price_index import PRICE_INDICES, price_index_table
 from tickweave.metrics.volatility import VOLATILITY_METRICS, volatility_table
-from tickweave.operators.series import block_of
+from tickweave.operators.series import in_blocks
 from tickweave.prices.candles import CANDLE_KEY, latest_candles
 from tickweave.session import cached
 from tickweave.sources.inputs import read_history
@@ -41,7 +41,7 @@ def transform_history(
     With a warehouse they replace its tables; without one nothing is written.
     """
     # Cached by block of time, the candles are already where all three tables' windows need them.
-    shared = latest_candles(history, "partition_date").drop("ingestion_timestamp").repartition("id", block_of())
+    shared = in_blocks(latest_candles(history, "partition_date").drop("ingestion_timestamp"))
     with cached(shared) as candles:
         tables = {
             PRICE_INDICES: price_index_table(candles),
@@ -49,7 +49,7 @@ def transform_history(
             BETA_METRICS: beta_table(candles, settings.beta_window, settings.benchmark),
         }
         if warehouse:
-            tables = {name: warehouse.overwrite(name, rows) for name, rows in tables.items()}
+            tables = warehouse.overwrite_all(tables)
         if log.isEnabledFor(logging.INFO):
             for name, rows in tables.items():
                 log.info("Preview of %s:\n%s", name, rows.limit(PREVIEW_ROWS).toPandas().to_string(index=False))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tickweave.defaults import HORIZONS, VOLATILITY_WINDOW
 from tickweave.functions.numbers import relative_change
 from tickweave.functions.times import utc_date
+from tickweave.operators.moments import Moments
 from tickweave.operators.series import over_series, with_series_position
-from tickweave.operators.trailing import Moments, over_trailing_days
+from tickweave.operators.trailing import Trailing, over_trailing_days
 from tickweave.prices.candles import latest_candles
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
@@ -48,16 +49,12 @@ def with_volatility(candles: DataFrame, window: int = VOLATILITY_WINDOW, changed
 
 def with_calendar_volatility(candles: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Add the deviation and coefficient of variation of the closes in each horizon of days before a candle."""
-
-    def measures(days: int, window: Moments) -> dict[str, Column]:
-        deviation = F.when(window.varies("close"), F.sqrt(window.covariance("close", "close")))
-        deviation = deviation.when(window.count() > 1, 0.0)
-        return {
-            f"volatility_{days}d": deviation,
-            f"coefficient_variation_{days}d": F.try_divide(deviation, window.mean("close")),
-        }
-
-    return over_trailing_days(candles, ["close"], horizons, measures)
+    figures = {
+        f"{name}_{days}d": Trailing(statistic, ("close",), days)
+        for name, statistic in (("volatility", Moments.deviation), ("coefficient_variation", Moments.variation))
+        for days in horizons
+    }
+    return over_trailing_days(candles, figures)
 
 
 def volatility_table(candles: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
@@ -77,7 +74,7 @@ def volatility_metrics(
 
 def rolling_mean_price(spark: SparkSession, data_dir: str, *, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Each pair's candles, numbered, with the mean, low and high of the most recent closes."""
-    numbered = with_series_position(latest_candles(read_history(spark, data_dir)))
+    numbered = with_series_position(latest_candles(read_history(spark, data_dir)).drop("ingestion_timestamp"))
     return with_volatility(numbered, window).select(
         "id",
         "timestamp",
@@ -89,5 +86,5 @@ def rolling_mean_price(spark: SparkSession, data_dir: str, *, window: int = VOLA
 
 def volatility_calendar_windows(spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Daily, weekly and monthly volatility over true spans of time, however many candles they hold."""
-    measured = with_calendar_volatility(latest_candles(read_history(spark, data_dir)), horizons)
-    return measured.select("id", "timestamp", *windowed_names(["volatility", "coefficient_variation"], *horizons))
+    candles = latest_candles(read_history(spark, data_dir)).drop("ingestion_timestamp")
+    return with_calendar_volatility(candles, horizons).drop("close")

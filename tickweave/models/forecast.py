@@ -106,5 +106,6 @@ def forecast_volatility(
         F.avg(F.abs(F.col("predicted_move") - F.col("actual_move"))).alias("model_error"),
         F.avg(F.abs(F.col("naive_move") - F.col("actual_move"))).alias("naive_error"),
     )
-    log.info("Mean absolute error: %s for the model, %s for the last move", *warehouse.overwrite(ERRORS_TABLE, errors).first())
+    model_error, naive_error = warehouse.overwrite(ERRORS_TABLE, errors).first()
+    log.info("Mean absolute error: %s for the model, %s for the last move", model_error, naive_error)
     return forecasts

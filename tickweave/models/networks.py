@@ -27,7 +27,12 @@ def _links(left: Tile, right: Tile, threshold: float) -> pd.DataFrame:
 
 
 def correlation_spanning_forest(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.5, tile_size: int = TILE_SIZE, task_links: int = TASK_LINKS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 0.5,
+    tile_size: int = TILE_SIZE,
+    task_links: int = TASK_LINKS,
 ) -> DataFrame:
     """A map of the market: the strongest links that join the same pairs as all links of at least ``threshold``."""
     series = pack_returns(daily_returns(read_history(spark, data_dir)), MIN_DAYS)

@@ -103,7 +103,9 @@ def hedge_candidates(
     return best.select("id", "place", F.col("partner").alias("hedge_id"), "common_days", "correlation")
 
 
-def approx_similar_pairs(spark: SparkSession, data_dir: str, *, count: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
+def approx_similar_pairs(
+    spark: SparkSession, data_dir: str, *, count: int = 5, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For every pair, the others whose daily returns have the highest cosine with its own.
 
     Daily returns are mostly noise, so a pair's fifth neighbour is hardly nearer than its fiftieth, and an index would

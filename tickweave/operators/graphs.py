@@ -91,7 +91,8 @@ def _follow_to_roots(choices: DataFrame) -> DataFrame:
 
     # Each chain ends in two trees that chose each other; the smaller of them becomes the root.
     start = F.when(F.col("next") == F.col("tree"), F.least("tree", "root")).otherwise(F.col("root"))
-    pointers = stash(with_next(choices.select("tree", F.col("parent").alias("root"))).select("tree", start.alias("root")))
+    parents = choices.select("tree", F.col("parent").alias("root"))
+    pointers = stash(with_next(parents).select("tree", start.alias("root")))
     while True:
         jumped = stash(with_next(pointers))
         if jumped.where(F.col("next") != F.col("root")).isEmpty():

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.times import bucket_number, shifted
 from tickweave.operators.series import BLOCK_SECONDS
-from tickweave.session import materialize
 
 SALTS = 32
 
@@ -15,10 +14,9 @@ SALTS = 32
 BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a narrow join side, then mark it for a broadcast if it fits and for a shuffle if not."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow join side of at most ``count`` rows for a broadcast if that many fit, and for a shuffle if not."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows.hint("merge")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

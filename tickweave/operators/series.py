@@ -14,15 +14,26 @@ from pyspark.sql import functions as F
 from tickweave.functions.times import DAY, bucket_number
 
 BLOCK = "_block"
+GUEST = "_guest"
 BLOCK_SECONDS = 30 * DAY
 
 Measures = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def block_of(time: Column | str = "timestamp") -> Column:
-    """The number of an instant's block."""
-    # A nullable join key makes Spark add filters to one branch of a plan, which then cannot share its shuffles.
-    return F.coalesce(bucket_number(time, BLOCK_SECONDS), F.lit(0))
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Add the :data:`BLOCK` column and bring each block's rows together.
+
+    The functions of this module keep the column and the placement, so a chain of them shuffles the rows only once.
+    """
+    return _with_block(rows).repartition("id", BLOCK)
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    if BLOCK in rows.columns:
+        return rows
+    # Nullable join keys make Spark add filters to one branch of a plan, which then cannot share its shuffles.
+    block = F.coalesce(bucket_number("timestamp", BLOCK_SECONDS), F.lit(0))
+    return rows.where(F.col("id").isNotNull()).withColumn(BLOCK, block)
 
 
 def block_order() -> WindowSpec:
@@ -33,39 +44,56 @@ def block_order() -> WindowSpec:
 def over_series(rows: DataFrame, measures: Measures, *, before: int = 0, after: int = 0) -> DataFrame:
     """Add window columns that look at most ``before`` rows back and ``after`` rows ahead in a pair's series.
 
-    ``measures`` receives the time-ordered window and returns the new columns by name. Rows whose frame lies inside
-    their block are measured there. The others are measured on the seams: the first and last few rows of all the
-    pair's blocks, which hold every row that such a frame can reach, across gaps of any length.
+    ``measures`` receives the time-ordered window and returns the new columns by name.
     """
-    in_block = block_order()
-
-    def near_border(head: int, tail: int) -> Column:
-        return (F.row_number().over(in_block) <= head) | F.lead("timestamp", tail).over(in_block).isNull()
-
-    blocked = rows.withColumn(BLOCK, block_of())
-    crosses_border = {"_crosses": near_border(before, after)}
-    inside = blocked.withColumns({**crosses_border, **measures(in_block)}).where(~F.col("_crosses"))
-    across = (
-        blocked.withColumns({**crosses_border, "_seam": near_border(before + after, before + after)})
-        .where("_seam")
-        .withColumns(dict(measures(Window.partitionBy("id").orderBy("timestamp"))))
-        .where("_crosses")
-        .drop("_seam")
+    measured = with_guests(rows, before=before, after=after).withColumns(dict(measures(block_order())))
+    return measured.where(~F.col(GUEST)).drop(GUEST)
+
+
+def with_guests(rows: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
+    """Give each block copies of the rows just ``before`` and ``after`` it, from across gaps of any length.
+
+    The copies are marked as :data:`GUEST`.
+    """
+    blocked = in_blocks(rows)
+    hosted = blocked.withColumn(GUEST, F.lit(False))
+    for count, direction in ((before, 1), (after, -1)):
+        if count:
+            guests = in_blocks(_travelling_rows(blocked, count, direction))
+            hosted = hosted.unionByName(guests.withColumn(GUEST, F.lit(True)))
+    # A union of equally placed sides keeps their placement, in which case Spark leaves this shuffle out.
+    return in_blocks(hosted)
+
+
+def _travelling_rows(blocked: DataFrame, count: int, direction: int) -> DataFrame:
+    """Each row once for every other block that lies within ``count`` rows of it, forwards (1) or backwards (-1).
+
+    Only the ``count`` rows at a block's edge can reach another block, and those alone tell which blocks they reach.
+    """
+    progress = F.unix_micros("timestamp") * direction
+    if count == 1:
+        values = (name for name in blocked.columns if name not in ("id", BLOCK))
+        edges = blocked.groupBy("id", BLOCK).agg(*(F.max_by(name, progress).alias(name) for name in values))
+    else:
+        from_edge = F.row_number().over(Window.partitionBy("id", BLOCK).orderBy(progress.desc()))
+        edges = blocked.withColumn("_from_edge", from_edge).where(F.col("_from_edge") <= count)
+    reached = F.collect_set(BLOCK).over(Window.partitionBy("id").orderBy(progress).rowsBetween(1, count))
+    return (
+        edges.withColumn("_reached", reached)
+        .withColumn(BLOCK, F.explode(F.array_remove("_reached", F.col(BLOCK))))
+        .select(*blocked.columns)
     )
-    return inside.unionByName(across).drop(BLOCK, "_crosses")
 
 
 def carry_between_blocks(rows: DataFrame, summary: Mapping[str, Column], carry: Measures) -> DataFrame:
     """Give every row values that depend on its pair's other blocks, for frames that span the whole history.
 
     Each block is reduced to the aggregates in ``summary``. ``carry`` receives the window over a pair's summaries in
-    time order, and its columns are joined to the block's rows. The result keeps the :data:`BLOCK` column, so that
-    :func:`block_order` can finish a running figure.
+    time order, and its columns are joined to the block's rows, where :func:`block_order` can finish a running figure.
     """
-    blocked = rows.withColumn(BLOCK, block_of())
-    summaries = blocked.groupBy("id", BLOCK).agg(*(value.alias(name) for name, value in summary.items()))
+    summaries = _with_block(rows).groupBy("id", BLOCK).agg(*(value.alias(name) for name, value in summary.items()))
     carried = carry(Window.partitionBy("id").orderBy(BLOCK))
-    return blocked.join(summaries.withColumns(dict(carried)).select("id", BLOCK, *carried), ["id", BLOCK])
+    return in_blocks(rows).join(summaries.withColumns(dict(carried)).select("id", BLOCK, *carried), ["id", BLOCK])
 
 
 def with_series_position(rows: DataFrame) -> DataFrame:
@@ -78,27 +106,30 @@ def with_series_position(rows: DataFrame) -> DataFrame:
             "series_rows": F.sum("_rows").over(everything),
         }
 
+    # A count that needs no columns would get a narrower plan, and so a scan and shuffles of its own.
+    has_nulls = F.greatest(*(F.col(name).isNull() for name in rows.columns))
     return (
-        carry_between_blocks(rows, {"_rows": F.count("*")}, count_blocks)
+        carry_between_blocks(rows, {"_rows": F.count_if(has_nulls) + F.count_if(~has_nulls)}, count_blocks)
         .withColumn("row_num", F.col("_earlier") + F.row_number().over(block_order()))
-        .drop(BLOCK, "_earlier")
+        .drop("_earlier")
     )
 
 
-def weeks_in_reach(weeks: DataFrame, reach: int) -> DataFrame:
-    """Mark the weeks of a stored series that a rolling figure must read to be repaired after new rows.
+def periods_in_reach(periods: DataFrame, period: str, reach: int) -> DataFrame:
+    """Mark the days or weeks of a stored series that a rolling figure must read to be repaired after new rows.
 
-    ``weeks`` has one row per ``id`` and ``week``, with its number of stored ``rows`` and whether it is ``touched``.
-    ``in_reach`` is true for the touched weeks and for those that hold the ``reach`` rows before or after one.
+    ``periods`` has one row per ``id`` and ``period``, with whether it is ``touched`` and its number of stored ``rows``,
+    which may be too low. ``in_reach`` is true for the touched periods and for those that can hold the ``reach`` rows
+    before or after one.
     """
-    forwards = Window.partitionBy("id").orderBy("week")
-    backwards = Window.partitionBy("id").orderBy(F.desc("week"))
+    forwards = Window.partitionBy("id").orderBy(period)
+    backwards = Window.partitionBy("id").orderBy(F.desc(period))
     touched, end = F.col("touched"), F.col("_end")
     start = end - F.col("rows")
     rows_since_touched = start - F.max(F.when(touched, end)).over(forwards)
     rows_until_touched = F.min(F.when(touched, start)).over(backwards) - end
     return (
-        weeks.withColumn("_end", F.sum("rows").over(forwards))
+        periods.withColumn("_end", F.sum("rows").over(forwards))
         .withColumn("in_reach", touched | (F.least(rows_since_touched, rows_until_touched) < reach))
         .drop("_end")
     )

@@ -12,14 +12,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.operators.series import BLOCK, block_of
+from tickweave.operators.series import BLOCK, in_blocks
 
 
 def pack_blocks(rows: DataFrame, value: str) -> DataFrame:
     """One row per pair and block of time, with ``timestamp`` and ``value`` as arrays in time order."""
     points = F.sort_array(F.collect_list(F.struct("timestamp", value)))
     return (
-        rows.groupBy("id", block_of().alias(BLOCK))
+        in_blocks(rows)
+        .groupBy("id", BLOCK)
         .agg(points.alias("points"))
         .select("id", BLOCK, "points.timestamp", f"points.{value}")
     )

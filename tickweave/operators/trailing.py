@@ -1,112 +1,90 @@
-"""Moments over trailing spans of time, at a cost per row that does not depend on how many rows a span holds.
+"""Deviation, correlation and beta over long trailing windows of each pair's series.
 
-Spark recomputes a sliding frame for every row, which is quadratic on dense series, and running sums that subtract
-departing rows never recover from a wild value. Instead, time is cut into blocks as long as the span. A row's window
-is then the end of the previous block plus the start of its own: two growing frames, whose moments are pooled.
+Spark adds up a sliding frame anew for every row. That is fine for a few rows, but a month of one-minute candles is
+43,200 of them. So Spark cuts the series into blocks, gives each block the rows before it and sorts it, and the frames
+of whole Arrow batches are then summed by :func:`tickweave.operators.moments.sliding_moments`. Every input column
+passes through Arrow, so callers select the ones they need first.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import DAY, MICROS, bucket_number
-
-
-@dataclass(frozen=True)
-class Moments:
-    """Statistics of one trailing window, pooled from the summaries of its two parts."""
-
-    older: Column
-    newer: Column
-
-    def _total(self, field: str) -> Column:
-        return F.zeroifnull(self.older[field]) + F.zeroifnull(self.newer[field])
-
-    def count(self) -> Column:
-        """The number of rows in the window that have all values."""
-        return self._total("count")
-
-    def mean(self, value: str) -> Column:
-        """The mean of a value, null in an empty window."""
-        return F.try_divide(self._total(f"sum_{value}"), self.count())
-
-    def varies(self, value: str) -> Column:
-        """True when the value is not constant over the window."""
-        low, high = f"min_{value}", f"max_{value}"
-        return F.least(self.older[low], self.newer[low]) < F.greatest(self.older[high], self.newer[high])
-
-    def covariance(self, first: str, second: str) -> Column:
-        """The sample covariance of two values, null under two rows."""
-
-        def within(part: Column) -> Column:
-            return F.zeroifnull(part[f"covariance_{first}_{second}"] * part["count"])
-
-        def step(value: str) -> Column:
-            older, newer = (F.try_divide(part[f"sum_{value}"], part["count"]) for part in (self.older, self.newer))
-            return newer - older
-
-        between = step(first) * step(second) * F.try_divide(self.older["count"] * self.newer["count"], self.count())
-        scatter = within(self.older) + within(self.newer) + F.zeroifnull(between)
-        return F.when(self.count() > 1, F.try_divide(scatter, self.count() - 1))
-
-
-def over_trailing_days(
-    rows: DataFrame,
-    values: Sequence[str],
-    spans: Sequence[int],
-    measures: Callable[[int, Moments], Mapping[str, Column]],
-) -> DataFrame:
-    """Add the columns that ``measures`` derives from the moments of ``values`` over each span of days.
-
-    A window holds the pair's rows from the span's length before a row up to the row, both ends included. Only rows
-    that have all ``values`` count. The input has one row per ``id`` and ``timestamp``.
-
-    There is one shuffle, by the blocks of the longest span. Shorter spans are worked out inside those blocks, with
-    the last days of the previous block staying on as guests.
-    """
-    longest, *shorter = sorted(set(spans), reverse=True)
-    if min(spans) < 1:
-        raise ValueError("A trailing span must be at least one day long")
-
-    def measured(halves: DataFrame, days: int) -> DataFrame:
-        columns = measures(days, Moments(F.col("_older"), F.col("_newer")))
-        return halves.withColumns(dict(columns)).drop("_older", "_newer", "_offset")
-
-    rows = measured(_summarise_halves(rows, values, ["id"], longest, max(shorter, default=0)), longest)
-    rows = rows.withColumnsRenamed({"_block": "_outer_block", "_copy": "_guest"})
-    for days in shorter:
-        rows = measured(_summarise_halves(rows, values, ["id", "_outer_block"], days, 0), days).drop("_block", "_copy")
-    return rows.where(~F.col("_guest")).drop("_outer_block", "_guest")
-
-
-def _summarise_halves(
-    rows: DataFrame, values: Sequence[str], key: Sequence[str], days: int, guest_days: int
-) -> DataFrame:
-    """Summarise both parts of each row's window, by copying every row to the same offset in the next block."""
-    is_copy, offset = F.col("_copy"), F.col("_offset")
-    doubled = rows.withColumn("_copy", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_block": bucket_number("timestamp", days * DAY) + is_copy.cast("int"),
-            "_offset": F.pmod(F.unix_micros("timestamp"), F.lit(days * DAY * MICROS)),
-        }
-    )
-    growing = Window.partitionBy(*key, "_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        doubled.withColumn("_older", _summary(values, is_copy, growing.orderBy(offset.desc(), is_copy.desc())))
-        .where(~is_copy | (offset >= (days - guest_days) * DAY * MICROS))
-        .withColumn("_newer", _summary(values, ~is_copy, growing.orderBy(offset)))
-    )
-
-
-def _summary(values: Sequence[str], counts: Column, frame: WindowSpec) -> Column:
-    """All moments of the frame's rows for which ``counts`` holds. Spark prunes those that no measure uses."""
-    for name in values:
-        counts &= F.col(name).isNotNull()
-    masked = {name: F.when(counts, F.col(name)) for name in values}
-    fields = {"count": F.count(masked[values[0]])}
-    for name, value in masked.items():
-        fields |= {f"sum_{name}": F.sum(value), f"min_{name}": F.min(value), f"max_{name}": F.max(value)}
-        fields |= {f"covariance_{name}_{other}": F.covar_pop(value, masked[other]) for other in values}
-    return F.struct(*(aggregate.over(frame).alias(name) for name, aggregate in fields.items()))
+from tickweave.functions.times import DAY, MICROS, bucket_number, shifted
+from tickweave.operators.moments import Moments, sliding_moments
+from tickweave.operators.series import BLOCK, BLOCK_SECONDS, GUEST, with_guests
+
+
+class Trailing(NamedTuple):
+    """A ``statistic`` of some ``columns``, over a row and the ``span`` of rows or days before it."""
+
+    statistic: Callable[[Moments], np.ndarray]
+    columns: tuple[str, ...]
+    span: int
+
+
+def over_trailing_rows(rows: DataFrame, figures: Mapping[str, Trailing]) -> DataFrame:
+    """Add figures whose spans count rows. The input has one row per ``id`` and ``timestamp``."""
+    return _measure(with_guests(rows, before=_longest(figures)), figures, by_time=False)
+
+
+def over_trailing_days(rows: DataFrame, figures: Mapping[str, Trailing]) -> DataFrame:
+    """Add figures whose spans count days, both ends included. The input has one row per ``id`` and ``timestamp``."""
+    reach = _longest(figures) * DAY
+    width = BLOCK_SECONDS + reach
+    home, last_reached = bucket_number("timestamp", width), bucket_number(shifted("timestamp", reach), width)
+    hosted = rows.withColumn(BLOCK, F.explode(F.sequence(home, last_reached))).withColumn(GUEST, F.col(BLOCK) != home)
+    return _measure(hosted.repartition("id", BLOCK), figures, by_time=True)
+
+
+def _longest(figures: Mapping[str, Trailing]) -> int:
+    spans = [figure.span for figure in figures.values()]
+    if min(spans) < 0:
+        raise ValueError("A trailing span cannot be negative")
+    return max(spans)
+
+
+def _measure(hosted: DataFrame, figures: Mapping[str, Trailing], by_time: bool) -> DataFrame:
+    """Work out the figures on blocks that each lie in one partition together with their guests."""
+    kept = hosted.drop(BLOCK, GUEST)
+    names = kept.columns
+    unit = DAY * MICROS if by_time else 1
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _whole_blocks(batches):
+            opens, numbers = _opens_block(blocks), np.arange(len(blocks))
+            times = blocks["timestamp"].cast(pa.int64()).to_numpy()
+            positions = times if by_time else numbers - np.maximum.accumulate(numbers * opens)
+            measured, moments = blocks.select(names), {}
+            for name, (statistic, columns, span) in figures.items():
+                if (columns, span) not in moments:
+                    values = np.array([blocks[column].to_numpy() for column in columns])
+                    moments[columns, span] = sliding_moments(values, positions, opens, span * unit)
+                measured = measured.append_column(name, pa.array(statistic(moments[columns, span]), from_pandas=True))
+            yield from measured.filter(pc.invert(blocks[GUEST])).to_batches()
+
+    schema = kept.withColumns({name: F.lit(None).cast("double") for name in figures}).schema
+    return hosted.sortWithinPartitions("id", BLOCK, "timestamp").mapInArrow(measure, schema)
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that none ends in the middle of a block."""
+    unfinished = []
+    for batch in batches:
+        last_start = np.flatnonzero(_opens_block(pa.Table.from_batches([batch])))[-1]
+        if last_start:
+            yield pa.Table.from_batches([*unfinished, batch[:last_start]])
+            unfinished = []
+        unfinished.append(batch[last_start:])
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _opens_block(rows: pa.Table) -> np.ndarray:
+    other_pair, other_block = (pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in ("id", BLOCK))
+    return np.append(True, other_pair | other_block)

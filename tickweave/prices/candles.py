@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave import schemas
 from tickweave.functions.numbers import finite, is_price
 from tickweave.functions.times import utc_date
 from tickweave.operators.versions import keep_greatest
 from tickweave.sources.inputs import read_history
+from tickweave.sources.tables import ResultTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 
 CANDLE_KEY = ("id", "timestamp")
@@ -14,6 +16,8 @@ CANDLE_KEY = ("id", "timestamp")
 # The latest delivery of a candle wins; between simultaneous ones, the higher close.
 DELIVERY_ORDER = ("ingestion_timestamp", "close")
 
+CANDLES = TableSpec("candles", f"{schemas.HISTORICAL_DATA}, deliveries bigint", "partition_date", key=CANDLE_KEY)
+
 
 def latest_candles(history: DataFrame, *columns: str, **totals: Column) -> DataFrame:
     """The latest delivery of each candle, even if it has no close. Closes that are not finite become null.
@@ -42,8 +46,6 @@ def last_candle(condition: Column | None = None) -> Column:
 
 def dedup_candles(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the ``candles`` table: each candle once, in its right day partition, with its number of deliveries."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    candles = latest_candles(read_history(spark, data_dir), deliveries=F.count("*")).select(
-        *CANDLE_KEY, "close", "ingestion_timestamp", utc_date("timestamp").alias("partition_date"), "deliveries"
-    )
-    return warehouse.overwrite("candles", candles, partition_by="partition_date")
+    table = ResultTable(warehouse or Warehouse.scratch(spark), CANDLES)
+    candles = latest_candles(read_history(spark, data_dir), deliveries=F.count("*"))
+    return table.overwrite(candles.withColumn("partition_date", utc_date("timestamp")))

@@ -36,7 +36,8 @@ def daily_returns(history: DataFrame) -> DataFrame:
 
 def benchmark_daily_returns(history: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The benchmark's return per ``day``, as ``btc_return``."""
-    return daily_returns(history.where(F.col("id") == benchmark)).select("day", F.col("daily_return").alias("btc_return"))
+    returns = daily_returns(history.where(F.col("id") == benchmark))
+    return returns.select("day", F.col("daily_return").alias("btc_return"))
 
 
 def daily_returns_with_benchmark(history: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -22,7 +22,8 @@ SERIES = "PARTITION BY id ORDER BY timestamp"
 PRICED = """
 priced AS (
     SELECT id, timestamp, close FROM historical_data WHERE isfinite(close) AND close > 0
-    QUALIFY row_number() OVER (PARTITION BY id, timestamp ORDER BY ingestion_timestamp DESC NULLS LAST, close DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id, timestamp ORDER BY ingestion_timestamp DESC NULLS LAST, close DESC) = 1)"""
 
 DAILY = f"""{PRICED},
 closes AS (SELECT id, {utc_date("timestamp")} AS day, arg_max(close, timestamp) AS close FROM priced GROUP BY ALL),

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.json_values import encode_json
-from tickweave.functions.numbers import parse_integer, parse_number
+from tickweave.functions.numbers import finite, parse_double, parse_integer
 from tickweave.functions.times import utc_date
 from tickweave.producer.landed import CANDLE_ELEMENTS, HTTP_OK, candle_element, with_candle_entries
-from tickweave.session import materialize
+from tickweave.session import materialize, side_by_side
 from tickweave.sources.inputs import read_payloads
+from tickweave.sources.tables import ChangeTable, TableSpec
 from tickweave.sources.topics import Topic, Topics, envelope
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
         "entries",
         lambda entry: F.struct(
             parse_integer(candle_element(entry, "time")).alias("epoch_seconds"),
-            parse_number(candle_element(entry, "close")).alias("close"),
+            parse_double(candle_element(entry, "close")).alias("close"),
         ),
     )
     return (
@@ -60,7 +61,8 @@ def unpack_candles(screened: DataFrame) -> DataFrame:
         "response_id",
         "position",
         F.col("product_id").alias("message_key"),
-        "candle.*",
+        "candle.epoch_seconds",
+        finite(F.col("candle.close")).alias("close"),
         F.col("fetched_at").alias("ingestion_timestamp"),
     )
 
@@ -76,8 +78,11 @@ def publish_backfill(responses: DataFrame, topic: Topic, warehouse: Warehouse) -
     """Record the responses that must be skipped, publish the candles of the others, and return the screening."""
     screened = materialize(screen_responses(responses))
     skipped = screened.where(F.col("reason").isNotNull()).withColumn("run_date", utc_date("run_time"))
-    warehouse.table(SKIPPED_RESPONSES).upsert(skipped)
-    sent = topic.publish(candle_messages(unpack_candles(screened)))
+    _, sent = side_by_side(
+        warehouse.spark,
+        lambda: ChangeTable(warehouse, SKIPPED_RESPONSES).upsert(skipped),
+        lambda: topic.publish(candle_messages(unpack_candles(screened))),
+    )
     log.info("Sent %d candles to %s", sent, topic.name)
     return screened
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.json_values import ANY_ARRAY, as_number, as_string, object_with, with_json
+from tickweave.functions.numbers import parse_number
 from tickweave.operators.versions import keep_greatest
 from tickweave.sources.inputs import read_payloads
 
@@ -37,10 +38,10 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     """Add each listing's typed fields, whether it is ``readable`` at all, and whether it ``has_id`` as a field."""
     fields = F.col("json")
     return (
-        with_json(listings, F.col("body"), object_with([*LISTING_TEXTS, "quote_increment"]))
+        with_json(listings, F.col("body"), object_with(LISTING_TEXTS, ["quote_increment"]))
         .withColumns({"readable": fields.isNotNull(), "has_id": fields["id"].isNotNull()})
         .withColumns({name: as_string(fields[name]) for name in LISTING_TEXTS})
-        .withColumn("quote_increment", as_number(fields["quote_increment"]))
+        .withColumn("quote_increment", parse_number(fields["quote_increment"]))
         .drop("json")
     )
 
@@ -74,8 +75,11 @@ def with_candle_entries(responses: DataFrame) -> DataFrame:
 
     An entry that is not itself an array is null.
     """
-    parsed = with_json(responses, successful_body(), ANY_ARRAY)
-    return parsed.withColumn("entries", F.transform("json", lambda entry: entry.try_cast("array<string>"))).drop("json")
+    regular = with_json(responses, successful_body(), "array<array<string>>").withColumnRenamed("json", "entries")
+    # Only the few bodies that are not arrays of arrays take the slower way that allows entries of any type.
+    parsed = with_json(regular, F.when(F.col("entries").isNull(), successful_body()), ANY_ARRAY)
+    mixed = F.transform("json", lambda entry: entry.try_cast("array<string>"))
+    return parsed.withColumn("entries", F.coalesce("entries", mixed)).drop("json")
 
 
 def candle_element(entry: Column, name: str) -> Column:

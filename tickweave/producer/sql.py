@@ -35,7 +35,8 @@ listed AS (
 valued AS (
     SELECT *, volume_30d * coalesce(price, 0) AS notional
     FROM listed JOIN volumes USING (run_time, id) LEFT JOIN prices USING (run_time, id) WHERE volume_30d IS NOT NULL),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY run_time ORDER BY notional DESC, listing_id) AS rank FROM valued)"""
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY run_time ORDER BY notional DESC, listing_id) AS rank FROM valued)"""
 
 
 CANDLE_ENTRIES = f"""

@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import finite, is_finite, is_price, relative_change
-from tickweave.functions.times import DAY, HOUR, bucket_number, bucket_start, seconds_between, shifted, utc_date, utc_month
+from tickweave.functions.times import (
+    DAY,
+    HOUR,
+    bucket_number,
+    bucket_start,
+    seconds_between,
+    shifted,
+    utc_date,
+    utc_month,
+)
 from tickweave.operators.joins import asof_join
 from tickweave.operators.series import over_series
 from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, priced_candles

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickweave.functions.json_values import ANY_OBJECT, is_blank, object_entries, utf8_text, with_json
+from tickweave import schemas
+from tickweave.functions.json_values import ANY_OBJECT, as_text, is_blank, object_entries, utf8_text, with_json
 from tickweave.operators.ranking import top_per_group
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY, latest_candles
 from tickweave.sources.inputs import read_history, read_input, read_payloads
+from tickweave.sources.tables import ResultTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import FEEDS, SENDING_ORDER, accepted, decode_candles, rejected
 
 log = logging.getLogger(__name__)
 
+QUARANTINE = TableSpec("quarantine", schemas.REJECTED_MESSAGES, "partition_date")
 SAMPLE_ROWS = 5
 
 # A key is heavy when at least one in this many messages of its partition carries it.
@@ -30,9 +33,9 @@ def quarantine_samples(quarantine: DataFrame) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the ``quarantine`` table: every message of both topics that cannot be loaded, with the reason."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    table = ResultTable(warehouse or Warehouse.scratch(spark), QUARANTINE)
     rejects = (rejected(feed.decode(read_payloads(spark, data_dir, feed.input_table)), feed) for feed in FEEDS)
-    quarantine = warehouse.overwrite("quarantine", reduce(DataFrame.unionByName, rejects), "partition_date")
+    quarantine = table.overwrite(reduce(DataFrame.unionByName, rejects))
     if log.isEnabledFor(logging.INFO):
         samples = quarantine_samples(quarantine).toPandas()
         log.info("Samples of rejected messages:\n%s", samples.to_string(index=False, max_colwidth=80))
@@ -52,7 +55,7 @@ def undeclared_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("topic", F.col("key").alias("field"))
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(~is_blank(F.col("value"))).alias("filled"),
+            F.count_if(~is_blank(as_text(F.col("value")))).alias("filled"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )

@@ -17,7 +17,8 @@ FROM (SELECT *, {utc_date("timestamp")} AS day FROM historical_data) GROUP BY da
 CANDLE_GAP_REPORT = f"""
 WITH covered AS (
     SELECT DISTINCT id, {bucket_start("timestamp", 3600)} AS hour_start FROM historical_data WHERE isfinite(close))
-SELECT id, hour_start + to_hours(1) AS gap_start, lead(hour_start) OVER (PARTITION BY id ORDER BY hour_start) AS gap_end,
+SELECT id, hour_start + to_hours(1) AS gap_start,
+       lead(hour_start) OVER (PARTITION BY id ORDER BY hour_start) AS gap_end,
        (epoch_us(gap_end) - epoch_us(gap_start)) // 3600000000 AS missing_hours
 FROM covered QUALIFY missing_hours > 0
 """
@@ -97,5 +98,6 @@ FROM candles c FULL JOIN latest m ON c.id = m.id AND c.timestamp = m.timestamp G
 APPROX_HEAVY_KEYS = """
 SELECT msg_partition, msg_key, count(*) AS messages,
        sum(count(*)) OVER (PARTITION BY msg_partition)::BIGINT AS partition_messages
-FROM candle_messages GROUP BY msg_partition, msg_key QUALIFY msg_key IS NOT NULL AND 100 * messages >= partition_messages
+FROM candle_messages GROUP BY msg_partition, msg_key
+QUALIFY msg_key IS NOT NULL AND 100 * messages >= partition_messages
 """

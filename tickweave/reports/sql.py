@@ -65,7 +65,8 @@ spreads AS (
     SELECT {_MONTH}, id, count(*) AS candles, stddev_samp(close) AS volatility,
            stddev_samp(close) / avg(close) AS coefficient_variation
     FROM priced GROUP BY ALL HAVING count(*) >= 10 AND min(close) < max(close))
-SELECT month, id, row_number() OVER (PARTITION BY month ORDER BY round(coefficient_variation, 9) DESC, id)::INT AS place,
+SELECT month, id,
+       row_number() OVER (PARTITION BY month ORDER BY round(coefficient_variation, 9) DESC, id)::INT AS place,
        candles, volatility, coefficient_variation
 FROM spreads QUALIFY place <= 20
 """
@@ -73,7 +74,8 @@ FROM spreads QUALIFY place <= 20
 PRODUCT_STATUS_HISTORY = """
 WITH kept AS (
     SELECT id, ingestion_timestamp AS time, status, display_name FROM market_data WHERE ingestion_timestamp IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, time ORDER BY status DESC NULLS LAST, display_name DESC NULLS LAST) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY id, time ORDER BY status DESC NULLS LAST, display_name DESC NULLS LAST) = 1),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY time)
               - row_number() OVER (PARTITION BY id, status, display_name ORDER BY time) AS run

@@ -23,6 +23,11 @@ MARKET_DATA = """
 
 MESSAGES = "msg_offset bigint, msg_partition int, msg_time timestamp, msg_key binary, msg_value binary"
 
+REJECTED_MESSAGES = """
+    topic string, msg_partition int, msg_offset bigint, reason string, message_key string, msg_value binary,
+    partition_date date
+"""
+
 PRODUCT_LISTINGS = "listing_id bigint, run_time timestamp, body string"
 
 PRODUCT_RESPONSES = """

@@ -1,9 +1,11 @@
 """The Spark session, and ways to hold intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
@@ -55,17 +57,48 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put back the caller's."""
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which tables are written and listed, for the length of a ``with`` block."""
+    settings = {
+        # Adaptive execution splits a heavy day over many writers. It must not give a small load of many days to one.
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Spark's default encoding of instants has no statistics, so filters on time could not skip any data.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Folders are listed in one task per core instead of one task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_settings(spark, settings)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one fills the cores that another leaves idle, and list their results.
+
+    If a step fails, its error is raised after all have ended.
+    """
+    # Applied around all steps, the settings cannot be put back by one while another still needs them.
+    with table_settings(spark), ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly parsing. Larger ones stay put."""
+    """Spread a scan that has fewer splits than there are cores, ahead of costly parsing. Larger ones stay put.
+
+    The rows are spread by their first column, which is a running number in all landed tables and topics.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() < cores else scan

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """True when some file or folder matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or no that outlives the process, as a file of one or zero bytes."""
     system, location = _locate(spark, path)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import schemas
-from tickweave.session import use_all_cores
+from tickweave.session import table_settings, use_all_cores
 from tickweave.sources.files import exists
 from tickweave.sources.topics import FolderTopic
-from tickweave.sources.warehouse import LOAD_ID
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables of :data:`tickweave.schemas.INPUTS` with its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(_path(spark, data_dir, name)).drop(LOAD_ID)
+    with table_settings(spark):
+        return spark.read.schema(schemas.INPUTS[name]).parquet(_path(spark, data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

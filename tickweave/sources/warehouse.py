@@ -1,48 +1,14 @@
-"""The warehouse: a database of Parquet tables in Spark's catalog, and writes that are safe to repeat."""
+"""The warehouse: a database of Parquet tables in Spark's catalog."""
 
-import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tickweave import schemas
 from tickweave.defaults import DATASET
-from tickweave.session import cached, session_settings
-from tickweave.sources.files import absolute, exists, is_flag_raised, scratch_folder, set_flag
-
-log = logging.getLogger(__name__)
-
-LOAD_ID = "load_id"
-INITIAL_LOAD = "initial"
-
-# Adaptive execution splits a heavy day over many writers. It must not give a small load of many days to just one.
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's name, columns and layout.
-
-    A table with a ``key`` holds each key once and is changed by merging. One without is only appended to, and keeps
-    each load's partitions apart under a ``load_id``, so that a repeated load replaces itself.
-    """
-
-    name: str
-    schema: str
-    partition_by: str
-    cluster_by: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
-
-
-MARKET_DATA = TableSpec("market_data", schemas.MARKET_DATA, "partition_date", ("base_currency", "quote_currency"))
-HISTORICAL_DATA = TableSpec("historical_data", schemas.HISTORICAL_DATA, "partition_date", ("id", "timestamp"))
+from tickweave.session import side_by_side, table_settings
+from tickweave.sources.files import absolute, scratch_folder
 
 
 class Warehouse:
@@ -63,130 +29,17 @@ class Warehouse:
         """A table's full name in the catalog."""
         return f"`{self.dataset}`.`{name}`"
 
-    def table(self, spec: TableSpec) -> "Table":
-        """Open a table, creating it only if it is absent."""
-        return Table(self, spec)
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a result table, columns included, and return its stored rows. This takes no shuffle."""
+        with table_settings(self.spark):
+            rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=f"{self.folder}/{name}")
+        return self.spark.table(self.qualified(name))
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a result table, columns included, and return its stored rows."""
-        if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        else:
-            writer = rows.write
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
-            writer.options(path=f"{self.folder}/{name}", partitionOverwriteMode="static")
-            writer.saveAsTable(self.qualified(name), format="parquet", mode="overwrite")
-        return self.spark.table(self.qualified(name)).select(*rows.columns)
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`overwrite` several tables side by side."""
+        stored = side_by_side(self.spark, *(partial(self.overwrite, name, rows) for name, rows in tables.items()))
+        return dict(zip(tables, stored, strict=True))
 
     def read_result(self, name: str) -> DataFrame:
         """Read a table that :meth:`overwrite` wrote, in this run or an earlier one."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
-
-
-class Table:
-    """A partitioned table. Loads may be appended side by side; a table with a key takes one writer at a time."""
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.spark = warehouse.spark
-        self.spec = spec
-        self.name = warehouse.qualified(spec.name)
-        self.path = f"{warehouse.folder}/{spec.name}"
-        self.schema = StructType.fromDDL(spec.schema)
-        self._layout = [spec.partition_by] if spec.key else [LOAD_ID, spec.partition_by]
-        self._staged = f"{warehouse.folder}/_staged/{spec.name}"
-        self._unfinished = f"{self._staged}.unfinished"
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self._create()
-
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows, of all or some partitions, with the declared columns."""
-        return self.read_loads(partitions).select(*self.schema.names)
-
-    def read_loads(self, partitions: Sequence | None = None) -> DataFrame:
-        """Like :meth:`read`, but rows of an appended table also show their ``load_id``."""
-        rows = self.spark.table(self.name)
-        return rows if partitions is None else rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in. They are dates or a fixed set of buckets, so the list is short."""
-        return [value for (value,) in rows.select(self.spec.partition_by).distinct().collect()]
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load. Appending under the same ``load_id`` again, as a restarted stream does, adds nothing."""
-        self._insert(self._conform(rows).withColumn(LOAD_ID, F.lit(load_id)))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in, and leave the others untouched."""
-        self._insert(self._conform(rows))
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(their stored rows, rows)``, and list them.
-
-        The outcome is staged before any stored row is replaced. If the process dies while partitions are being
-        swapped, the next merge first completes the swap from the staged copy.
-        """
-        self.finish_merge()
-        partitions = self.partitions_of(rows)
-        stored = self.read(partitions)
-        merged = self._conform(combine(stored, rows))
-        if stored.isEmpty():
-            self._insert(merged)
-        else:
-            merged.write.mode("overwrite").parquet(self._staged)
-            set_flag(self.spark, self._unfinished, True)
-            self.finish_merge()
-        return partitions
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, each in place of the stored row with the same key."""
-
-        def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(self.spec.key), "left_anti").unionByName(new)
-
-        with cached(rows.select(*self.schema.names)) as changes:
-            self.merge(changes, replace_matches)
-
-    def finish_merge(self) -> None:
-        """Publish the staged outcome of a merge, if there is one that was not published completely."""
-        if is_flag_raised(self.spark, self._unfinished):
-            self._insert(self.spark.read.schema(self.schema).parquet(self._staged))
-            set_flag(self.spark, self._unfinished, False)
-
-    def _create(self) -> None:
-        has_files = exists(self.spark, self.path)
-        columns = self.spec.schema if self.spec.key else f"{self.spec.schema}, {LOAD_ID} string"
-        self.spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({columns})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({", ".join(self._layout)}) LOCATION {{path}}
-            """,
-            path=self.path,
-        )
-        if has_files:
-            # A catalog without a metastore forgets its tables between runs, while their files stay.
-            self.spark.catalog.recoverPartitions(self.name)
-        log.info("Registered table %s at %s", self.name, self.path)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(self._checked(field) for field in self.schema))
-
-    def _checked(self, field: StructField) -> Column:
-        """A declared column. Parquet tables do not enforce NOT NULL, so a missing required value fails here."""
-        value = F.col(field.name).cast(field.dataType)
-        if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{field.name} is required"))
-        return value.alias(field.name)
-
-    def _insert(self, rows: DataFrame) -> None:
-        arranged = (
-            rows.select(*(name for name in self.schema.names if name not in self._layout), *self._layout)
-            .hint("rebalance", self.spec.partition_by)
-            .sortWithinPartitions(*self._layout, *(self.spec.cluster_by or self.spec.key))
-        )
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            arranged.write.insertInto(self.name, overwrite=True)
-        # A stream writes through a session of its own, which leaves this one with an outdated list of files.
-        self.spark.catalog.refreshTable(self.name)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.times import MINUTE, bucket_number, shifted, utc_date
 from tickweave.operators.joins import salted_join
-from tickweave.session import cached
-from tickweave.sources.warehouse import LOAD_ID, TableSpec, Warehouse
+from tickweave.session import cached, materialize
+from tickweave.sources.tables import ChangeTable, Load, LoadTable, TableSpec
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, accepted
 from tickweave.streaming.runner import StreamJob
 
@@ -26,6 +27,13 @@ def _slot_day() -> Column:
     return utc_date(F.timestamp_seconds(F.col("slot") * MAX_PAUSE))
 
 
+def count_sightings(messages: DataFrame) -> DataFrame:
+    """How often, and from when to when, each candle was sent in each slot."""
+    return messages.groupBy("id", _slot("msg_time").alias("slot"), "timestamp").agg(
+        F.count("*").alias("messages"), F.min("msg_time").alias("first_sent"), F.max("msg_time").alias("last_sent")
+    )
+
+
 def join_spans(spans: DataFrame) -> DataFrame:
     """Join each pair's spans (``first_sent`` to ``last_sent``) into bursts; keep those with an ``is_new`` span."""
     in_order = Window.partitionBy("id").orderBy("first_sent", "last_sent")
@@ -60,48 +68,43 @@ class SendingBursts(StreamJob):
     )
     sightings_spec = TableSpec(
         f"{name}_sightings",
-        "id string, slot bigint, timestamp timestamp, messages bigint, first_sent timestamp, last_sent timestamp, day date",
+        """
+        id string, slot bigint, timestamp timestamp, messages bigint, first_sent timestamp, last_sent timestamp,
+        day date
+        """,
         partition_by="day",
     )
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.sightings = warehouse.table(self.sightings_spec)
-        self.table = warehouse.table(self.spec)
-
-    def store(self, batch: DataFrame, load_id: str) -> None:
-        new_spans = self._record_sightings(accepted(self.decode(batch)), load_id)
-        self.table.finish_merge()
-        known = self.result().join(new_spans, "id", "left_semi")
-        known_spans = known.select("id", F.col("burst_start").alias("first_sent"), F.col("burst_end").alias("last_sent"))
-        bursts = join_spans(new_spans.unionByName(known_spans.withColumn("is_new", F.lit(False))))
-        covered = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end")))
-        with cached(bursts.select("id", F.col("burst_start").alias("start"), covered.alias("slot"))) as slots:
-            absorbed = (
-                known.withColumn("slot", _slot("burst_start"))
-                .join(slots, ["id", "slot"])
-                .where(F.col("burst_start") != F.col("start"))
-                .select(*known.columns, F.lit(True).alias("absorbed"))
-            )
-            changes = self._recount(slots).withColumn("absorbed", F.lit(False)).unionByName(absorbed)
-            self.table.upsert(changes.withColumn("day", utc_date("burst_start")))
+        self.sightings = LoadTable(warehouse, self.sightings_spec)
+        self.table = ChangeTable(warehouse, self.spec)
+
+    def store(self, batch: DataFrame, load: Load) -> None:
+        known = self.result()
+        with cached(count_sightings(accepted(self.decode(batch)))) as arrived:
+            self.sightings.append(arrived.withColumn("day", _slot_day()), load)
+            slots = materialize(self._slots_of_grown_bursts(known, arrived))
+        absorbed = (
+            known.withColumn("slot", _slot("burst_start"))
+            .join(slots, ["id", "slot"])
+            .where(F.col("burst_start") != F.col("start"))
+            .select(*known.columns, F.lit(True).alias("absorbed"))
+        )
+        changes = self._recount(slots).withColumn("absorbed", F.lit(False)).unionByName(absorbed)
+        self.table.upsert(changes.withColumn("day", utc_date("burst_start")))
 
     def result(self) -> DataFrame:
         return self.table.read().where(~F.col("absorbed")).drop("absorbed", "day")
 
-    def _record_sightings(self, messages: DataFrame, load_id: str) -> DataFrame:
-        """Store how often each candle was sent in each slot, and return the span of sending of every slot."""
-        sightings = messages.groupBy("id", _slot("msg_time").alias("slot"), "timestamp").agg(
-            F.count("*").alias("messages"), F.min("msg_time").alias("first_sent"), F.max("msg_time").alias("last_sent")
-        )
-        self.sightings.append(sightings.withColumn("day", _slot_day()), load_id)
-        return (
-            self.sightings.read_loads()
-            .where(F.col(LOAD_ID) == load_id)
-            .groupBy("id", "slot")
-            .agg(F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent"))
-            .select("id", "first_sent", "last_sent", F.lit(True).alias("is_new"))
-        )
+    @staticmethod
+    def _slots_of_grown_bursts(known: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Every ``slot`` of the bursts that hold an arrived sighting, with the burst's ``start``."""
+        new_spans = arrived.groupBy("id", "slot").agg(F.min("first_sent"), F.max("last_sent"), F.lit(True)).drop("slot")
+        known_spans = known.select("id", "burst_start", "burst_end", F.lit(False))
+        bursts = join_spans(new_spans.union(known_spans).toDF("id", "first_sent", "last_sent", "is_new"))
+        covered = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end")))
+        return bursts.select("id", F.col("burst_start").alias("start"), covered.alias("slot"))
 
     def _recount(self, slots: DataFrame) -> DataFrame:
         """Count the bursts that own ``slots`` from all sightings on their days."""

@@ -1,72 +1,72 @@
 """The consumer: every message of a topic lands exactly once, in its warehouse table or among the rejected ones."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.session import cached
+from tickweave import schemas
+from tickweave.session import cached, side_by_side
 from tickweave.sources.inputs import input_topic
+from tickweave.sources.tables import Load, LoadTable, TableSpec
 from tickweave.sources.topics import Topics
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import FEEDS, HISTORICAL, MARKET, Feed, accepted, rejected
 from tickweave.streaming.runner import DRAIN, RunOptions, StreamJob, run_streams
 
-REJECTED_MESSAGES = TableSpec(
-    "rejected_messages",
-    """
-    topic string, msg_partition int, msg_offset bigint, reason string, message_key string, msg_value binary,
-    partition_date date
-    """,
-    partition_by="partition_date",
-)
-
-LOAD_LEDGER = TableSpec(
-    "load_ledger",
-    "topic string, msg_partition int, id string, loaded bigint, rejected bigint, first_offset bigint, last_offset bigint",
-    partition_by="topic",
-)
+_LEDGER = "id string, loaded bigint, rejected bigint, first_offset bigint, last_offset bigint, msg_partition int"
 
 
 class Consumer(StreamJob):
-    """Appends a feed's cleaned messages to its table, and accounts for each batch in the load ledger."""
+    """Appends a feed's cleaned messages to its table.
+
+    The others go to ``<table>_rejected``, and ``<table>_ledger`` accounts for the messages and offsets of each batch.
+    """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
         super().__init__(warehouse)
         self.feed = feed
-        self.name = feed.table.name
-        self.table = warehouse.table(feed.table)
-        self.rejects = warehouse.table(REJECTED_MESSAGES)
-        self.ledger = warehouse.table(LOAD_LEDGER)
+        self.name = name = feed.table.name
+        self.table = LoadTable(warehouse, feed.table)
+        self.rejects = LoadTable(warehouse, TableSpec(f"{name}_rejected", schemas.REJECTED_MESSAGES, "partition_date"))
+        self.ledger = _ledger(warehouse, feed)
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         is_rejected = F.col("reason").isNotNull()
         decoded = self.decode(batch).withColumn("msg_value", F.when(is_rejected, F.col("msg_value"))).drop("msg_key")
+        entries = decoded.groupBy("msg_partition", "id").agg(
+            F.count_if(~is_rejected).alias("loaded"),
+            F.count_if(is_rejected).alias("rejected"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
         with cached(decoded):
-            entries = decoded.groupBy(F.lit(self.feed.name).alias("topic"), "msg_partition", "id").agg(
-                F.count_if(~is_rejected).alias("loaded"),
-                F.count_if(is_rejected).alias("rejected"),
-                F.min("msg_offset").alias("first_offset"),
-                F.max("msg_offset").alias("last_offset"),
+            side_by_side(
+                batch.sparkSession,
+                lambda: self.table.append(accepted(decoded), load),
+                lambda: self.rejects.append(rejected(decoded, self.feed), load),
+                lambda: self.ledger.append(entries, load),
             )
-            self.table.append(accepted(decoded), load_id)
-            self.rejects.append(rejected(decoded, self.feed), load_id)
-            self.ledger.append(entries, load_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
+def _ledger(warehouse: Warehouse, feed: Feed) -> LoadTable:
+    return LoadTable(warehouse, TableSpec(f"{feed.table.name}_ledger", _LEDGER, "msg_partition"))
+
+
 def consume(warehouse: Warehouse, topics: Topics, feeds: Sequence[Feed] = FEEDS, options: RunOptions = DRAIN) -> None:
     """Load the topics of ``feeds`` side by side, each with its own progress."""
-    run_streams([(Consumer(warehouse, feed), feed.topic(topics)) for feed in feeds], options)
+    run_streams(warehouse.spark, [(Consumer(warehouse, feed), feed.topic(topics)) for feed in feeds], options)
 
 
 def load_account(warehouse: Warehouse) -> DataFrame:
     """Per topic partition: the messages loaded and rejected so far, the pairs loaded and the offsets read."""
+    ledgers = (_ledger(warehouse, feed).read().withColumn("topic", F.lit(feed.name)) for feed in FEEDS)
     return (
-        warehouse.table(LOAD_LEDGER)
-        .read()
+        reduce(DataFrame.unionByName, ledgers)
         .groupBy("topic", "msg_partition")
         .agg(
             F.sum("loaded").alias("loaded"),

@@ -1,15 +1,16 @@
 """Passing each version of a candle on once.
 
 A copy may come a year after the original, so no watermark could bound Spark's state. The output table is the memory
-instead: a batch is checked against only the weeks that its candles fall in.
+instead: a batch is checked against only the months that its candles fall in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import utc_week
+from tickweave.functions.times import utc_month
 from tickweave.session import cached
-from tickweave.sources.warehouse import LOAD_ID, TableSpec, Warehouse
+from tickweave.sources.tables import LOAD_ID, Load, LoadTable, TableSpec
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, accepted
 from tickweave.streaming.runner import StreamJob
 
@@ -21,19 +22,19 @@ class CandleVersions(StreamJob):
 
     name = "candle_versions"
     feed = HISTORICAL
-    spec = TableSpec(name, "id string, timestamp timestamp, close double, week date", "week", ("id", "timestamp"))
+    spec = TableSpec(name, "id string, timestamp timestamp, close double, month date", "month", ("id", "timestamp"))
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.spec)
+        self.table = LoadTable(warehouse, self.spec)
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         versions = accepted(self.decode(batch)).select(*VERSION).distinct()
-        with cached(versions.withColumn("week", utc_week("timestamp"))) as arrived:
-            # A repeated batch replaces its own earlier load, so that load does not count as seen.
-            seen = self.table.read_loads(self.table.partitions_of(arrived)).where(F.col(LOAD_ID) != load_id)
+        with cached(versions.withColumn("month", utc_month("timestamp"))) as arrived:
+            # A repeated batch must come out as it did before, so its own earlier rows do not count as seen.
+            seen = self.table.stored(self.table.partitions_of(arrived)).where(F.col(LOAD_ID) != load.id)
             same = [arrived[name].eqNullSafe(seen[name]) for name in VERSION]
-            self.table.append(arrived.join(seen, same, "left_anti"), load_id)
+            self.table.append(arrived.join(seen, same, "left_anti"), load)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*VERSION)

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_finite
+from tickweave.jobs.setup import import_table
+from tickweave.session import side_by_side
 from tickweave.sources.files import scratch_folder
-from tickweave.sources.inputs import read_history, read_input
+from tickweave.sources.inputs import read_input
+from tickweave.sources.tables import HISTORICAL_DATA, INITIAL_LOAD, LOAD_ID, Load
 from tickweave.sources.topics import FolderTopic
-from tickweave.sources.warehouse import HISTORICAL_DATA, INITIAL_LOAD, LOAD_ID, Warehouse
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.consumer import Consumer
 from tickweave.streaming.feeds import HISTORICAL, SENDING_ORDER
 
@@ -33,13 +36,13 @@ class FailingConsumer(Consumer):
         self.after_storing = after_storing
         self.broke = False
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         self.batches_left -= 1
         if self.batches_left or self.after_storing:
-            super().store(batch, load_id)
+            super().store(batch, load)
         if not self.batches_left:
             self.broke = True
-            raise OSError(f"Load {load_id} was broken off by the recovery drill")
+            raise OSError(f"Load {load.id} was broken off by the recovery drill")
 
     def run_until_broken(self, topic: FolderTopic) -> None:
         """Run up to the planned fault and report it. Any other failure is raised."""
@@ -63,9 +66,11 @@ def replay_topic(messages: DataFrame, batches: int = BATCHES) -> FolderTopic:
 def consume_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the candle topic onto the history through a stop, a failed load and restarts; count the rows per pair."""
     warehouse = Warehouse.scratch(spark)
-    table = warehouse.table(HISTORICAL_DATA)
-    table.append(read_history(spark, data_dir), INITIAL_LOAD)
-    topic = replay_topic(read_input(spark, data_dir, HISTORICAL.input_table))
+    table, topic = side_by_side(
+        spark,
+        lambda: import_table(warehouse, HISTORICAL_DATA, data_dir),
+        lambda: replay_topic(read_input(spark, data_dir, HISTORICAL.input_table)),
+    )
 
     FailingConsumer(warehouse, batch=1, after_storing=True).run_until_broken(topic)
     FailingConsumer(warehouse, batch=2, after_storing=False).run_until_broken(topic)
@@ -74,11 +79,11 @@ def consume_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     Consumer(warehouse, HISTORICAL).run(topic)
 
     return (
-        table.read_loads()
+        table.stored()
         .groupBy("id")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.col(LOAD_ID) != INITIAL_LOAD).alias("appended"),
+            F.count_if(F.col(LOAD_ID) != INITIAL_LOAD.id).alias("appended"),
             F.count_distinct("timestamp").alias("candles"),
             F.count_if(is_finite(F.col("close"))).alias("priced"),
             F.max("timestamp").alias("last_timestamp"),

@@ -6,34 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.json_values import (
-    as_integer,
-    as_number,
-    as_string,
-    as_text,
-    is_blank,
-    object_with,
-    utf8_text,
-    with_json,
-)
+from tickweave.functions.json_values import as_string, is_blank, object_with, utf8_text, with_json, with_parsed
+from tickweave.functions.numbers import parse_integer, parse_number
 from tickweave.functions.times import candle_time, parse_instant, utc_date
+from tickweave.sources.tables import HISTORICAL_DATA, MARKET_DATA, TableSpec
 from tickweave.sources.topics import UNKNOWN_KEY, Topic, Topics
-from tickweave.sources.warehouse import HISTORICAL_DATA, MARKET_DATA, TableSpec
 
 # Of two messages about the same thing, the one that is greater in these columns was sent later.
 SENDING_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
-CANDLE_FIELDS = ("id", "timestamp", "close", "ingestion_timestamp")
-MARKET_FIELDS = (
-    "id",
-    "base_currency",
-    "quote_currency",
-    "display_name",
-    "status",
-    "volume_30d",
-    "price",
-    "rank",
-    "ingestion_timestamp",
+_CANDLE = object_with(["id"], ["timestamp", "close", "ingestion_timestamp"])
+_PRODUCT = object_with(
+    ["id", "base_currency", "quote_currency", "display_name", "status"],
+    ["volume_30d", "price", "rank", "ingestion_timestamp"],
 )
 
 
@@ -46,24 +31,32 @@ def decode_market(messages: DataFrame) -> DataFrame:
         name: F.when(named_by_id, F.get(F.split("id", "-", 2), place)).otherwise(as_string(fields[name]))
         for place, name in enumerate(("base_currency", "quote_currency"))
     }
-    decoded = _with_common_fields(messages, MARKET_FIELDS).withColumns(
-        {
-            **currencies,
-            "display_name": as_string(fields["display_name"]),
-            "status": as_string(fields["status"]),
-            "volume_30d": as_number(fields["volume_30d"]),
-            "price": as_number(fields["price"]),
-            "rank": as_integer(fields["rank"]),
-            "partition_date": utc_date(F.coalesce("ingestion_timestamp", "msg_time")),
-            "reason": _unidentified(),
-        }
+    columns = {
+        **currencies,
+        "display_name": as_string(fields["display_name"]),
+        "status": as_string(fields["status"]),
+        "volume_30d": parse_number(fields["volume_30d"]),
+        "price": parse_number(fields["price"]),
+        "rank": parse_integer(fields["rank"]),
+        "ingestion_timestamp": parse_instant(fields["ingestion_timestamp"]),
+        "reason": _unidentified(),
+    }
+    return (
+        with_parsed(_with_value(messages, _PRODUCT), {"id": as_string(fields["id"])})
+        .withColumns(columns)
+        .withColumn("partition_date", utc_date(F.coalesce("ingestion_timestamp", "msg_time")))
+        .drop("json")
     )
-    return decoded.drop("json")
 
 
 def decode_candles(messages: DataFrame) -> DataFrame:
     """Add the columns of ``historical_data`` to candle messages, and a ``reason`` to those that cannot be loaded."""
     fields = F.col("json")
+    candle = {
+        "id": as_string(fields["id"]),
+        "timestamp": candle_time(parse_integer(fields["timestamp"])),
+        "close": parse_number(fields["close"]),
+    }
     # A time of zero means that the sender had none, so such a candle is filed under the day it was sent.
     filed_at = F.when(F.unix_seconds("timestamp") == 0, F.col("msg_time")).otherwise(F.col("timestamp"))
     reason = (
@@ -72,20 +65,15 @@ def decode_candles(messages: DataFrame) -> DataFrame:
         .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
     return (
-        _with_common_fields(messages, CANDLE_FIELDS)
-        .withColumns({"timestamp": candle_time(as_integer(fields["timestamp"])), "close": as_number(fields["close"])})
+        with_parsed(_with_value(messages, _CANDLE), candle)
+        .withColumn("ingestion_timestamp", parse_instant(fields["ingestion_timestamp"]))
         .withColumns({"partition_date": utc_date(filed_at), "reason": reason})
         .drop("json")
     )
 
 
-def _with_common_fields(messages: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    return with_json(messages, utf8_text(F.col("msg_value")), object_with(names)).withColumns(
-        {
-            "id": as_string(F.col("json.id")),
-            "ingestion_timestamp": parse_instant(as_text(F.col("json.ingestion_timestamp"))),
-        }
-    )
+def _with_value(messages: DataFrame, shape: str) -> DataFrame:
+    return with_json(messages, utf8_text(F.col("msg_value")), shape)
 
 
 def _unidentified() -> Column:

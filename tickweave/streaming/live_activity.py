@@ -9,15 +9,12 @@ from tickweave.functions.times import utc_date
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.snapshots import most_traded, with_share
 from tickweave.session import cached
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.sources.tables import ChangeTable, KeyedTable, Load, TableSpec
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import MARKET, SENDING_ORDER, accepted
 from tickweave.streaming.runner import StreamJob
 
 
-def _last_sent(versions: DataFrame) -> DataFrame:
-    return keep_greatest(versions, ["id", "day"], [*SENDING_ORDER, "notional"])
-
-
 class LiveActivity(StreamJob):
     """Each day's most traded pairs and their shares.
 
@@ -39,14 +36,15 @@ class LiveActivity(StreamJob):
         super().__init__(warehouse)
         self.limit = limit
         self.quote_currency = quote_currency
-        self.values = warehouse.table(self.values_spec)
-        self.table = warehouse.table(self.spec)
+        self.values = ChangeTable(warehouse, self.values_spec, SENDING_ORDER)
+        self.table = KeyedTable(warehouse, self.spec)
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         quoted = accepted(self.decode(batch)).where(F.col("quote_currency") == self.quote_currency)
         valued = quoted.withColumns({"day": utc_date("msg_time"), "notional": traded_value()})
-        with cached(_last_sent(valued)) as arrived:
-            days = self.values.merge(arrived, lambda stored, new: _last_sent(stored.unionByName(new)))
+        with cached(keep_greatest(valued, ["id", "day"], [*SENDING_ORDER, "notional"])) as arrived:
+            self.values.upsert(arrived)
+            days = self.values.partitions_of(arrived)
         self.table.replace_partitions(with_share(most_traded(self.values.read(days), self.limit, "day"), "day"))
 
     def result(self) -> DataFrame:

@@ -1,44 +1,64 @@
 """Live tables derived from candles that arrive in any order and can be revised at any time.
 
-A revision must be able to undo what an earlier close contributed, however old it is, so the latest version of every
-candle is kept in a table partitioned by week. A batch is merged into that table, and the derived rows within its
-reach are recomputed from there. The reach depends only on the batch's keys, so a repeated batch writes the same rows.
+A revision must be able to undo what an earlier close contributed, however old it is, so no watermark could bound
+Spark's state. The candles are kept in a table instead. A batch is appended to it, and the derived rows of the days
+within its reach are recomputed from there. The reach depends only on the batch's keys, so a batch is safe to repeat.
 """
 
 from abc import abstractmethod
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.defaults import BENCHMARK, VOLATILITY_WINDOW
 from tickweave.functions.numbers import is_price, relative_change
 from tickweave.functions.statistics import beta
-from tickweave.functions.times import HOUR, shifted, utc_date, utc_week
+from tickweave.functions.times import HOUR, shifted, utc_date
 from tickweave.metrics.volatility import VOLATILITY_FIGURES, windowed_names, with_volatility
-from tickweave.operators.series import weeks_in_reach
+from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY
-from tickweave.session import cached
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.session import cached, materialize
+from tickweave.sources.tables import ChangeTable, Load, TableSpec
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, SENDING_ORDER, accepted
 from tickweave.streaming.runner import StreamJob
 
 # An hour's move raises an alert when the ratio of the two closes leaves these bounds.
 QUIET_RATIOS = (0.97, 1.03)
 
+DAY_KEY = ("id", "day")
+
 _CANDLES = """
-    id string, timestamp timestamp, msg_time timestamp, msg_partition int, msg_offset bigint, close double, week date
+    id string, timestamp timestamp, msg_time timestamp, msg_partition int, msg_offset bigint, close double, day date
 """
 
 
-def _last_sent(versions: DataFrame) -> DataFrame:
-    return keep_greatest(versions, CANDLE_KEY, [*SENDING_ORDER, "close"]).withColumn("week", utc_week("timestamp"))
+def _monthly(name: str, columns: str, key: tuple[str, ...]) -> TableSpec:
+    """A backfill burst spans a year, so partitions by day would cost every batch hundreds of files."""
+    return TableSpec(name, f"{columns}, month date", "month", key=key)
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.trunc("day", "month"))
+
+
+def _last_sent(versions: DataFrame, **totals: Column) -> DataFrame:
+    return keep_greatest(versions, [*CANDLE_KEY, "day"], [*SENDING_ORDER, "close"], **totals)
+
 
+def _by_day_served(candles: DataFrame) -> DataFrame:
+    """List a candle of a day's last hour under the next ``day`` too, whose first hourly move it starts."""
+    days = F.array_distinct(F.array("day", utc_date(shifted("timestamp", HOUR))))
+    return candles.withColumn("day", F.explode(days))
 
-def _hours_around(candles: DataFrame, *hours: int) -> DataFrame:
-    """The keys and weeks of the candles that lie so many ``hours`` from the given ones."""
-    times = F.explode(F.array(*(shifted("timestamp", hour * HOUR) for hour in hours)))
-    return candles.select("id", times.alias("timestamp")).withColumn("week", utc_week("timestamp"))
+
+def _hourly_moves(versions: DataFrame) -> DataFrame:
+    """From the versions that serve some days, those days' candles that have a ``prev_close`` just an hour before."""
+    hour_before = Window.partitionBy(*DAY_KEY).orderBy(F.unix_seconds("timestamp")).rangeBetween(-HOUR, -HOUR)
+    moves = _last_sent(versions).withColumn("prev_close", F.max("close").over(hour_before))
+    return moves.where(F.col("prev_close").isNotNull())
 
 
 class LiveCandleTable(StreamJob):
@@ -49,123 +69,112 @@ class LiveCandleTable(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.candles = warehouse.table(TableSpec(f"{self.name}_candles", _CANDLES, "week", key=CANDLE_KEY))
-        self.table = warehouse.table(self.spec)
+        self.candles = ChangeTable(warehouse, _monthly(f"{self.name}_candles", _CANDLES, CANDLE_KEY), SENDING_ORDER)
+        self.table = ChangeTable(warehouse, self.spec)
 
     @abstractmethod
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
-        """Recompute from :attr:`candles` the rows that the ``arrived`` candles can change."""
+        """Recompute from :attr:`candles` the rows that the ``arrived`` candles can change, each with its ``day``."""
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
-        with cached(_last_sent(accepted(self.decode(batch)).where(is_price(F.col("close"))))) as arrived:
-            self.candles.merge(arrived, lambda stored, new: _last_sent(stored.unionByName(new)))
-            self.table.finish_merge()
-            self.table.upsert(self.affected_rows(arrived))
+    def store(self, batch: DataFrame, load: Load) -> None:
+        priced = accepted(self.decode(batch)).where(is_price(F.col("close")))
+        with cached(_last_sent(priced.withColumn("day", utc_date("timestamp")))) as arrived:
+            self.candles.upsert(_with_month(arrived))
+            self.table.upsert(_with_month(self.affected_rows(arrived)))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("week")
+        return self.table.read().drop("month")
 
-    def candles_in_weeks_of(self, rows: DataFrame) -> DataFrame:
-        """The stored candles of only those weeks that ``rows`` name."""
-        return self.candles.read(self.candles.partitions_of(rows)).select(*CANDLE_KEY, "close", "week")
+    def versions_near(self, rows: DataFrame) -> DataFrame:
+        """The stored versions of candles, from only the files that can hold a ``day`` of ``rows`` or the day before."""
+        days = {day - timedelta(back) for (day,) in rows.select("day").distinct().collect() for back in (0, 1)}
+        in_range = F.col("day").between(min(days, default=None), max(days, default=None))
+        return self.candles.stored({day.replace(day=1) for day in days}).where(in_range)
 
 
 class LiveDailyBars(LiveCandleTable):
     """First, last, lowest, highest and mean close of every pair and day."""
 
     name = "live_daily_bars"
-    spec = TableSpec(
+    spec = _monthly(
         name,
         """
         id string, day date, first_close double, last_close double, low_close double, high_close double,
-        mean_close double, candles bigint, week date
+        mean_close double, candles bigint
         """,
-        partition_by="week",
-        key=("id", "day"),
+        DAY_KEY,
     )
 
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
-        day = utc_date("timestamp").alias("day")
-        return (
-            self.candles_in_weeks_of(arrived)
-            .withColumn("day", day)
-            .join(arrived.select("id", day).distinct(), ["id", "day"], "left_semi")
-            .groupBy("id", "day", "week")
-            .agg(
-                F.min_by("close", "timestamp").alias("first_close"),
-                F.max_by("close", "timestamp").alias("last_close"),
-                F.min("close").alias("low_close"),
-                F.max("close").alias("high_close"),
-                F.avg("close").alias("mean_close"),
-                F.count("*").alias("candles"),
-            )
+        touched = arrived.select(*DAY_KEY).distinct()
+        candles = _last_sent(self.versions_near(arrived).join(touched, list(DAY_KEY), "left_semi"))
+        return candles.groupBy(*DAY_KEY).agg(
+            F.min_by("close", "timestamp").alias("first_close"),
+            F.max_by("close", "timestamp").alias("last_close"),
+            F.min("close").alias("low_close"),
+            F.max("close").alias("high_close"),
+            F.avg("close").alias("mean_close"),
+            F.count("*").alias("candles"),
         )
 
 
 class LiveVolatility(LiveCandleTable):
     """Rolling volatility of every candle.
 
-    A candle's neighbours may lie beyond a gap of any length. A small table of candle counts per pair and week tells
-    which weeks hold them, so that the others need not be read.
+    A candle's neighbours may lie beyond a gap of any length. A small table of how many candles each pair has at least
+    on each day tells which days hold them, so that the others need not be read.
     """
 
     name = "live_volatility"
     figures = ", ".join(f"{figure} double" for figure in windowed_names(VOLATILITY_FIGURES, VOLATILITY_WINDOW))
-    spec = TableSpec(name, f"id string, timestamp timestamp, close double, {figures}, week date", "week", key=CANDLE_KEY)
-    sizes_spec = TableSpec(f"{name}_weeks", "id string, rows bigint, week date", "week", key=("id", "week"))
+    spec = _monthly(name, f"id string, timestamp timestamp, close double, {figures}", CANDLE_KEY)
+    sizes_spec = _monthly(f"{name}_days", "id string, day date, rows bigint", DAY_KEY)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.sizes = warehouse.table(self.sizes_spec)
+        self.sizes = ChangeTable(warehouse, self.sizes_spec, order=["rows"])
 
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
-        recounted = self.candles_in_weeks_of(arrived).groupBy("id", "week").agg(F.count("*").alias("rows"))
-        self.sizes.replace_partitions(recounted)
-        touched = arrived.select("id", "week", F.lit(True).alias("touched")).distinct()
-        weeks = self.sizes.read().join(touched, ["id", "week"], "left").fillna({"touched": False})
-        needed = weeks_in_reach(weeks, VOLATILITY_WINDOW).where("in_reach")
-        context = (
-            self.candles_in_weeks_of(needed)
-            .join(needed, ["id", "week"], "left_semi")
-            .join(arrived.select(*CANDLE_KEY, F.lit(True).alias("changed")), list(CANDLE_KEY), "left")
+        counts = arrived.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"))
+        self.sizes.upsert(_with_month(counts))
+        known = self.sizes.stored().unionByName(counts.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        days = known.groupBy(*DAY_KEY).agg(F.max("rows").alias("rows"), F.bool_or("touched").alias("touched"))
+        needed = materialize(periods_in_reach(days, "day", VOLATILITY_WINDOW).where("in_reach").select(*DAY_KEY))
+        versions = (
+            self.versions_near(needed)
+            .join(needed, list(DAY_KEY), "left_semi")
+            .unionByName(arrived.withColumn("changed", F.lit(True)), allowMissingColumns=True)
         )
-        return with_volatility(context, changed="changed").where("affected")
+        candles = _last_sent(versions, changed=F.bool_or("changed"))
+        return with_volatility(candles, changed="changed").where("affected")
 
 
 class LivePriceAlerts(LiveCandleTable):
     """Alerts on large moves within an hour. One that a revision undoes stays on record as ``withdrawn``."""
 
     name = "live_price_alerts"
-    spec = TableSpec(
+    spec = _monthly(
         name,
         """
         id string, timestamp timestamp, close double, prev_close double, move_pct double, direction string,
-        withdrawn boolean, week date
+        withdrawn boolean
         """,
-        partition_by="week",
-        key=CANDLE_KEY,
+        CANDLE_KEY,
     )
 
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
-        key = list(CANDLE_KEY)
-        nearby = _hours_around(arrived, -1, 0, 1)
-        weeks = self.candles.partitions_of(nearby)
-        candles = self.candles.read(weeks).join(nearby, key, "left_semi")
-        hour_before = candles.select("id", shifted("timestamp", HOUR).alias("timestamp"), F.col("close").alias("prev_close"))
-        on_record = self.table.read(weeks).select(*key, F.lit(True).alias("on_record"))
-        ratio = F.col("close") / F.col("prev_close")
-        return (
-            candles.join(hour_before, key)
-            .withColumns(
-                {
-                    "move_pct": 100 * relative_change(F.col("close"), F.col("prev_close")),
-                    "direction": F.when(ratio < QUIET_RATIOS[0], "down").when(ratio > QUIET_RATIOS[1], "up"),
-                    "withdrawn": ratio.between(*QUIET_RATIOS),
-                }
-            )
-            .join(on_record, key, "left")
-            .where(~F.col("withdrawn") | F.col("on_record"))
-        )
+        touched = _by_day_served(arrived).select(*DAY_KEY).distinct()
+        moves = _hourly_moves(_by_day_served(self.versions_near(touched)).join(touched, list(DAY_KEY), "left_semi"))
+        closes, ratio = F.struct("close", "prev_close"), F.col("close") / F.col("prev_close")
+        recorded = self.table.read(self.table.partitions_of(_with_month(touched)))
+        standing = recorded.where(~F.col("withdrawn")).select(*CANDLE_KEY, closes.alias("standing"))
+        alert = {
+            "move_pct": 100 * relative_change(F.col("close"), F.col("prev_close")),
+            "direction": F.when(ratio < QUIET_RATIOS[0], "down").when(ratio > QUIET_RATIOS[1], "up"),
+            "withdrawn": ratio.between(*QUIET_RATIOS),
+        }
+        is_news = F.coalesce(F.col("standing") != closes, ~F.col("withdrawn"))
+        return moves.withColumns(alert).join(standing, list(CANDLE_KEY), "left").where(is_news)
 
     def result(self) -> DataFrame:
         return super().result().where(~F.col("withdrawn")).drop("withdrawn")
@@ -175,39 +184,32 @@ class LiveBeta(LiveCandleTable):
     """Every pair's beta per day, from hourly returns. A benchmark candle reaches all pairs on its day."""
 
     name = "live_beta"
-    spec = TableSpec(name, "id string, day date, matches bigint, beta double, week date", "week", key=("id", "day"))
+    spec = _monthly(name, "id string, day date, matches bigint, beta double", DAY_KEY)
 
     def __init__(self, warehouse: Warehouse, benchmark: str = BENCHMARK):
         super().__init__(warehouse)
-        self.benchmark = benchmark
+        self.is_benchmark = F.col("id") == benchmark
 
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
-        hour_before = Window.partitionBy("id", "day").orderBy(F.unix_seconds("timestamp")).rangeBetween(-HOUR, -HOUR)
-        returns = (
-            self._candles_by_affected_day(arrived)
-            .withColumn("own", F.col("close") / F.max("close").over(hour_before) - 1)
-            .where(F.col("own").isNotNull())
-        )
-        market = returns.where(F.col("id") == self.benchmark).select("timestamp", F.col("own").alias("market"))
+        moves = _hourly_moves(self._versions_to_match(arrived))
+        returns = moves.withColumn("own", F.col("close") / F.col("prev_close") - 1)
+        market = returns.where(self.is_benchmark).select("timestamp", F.col("own").alias("market"))
         return (
             returns.join(market, "timestamp")
-            .groupBy("id", "day", "week")
+            .groupBy(*DAY_KEY)
             .agg(F.count("*").alias("matches"), beta("own", "market").alias("beta"))
         )
 
-    def _candles_by_affected_day(self, arrived: DataFrame) -> DataFrame:
-        """For each ``day`` to recompute, its candles and those of the hour before it, the benchmark's included."""
-        is_benchmark = F.col("id") == self.benchmark
-        days_served = F.explode(F.array_distinct(F.array(utc_date("timestamp"), utc_date(shifted("timestamp", HOUR)))))
-        touched = arrived.select("id", days_served.alias("day"), F.lit(True).alias("touched")).distinct()
-        benchmark_moved = dict(touched.groupBy("day").agg(F.bool_or(is_benchmark)).collect())
-        days_of_all_pairs = [day for day, moved in benchmark_moved.items() if moved]
+    def _versions_to_match(self, arrived: DataFrame) -> DataFrame:
+        """For each day that a batch touches: its pairs and the benchmark, or all pairs if the benchmark is in it."""
+        served = _by_day_served(arrived)
+        touched = served.select(*DAY_KEY, F.lit(True).alias("touched")).distinct()
+        one_row_per_day = served.groupBy("day").agg(F.bool_or(self.is_benchmark).alias("benchmark_touched"))
         return (
-            self.candles_in_weeks_of(_hours_around(arrived, -24, 0, 1))
-            .withColumn("day", days_served)
-            .where(F.col("day").isin(list(benchmark_moved)))
-            .join(touched, ["id", "day"], "left")
-            .where(F.col("touched") | is_benchmark | F.col("day").isin(days_of_all_pairs))
+            _by_day_served(self.versions_near(served))
+            .join(F.broadcast(one_row_per_day), "day")
+            .join(touched, list(DAY_KEY), "left")
+            .where(F.col("touched") | F.col("benchmark_touched") | self.is_benchmark)
         )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_price
 from tickweave.metrics.price_index import rebased
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.sources.tables import ChangeTable, Load, TableSpec
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, MARKET, SENDING_ORDER, accepted
 from tickweave.streaming.runner import StreamJob
 
-# A batch rewrites only the buckets of its own pairs. The number is part of the stored layout.
-BUCKETS = 16
+# The tables are written and compacted in this many parts. The number is part of the stored layout.
+BUCKETS = 8
 
 
 class LivePairTable(StreamJob):
@@ -27,16 +28,18 @@ class LivePairTable(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.spec)
+        self.table = ChangeTable(warehouse, self.spec)
 
     @abstractmethod
     def summarise(self, messages: DataFrame) -> DataFrame:
         """Aggregate decoded messages to the table's rows."""
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return self.summarise(accepted(self.feed.decode(messages)))
+        # A topic has few partitions and keeps a busy pair in one of them, while decoding should use all cores.
+        spread = messages.repartition(messages.sparkSession.sparkContext.defaultParallelism, "msg_offset")
+        return self.summarise(accepted(self.feed.decode(spread)))
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         self.table.upsert(batch.withColumn("bucket", F.pmod(F.hash("id"), F.lit(BUCKETS))))
 
     def result(self) -> DataFrame:

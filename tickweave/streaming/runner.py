@@ -4,12 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweave.defaults import CONSUMER_GROUP_SUFFIX, FLUSH_SECONDS
-from tickweave.session import use_all_cores
+from tickweave.defaults import BATCHES_PER_COMPACTION, CONSUMER_GROUP_SUFFIX, FLUSH_SECONDS
+from tickweave.session import table_settings, use_all_cores
+from tickweave.sources.files import exists
 from tickweave.sources.inputs import input_topic
+from tickweave.sources.tables import Load, Table
 from tickweave.sources.topics import Topic
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import Feed
@@ -28,6 +30,7 @@ class RunOptions:
     once: bool = True
     flush_seconds: int = FLUSH_SECONDS
     group_suffix: str = CONSUMER_GROUP_SUFFIX
+    batches_per_compaction: int = BATCHES_PER_COMPACTION
 
     def trigger(self) -> dict:
         """The arguments of the stream's trigger."""
@@ -41,7 +44,7 @@ class StreamJob(ABC):
     """A stream from one topic into tables of a warehouse.
 
     Spark saves progress only after :meth:`store` has returned. A batch that failed or was cut short is therefore
-    handed over again after a restart, with the same rows and ``load_id``, and storing it twice must do no harm.
+    handed over again after a restart, with the same rows and load id, and storing it twice must do no harm.
     """
 
     name: str
@@ -56,39 +59,52 @@ class StreamJob(ABC):
         return messages
 
     @abstractmethod
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         """Bring the job's tables up to date with one batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def tables(self) -> list[Table]:
+        """The tables that the job holds as attributes, and of which it is the only writer."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     def decode(self, batch: DataFrame) -> DataFrame:
         """Decode a batch of messages on all cores, even if the topic has few partitions."""
         return self.feed.decode(use_all_cores(batch))
 
     def start(self, topic: Topic, options: RunOptions = DRAIN) -> StreamingQuery:
         """Start the stream and return at once."""
+        progress = f"{self.warehouse.folder}/_progress/{self.name}-{options.group_suffix}"
+        may_repeat = exists(self.warehouse.spark, progress)
+        for table in self.tables():
+            table.recover()
 
         def on_batch(batch: DataFrame, number: int) -> None:
+            nonlocal may_repeat
             # The stream's id is saved with its progress, so a stream that starts afresh never reuses a load id.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if stream_id is None:
                 raise RuntimeError("The batch has no stream id; PySpark's pinned thread mode must be on")
-            self.store(batch, f"{stream_id}-{number}")
+            self.store(batch, Load(f"{stream_id}-{number}", is_new=not may_repeat))
+            may_repeat = False
+            if (number + 1) % options.batches_per_compaction == 0:
+                for table in self.tables():
+                    table.compact()
 
         return (
             self.prepare(topic.stream(self.warehouse.spark))
             .writeStream.foreachBatch(on_batch)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.folder}/_progress/{self.name}-{options.group_suffix}")
+            .option("checkpointLocation", progress)
             .trigger(**options.trigger())
             .start()
         )
 
     def run(self, topic: Topic, options: RunOptions = DRAIN) -> DataFrame:
         """Run the stream until it ends, and return the result."""
-        run_streams([(self, topic)], options)
+        run_streams(self.warehouse.spark, [(self, topic)], options)
         return self.result()
 
     def drain_input(self, data_dir: str) -> DataFrame:
@@ -96,14 +112,15 @@ class StreamJob(ABC):
         return self.run(input_topic(self.warehouse.spark, data_dir, self.feed.input_table))
 
 
-def run_streams(jobs: Iterable[tuple[StreamJob, Topic]], options: RunOptions = DRAIN) -> None:
+def run_streams(spark: SparkSession, jobs: Iterable[tuple[StreamJob, Topic]], options: RunOptions = DRAIN) -> None:
     """Run jobs side by side until all have ended. A failure or an interrupt stops them all and is raised."""
     running = []
-    try:
-        for job, topic in jobs:
-            running.append(job.start(topic, options))
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+    with table_settings(spark):
+        try:
+            for job, topic in jobs:
+                running.append(job.start(topic, options))
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        finally:
+            for query in running:
+                query.stop()

@@ -14,12 +14,14 @@ _NAMED_BY_ID = f"{absent('.base_currency')} AND contains(id, '-')"
 
 MARKET_MESSAGES = f"""
 market_feed AS (
-    SELECT 'market' AS topic, *, CASE WHEN doc IS NULL THEN 'undecodable' WHEN id IS NULL THEN 'missing_id' END AS reason
+    SELECT 'market' AS topic, *,
+           CASE WHEN doc IS NULL THEN 'undecodable' WHEN id IS NULL THEN 'missing_id' END AS reason
     FROM {_parsed("market_messages")}),
 sent_products AS (
     SELECT *,
            CASE WHEN {_NAMED_BY_ID} THEN split_part(id, '-', 1) ELSE {string(".base_currency")} END AS base_currency,
-           CASE WHEN {_NAMED_BY_ID} THEN id[strpos(id, '-') + 1:] ELSE {string(".quote_currency")} END AS quote_currency,
+           CASE WHEN {_NAMED_BY_ID} THEN id[strpos(id, '-') + 1:]
+                ELSE {string(".quote_currency")} END AS quote_currency,
            {string(".display_name")} AS display_name, {string(".status")} AS status,
            {number(".volume_30d")} AS volume_30d, {number(".price")} AS price, {integer(".rank")} AS rank,
            {utc_date("coalesce(ingestion_timestamp, msg_time)")} AS partition_date

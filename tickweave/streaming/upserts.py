@@ -15,7 +15,8 @@ from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER
 from tickweave.prices.snapshots import SNAPSHOT_KEY, SNAPSHOT_ORDER, dated_snapshots
 from tickweave.session import cached
 from tickweave.sources.inputs import read_history, read_snapshots
-from tickweave.sources.warehouse import TableSpec, Warehouse
+from tickweave.sources.tables import KeyedTable, Load, TableSpec
+from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, MARKET, accepted
 from tickweave.streaming.runner import StreamJob
 
@@ -33,7 +34,7 @@ class UpsertJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.table(self.spec)
+        self.table = KeyedTable(warehouse, self.spec)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Make stored rows and decoded messages comparable."""
@@ -43,7 +44,7 @@ class UpsertJob(StreamJob):
         """Merge rows of the feed's appended table."""
         self.table.merge(self._versions(rows, from_history=True), self._keep_winners)
 
-    def store(self, batch: DataFrame, load_id: str) -> None:
+    def store(self, batch: DataFrame, load: Load) -> None:
         with cached(self._versions(accepted(self.decode(batch)), from_history=False)) as versions:
             self.table.merge(versions, self._keep_winners)
 
