@@ -12,6 +12,7 @@ BAD_NUMBERS = (None, "", "n/a", "1,204.50", "NaN", "1e999", "1d", "0x10", True,
 BAD_DOCUMENTS = (None, "", "null", "7", "<html>", '{"id": "A-USD"', '[{"id": "A-USD"}]', '{"id": "A-USD"} tail', "{}")
 BAD_INSTANTS = ("2025-02-04", "soon", None)
 INSTANTS = ("2025-02-04T03:05:40.570720", "2025-02-04T23:30:00-02:00", "2025-02-05T00:00:00Z", *BAD_INSTANTS)
+BIDS = ("1.99", " 1.5 ", 2, "2.5", "0", "n/a", None)
 FOLLOWERS = ("A-USD", "a-usd", " A-USD", "B-C-USD", "Ø-USD", "￮-USD", "\U0001f600-USD")
 LONERS = ("L1-USD", "L2-EUR", "L3-USD", "NODASH")
 PRODUCTS = ("BTC-USD", *FOLLOWERS, *LONERS, *(f"P{number}-USD" for number in range(18)))
@@ -161,7 +162,8 @@ def _answers(dice: random.Random, field: str) -> list[tuple]:
     rows = []
     for run in range(3):
         for product in products + dice.sample(products, 10):
-            body = json.dumps(_without_some(dice, {field: _number(dice, dice.randint(1, 5)), "other": "1"}))
+            quote = {"bid": BIDS[len(rows) % len(BIDS)], "ask": "2.0"}
+            body = json.dumps(_without_some(dice, {field: _number(dice, dice.randint(1, 5)), "other": "1"}) | quote)
             status = dice.choice([200] * 40 + [None, 404, 429, 500])
             run_time = at(hours=13 * run, microseconds=7)
             landed = body if dice.random() > 0.06 else dice.choice(BAD_DOCUMENTS)

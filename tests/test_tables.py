@@ -118,6 +118,6 @@ def test_compaction_drops_replaced_versions_of_crowded_partitions_only(spark, wa
     assert table.compact() == []
     table.upsert(notes(spark, (1, "old", 0), (2, "old", None), (3, "old", 1)))
     table.upsert(notes(spark, (1, "new", 0), (2, "new", None)))
-    assert set(table.compact(max_files=1)) == {0, None}
+    assert set(table.compact(max_files=1)) == {"0", None}
     assert len(files_of(table)) == 3
     assert rows_of(table.stored(), "key", "note") == [(1, "new"), (2, "new"), (3, "old")]

@@ -3,6 +3,7 @@
 from tickweave.jobs.end_to_end import end_to_end_all_outputs, end_to_end_price_indices, end_to_end_trading_activity
 from tickweave.jobs.setup import create_warehouse_tables
 from tickweave.metrics.beta import (
+    benchmark_lead_lag,
     beta_calendar_windows,
     beta_metrics,
     beta_on_daily_closes,
@@ -54,6 +55,7 @@ from tickweave.quality.messages import (
     reconcile_topic_with_table,
     undeclared_fields_report,
 )
+from tickweave.quality.pairs import id_variant_report, pair_freshness_report
 from tickweave.reports.dashboards import (
     chart_downsample,
     dashboard_trading_activity,
@@ -61,6 +63,7 @@ from tickweave.reports.dashboards import (
     pair_screener,
 )
 from tickweave.reports.listings import notional_weighted_index, product_status_history, top_twenty_spells
+from tickweave.reports.market import market_breadth, ticker_spread_report
 from tickweave.reports.performance import monthly_excess_returns, most_volatile_pairs, trailing_returns
 from tickweave.streaming.bursts import stream_backfill_bursts
 from tickweave.streaming.consumer import consume_all_topics, consume_candle_topic, consume_market_topic
@@ -107,6 +110,7 @@ QUERIES = {
         beta_calendar_windows,
         beta_on_daily_closes,
         up_down_market_beta,
+        benchmark_lead_lag,
         incremental_metrics_refresh,
         moving_average_crossovers,
         exponential_moving_averages,
@@ -130,6 +134,8 @@ QUERIES = {
         trailing_returns,
         monthly_excess_returns,
         most_volatile_pairs,
+        market_breadth,
+        ticker_spread_report,
         warehouse_quality_report,
         candle_gap_report,
         candle_revision_report,
@@ -141,6 +147,8 @@ QUERIES = {
         undeclared_fields_report,
         reconcile_topic_with_table,
         approx_heavy_keys,
+        pair_freshness_report,
+        id_variant_report,
         cluster_pairs_by_behaviour,
         market_factors,
         forecast_volatility,

@@ -1,44 +1,35 @@
-"""Statistics that give null, never an error or floating-point noise, on constant or too short series.
+"""Aggregates that give null, never an error or floating-point noise, on constant or too short series."""
 
-Each function is an aggregate, or a window function when it is given a ``frame``.
-"""
-
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Statistics that agree to this many decimals rank as equal, so that the order of summation decides nothing.
 TIE_DECIMALS = 9
 
 
-def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
-
-
-def _paired(first: str, second: str) -> tuple[Column, Column]:
-    """Both columns, blanked wherever the other one is null."""
-    return F.when(F.col(second).isNotNull(), F.col(first)), F.when(F.col(first).isNotNull(), F.col(second))
-
-
-def varies(values: Column | str, frame: WindowSpec | None = None) -> Column:
+def varies(values: Column | str) -> Column:
     """True when at least two values differ. Unlike a variance merged from several tasks, this is exact."""
-    return _over(F.min(values), frame) < _over(F.max(values), frame)
+    return F.min(values) < F.max(values)
 
 
 def sample_deviation(values: Column | str) -> Column:
-    """A group's sample standard deviation: null under two values and exactly zero when all are equal."""
+    """The sample standard deviation: null under two values and exactly zero when all are equal."""
     return F.when(varies(values), F.stddev_samp(values)).when(F.count(values) > 1, 0.0)
 
 
-def beta(own: str, market: str, frame: WindowSpec | None = None) -> Column:
+def beta(own: str, market: str) -> Column:
     """Covariance of two returns over the variance of ``market``, on the rows that have both."""
     y, x = _paired(own, market)
     # Taking the variance as a covariance makes the market's own beta exactly one.
-    slope = F.try_divide(_over(F.covar_pop(y, x), frame), _over(F.covar_pop(x, x), frame))
-    return F.when(varies(y, frame) & varies(x, frame), slope)
+    return F.when(varies(y) & varies(x), F.try_divide(F.covar_pop(y, x), F.covar_pop(x, x)))
 
 
-def correlation(first: str, second: str, frame: WindowSpec | None = None) -> Column:
+def correlation(first: str, second: str) -> Column:
     """Pearson's correlation on the rows that have both values. Spark's ``corr`` raises on a constant series."""
     x, y = _paired(first, second)
-    scale = _over(F.stddev_pop(x), frame) * _over(F.stddev_pop(y), frame)
-    return F.when(varies(x, frame) & varies(y, frame), F.try_divide(_over(F.covar_pop(x, y), frame), scale))
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def _paired(first: str, second: str) -> tuple[Column, Column]:
+    """Both columns, blanked wherever the other one is null."""
+    return F.when(F.col(second).isNotNull(), F.col(first)), F.when(F.col(first).isNotNull(), F.col(second))

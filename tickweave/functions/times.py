@@ -9,6 +9,7 @@ MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 # Ten digits of seconds reach the year 2286; anything larger was sent in a finer unit.
 MAX_EPOCH_SECONDS = 9_999_999_999

@@ -6,17 +6,18 @@ zero, when either side stands still. The benchmark's columns are called ``btc_*`
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.defaults import BENCHMARK, BETA_WINDOW, HORIZONS
-from tickweave.functions.statistics import beta
+from tickweave.functions.statistics import beta, correlation
+from tickweave.functions.times import DAY
 from tickweave.metrics.returns import with_benchmark_return
 from tickweave.operators.moments import Moments
 from tickweave.operators.series import BLOCK
 from tickweave.operators.trailing import Trailing, over_trailing_days, over_trailing_rows
 from tickweave.prices.candles import latest_candles
-from tickweave.prices.daily import daily_returns_with_benchmark
+from tickweave.prices.daily import MIN_DAYS, benchmark_daily_returns, daily_returns, daily_returns_with_benchmark
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
 
@@ -75,14 +76,33 @@ def beta_on_daily_closes(
     spark: SparkSession, data_dir: str, *, days: int = BETA_WINDOW, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Beta from real daily returns over a day and the ``days`` before it, comparable across candle lengths."""
-    frame = Window.partitionBy("id").orderBy(F.unix_date("day")).rangeBetween(-days, 0)
-    return daily_returns_with_benchmark(read_history(spark, data_dir), benchmark).select(
-        "id",
-        "day",
-        OWN,
-        MARKET,
-        F.count("*").over(frame).alias("days"),
-        beta(OWN, MARKET, frame).alias(f"beta_{days}d"),
+    returns = daily_returns_with_benchmark(read_history(spark, data_dir), benchmark)
+    midnight = F.timestamp_seconds(F.unix_date("day").cast("bigint") * DAY).alias("timestamp")
+    statistics = {"days": Moments.size, f"beta_{days}d": Moments.beta}
+    figures = {name: Trailing(statistic, (OWN, MARKET), days) for name, statistic in statistics.items()}
+    measured = over_trailing_days(returns.select("id", "day", OWN, MARKET, midnight), figures)
+    return measured.withColumn("days", F.col("days").cast("bigint")).drop("timestamp")
+
+
+def benchmark_lead_lag(
+    spark: SparkSession, data_dir: str, *, max_lag: int = 3, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """The correlation of each pair's daily returns with those of the benchmark ``lag`` days earlier.
+
+    Beta sees only moves on the same day. A pair that follows late shows at a positive lag, one that leads below zero.
+    """
+    history = read_history(spark, data_dir)
+    one_row_per_day_and_lag = (
+        benchmark_daily_returns(history, benchmark)
+        .withColumn("lag", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
+        .withColumn("day", F.date_add("day", "lag"))
+    )
+    return (
+        daily_returns(history)
+        .join(F.broadcast(one_row_per_day_and_lag), "day")
+        .groupBy("id", "lag")
+        .agg(F.count("*").alias("days"), correlation(OWN, MARKET).alias("correlation"))
+        .where(F.col("days") >= MIN_DAYS)
     )
 
 

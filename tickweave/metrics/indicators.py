@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickweave.operators.smoothing import pack_blocks, smoothed, with_exponential_averages
 from tickweave.prices.candles import priced_candles
 from tickweave.prices.daily import daily_closes, day_order
-from tickweave.session import materialize
 from tickweave.sources.inputs import read_history
 
 # Two means whose ratio lies between these bounds are level, so that floating-point noise signals nothing.
@@ -40,9 +39,8 @@ def exponential_moving_averages(
     fast_name, slow_name = f"ema_{fast}", f"ema_{slow}"
     blocks = pack_blocks(priced_candles(read_history(spark, data_dir)), "close")
     averages = with_exponential_averages(blocks, "close", {fast_name: 2 / (fast + 1), slow_name: 2 / (slow + 1)})
-    ratios = F.zip_with(fast_name, slow_name, lambda quick, calm: quick / calm)
-    trend = materialize(averages.withColumn("trend_ratio", ratios).drop("close"))
-    lines = with_exponential_averages(trend, "trend_ratio", {"signal_line": 2 / (signal + 1)})
+    trend = averages.withColumn("trend_ratio", F.zip_with(fast_name, slow_name, lambda quick, calm: quick / calm))
+    lines = with_exponential_averages(trend.drop("close"), "trend_ratio", {"signal_line": 2 / (signal + 1)})
     return lines.select("id", F.inline(F.arrays_zip("timestamp", fast_name, slow_name, "trend_ratio", "signal_line")))
 
 

@@ -163,3 +163,11 @@ smoothed AS (
     FROM smoothed s JOIN moves m ON m.id = s.id AND m.step = s.step + 1)
 SELECT id, day, avg_gain, avg_loss, 100 * avg_gain / nullif(avg_gain + avg_loss, 0) AS rsi FROM smoothed
 """
+
+BENCHMARK_LEAD_LAG = f"""
+WITH {DAILY}
+SELECT r.id, (r.day - b.day)::INT AS lag, count(*) AS days,
+       {correlation("r.daily_return", "b.daily_return")} AS correlation
+FROM returns r JOIN returns b ON b.id = 'BTC-USD' AND b.day BETWEEN r.day - 3 AND r.day + 3
+GROUP BY r.id, lag HAVING count(*) >= 30
+"""

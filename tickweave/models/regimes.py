@@ -6,6 +6,7 @@ how long phases last, so a single busy day does not count as a storm.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,12 +65,9 @@ def _forward_backward(fits: np.ndarray, transitions: np.ndarray) -> tuple[np.nda
 
 def regime_calendar(returns: DataFrame) -> DataFrame:
     """One row per day with its stress, its ``storm_probability`` and its ``regime``."""
-    days = sorted(daily_stress(returns).collect())
-    chances = storm_probabilities(np.array([day.stress for day in days])).tolist()
-    calendar = returns.sparkSession.createDataFrame(
-        [(*day, chance) for day, chance in zip(days, chances, strict=True)],
-        "day date, pairs bigint, stress double, storm_probability double",
-    )
+    days = daily_stress(returns).toArrow().sort_by("day")
+    chances = pa.array(storm_probabilities(days["stress"].to_numpy()))
+    calendar = returns.sparkSession.createDataFrame(days.append_column("storm_probability", chances))
     return calendar.withColumn("regime", F.when(F.col("storm_probability") > 0.5, "stormy").otherwise("calm"))
 
 

@@ -76,11 +76,11 @@ def top_pairs_correlation_matrix(spark: SparkSession, data_dir: str, *, limit: i
         block = block.assign(common_days=days.ravel(), correlation=pearson.ravel())
         return block if left is right else pd.concat([block, block.rename(columns={"id_a": "id_b", "id_b": "id_a"})])
 
-    top = most_traded(latest_day_snapshots(read_snapshots(spark, data_dir)), limit).select("id").collect()
-    history = read_history(spark, data_dir).where(F.col("id").isin([row.id for row in top]))
+    top = most_traded(latest_day_snapshots(read_snapshots(spark, data_dir)), limit).select("id").toArrow()
+    history = read_history(spark, data_dir).where(F.col("id").isin(top["id"].to_pylist()))
     # A top pair without any return keeps its row and column of the matrix.
     series = (
-        spark.createDataFrame(top, "id string")
+        spark.createDataFrame(top)
         .join(pack_returns(daily_returns(history), 1), "id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("days", "returns")})
     )

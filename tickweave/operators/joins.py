@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import bucket_number, shifted
-from tickweave.operators.series import BLOCK_SECONDS
+from tickweave.functions.times import WEEK, bucket_number, shifted
 
 SALTS = 32
 
@@ -32,7 +31,7 @@ def asof_join(rows: DataFrame, series: DataFrame, time: str, max_age_seconds: in
     Both sides are sorted together in blocks of time, so no row is compared with more than one candidate. Series rows
     near the end of a block also visit the next one. ``series`` has one row per ``id`` and ``timestamp``.
     """
-    width = max(BLOCK_SECONDS, max_age_seconds)
+    width = max(WEEK, max_age_seconds)
     blocks = F.sequence(bucket_number("timestamp", width), bucket_number(shifted("timestamp", max_age_seconds), width))
     offers = series.select(
         "id", F.explode(blocks).alias("_block"), F.col("timestamp").alias("_time"), F.struct("*").alias("match")

@@ -21,6 +21,10 @@ class Moments(NamedTuple):
     total: np.ndarray
     scatter: np.ndarray
 
+    def size(self) -> np.ndarray:
+        """The number of complete rows."""
+        return self.rows
+
     def deviation(self) -> np.ndarray:
         """The sample standard deviation."""
         return np.sqrt(_divide(self.scatter[0, 0], self.rows - 1, self.rows > 1))

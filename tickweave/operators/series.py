@@ -20,19 +20,19 @@ BLOCK_SECONDS = 30 * DAY
 Measures = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Add the :data:`BLOCK` column and bring each block's rows together.
+def in_blocks(rows: DataFrame, seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Add the :data:`BLOCK` column, unless the rows have one, and bring each block's rows together.
 
     The functions of this module keep the column and the placement, so a chain of them shuffles the rows only once.
     """
-    return _with_block(rows).repartition("id", BLOCK)
+    return _with_block(rows, seconds).repartition("id", BLOCK)
 
 
-def _with_block(rows: DataFrame) -> DataFrame:
+def _with_block(rows: DataFrame, seconds: int = BLOCK_SECONDS) -> DataFrame:
     if BLOCK in rows.columns:
         return rows
     # Nullable join keys make Spark add filters to one branch of a plan, which then cannot share its shuffles.
-    block = F.coalesce(bucket_number("timestamp", BLOCK_SECONDS), F.lit(0))
+    block = F.coalesce(bucket_number("timestamp", seconds), F.lit(0))
     return rows.where(F.col("id").isNotNull()).withColumn(BLOCK, block)
 
 

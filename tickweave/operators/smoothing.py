@@ -9,21 +9,27 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickweave.operators.batches import map_blocks
 from tickweave.operators.series import BLOCK, in_blocks
+from tickweave.session import materialize
 
 
 def pack_blocks(rows: DataFrame, value: str) -> DataFrame:
     """One row per pair and block of time, with ``timestamp`` and ``value`` as arrays in time order."""
-    points = F.sort_array(F.collect_list(F.struct("timestamp", value)))
-    return (
-        in_blocks(rows)
-        .groupBy("id", BLOCK)
-        .agg(points.alias("points"))
-        .select("id", BLOCK, "points.timestamp", f"points.{value}")
-    )
+
+    def pack(blocks: pa.Table, opens: np.ndarray) -> pa.Table:
+        borders = np.append(np.flatnonzero(opens), len(blocks))
+        packed = blocks.select(["id", BLOCK]).filter(opens)
+        for name in ("timestamp", value):
+            packed = packed.append_column(name, pa.ListArray.from_arrays(borders, blocks[name].combine_chunks()))
+        return packed
+
+    schema = f"id string, {BLOCK} bigint, timestamp array<timestamp>, {value} array<double>"
+    return map_blocks(in_blocks(rows.select("id", "timestamp", value)), pack, schema)
 
 
 def smoothed(values: Column, start: Column, weight: float) -> Column:
@@ -39,7 +45,7 @@ def smoothed(values: Column, start: Column, weight: float) -> Column:
 
 def with_exponential_averages(blocks: DataFrame, value: str, weights: Mapping[str, float]) -> DataFrame:
     """Add to packed blocks one array per ``name: weight``: the average of ``value`` since the pair's first row."""
-    values = F.col(value)
+    blocks, values = materialize(blocks), F.col(value)
     summaries = blocks.select(
         "id", BLOCK, *(_block_summary(values, weight).alias(name) for name, weight in weights.items())
     )

@@ -6,18 +6,18 @@ of whole Arrow batches are then summed by :func:`tickweave.operators.moments.sli
 passes through Arrow, so callers select the ones they need first.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import DAY, MICROS, bucket_number, shifted
+from tickweave.operators.batches import map_blocks
 from tickweave.operators.moments import Moments, sliding_moments
-from tickweave.operators.series import BLOCK, BLOCK_SECONDS, GUEST, with_guests
+from tickweave.operators.series import BLOCK, BLOCK_SECONDS, GUEST, in_blocks, with_guests
 
 
 class Trailing(NamedTuple):
@@ -39,7 +39,7 @@ def over_trailing_days(rows: DataFrame, figures: Mapping[str, Trailing]) -> Data
     width = BLOCK_SECONDS + reach
     home, last_reached = bucket_number("timestamp", width), bucket_number(shifted("timestamp", reach), width)
     hosted = rows.withColumn(BLOCK, F.explode(F.sequence(home, last_reached))).withColumn(GUEST, F.col(BLOCK) != home)
-    return _measure(hosted.repartition("id", BLOCK), figures, by_time=True)
+    return _measure(in_blocks(hosted), figures, by_time=True)
 
 
 def _longest(figures: Mapping[str, Trailing]) -> int:
@@ -55,36 +55,15 @@ def _measure(hosted: DataFrame, figures: Mapping[str, Trailing], by_time: bool)
     names = kept.columns
     unit = DAY * MICROS if by_time else 1
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in _whole_blocks(batches):
-            opens, numbers = _opens_block(blocks), np.arange(len(blocks))
-            times = blocks["timestamp"].cast(pa.int64()).to_numpy()
-            positions = times if by_time else numbers - np.maximum.accumulate(numbers * opens)
-            measured, moments = blocks.select(names), {}
-            for name, (statistic, columns, span) in figures.items():
-                if (columns, span) not in moments:
-                    values = np.array([blocks[column].to_numpy() for column in columns])
-                    moments[columns, span] = sliding_moments(values, positions, opens, span * unit)
-                measured = measured.append_column(name, pa.array(statistic(moments[columns, span]), from_pandas=True))
-            yield from measured.filter(pc.invert(blocks[GUEST])).to_batches()
-
-    schema = kept.withColumns({name: F.lit(None).cast("double") for name in figures}).schema
-    return hosted.sortWithinPartitions("id", BLOCK, "timestamp").mapInArrow(measure, schema)
-
-
-def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that none ends in the middle of a block."""
-    unfinished = []
-    for batch in batches:
-        last_start = np.flatnonzero(_opens_block(pa.Table.from_batches([batch])))[-1]
-        if last_start:
-            yield pa.Table.from_batches([*unfinished, batch[:last_start]])
-            unfinished = []
-        unfinished.append(batch[last_start:])
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
-
-
-def _opens_block(rows: pa.Table) -> np.ndarray:
-    other_pair, other_block = (pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in ("id", BLOCK))
-    return np.append(True, other_pair | other_block)
+    def measure(blocks: pa.Table, opens: np.ndarray) -> pa.Table:
+        numbers, times = np.arange(len(blocks)), blocks["timestamp"].cast(pa.int64()).to_numpy()
+        positions = times if by_time else numbers - np.maximum.accumulate(numbers * opens)
+        measured, moments = blocks.select(names), {}
+        for name, (statistic, columns, span) in figures.items():
+            if (columns, span) not in moments:
+                values = np.array([blocks[column].to_numpy() for column in columns])
+                moments[columns, span] = sliding_moments(values, positions, opens, span * unit)
+            measured = measured.append_column(name, pa.array(statistic(moments[columns, span]), from_pandas=True))
+        return measured.filter(~blocks[GUEST].to_numpy())
+
+    return map_blocks(hosted, measure, kept.withColumns({name: F.lit(None).cast("double") for name in figures}).schema)

@@ -26,12 +26,16 @@ def daily_closes(history: DataFrame) -> DataFrame:
     return days.agg(last_candle()["close"].alias("close"))
 
 
-def daily_returns(history: DataFrame) -> DataFrame:
-    """Each pair's ``daily_return``, on the days for which the day before has a close too."""
+def with_daily_return(closes: DataFrame) -> DataFrame:
+    """Add ``daily_return`` to daily closes. It is null unless the day before has a close too."""
     follows_directly = F.datediff("day", F.lag("day").over(day_order())) == 1
-    change = F.when(follows_directly, F.col("close") / F.lag("close").over(day_order()) - 1)
-    returns = daily_closes(history).select("id", "day", change.alias("daily_return"))
-    return returns.where(F.col("daily_return").isNotNull())
+    change = F.col("close") / F.lag("close").over(day_order()) - 1
+    return closes.withColumn("daily_return", F.when(follows_directly, change))
+
+
+def daily_returns(history: DataFrame) -> DataFrame:
+    """Each pair's ``daily_return``, on the days on which it has one."""
+    return with_daily_return(daily_closes(history)).drop("close").where(F.col("daily_return").isNotNull())
 
 
 def benchmark_daily_returns(history: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:

@@ -34,7 +34,7 @@ def producer_service_run(
     Fresh prices matter more than old ones, so a backfill that fails is logged and the snapshot still goes out.
     """
     topics = topics or Topics.scratch(spark)
-    tally = spark.createDataFrame([], ", ".join(["run_time timestamp", *(f"{name} bigint" for name in COUNTS)]))
+    tally = spark.range(0).withColumns({"run_time": F.timestamp_seconds("id"), **dict.fromkeys(COUNTS, F.lit(0))})
     if backfill:
         try:
             responses = read_payloads(spark, data_dir, "candle_responses")

@@ -16,7 +16,7 @@ from tickweave.functions.times import (
 )
 from tickweave.operators.joins import asof_join
 from tickweave.operators.series import over_series
-from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, priced_candles
+from tickweave.prices.candles import CANDLE_KEY, priced_candles
 from tickweave.sources.inputs import read_history, read_snapshots
 
 SPIKE_NEIGHBOURS = 5
@@ -72,16 +72,24 @@ def candle_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles whose close changed between deliveries, and by how much from the first to the last."""
-    delivery = F.struct(*DELIVERY_ORDER)
-    return (
+    timed = F.count("ingestion_timestamp") == F.count("*")
+    versions = (
         read_history(spark, data_dir)
         .where(is_finite(F.col("close")))
-        .groupBy(*CANDLE_KEY)
+        .groupBy(*CANDLE_KEY, "close")
         .agg(
             F.count("*").alias("deliveries"),
-            F.count_distinct("close").alias("versions"),
-            F.min(delivery)["close"].alias("first_close"),
-            F.max(delivery)["close"].alias("final_close"),
+            F.when(timed, F.min("ingestion_timestamp")).alias("first_seen"),
+            F.max("ingestion_timestamp").alias("last_seen"),
+        )
+    )
+    return (
+        versions.groupBy(*CANDLE_KEY)
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("versions"),
+            F.min(F.struct("first_seen", "close"))["close"].alias("first_close"),
+            F.max(F.struct("last_seen", "close"))["close"].alias("final_close"),
         )
         .where(F.col("versions") > 1)
         .withColumn("revision_pct", 100 * relative_change(F.col("final_close"), F.col("first_close")))

@@ -101,3 +101,20 @@ SELECT msg_partition, msg_key, count(*) AS messages,
 FROM candle_messages GROUP BY msg_partition, msg_key
 QUALIFY msg_key IS NOT NULL AND 100 * messages >= partition_messages
 """
+
+PAIR_FRESHNESS_REPORT = f"""
+SELECT id, last_candle, last_snapshot, (last_snapshot - {utc_date("last_candle")})::INT AS days_behind,
+       CASE WHEN last_candle IS NULL THEN 'no_candles' WHEN last_snapshot IS NULL THEN 'no_snapshots'
+            WHEN days_behind > 2 THEN 'stale' ELSE 'current' END AS state
+FROM (SELECT id, max(timestamp) AS last_candle FROM historical_data WHERE isfinite(close) AND close > 0 GROUP BY id)
+FULL JOIN (
+    SELECT id, max(partition_date) AS last_snapshot FROM market_data WHERE partition_date IS NOT NULL GROUP BY id)
+USING (id)
+"""
+
+ID_VARIANT_REPORT = """
+SELECT id, row_count, first_value(id) OVER spellings AS usual_id, max(row_count) OVER spellings AS usual_row_count
+FROM (SELECT id, count(*) AS row_count FROM historical_data GROUP BY id)
+WINDOW spellings AS (PARTITION BY upper(trim(id, ' ')) ORDER BY row_count DESC, id)
+QUALIFY id <> usual_id
+"""

@@ -1,8 +1,8 @@
 """The reports in DuckDB's SQL."""
 
-from tickweave.functions.sql import utc_date
+from tickweave.functions.sql import document, number, utc_date
 from tickweave.metrics.sql import PRICE_INDEX, PRICE_INDICES, VOLATILITY
-from tickweave.prices.sql import CANDLES, PRICED, SNAPSHOTS
+from tickweave.prices.sql import CANDLES, DAILY, PRICED, SNAPSHOTS
 
 _MONTH = f"date_trunc('month', {utc_date('timestamp')})::DATE AS month"
 
@@ -109,3 +109,25 @@ steps AS (
     GROUP BY ALL)
 SELECT *, 100 * product(growth) OVER (ORDER BY partition_date) AS index_level FROM steps
 """
+
+MARKET_BREADTH = f"""
+WITH {DAILY},
+ranges AS (
+    SELECT *, list(close) OVER (PARTITION BY id ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS earlier
+    FROM closes LEFT JOIN returns USING (id, day))
+SELECT day, count(*) AS pairs, count(*) FILTER (daily_return > 0) AS advancers,
+       count(*) FILTER (daily_return < 0) AS decliners,
+       count(*) FILTER (len(earlier) = 30 AND close > list_max(earlier)) AS new_highs,
+       count(*) FILTER (len(earlier) = 30 AND close < list_min(earlier)) AS new_lows
+FROM ranges GROUP BY day
+"""
+
+TICKER_SPREAD_REPORT = f"""
+WITH quotes AS (
+    SELECT product_id, {number(".bid")} AS bid, {number(".ask")} AS ask
+    FROM (SELECT product_id, {document("body")} AS doc FROM ticker_responses WHERE http_status = 200))
+SELECT product_id, count(*) AS quotes, count(*) FILTER (bid > ask) AS crossed_quotes,
+       avg(20000 * (ask - bid) / (ask + bid)) FILTER (bid <= ask) AS mean_spread_bps,
+       max(20000 * (ask - bid) / (ask + bid)) FILTER (bid <= ask) AS max_spread_bps
+FROM quotes WHERE bid > 0 AND ask > 0 GROUP BY product_id
+"""

@@ -81,7 +81,7 @@ class Table:
         """Everything that the files of all or some partitions hold, bookkeeping included."""
         if partitions is not None:
             value = F.col(self.spec.partition_by)
-            wanted = value.isin(list(partitions))
+            wanted = value.isin([str(partition) for partition in partitions if partition is not None])
             return self.spark.table(self.name).where(wanted | value.isNull() if None in partitions else wanted)
         if self.is_empty():
             return self.spark.table(self.name)
@@ -97,8 +97,12 @@ class Table:
         return not has_match(self.spark, f"{self.path}/{self.spec.partition_by}=*")
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in. They are dates or a fixed set of buckets, so the list is short."""
-        return [value for (value,) in rows.select(self.spec.partition_by).distinct().collect()]
+        """The partitions that ``rows`` fall in. They are dates or a fixed set of buckets, so the list is short.
+
+        They are named as text, because a message can carry a date that Python cannot hold.
+        """
+        names = rows.select(self.spec.partition_by).distinct().select(F.col(self.spec.partition_by).cast("string"))
+        return [name for (name,) in names.collect()]
 
     def compact(self, max_files: int = MAX_SMALL_FILES) -> list:
         """Rewrite the partitions that frequent writes have left with many small files, and list them."""

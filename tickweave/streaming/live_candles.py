@@ -135,17 +135,21 @@ class LiveVolatility(LiveCandleTable):
         self.sizes = ChangeTable(warehouse, self.sizes_spec, order=["rows"])
 
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
-        counts = arrived.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"))
-        self.sizes.upsert(_with_month(counts))
-        known = self.sizes.stored().unionByName(counts.withColumn("touched", F.lit(True)), allowMissingColumns=True)
-        days = known.groupBy(*DAY_KEY).agg(F.max("rows").alias("rows"), F.bool_or("touched").alias("touched"))
-        needed = materialize(periods_in_reach(days, "day", VOLATILITY_WINDOW).where("in_reach").select(*DAY_KEY))
-        versions = (
-            self.versions_near(needed)
-            .join(needed, list(DAY_KEY), "left_semi")
-            .unionByName(arrived.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+        span = F.struct(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        arrivals = arrived.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"), span.alias("arrived"))
+        self.sizes.upsert(_with_month(arrivals))
+        days = (
+            self.sizes.stored()
+            .unionByName(arrivals, allowMissingColumns=True)
+            .groupBy(*DAY_KEY)
+            .agg(F.max("rows").alias("rows"), F.max("arrived").alias("arrived"))
+            .withColumn("touched", F.col("arrived").isNotNull())
+        )
+        needed = materialize(periods_in_reach(days, "day", VOLATILITY_WINDOW).where("in_reach"))
+        candles = _last_sent(
+            self.versions_near(needed).join(needed, list(DAY_KEY)),
+            changed=F.bool_or(F.col("timestamp").between(F.col("arrived.first"), F.col("arrived.last"))),
         )
-        candles = _last_sent(versions, changed=F.bool_or("changed"))
         return with_volatility(candles, changed="changed").where("affected")
 
 

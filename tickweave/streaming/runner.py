@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress, triggers and an orderly end."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tickweave.sources.topics import Topic
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import Feed
 
+log = logging.getLogger(__name__)
+
 POLL_SECONDS = 1
 
 
@@ -89,6 +92,7 @@ class StreamJob(ABC):
                 raise RuntimeError("The batch has no stream id; PySpark's pinned thread mode must be on")
             self.store(batch, Load(f"{stream_id}-{number}", is_new=not may_repeat))
             may_repeat = False
+            log.info("Stored batch %d of %s in %s", number, topic.name, self.name)
             if (number + 1) % options.batches_per_compaction == 0:
                 for table in self.tables():
                     table.compact()
@@ -96,6 +100,7 @@ class StreamJob(ABC):
         return (
             self.prepare(topic.stream(self.warehouse.spark))
             .writeStream.foreachBatch(on_batch)
+            .queryName(f"{self.warehouse.dataset}.{self.name}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", progress)
             .trigger(**options.trigger())
