@@ -60,6 +60,20 @@ def test_batches_restarts_and_a_replay_give_the_final_result(spark, awkward_dir,
     assert_same_rows(job_class(warehouse).run(topic).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("job_class", [CandleUpsert, LiveActivity, LiveVolatility, LivePriceAlerts, SendingBursts])
+def test_a_batch_without_a_loadable_message_changes_nothing(warehouse, job_class):
+    job = job_class(warehouse)
+    before = rows_of(store(job, 0, candle("A-USD", at(), 1), candle("A-USD", at(hours=1), 2)))
+    assert before and rows_of(store(job, 1, {})) == before
+
+
+def test_a_date_outside_the_calendar_does_not_stop_an_upsert(warehouse):
+    job = SnapshotUpsert(warehouse)
+    for price in (1, 2):
+        result = store(job, price, {"id": "A", "price": price, "ingestion_timestamp": "0001-01-01T00:00:00+02:00"})
+        assert rows_of(result, "price") == [(price,)]
+
+
 def test_an_upsert_rewrites_only_the_days_with_messages(warehouse):
     job = CandleUpsert(warehouse)
     store(job, 0, candle("A", at(), 1), candle("A", at(days=1), 1))

@@ -73,8 +73,12 @@ def test_trailing_figures_equal_a_sliding_frame(spark, series, operator, spans):
         figures[f"beta_{span}"] = Trailing(Moments.beta, ("y", "x"), span)
         plain[f"variation_{span}"] = F.stddev_samp("x").over(frame) / F.avg("x").over(frame)
         plain[f"beta_{span}"] = F.regr_slope("y", "x").over(frame)
-    # Such small batches cut through most blocks.
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+    # Such small batches cut through most blocks, and such small partitions are merged differently for rows and guests.
+    small = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "3k",
+    }
+    with session_settings(spark, small):
         assert_same_rows(operator(series, figures), series.withColumns(plain))
 
 

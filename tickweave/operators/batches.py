@@ -7,41 +7,41 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickweave.operators.series import BLOCK
+from tickweave.operators.series import BLOCK, block_order
+
+_PLACE = "_place"
 
 
 def map_blocks(
     blocked: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Apply ``function`` to rows that :func:`tickweave.operators.series.in_blocks` has placed.
+    """Apply ``function`` to rows that have the column :data:`tickweave.operators.series.BLOCK`.
 
-    Each call receives some whole blocks end to end, each in time order, and a mask of the rows that open a block.
+    Each call receives some whole blocks end to end, each in time order, and every row's place in its block, from 0.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _whole_blocks(batches):
-            yield from function(blocks, _opens_block(blocks)).to_batches()
+            yield from function(blocks, blocks[_PLACE].to_numpy()).to_batches()
 
-    return blocked.sortWithinPartitions("id", BLOCK, "timestamp").mapInArrow(run, schema)
+    # Only the window binds adaptive execution to keep a block together; an earlier repartition does not.
+    numbered = blocked.withColumn(_PLACE, F.row_number().over(block_order()) - 1)
+    return numbered.sortWithinPartitions("id", BLOCK, "timestamp").mapInArrow(run, schema)
 
 
 def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that none ends in the middle of a block."""
     unfinished = []
     for batch in batches:
-        last_start = np.flatnonzero(_opens_block(pa.Table.from_batches([batch])))[-1]
-        if last_start:
+        last_start = len(batch) - 1 - batch[_PLACE][-1].as_py()
+        if last_start > 0:
             yield pa.Table.from_batches([*unfinished, batch[:last_start]])
-            unfinished = []
-        unfinished.append(batch[last_start:])
+            unfinished = [batch[last_start:]]
+        else:
+            unfinished.append(batch)
     if unfinished:
         yield pa.Table.from_batches(unfinished)
-
-
-def _opens_block(rows: pa.Table) -> np.ndarray:
-    other_pair, other_block = (pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in ("id", BLOCK))
-    return np.append(True, other_pair | other_block)

@@ -53,7 +53,7 @@ def over_series(rows: DataFrame, measures: Measures, *, before: int = 0, after:
 def with_guests(rows: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
     """Give each block copies of the rows just ``before`` and ``after`` it, from across gaps of any length.
 
-    The copies are marked as :data:`GUEST`.
+    The copies are marked as :data:`GUEST`. They are placed like the rows, so a window over both needs no new shuffle.
     """
     blocked = in_blocks(rows)
     hosted = blocked.withColumn(GUEST, F.lit(False))
@@ -61,8 +61,7 @@ def with_guests(rows: DataFrame, *, before: int = 0, after: int = 0) -> DataFram
         if count:
             guests = in_blocks(_travelling_rows(blocked, count, direction))
             hosted = hosted.unionByName(guests.withColumn(GUEST, F.lit(True)))
-    # A union of equally placed sides keeps their placement, in which case Spark leaves this shuffle out.
-    return in_blocks(hosted)
+    return hosted
 
 
 def _travelling_rows(blocked: DataFrame, count: int, direction: int) -> DataFrame:

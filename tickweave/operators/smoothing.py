@@ -21,9 +21,9 @@ from tickweave.session import materialize
 def pack_blocks(rows: DataFrame, value: str) -> DataFrame:
     """One row per pair and block of time, with ``timestamp`` and ``value`` as arrays in time order."""
 
-    def pack(blocks: pa.Table, opens: np.ndarray) -> pa.Table:
-        borders = np.append(np.flatnonzero(opens), len(blocks))
-        packed = blocks.select(["id", BLOCK]).filter(opens)
+    def pack(blocks: pa.Table, places: np.ndarray) -> pa.Table:
+        borders = np.append(np.flatnonzero(places == 0), len(blocks))
+        packed = blocks.select(["id", BLOCK]).filter(places == 0)
         for name in ("timestamp", value):
             packed = packed.append_column(name, pa.ListArray.from_arrays(borders, blocks[name].combine_chunks()))
         return packed

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.times import DAY, MICROS, bucket_number, shifted
 from tickweave.operators.batches import map_blocks
 from tickweave.operators.moments import Moments, sliding_moments
-from tickweave.operators.series import BLOCK, BLOCK_SECONDS, GUEST, in_blocks, with_guests
+from tickweave.operators.series import BLOCK, BLOCK_SECONDS, GUEST, with_guests
 
 
 class Trailing(NamedTuple):
@@ -39,7 +39,7 @@ def over_trailing_days(rows: DataFrame, figures: Mapping[str, Trailing]) -> Data
     width = BLOCK_SECONDS + reach
     home, last_reached = bucket_number("timestamp", width), bucket_number(shifted("timestamp", reach), width)
     hosted = rows.withColumn(BLOCK, F.explode(F.sequence(home, last_reached))).withColumn(GUEST, F.col(BLOCK) != home)
-    return _measure(in_blocks(hosted), figures, by_time=True)
+    return _measure(hosted, figures, by_time=True)
 
 
 def _longest(figures: Mapping[str, Trailing]) -> int:
@@ -50,19 +50,18 @@ def _longest(figures: Mapping[str, Trailing]) -> int:
 
 
 def _measure(hosted: DataFrame, figures: Mapping[str, Trailing], by_time: bool) -> DataFrame:
-    """Work out the figures on blocks that each lie in one partition together with their guests."""
+    """Work out the figures on blocks that have their guests, and drop the guests."""
     kept = hosted.drop(BLOCK, GUEST)
     names = kept.columns
     unit = DAY * MICROS if by_time else 1
 
-    def measure(blocks: pa.Table, opens: np.ndarray) -> pa.Table:
-        numbers, times = np.arange(len(blocks)), blocks["timestamp"].cast(pa.int64()).to_numpy()
-        positions = times if by_time else numbers - np.maximum.accumulate(numbers * opens)
+    def measure(blocks: pa.Table, places: np.ndarray) -> pa.Table:
+        positions = blocks["timestamp"].cast(pa.int64()).to_numpy() if by_time else places
         measured, moments = blocks.select(names), {}
         for name, (statistic, columns, span) in figures.items():
             if (columns, span) not in moments:
                 values = np.array([blocks[column].to_numpy() for column in columns])
-                moments[columns, span] = sliding_moments(values, positions, opens, span * unit)
+                moments[columns, span] = sliding_moments(values, positions, places == 0, span * unit)
             measured = measured.append_column(name, pa.array(statistic(moments[columns, span]), from_pandas=True))
         return measured.filter(~blocks[GUEST].to_numpy())
 

@@ -1,7 +1,10 @@
 """Prices in one currency for assets that are only quoted in others."""
 
+from collections import defaultdict
 from functools import reduce
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ from tickweave.producer.landed import first_listings, parse_listings, prices
 from tickweave.session import materialize
 from tickweave.sources.inputs import read_payloads
 
+# So many products fit easily in one task, which follows a long chain sooner than one pass per hop would.
+TASK_PRODUCTS = 50_000
+
+_CURRENCY = ["run_time", "currency"]
+
 
 def quoted_products(listings: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each run's products that have a positive ``price``, as steps from a ``currency`` to its ``quote_currency``."""
@@ -22,31 +30,63 @@ def quoted_products(listings: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def convert(products: DataFrame, target: str = QUOTE_CURRENCY) -> DataFrame:
+def convert(products: DataFrame, target: str = QUOTE_CURRENCY, task_products: int = TASK_PRODUCTS) -> DataFrame:
     """Each currency's ``rate`` in ``target`` along its shortest chain of products; ties go to the smaller id.
 
-    The search spreads from the target one hop at a time, for all runs at once. Products of currencies that are
-    already priced are set aside, which also ends any cycle.
+    The search spreads from the target one hop at a time, for all runs at once. Products of currencies that are already
+    priced are set aside, which also ends any cycle. Once no run that can get further has more than ``task_products``
+    waiting, each follows the rest of its chains by itself.
     """
-    waiting = materialize(products.where(F.col("currency") != target))
-    steps = waiting.where(F.col("quote_currency") == target).withColumn("quote_rate", F.lit(1.0))
+    in_target = F.when(F.col("quote_currency") == target, 1.0)
+    waiting = materialize(products.where(F.col("currency") != target).withColumn("quote_rate", in_target))
     levels = []
     while True:
-        best = F.min(F.struct(F.col("id").alias("via_id"), (F.col("price") * F.col("quote_rate")).alias("rate")))
-        level = materialize(
-            steps.groupBy("run_time", "currency")
-            .agg(best.alias("best"))
-            .select("run_time", "currency", F.lit(len(levels) + 1).alias("hops"), "best.*")
-        )
-        levels.append(level)
-        if level.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        waiting = materialize(waiting.join(level, ["run_time", "currency"], "left_anti"))
-        quotes = level.select("run_time", F.col("currency").alias("quote_currency"), F.col("rate").alias("quote_rate"))
-        steps = salted_join(waiting, quotes, ["run_time", "quote_currency"], spread_by="id")
-
-
-def usd_prices_via_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+        levels.append(materialize(_priced_next(waiting, hops=len(levels) + 1)))
+        waiting = materialize(_still_waiting(waiting, levels[-1]))
+        runs = waiting.groupBy("run_time").agg(F.count("*").alias("products"), F.count("quote_rate").alias("ready"))
+        open_runs = runs.where(F.col("ready") > 0)
+        if open_runs.where(F.col("products") > task_products).isEmpty():
+            break
+    by_run = waiting.join(open_runs, "run_time", "left_semi").groupBy("run_time")
+    hops = len(levels) + 1
+    rest = by_run.applyInArrow(lambda left_over: _follow_chains(left_over, hops), levels[-1].schema.toNullable())
+    return reduce(DataFrame.unionByName, levels, rest)
+
+
+def _priced_next(waiting: DataFrame, hops: int) -> DataFrame:
+    """The currencies of the waiting products that have a ``quote_rate``."""
+    best = F.min(F.struct(F.col("id").alias("via_id"), (F.col("price") * F.col("quote_rate")).alias("rate")))
+    ready = waiting.where(F.col("quote_rate").isNotNull())
+    return ready.groupBy(*_CURRENCY).agg(best.alias("best")).select(*_CURRENCY, F.lit(hops).alias("hops"), "best.*")
+
+
+def _still_waiting(waiting: DataFrame, priced: DataFrame) -> DataFrame:
+    """The products of the other currencies, with a ``quote_rate`` if they are quoted in a newly priced one."""
+    others = waiting.drop("quote_rate").join(priced, _CURRENCY, "left_anti")
+    quotes = priced.select("run_time", F.col("currency").alias("quote_currency"), F.col("rate").alias("quote_rate"))
+    return salted_join(others, quotes, ["run_time", "quote_currency"], spread_by="id", how="left")
+
+
+def _follow_chains(waiting: pa.Table, hops: int) -> pa.Table:
+    """Carry the search to its end on the few products that one run has left."""
+    quoted_in, rates, found = defaultdict(list), {}, {}
+    for product in waiting.drop_columns("run_time").to_pylist():
+        quoted_in[product["quote_currency"]].append(product)
+        if product["quote_rate"] is not None:
+            rates[product["quote_currency"]] = product["quote_rate"]
+    while rates:
+        quote_rates, rates = rates, {}
+        for product in sorted((each for quote in quote_rates for each in quoted_in[quote]), key=itemgetter("id")):
+            if (currency := product["currency"]) not in found:
+                rates[currency] = product["price"] * quote_rates[product["quote_currency"]]
+                found[currency] = {"currency": currency, "hops": hops, "via_id": product["id"], "rate": rates[currency]}
+        hops += 1
+    schema = pa.schema({"currency": pa.string(), "hops": pa.int32(), "via_id": pa.string(), "rate": pa.float64()})
+    priced = pa.Table.from_pylist(list(found.values()), schema)
+    return priced.add_column(0, "run_time", waiting["run_time"][: len(priced)].cast(pa.timestamp("us", "UTC")))
+
+
+def usd_prices_via_cross_rates(spark: SparkSession, data_dir: str, *, task_products: int = TASK_PRODUCTS) -> DataFrame:
     """The USD price of every listed asset in each run, through as many quote currencies as it takes."""
     listings, tickers = (read_payloads(spark, data_dir, name) for name in ("product_listings", "ticker_responses"))
-    return convert(quoted_products(listings, tickers), "USD").withColumnRenamed("rate", "usd_price")
+    return convert(quoted_products(listings, tickers), "USD", task_products).withColumnRenamed("rate", "usd_price")

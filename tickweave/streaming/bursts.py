@@ -101,7 +101,7 @@ class SendingBursts(StreamJob):
     def _slots_of_grown_bursts(known: DataFrame, arrived: DataFrame) -> DataFrame:
         """Every ``slot`` of the bursts that hold an arrived sighting, with the burst's ``start``."""
         new_spans = arrived.groupBy("id", "slot").agg(F.min("first_sent"), F.max("last_sent"), F.lit(True)).drop("slot")
-        known_spans = known.select("id", "burst_start", "burst_end", F.lit(False))
+        known_spans = known.join(new_spans, "id", "left_semi").select("id", "burst_start", "burst_end", F.lit(False))
         bursts = join_spans(new_spans.union(known_spans).toDF("id", "first_sent", "last_sent", "is_new"))
         covered = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end")))
         return bursts.select("id", F.col("burst_start").alias("start"), covered.alias("slot"))

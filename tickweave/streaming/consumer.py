@@ -1,5 +1,6 @@
 """The consumer: every message of a topic lands exactly once, in its warehouse table or among the rejected ones."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,6 +16,8 @@ from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import FEEDS, HISTORICAL, MARKET, Feed, accepted, rejected
 from tickweave.streaming.runner import DRAIN, RunOptions, StreamJob, run_streams
 
+log = logging.getLogger(__name__)
+
 _LEDGER = "id string, loaded bigint, rejected bigint, first_offset bigint, last_offset bigint, msg_partition int"
 
 
@@ -42,6 +45,8 @@ class Consumer(StreamJob):
             F.max("msg_offset").alias("last_offset"),
         )
         with cached(decoded):
+            # Counting fills the cache, which the three writes would otherwise each fill on executors of their own.
+            log.info("Loading %d messages into %s", decoded.count(), self.name)
             side_by_side(
                 batch.sparkSession,
                 lambda: self.table.append(accepted(decoded), load),

@@ -85,11 +85,20 @@ class LiveCandleTable(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
 
-    def versions_near(self, rows: DataFrame) -> DataFrame:
-        """The stored versions of candles, from only the files that can hold a ``day`` of ``rows`` or the day before."""
-        days = {day - timedelta(back) for (day,) in rows.select("day").distinct().collect() for back in (0, 1)}
-        in_range = F.col("day").between(min(days, default=None), max(days, default=None))
-        return self.candles.stored({day.replace(day=1) for day in days}).where(in_range)
+    def versions_near(self, rows: DataFrame, all_pairs: bool = False) -> DataFrame:
+        """The stored versions that may be of a pair in ``rows``, on one of their days or the day before.
+
+        The conditions are ranges, by which the scan can skip partitions, files and pages.
+        """
+        extents = rows.groupBy("day").agg(F.min("id"), F.max("id")).collect()
+        if not extents:
+            return self.candles.stored(partitions=[])
+        days, first_pairs, last_pairs = zip(*extents, strict=True)
+        days = {*days, *(day - timedelta(1) for day in days)}
+        near = F.col("day").between(min(days), max(days))
+        if not all_pairs:
+            near &= F.col("id").between(min(first_pairs), max(last_pairs))
+        return self.candles.stored({day.replace(day=1) for day in days}).where(near)
 
 
 class LiveDailyBars(LiveCandleTable):
@@ -210,7 +219,7 @@ class LiveBeta(LiveCandleTable):
         touched = served.select(*DAY_KEY, F.lit(True).alias("touched")).distinct()
         one_row_per_day = served.groupBy("day").agg(F.bool_or(self.is_benchmark).alias("benchmark_touched"))
         return (
-            _by_day_served(self.versions_near(served))
+            _by_day_served(self.versions_near(served, all_pairs=True))
             .join(F.broadcast(one_row_per_day), "day")
             .join(touched, list(DAY_KEY), "left")
             .where(F.col("touched") | F.col("benchmark_touched") | self.is_benchmark)
