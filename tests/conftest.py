@@ -20,10 +20,13 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving and a half-hour offset exposes any result that is not worked out in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # Optimising compilation, checksum files and call-site tracking would take longer than the tests' own work.
+        # Optimising compilation, checksum files and debugging aids would take longer than the tests' own work.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        # Lets the many short streams share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     with build_session("tickweave-tests", settings) as session:
         session.sparkContext.setLogLevel("OFF")

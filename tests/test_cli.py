@@ -1,8 +1,12 @@
 """The commands, run one after another as an operator would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql
+from tickweave.catalog import QUERIES
 from tickweave.cli import build_parser
 from tickweave.jobs.end_to_end import end_to_end_all_outputs
 from tickweave.jobs.sql import BACKFILLED_HISTORY
@@ -61,6 +65,11 @@ def test_the_whole_system_fills_every_output(spark, awkward_dir, warehouse, topi
         assert_same_rows(spark.table(warehouse.qualified(name)).select(columns), rows.select(columns))
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert set(re.findall(r"\[`(\w+)`\]", listing)) == set(QUERIES)
+
+
 @pytest.mark.parametrize("command", ["", "consume --warehouse w", "query nothing --data-dir d", "transform"])
 def test_incomplete_commands_are_refused(command):
     with pytest.raises(SystemExit):

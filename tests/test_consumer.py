@@ -1,5 +1,7 @@
 """Decoding and loading. The messages, including the corrupted ones, are made up for the tests."""
 
+import signal
+import threading
 from functools import partialmethod
 
 import pytest
@@ -8,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, candle, deliver, files_of, messages, rows_of
 from tickweave import schemas
 from tickweave.quality.messages import quarantine_bad_messages, quarantine_samples
-from tickweave.sources.tables import Table
+from tickweave.sources.tables import Load, Table
 from tickweave.streaming.consumer import Consumer, consume, load_account
 from tickweave.streaming.drill import FailingConsumer
-from tickweave.streaming.feeds import HISTORICAL, MARKET, decode_candles, decode_market
+from tickweave.streaming.feeds import HISTORICAL, MARKET, accepted, decode_candles, decode_market
 from tickweave.streaming.runner import RunOptions
 
 
@@ -54,6 +56,21 @@ def test_a_broken_load_is_raised_and_then_lands_once(warehouse, topics, after_st
     assert rows_of(load_account(warehouse)) == [("historical", 0, 2, 1, 1, 0, 2)]
 
 
+def test_an_interrupt_stops_the_stream_and_loses_nothing(spark, warehouse, topics):
+    class Interrupted(Consumer):
+        def store(self, batch, load):
+            self.table.append(accepted(self.decode(batch)), load)
+            signal.pthread_kill(threading.main_thread().ident, signal.SIGINT)
+            super().store(batch, Load(load.id))
+
+    deliver(topics.market, messages({"id": "A"}, {"id": "B"}))
+    with pytest.raises(KeyboardInterrupt):
+        Interrupted(warehouse, MARKET).run(topics.market, RunOptions(once=False))
+    assert not spark.streams.active
+    assert rows_of(Consumer(warehouse, MARKET).run(topics.market), "id") == [("A",), ("B",)]
+    assert rows_of(load_account(warehouse), "loaded") == [(2,)]
+
+
 def test_a_known_group_resumes_and_a_new_one_starts_over(warehouse, topics):
     consumer = Consumer(warehouse, MARKET)
     assert consumer.run(topics.market).isEmpty()

@@ -108,6 +108,12 @@ def test_reported_counts_agree_with_the_topics(spark, awkward_dir, topics, wareh
     assert report["products_sent"].sum() == topics.market.read(spark).count() > 0
 
 
+def test_earlier_runs_can_be_left_out(spark, awkward_dir, topics, warehouse):
+    report = producer_service_run(spark, awkward_dir, since=at(days=1), topics=topics, warehouse=warehouse)
+    assert rows_of(report, "run_time") == [(at(days=1),), (at(hours=26, microseconds=7),), (at(days=9),)]
+    assert rows_of(topics.market.read(spark).select("msg_time").distinct()) == [(at(hours=26, microseconds=7),)]
+
+
 def test_a_failed_backfill_does_not_stop_the_snapshot(spark, one_product, topics, warehouse, caplog):
     class UnreachableTopic:
         name = "unreachable"

@@ -1,5 +1,7 @@
 """Every way of writing to a table is safe to repeat."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -47,6 +49,18 @@ def test_a_half_stored_load_is_completed_with_its_copies(spark, warehouse):
     assert rows_of(table.read()) == rows_of(candles(spark, 0, 0, 0, 1))
 
 
+def test_what_a_killed_writer_left_behind_is_not_published_with_the_next_load(spark, warehouse):
+    table = LoadTable(warehouse, HISTORICAL_DATA)
+    table.append(candles(spark, 0), Load("first"))
+    (stored,) = files_of(table)
+    # Where a finished task's file waits for its job to commit.
+    left_behind = stored.parents[1] / "_temporary/0/task_202401010000_0001_m_000000" / stored.parent.name
+    left_behind.mkdir(parents=True)
+    shutil.copy(stored, left_behind / "orphan.parquet")
+    table.append(candles(spark, 1), Load("second"))
+    assert rows_of(table.read()) == rows_of(candles(spark, 0, 1))
+
+
 def test_setup_finds_the_files_of_an_earlier_process(spark, warehouse):
     LoadTable(warehouse, HISTORICAL_DATA).append(candles(spark, 0, 1), Load("first"))
     spark.sql(f"DROP TABLE {warehouse.qualified(HISTORICAL_DATA.name)}")

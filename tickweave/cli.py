@@ -6,6 +6,7 @@ import json
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -33,8 +34,6 @@ from tickweave.streaming.live_pairs import LivePriceIndex, LiveProducts
 from tickweave.streaming.runner import RunOptions, run_streams
 from tickweave.streaming.upserts import CandleUpsert, SnapshotUpsert
 
-log = logging.getLogger(__name__)
-
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
@@ -68,6 +67,7 @@ def run_plan_backfill(spark: SparkSession, args: Arguments) -> None:
         args.data_dir,
         days=args.days,
         granularity=args.granularity,
+        since=args.since,
         selection=_selection(args),
         warehouse=_warehouse(spark, args),
     )
@@ -81,12 +81,13 @@ def run_plan_repairs(spark: SparkSession, args: Arguments) -> None:
 
 def run_snapshot(spark: SparkSession, args: Arguments) -> None:
     """Publish each run's most traded products."""
-    daily_snapshot_publish(spark, args.data_dir, selection=_selection(args), topics=_topics(args))
+    daily_snapshot_publish(spark, args.data_dir, since=args.since, selection=_selection(args), topics=_topics(args))
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Publish the landed candles."""
-    backfill_candles_publish(spark, args.data_dir, topics=_topics(args), warehouse=_warehouse(spark, args))
+    warehouse = _warehouse(spark, args)
+    backfill_candles_publish(spark, args.data_dir, since=args.since, topics=_topics(args), warehouse=warehouse)
 
 
 def run_produce(spark: SparkSession, args: Arguments) -> None:
@@ -96,6 +97,7 @@ def run_produce(spark: SparkSession, args: Arguments) -> None:
         args.data_dir,
         backfill=args.backfill,
         snapshot=args.snapshot,
+        since=args.since,
         selection=_selection(args),
         topics=_topics(args),
         warehouse=_warehouse(spark, args),
@@ -164,13 +166,13 @@ def build_parser() -> Parser:
     switch = argparse.BooleanOptionalAction
     command("create-tables", run_create_tables, _warehouse_flags)
 
-    sub = command("plan-backfill", run_plan_backfill, _input_flags, _warehouse_flags, _selection_flags, _span_flags)
+    sub = command("plan-backfill", run_plan_backfill, _landed_flags, _warehouse_flags, _selection_flags, _span_flags)
     sub.add_argument("--granularity", default="ONE_HOUR", help="candle length, by name or in seconds")
     command("plan-repairs", run_plan_repairs, _history_flags, _warehouse_flags, _span_flags)
 
-    command("snapshot", run_snapshot, _input_flags, _topic_flags, _selection_flags)
-    command("backfill", run_backfill, _input_flags, _topic_flags, _warehouse_flags)
-    sub = command("produce", run_produce, _input_flags, _topic_flags, _warehouse_flags, _selection_flags)
+    command("snapshot", run_snapshot, _landed_flags, _topic_flags, _selection_flags)
+    command("backfill", run_backfill, _landed_flags, _topic_flags, _warehouse_flags)
+    sub = command("produce", run_produce, _landed_flags, _topic_flags, _warehouse_flags, _selection_flags)
     sub.add_argument("--backfill", action=switch, default=True, help="publish the landed candles")
     sub.add_argument("--snapshot", action=switch, default=True, help="publish the top products")
 
@@ -203,13 +205,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     # A scheduler's request to stop ends the streams in the same orderly way as Ctrl-C.
     signal.signal(signal.SIGTERM, signal.default_int_handler)
     with build_session() as spark:
-        args.run(spark, args)
+        try:
+            args.run(spark, args)
+        except KeyboardInterrupt:
+            raise SystemExit("Stopped on request. A stream repeats its unfinished batch at its next start.") from None
 
 
 def _input_flags(parser: Parser) -> None:
     parser.add_argument("--data-dir", required=True, help="the folder of input tables")
 
 
+def _landed_flags(parser: Parser) -> None:
+    _input_flags(parser)
+    parser.add_argument("--since", type=_instant, help="take only the runs from this ISO date or time on")
+
+
 def _history_flags(parser: Parser) -> None:
     parser.add_argument("--data-dir", help="a folder to read the candle history from instead of the warehouse")
 
@@ -254,6 +264,12 @@ def _metric_flags(parser: Parser) -> None:
     parser.add_argument("--benchmark", default=defaults.BENCHMARK, help="the pair that stands for the market")
 
 
+def _instant(text: str) -> datetime:
+    """Read an ISO date or time, in UTC unless it carries an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _setting(text: str) -> tuple[str, object]:
     """Split ``name=value``. The value is read as JSON if it is that, and as plain text otherwise."""
     name, _, value = text.partition("=")

@@ -54,7 +54,7 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         pack_returns(daily_returns(read_history(spark, data_dir)), MIN_RETURNS)
         .where(F.exists("returns", lambda value: value != 0))
-        .repartition(spark.sparkContext.defaultParallelism, "id")
+        .repartition(spark.sparkContext.defaultParallelism)
         .select("id", F.size("days").cast("bigint").alias("days"), fit("returns").alias("fit"))
         .select("id", "days", "fit.*")
     )

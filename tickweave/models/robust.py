@@ -78,7 +78,7 @@ def robust_beta(spark: SparkSession, data_dir: str, *, benchmark: str = BENCHMAR
     return (
         pack_returns(matched, MIN_DAYS, market="btc_return")
         .where((F.array_min("returns") < F.array_max("returns")) & (F.array_min("market") < F.array_max("market")))
-        .repartition(spark.sparkContext.defaultParallelism, "id")
+        .repartition(spark.sparkContext.defaultParallelism)
         .select("id", F.size("days").cast("bigint").alias("days"), fit("market", "returns").alias("fit"))
         .select("id", "days", "fit.*")
     )

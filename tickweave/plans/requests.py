@@ -1,5 +1,7 @@
 """Plans of candle requests. The exchange answers for a limited span at a time, so history is asked for by the week."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +68,13 @@ def backfill_request_plan(
     *,
     days: int = BACKFILL_DAYS,
     granularity: str = "ONE_HOUR",
+    since: datetime | None = None,
     selection: Selection = DEFAULT_SELECTION,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Write the ``backfill_requests`` table: the weekly requests for a year of each run's top products."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    top = top_products(ProductResponses.read(spark, data_dir), selection)
+    top = top_products(ProductResponses.read(spark, data_dir, since), selection)
     plan = with_chunks(top.select("run_time", F.col("id").alias("product_id")), "run_time", days)
     seconds = F.lit(granularity_seconds(granularity))
     return warehouse.overwrite("backfill_requests", plan.withColumn("granularity", seconds))

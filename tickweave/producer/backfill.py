@@ -1,6 +1,7 @@
 """The backfill: landed candle arrays, published to the historical topic as one message per candle."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +89,15 @@ def publish_backfill(responses: DataFrame, topic: Topic, warehouse: Warehouse) -
 
 
 def backfill_candles_publish(
-    spark: SparkSession, data_dir: str, *, topics: Topics | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    topics: Topics | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Publish the landed candles to the historical topic; one row per message."""
     topics = topics or Topics.scratch(spark)
     warehouse = warehouse or Warehouse.scratch(spark)
-    responses = read_payloads(spark, data_dir, "candle_responses")
+    responses = read_payloads(spark, data_dir, "candle_responses", since)
     return unpack_candles(publish_backfill(responses, topics.historical, warehouse))

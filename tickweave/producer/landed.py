@@ -1,6 +1,7 @@
 """The exchange's responses as a fetcher landed them, and how each kind is read."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ class ProductResponses:
     tickers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "ProductResponses":
-        """Read the three tables from an input folder."""
+    def read(cls, spark: SparkSession, data_dir: str, since: datetime | None = None) -> "ProductResponses":
+        """Read the three tables from an input folder, for all runs or those ``since`` some time."""
         names = ("product_listings", "stats_responses", "ticker_responses")
-        return cls(*(read_payloads(spark, data_dir, name) for name in names))
+        return cls(*(read_payloads(spark, data_dir, name, since) for name in names))
 
 
 def parse_listings(listings: DataFrame) -> DataFrame:

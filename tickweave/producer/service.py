@@ -1,6 +1,7 @@
 """One start of the producer: the backfill, then the snapshot. It ends by itself, so any scheduler can call it."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ def producer_service_run(
     *,
     backfill: bool = True,
     snapshot: bool = True,
+    since: datetime | None = None,
     selection: Selection = DEFAULT_SELECTION,
     topics: Topics | None = None,
     warehouse: Warehouse | None = None,
@@ -37,14 +39,14 @@ def producer_service_run(
     tally = spark.range(0).withColumns({"run_time": F.timestamp_seconds("id"), **dict.fromkeys(COUNTS, F.lit(0))})
     if backfill:
         try:
-            responses = read_payloads(spark, data_dir, "candle_responses")
+            responses = read_payloads(spark, data_dir, "candle_responses", since)
             sent = _send_backfill(responses, topics.historical, warehouse or Warehouse.scratch(spark))
         except Exception:
             log.exception("The backfill failed; going on without it")
         else:
             tally = tally.unionByName(sent, allowMissingColumns=True)
     if snapshot:
-        sent = _send_snapshot(ProductResponses.read(spark, data_dir), selection, topics.market)
+        sent = _send_snapshot(ProductResponses.read(spark, data_dir, since), selection, topics.market)
         tally = tally.unionByName(sent, allowMissingColumns=True)
     return tally.groupBy("run_time").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS))
 

@@ -1,6 +1,7 @@
 """The daily snapshot: each run's most traded products, published to the market topic."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,16 @@ def publish_snapshot(top: DataFrame, topic: Topic) -> DataFrame:
 
 
 def daily_snapshot_publish(
-    spark: SparkSession, data_dir: str, *, selection: Selection = DEFAULT_SELECTION, topics: Topics | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    selection: Selection = DEFAULT_SELECTION,
+    topics: Topics | None = None,
 ) -> DataFrame:
     """Publish each run's most traded products to the market topic; one row per message."""
     topics = topics or Topics.scratch(spark)
     shown = ("base_currency", "display_name", "status")
-    top = top_products(ProductResponses.read(spark, data_dir), selection, *shown, "body")
+    top = top_products(ProductResponses.read(spark, data_dir, since), selection, *shown, "body")
     sent = publish_snapshot(top, topics.market)
     return sent.select("run_time", F.col("id").alias("message_key"), *shown, "volume_30d", "price", "rank")

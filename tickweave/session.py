@@ -1,5 +1,6 @@
 """The Spark session, and ways to hold intermediate results that survive the loss of an executor."""
 
+import secrets
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a live table needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -79,7 +82,9 @@ def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
         # Spark's default encoding of instants has no statistics, so filters on time could not skip any data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Folders are listed in one task per core instead of one task each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 8)),
+        # Hadoop's committer would publish what a killed writer left behind under the same attempt number.
+        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
     }
     return session_settings(spark, settings)
 

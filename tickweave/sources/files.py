@@ -30,6 +30,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
     """Record a yes or no that outlives the process, as a file of one or zero bytes."""
     system, location = _locate(spark, path)

@@ -1,6 +1,9 @@
 """Input tables: a folder that holds each table as ``<name>.parquet`` or, as a warehouse does, as ``<name>``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.session import table_settings, use_all_cores
@@ -24,9 +27,13 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "market_data")
 
 
-def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON bodies or messages, spread so that all cores share the parsing."""
-    return use_all_cores(read_input(spark, data_dir, name))
+def read_payloads(spark: SparkSession, data_dir: str, name: str, since: datetime | None = None) -> DataFrame:
+    """Read a table of JSON bodies or messages, spread so that all cores share the parsing.
+
+    Of a landed table, ``since`` selects the runs that started then or later.
+    """
+    rows = read_input(spark, data_dir, name)
+    return use_all_cores(rows.where(F.col("run_time") >= since) if since else rows)
 
 
 def input_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:

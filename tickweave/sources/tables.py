@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from tickweave import schemas
 from tickweave.operators.versions import keep_greatest
 from tickweave.session import cached, table_settings
-from tickweave.sources.files import has_match, is_flag_raised, set_flag
+from tickweave.sources.files import has_match, is_flag_raised, make_folder, set_flag
 from tickweave.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -160,6 +160,7 @@ class Table:
         return value.alias(field.name)
 
     def _create(self) -> None:
+        make_folder(self.spark, self.path)
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({self._columns})

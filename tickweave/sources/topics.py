@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.defaults import FILES_PER_BATCH, MARKET_TOPIC, MESSAGES_PER_BATCH
+from tickweave.session import table_settings
 from tickweave.sources.files import exists, scratch_folder
 
 HISTORICAL_SUFFIX = "-historical"
@@ -75,7 +76,8 @@ class FolderTopic:
                 "msg_value",
             )
         )
-        rows.write.mode("append").parquet(self.path)
+        with table_settings(messages.sparkSession):
+            rows.write.mode("append").parquet(self.path)
         return sent.get["messages"]
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -81,10 +81,10 @@ class SendingBursts(StreamJob):
         self.table = ChangeTable(warehouse, self.spec)
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        known = self.result()
         with cached(count_sightings(accepted(self.decode(batch)))) as arrived:
             self.sightings.append(arrived.withColumn("day", _slot_day()), load)
-            slots = materialize(self._slots_of_grown_bursts(known, arrived))
+            slots = materialize(self._slots_of_grown_bursts(arrived))
+        known = self.result()
         absorbed = (
             known.withColumn("slot", _slot("burst_start"))
             .join(slots, ["id", "slot"])
@@ -97,11 +97,12 @@ class SendingBursts(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().where(~F.col("absorbed")).drop("absorbed", "day")
 
-    @staticmethod
-    def _slots_of_grown_bursts(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _slots_of_grown_bursts(self, arrived: DataFrame) -> DataFrame:
         """Every ``slot`` of the bursts that hold an arrived sighting, with the burst's ``start``."""
         new_spans = arrived.groupBy("id", "slot").agg(F.min("first_sent"), F.max("last_sent"), F.lit(True)).drop("slot")
-        known_spans = known.join(new_spans, "id", "left_semi").select("id", "burst_start", "burst_end", F.lit(False))
+        # Absorbed bursts count too: a write that was cut short may have stored their mark but not what absorbed them.
+        known = self.table.read().join(new_spans, "id", "left_semi")
+        known_spans = known.select("id", "burst_start", "burst_end", F.lit(False))
         bursts = join_spans(new_spans.union(known_spans).toDF("id", "first_sent", "last_sent", "is_new"))
         covered = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end")))
         return bursts.select("id", F.col("burst_start").alias("start"), covered.alias("slot"))

@@ -1,6 +1,5 @@
 """The consumer: every message of a topic lands exactly once, in its warehouse table or among the rejected ones."""
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
-from tickweave.session import cached, side_by_side
+from tickweave.session import cached
 from tickweave.sources.inputs import input_topic
 from tickweave.sources.tables import Load, LoadTable, TableSpec
 from tickweave.sources.topics import Topics
@@ -16,8 +15,6 @@ from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import FEEDS, HISTORICAL, MARKET, Feed, accepted, rejected
 from tickweave.streaming.runner import DRAIN, RunOptions, StreamJob, run_streams
 
-log = logging.getLogger(__name__)
-
 _LEDGER = "id string, loaded bigint, rejected bigint, first_offset bigint, last_offset bigint, msg_partition int"
 
 
@@ -44,15 +41,11 @@ class Consumer(StreamJob):
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
+        # The writes stay on the stream's own thread. From any other, py4j would send an interrupted one again.
         with cached(decoded):
-            # Counting fills the cache, which the three writes would otherwise each fill on executors of their own.
-            log.info("Loading %d messages into %s", decoded.count(), self.name)
-            side_by_side(
-                batch.sparkSession,
-                lambda: self.table.append(accepted(decoded), load),
-                lambda: self.rejects.append(rejected(decoded, self.feed), load),
-                lambda: self.ledger.append(entries, load),
-            )
+            self.table.append(accepted(decoded), load)
+            self.rejects.append(rejected(decoded, self.feed), load)
+            self.ledger.append(entries, load)
 
     def result(self) -> DataFrame:
         return self.table.read()

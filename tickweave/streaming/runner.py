@@ -1,8 +1,10 @@
 """What all streaming jobs share: saved progress, triggers and an orderly end."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,18 +82,19 @@ class StreamJob(ABC):
     def start(self, topic: Topic, options: RunOptions = DRAIN) -> StreamingQuery:
         """Start the stream and return at once."""
         progress = f"{self.warehouse.folder}/_progress/{self.name}-{options.group_suffix}"
-        may_repeat = exists(self.warehouse.spark, progress)
+        # After a restart it is not known which batches were begun, until the first one is handed over.
+        last_begun = math.inf if exists(self.warehouse.spark, progress) else -1
         for table in self.tables():
             table.recover()
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            nonlocal may_repeat
+            nonlocal last_begun
+            is_new, last_begun = number > last_begun, number
             # The stream's id is saved with its progress, so a stream that starts afresh never reuses a load id.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             if stream_id is None:
                 raise RuntimeError("The batch has no stream id; PySpark's pinned thread mode must be on")
-            self.store(batch, Load(f"{stream_id}-{number}", is_new=not may_repeat))
-            may_repeat = False
+            self.store(batch, Load(f"{stream_id}-{number}", is_new))
             log.info("Stored batch %d of %s in %s", number, topic.name, self.name)
             if (number + 1) % options.batches_per_compaction == 0:
                 for table in self.tables():
@@ -120,12 +123,17 @@ class StreamJob(ABC):
 def run_streams(spark: SparkSession, jobs: Iterable[tuple[StreamJob, Topic]], options: RunOptions = DRAIN) -> None:
     """Run jobs side by side until all have ended. A failure or an interrupt stops them all and is raised."""
     running = []
-    with table_settings(spark):
+    with table_settings(spark), ThreadPoolExecutor(1) as watcher:
         try:
             for job, topic in jobs:
                 running.append(job.start(topic, options))
-            while running:
-                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+            # An interrupt that met this thread inside a call to the JVM would cut the streams' connections too.
+            watcher.submit(_await_all, running).result()
         finally:
             for query in running:
                 query.stop()
+
+
+def _await_all(running: list[StreamingQuery]) -> None:
+    while running:
+        running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
