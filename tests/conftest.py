@@ -4,6 +4,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
+from tickweave.operators import blocks
 from tickweave.session import build_session, session_settings
 from tickweave.sources.topics import Topics
 from tickweave.sources.warehouse import Warehouse
@@ -60,3 +61,10 @@ def many_partitions(spark):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def limit_blocks(monkeypatch):
+    """Makes small tables count as large, with blocks of the given number of rows."""
+    monkeypatch.setattr(blocks, "UNMEASURED_BYTES", 0)
+    return lambda rows: monkeypatch.setattr(blocks, "BLOCK_ROWS", rows)

@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, candle, deliver, files_of, messages, rows_of
 from tickweave import schemas
+from tickweave.jobs.drill import FailingConsumer
 from tickweave.quality.messages import quarantine_bad_messages, quarantine_samples
 from tickweave.sources.tables import Load, Table
 from tickweave.streaming.consumer import Consumer, consume, load_account
-from tickweave.streaming.drill import FailingConsumer
 from tickweave.streaming.feeds import HISTORICAL, MARKET, accepted, decode_candles, decode_market
 from tickweave.streaming.runner import RunOptions
 

@@ -4,7 +4,6 @@ import logging
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of
 from tickweave import schemas

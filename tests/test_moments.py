@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tickweave.operators.moments import sliding_moments
+from tickweave.operators.moments import Points, sliding_moments
 
 values = st.sampled_from([math.nan, 0.0, 0.1, 0.1, -0.1, 3.0, 1e-9, 1e9, 1e9 + 0.001])
 steps = st.sampled_from([1, 1, 1, 2, 5, 10**12])
@@ -28,7 +28,7 @@ def test_every_window_has_its_own_moments(rows, span):
     opens[0] = True
     series, table = np.cumsum(opens), np.array(columns)
     positions = np.concatenate([np.cumsum(gaps[series == number]) - 7 for number in np.unique(series)])
-    found = sliding_moments(table, positions, opens, span)
+    found = sliding_moments(Points(table), positions, opens, span)
 
     for row, position in enumerate(positions):
         inside = (series == series[row]) & (position - span <= positions) & (positions <= position)

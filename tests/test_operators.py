@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.brute_force import kruskal
 from tests.support import assert_same_rows, at, rows_of
 from tickweave.functions.times import DAY, MICROS
+from tickweave.operators.blocks import BLOCK
 from tickweave.operators.graphs import spanning_forest
 from tickweave.operators.joins import asof_join, salted_join
 from tickweave.operators.moments import Moments
 from tickweave.operators.ranking import number_rows, top_per_group
-from tickweave.operators.series import BLOCK, over_series, periods_in_reach, with_series_position
+from tickweave.operators.series import over_series, periods_in_reach, with_series_position
 from tickweave.operators.smoothing import pack_blocks, with_exponential_averages
 from tickweave.operators.trailing import Trailing, over_trailing_days, over_trailing_rows
 from tickweave.operators.versions import keep_greatest
@@ -82,14 +83,25 @@ def test_trailing_figures_equal_a_sliding_frame(spark, series, operator, spans):
         assert_same_rows(operator(series, figures), series.withColumns(plain))
 
 
-def test_exponential_averages_run_across_blocks(series):
-    blocks = with_exponential_averages(pack_blocks(series, "x"), "x", {"level": 0.01})
+def test_slicing_a_crowded_pair_by_time_of_day_changes_nothing(series, limit_blocks):
+    figures = {
+        "rows": Trailing(Moments.size, ("y",), 0),
+        "variation": Trailing(Moments.variation, ("x",), 1),
+        "correlation": Trailing(Moments.correlation, ("y", "x"), 30),
+    }
+    limit_blocks(50)
+    assert_same_rows(over_trailing_days(series, figures, series), over_trailing_days(series, figures))
+
+
+@pytest.mark.parametrize("weight", [0.01, 0.99])
+def test_exponential_averages_run_across_blocks(series, weight):
+    blocks = with_exponential_averages(pack_blocks(series, "x"), "x", {"level": weight})
     found = blocks.select("id", F.inline(F.arrays_zip("timestamp", "x", "level"))).orderBy("id", "timestamp").toPandas()
     assert len(found) == series.count()
     for _, rows in found.groupby("id"):
         level = rows["x"].iloc[0]
         for value, found_level in zip(rows["x"], rows["level"], strict=True):
-            level += 0.01 * (value - level)
+            level += weight * (value - level)
             assert found_level == pytest.approx(level, rel=1e-12)
 
 

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, data_dir, run_sql
+from tests.support import assert_same_rows, at, data_dir, rows_of, run_sql
 from tickweave.catalog import QUERIES
 from tickweave.metrics.beta import beta_table
 from tickweave.metrics.price_index import price_index_table
-from tickweave.metrics.sql import BETA_METRICS
+from tickweave.metrics.sql import BETA_METRICS, TRANSFORM_ALL_METRICS
 from tickweave.metrics.volatility import volatility_table, with_calendar_volatility
-from tickweave.operators import joins
-from tickweave.prices.candles import latest_candles
+from tickweave.operators import blocks, joins
+from tickweave.prices.candles import candle_series, latest_candles
+from tickweave.session import session_settings
 from tickweave.sources.inputs import read_history, read_input
 from tickweave.streaming.feeds import accepted, decode_candles
 
@@ -23,9 +24,10 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def candles(spark):
-    return latest_candles(read_history(spark, data_dir("sf0.001")), "partition_date")
+@pytest.fixture(params=[blocks.BLOCK_ROWS, 10], ids=["calendar blocks", "sized blocks"])
+def candles(request, spark, limit_blocks):
+    limit_blocks(request.param)
+    return candle_series(read_history(spark, data_dir("sf0.001")), "partition_date")
 
 
 @pytest.mark.parametrize("table", [price_index_table, volatility_table])
@@ -35,7 +37,8 @@ def test_the_history_is_scanned_once_and_stays_in_the_jvm(candles, table):
     assert not re.search("Python|Pandas|Arrow|SinglePartition", plan)
 
 
-def test_copies_of_a_candle_are_reduced_before_the_first_shuffle(candles):
+def test_copies_of_a_candle_are_reduced_before_the_first_shuffle(spark):
+    candles = latest_candles(read_history(spark, data_dir("sf0.001")))
     assert "partial_max" in final_plan(candles).rpartition("Exchange")[2]
 
 
@@ -52,6 +55,12 @@ def test_a_long_benchmark_is_not_broadcast(spark, awkward_dir, monkeypatch):
     assert_same_rows(betas, run_sql(awkward_dir, BETA_METRICS))
 
 
+def test_the_metrics_do_not_depend_on_adaptive_execution_or_ansi_mode(spark, awkward_dir):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}):
+        metrics = QUERIES["transform_all_metrics"](spark, awkward_dir, write=False)
+        assert_same_rows(metrics, run_sql(awkward_dir, TRANSFORM_ALL_METRICS))
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = final_plan(QUERIES["candle_gap_report"](spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(close", plan)
@@ -69,3 +78,33 @@ def test_one_pair_with_all_the_rows_is_spread_over_the_tasks(spark, inputs, many
     result = table(latest_candles(read_history(spark, folder), "partition_date"))
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert tasks.value_counts(normalize=True).max() < 1 / 3
+
+
+def test_a_dense_stretch_is_cut_by_its_rows_and_a_pile_of_copies_is_not(spark, inputs, limit_blocks):
+    limit_blocks(500)
+    dense = [("DENSE", at(milliseconds=step), 1.0) for step in range(20_000)]
+    dense += [("DENSE", at(hours=hour), 1.0) for hour in range(1, 300)]
+    copies = [("COPIES", at(hours=step % 10), 1.0) for step in range(20_000)]
+    history = read_history(spark, inputs(historical_data=dense + copies))
+    sizes = candle_series(history).groupBy("id", blocks.BLOCK).count()
+    assert rows_of(sizes.where("id = 'COPIES'"), "count") == [(10,)]
+    assert max(rows_of(sizes, "count")) < (750,)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "transform_all_metrics",
+        "rolling_mean_price",
+        "price_spike_report",
+        "max_drawdown",
+        "exponential_moving_averages",
+        "volatility_calendar_windows",
+        "beta_calendar_windows",
+        "incremental_metrics_refresh",
+    ],
+)
+def test_where_blocks_are_cut_changes_nothing(spark, awkward_dir, limit_blocks, name):
+    by_calendar = QUERIES[name](spark, awkward_dir).toArrow()
+    limit_blocks(4)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), by_calendar)

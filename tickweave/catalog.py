@@ -1,5 +1,6 @@
 """Every query by name. A query is a function of a session and an input folder that returns a DataFrame."""
 
+from tickweave.jobs.drill import consume_restart_recovery
 from tickweave.jobs.end_to_end import end_to_end_all_outputs, end_to_end_price_indices, end_to_end_trading_activity
 from tickweave.jobs.setup import create_warehouse_tables
 from tickweave.metrics.beta import (
@@ -68,7 +69,6 @@ from tickweave.reports.performance import monthly_excess_returns, most_volatile_
 from tickweave.streaming.bursts import stream_backfill_bursts
 from tickweave.streaming.consumer import consume_all_topics, consume_candle_topic, consume_market_topic
 from tickweave.streaming.dedup import stream_dedup_candles
-from tickweave.streaming.drill import consume_restart_recovery
 from tickweave.streaming.live_activity import stream_trading_activity
 from tickweave.streaming.live_candles import stream_beta, stream_daily_bars, stream_price_move_alerts, stream_volatility
 from tickweave.streaming.live_pairs import stream_current_products, stream_price_index

@@ -10,7 +10,7 @@ from tickweave.functions.times import utc_date
 from tickweave.jobs.setup import TABLES, import_table
 from tickweave.metrics.price_index import PRICE_INDICES, price_index_table
 from tickweave.metrics.transform import DEFAULT_METRICS, MetricSettings, transform_history
-from tickweave.prices.candles import CANDLE_KEY, latest_candles
+from tickweave.prices.candles import CANDLE_KEY, candle_series
 from tickweave.prices.snapshots import with_share
 from tickweave.producer.backfill import backfill_candles_publish
 from tickweave.producer.selection import DEFAULT_SELECTION, Selection
@@ -37,7 +37,7 @@ def end_to_end_price_indices(
         lambda: backfill_candles_publish(spark, data_dir, topics=topics, warehouse=warehouse),
     )
     history = Consumer(warehouse, HISTORICAL).run(topics.historical)
-    indices = warehouse.overwrite(PRICE_INDICES, price_index_table(latest_candles(history, "partition_date")))
+    indices = warehouse.overwrite(PRICE_INDICES, price_index_table(candle_series(history, "partition_date")))
 
     consumed = table.stored().where(F.col(LOAD_ID) != INITIAL_LOAD.id)
     backfilled = consumed.select(*CANDLE_KEY, F.lit(True).alias("backfilled")).distinct()

@@ -4,6 +4,7 @@ from tickweave.functions.sql import utc_date
 from tickweave.metrics.sql import PRICE_INDEX
 from tickweave.prices.sql import latest_of
 from tickweave.producer.sql import SENT_CANDLES, ranked_products
+from tickweave.streaming.sql import CANDLE_MESSAGES
 
 CREATE_WAREHOUSE_TABLES = """
 SELECT table_name, partition_date, count(*) AS row_count, count(DISTINCT id) AS pair_count,
@@ -35,3 +36,10 @@ loaded AS (
 SELECT run_time, id, rank, notional, notional / nullif(sum(notional) OVER (), 0) AS share, days_loaded
 FROM loaded WHERE run_time = (SELECT max(run_time) FROM loaded)
 """
+
+CONSUME_RESTART_RECOVERY = f"""
+WITH {CANDLE_MESSAGES}
+SELECT id, count(*) AS row_count, count(msg_offset) AS appended, count(DISTINCT timestamp) AS candles,
+       count(*) FILTER (isfinite(close)) AS priced, max(timestamp) AS last_timestamp
+FROM (SELECT * FROM historical_data UNION ALL BY NAME SELECT * FROM sent) GROUP BY id
+"""

@@ -13,10 +13,10 @@ from tickweave.defaults import BENCHMARK, BETA_WINDOW, HORIZONS
 from tickweave.functions.statistics import beta, correlation
 from tickweave.functions.times import DAY
 from tickweave.metrics.returns import with_benchmark_return
+from tickweave.operators.blocks import BLOCK
 from tickweave.operators.moments import Moments
-from tickweave.operators.series import BLOCK
 from tickweave.operators.trailing import Trailing, over_trailing_days, over_trailing_rows
-from tickweave.prices.candles import latest_candles
+from tickweave.prices.candles import candle_series
 from tickweave.prices.daily import MIN_DAYS, benchmark_daily_returns, daily_returns, daily_returns_with_benchmark
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ OWN, MARKET = "daily_return", "btc_return"
 def beta_table(candles: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
     """The rows of the ``beta_metrics`` table: beta over a return and the ``window`` matched returns before it."""
     name = f"beta_{window}d"
-    returns = with_benchmark_return(candles, benchmark).drop("ingestion_timestamp")
+    returns = with_benchmark_return(candles, benchmark)
     measured = over_trailing_rows(returns, {name: Trailing(Moments.beta, (OWN, MARKET), window)})
     return measured.select("id", "timestamp", "close", OWN, MARKET, name, "partition_date")
 
@@ -43,7 +43,7 @@ def beta_metrics(
 ) -> DataFrame:
     """Overwrite the ``beta_metrics`` table: candle-to-candle returns and rolling beta against the benchmark."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    candles = latest_candles(read_history(spark, data_dir), "partition_date")
+    candles = candle_series(read_history(spark, data_dir), "partition_date")
     return warehouse.overwrite(BETA_METRICS, beta_table(candles, window, benchmark))
 
 
@@ -56,7 +56,7 @@ def rolling_benchmark_correlation(
         "crypto_stddev": Trailing(Moments.deviation, (OWN,), window),
         "btc_stddev": Trailing(Moments.deviation, (MARKET,), window),
     }
-    return over_trailing_rows(_matched_returns(spark, data_dir, benchmark), figures).drop(OWN, MARKET)
+    return over_trailing_rows(_matched_returns(read_history(spark, data_dir), benchmark), figures).drop(OWN, MARKET)
 
 
 def beta_calendar_windows(
@@ -64,12 +64,12 @@ def beta_calendar_windows(
 ) -> DataFrame:
     """Daily, weekly and monthly beta over true spans of time, however many candles they hold."""
     figures = {f"beta_{days}d": Trailing(Moments.beta, (OWN, MARKET), days) for days in horizons}
-    return over_trailing_days(_matched_returns(spark, data_dir, benchmark), figures).drop(OWN, MARKET)
+    history = read_history(spark, data_dir)
+    return over_trailing_days(_matched_returns(history, benchmark), figures, history).drop(OWN, MARKET)
 
 
-def _matched_returns(spark: SparkSession, data_dir: str, benchmark: str) -> DataFrame:
-    returns = with_benchmark_return(latest_candles(read_history(spark, data_dir)), benchmark)
-    return returns.select("id", BLOCK, "timestamp", OWN, MARKET)
+def _matched_returns(history: DataFrame, benchmark: str) -> DataFrame:
+    return with_benchmark_return(candle_series(history), benchmark).select("id", BLOCK, "timestamp", OWN, MARKET)
 
 
 def beta_on_daily_closes(

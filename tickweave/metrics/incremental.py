@@ -7,6 +7,7 @@ from tickweave.defaults import VOLATILITY_WINDOW
 from tickweave.functions.times import DAY, shifted, utc_week
 from tickweave.metrics.price_index import rebased, with_price_index
 from tickweave.metrics.volatility import with_volatility
+from tickweave.operators.blocks import with_sized_block
 from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, latest_candles
@@ -34,7 +35,7 @@ def refresh_metrics(warehouse: Warehouse, load: DataFrame, load_name: str) -> Da
     table = KeyedTable(warehouse, CANDLE_METRICS)
     table.recover()
     if table.is_empty():
-        metrics = with_volatility(with_price_index(latest_candles(load)))
+        metrics = with_volatility(with_price_index(with_sized_block(latest_candles(load), load)))
         table.replace_partitions(metrics.withColumns({"first_load": F.lit(load_name), "week": utc_week("timestamp")}))
     else:
         table.upsert(affected_metrics(table.read(), load, load_name))
@@ -56,7 +57,7 @@ def affected_metrics(stored: DataFrame, load: DataFrame, load_name: str) -> Data
         first_load=F.coalesce(F.max("first_load"), F.lit(load_name)),
     )
     return (
-        with_volatility(candles.withColumn("changed", ~F.col("stored")), changed="changed")
+        with_volatility(with_sized_block(candles.withColumn("changed", ~F.col("stored")), versions), changed="changed")
         .where(F.col("affected") | F.col("base_moved"))
         .withColumn("price_index", rebased("close", "base"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.operators.series import carry_between_blocks
-from tickweave.prices.candles import latest_candles
+from tickweave.prices.candles import candle_series
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
 
@@ -38,5 +38,5 @@ def price_index_table(candles: DataFrame) -> DataFrame:
 def price_indices(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Overwrite the ``price_indices`` table: every close as a percentage of its pair's first."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    candles = latest_candles(read_history(spark, data_dir), "partition_date")
+    candles = candle_series(read_history(spark, data_dir), "partition_date")
     return warehouse.overwrite(PRICE_INDICES, price_index_table(candles))

@@ -8,7 +8,7 @@ from tickweave.functions.numbers import relative_change
 from tickweave.functions.times import seconds_between
 from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.series import over_series
-from tickweave.prices.candles import latest_candles
+from tickweave.prices.candles import candle_series
 from tickweave.session import materialize
 from tickweave.sources.inputs import read_history
 
@@ -30,14 +30,14 @@ def with_return(candles: DataFrame, name: str) -> DataFrame:
 def with_benchmark_return(candles: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Add a candle's own ``daily_return`` and the benchmark's ``btc_return``, where the benchmark has a candle too."""
     own = with_return(candles, "daily_return").drop("prev_close", "prev_timestamp")
-    market_candles = materialize(candles.where(F.col("id") == benchmark).select("id", "timestamp", "close"))
+    market_candles = materialize(candles.where(F.col("id") == benchmark))
     market = with_return(market_candles, "btc_return").select("timestamp", "btc_return")
     return own.join(broadcast_if_small(market, market_candles.count()), "timestamp")
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle's return over the pair's previous candle, and the time that it took."""
-    return with_return(latest_candles(read_history(spark, data_dir)), "simple_return").select(
+    return with_return(candle_series(read_history(spark, data_dir)), "simple_return").select(
         "id",
         "timestamp",
         "close",

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.statistics import sample_deviation
 from tickweave.metrics.returns import with_previous_close
-from tickweave.operators.series import block_order, carry_between_blocks
-from tickweave.prices.candles import priced_candles
+from tickweave.operators.blocks import block_order
+from tickweave.operators.series import carry_between_blocks
+from tickweave.prices.candles import priced_series
 from tickweave.prices.daily import MIN_DAYS, daily_returns
 from tickweave.sources.inputs import read_history
 
@@ -84,7 +85,7 @@ def pair_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's deepest fall from an earlier peak, when it happened, and when the price recovered."""
-    return deepest_falls(priced_candles(read_history(spark, data_dir)))
+    return deepest_falls(priced_series(read_history(spark, data_dir)))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     change = F.col("close") / F.col("prev_close") - 1
     estimates = F.percentile_approx(change, list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        with_previous_close(priced_candles(read_history(spark, data_dir)))
+        with_previous_close(priced_series(read_history(spark, data_dir)))
         .rollup("id")
         .agg(F.count("*").alias("return_count"), estimates.alias("estimates"))
         .where(F.col("return_count") > 0)

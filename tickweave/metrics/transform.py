@@ -10,8 +10,8 @@ from tickweave.defaults import BENCHMARK, BETA_WINDOW, VOLATILITY_WINDOW
 from tickweave.metrics.beta import BETA_METRICS, beta_table
 from tickweave.metrics.price_index import PRICE_INDICES, price_index_table
 from tickweave.metrics.volatility import VOLATILITY_METRICS, volatility_table
-from tickweave.operators.series import in_blocks
-from tickweave.prices.candles import CANDLE_KEY, latest_candles
+from tickweave.operators.blocks import in_blocks
+from tickweave.prices.candles import CANDLE_KEY, candle_series
 from tickweave.session import cached
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
@@ -41,8 +41,7 @@ def transform_history(
     With a warehouse they replace its tables; without one nothing is written.
     """
     # Cached by block of time, the candles are already where all three tables' windows need them.
-    shared = in_blocks(latest_candles(history, "partition_date").drop("ingestion_timestamp"))
-    with cached(shared) as candles:
+    with cached(in_blocks(candle_series(history, "partition_date"))) as candles:
         tables = {
             PRICE_INDICES: price_index_table(candles),
             VOLATILITY_METRICS: volatility_table(candles, settings.volatility_window),

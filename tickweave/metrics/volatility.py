@@ -15,7 +15,7 @@ from tickweave.functions.times import utc_date
 from tickweave.operators.moments import Moments
 from tickweave.operators.series import over_series, with_series_position
 from tickweave.operators.trailing import Trailing, over_trailing_days
-from tickweave.prices.candles import latest_candles
+from tickweave.prices.candles import candle_series, latest_candles
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
 
@@ -47,14 +47,19 @@ def with_volatility(candles: DataFrame, window: int = VOLATILITY_WINDOW, changed
     )
 
 
-def with_calendar_volatility(candles: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Add the deviation and coefficient of variation of the closes in each horizon of days before a candle."""
+def with_calendar_volatility(
+    candles: DataFrame, horizons: Sequence[int] = HORIZONS, history: DataFrame | None = None
+) -> DataFrame:
+    """Add the deviation and coefficient of variation of the closes in each horizon of days before a candle.
+
+    The ``history`` that the candles stem from serves to find the pairs that must be split over more tasks.
+    """
     figures = {
         f"{name}_{days}d": Trailing(statistic, ("close",), days)
         for name, statistic in (("volatility", Moments.deviation), ("coefficient_variation", Moments.variation))
         for days in horizons
     }
-    return over_trailing_days(candles, figures)
+    return over_trailing_days(candles, figures, history)
 
 
 def volatility_table(candles: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
@@ -68,13 +73,13 @@ def volatility_metrics(
 ) -> DataFrame:
     """Overwrite the ``volatility_metrics`` table: the spread of each pair's most recent closes."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    candles = latest_candles(read_history(spark, data_dir), "partition_date")
+    candles = candle_series(read_history(spark, data_dir), "partition_date")
     return warehouse.overwrite(VOLATILITY_METRICS, volatility_table(candles, window))
 
 
 def rolling_mean_price(spark: SparkSession, data_dir: str, *, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Each pair's candles, numbered, with the mean, low and high of the most recent closes."""
-    numbered = with_series_position(latest_candles(read_history(spark, data_dir)).drop("ingestion_timestamp"))
+    numbered = with_series_position(candle_series(read_history(spark, data_dir)))
     return with_volatility(numbered, window).select(
         "id",
         "timestamp",
@@ -86,5 +91,6 @@ def rolling_mean_price(spark: SparkSession, data_dir: str, *, window: int = VOLA
 
 def volatility_calendar_windows(spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Daily, weekly and monthly volatility over true spans of time, however many candles they hold."""
-    candles = latest_candles(read_history(spark, data_dir)).drop("ingestion_timestamp")
-    return with_calendar_volatility(candles, horizons).drop("close")
+    history = read_history(spark, data_dir)
+    candles = latest_candles(history).drop("ingestion_timestamp")
+    return with_calendar_volatility(candles, horizons, history).drop("close")

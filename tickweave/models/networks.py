@@ -5,7 +5,6 @@ a link that is not in the spanning forest of two tiles is not in that of the who
 its forest and, where needed, its number of links per pair.
 """
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

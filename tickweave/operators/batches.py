@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickweave.operators.series import BLOCK, block_order
+from tickweave.operators.blocks import BLOCK, block_order
 
 _PLACE = "_place"
 
@@ -19,7 +19,7 @@ _PLACE = "_place"
 def map_blocks(
     blocked: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Apply ``function`` to rows that have the column :data:`tickweave.operators.series.BLOCK`.
+    """Apply ``function`` to rows that have the column :data:`tickweave.operators.blocks.BLOCK`.
 
     Each call receives some whole blocks end to end, each in time order, and every row's place in its block, from 0.
     """

@@ -11,6 +11,17 @@ import numpy as np
 import pandas as pd
 
 
+class Points(NamedTuple):
+    """The rows to measure, with one array of ``values`` per column. A row with a NaN does not count.
+
+    A point may stand for several ``rows``, in which case it holds their means and their ``scatter`` matrix.
+    """
+
+    values: np.ndarray
+    rows: np.ndarray | float = 1.0
+    scatter: np.ndarray | float = 0.0
+
+
 class Moments(NamedTuple):
     """For each window: its number of complete rows, their ``total`` per column and their ``scatter`` matrix.
 
@@ -43,11 +54,10 @@ class Moments(NamedTuple):
         return _divide(self.scatter[0, 1], scale, scale > 0).clip(-1, 1)
 
 
-def sliding_moments(values: np.ndarray, positions: np.ndarray, opens_series: np.ndarray, span: int) -> Moments:
+def sliding_moments(points: Points, positions: np.ndarray, opens_series: np.ndarray, span: int) -> Moments:
     """The moments of the rows from ``span`` positions before each row up to the row, within its own series.
 
-    ``values`` has one array per column; a row with a NaN takes its position but does not count. Several series may lie
-    end to end, each with rising ``positions`` and with ``opens_series`` set on its first row.
+    Several series may lie end to end, each with rising ``positions`` and with ``opens_series`` set on its first row.
     """
     width = span + 1
     runs = np.cumsum(opens_series | (np.diff(positions // width, prepend=0) != 0))
@@ -55,8 +65,8 @@ def sliding_moments(values: np.ndarray, positions: np.ndarray, opens_series: np.
     axis = np.cumsum(np.where(opens_series, width, np.minimum(np.diff(positions, prepend=0), width)))
     oldest = np.searchsorted(axis, axis - span)
 
-    newer = _sums_within_runs(values, runs)
-    backwards = _sums_within_runs(values[:, ::-1], runs[::-1])
+    newer = _sums_within_runs(points, runs)
+    backwards = _sums_within_runs(Points(*(np.atleast_1d(field)[..., ::-1] for field in points)), runs[::-1])
     older = _Sums(*(np.where(runs[oldest] < runs, sums.take(-1 - oldest, axis=-1), 0.0) for sums in backwards))
 
     rows = older.rows + newer.rows
@@ -75,18 +85,19 @@ class _Sums(NamedTuple):
     scatter: np.ndarray
 
 
-def _sums_within_runs(values: np.ndarray, runs: np.ndarray) -> _Sums:
+def _sums_within_runs(points: Points, runs: np.ndarray) -> _Sums:
     """The sums from the start of each row's run up to the row."""
-    columns, length = values.shape
-    complete = ~np.isnan(values).any(axis=0)
-    values = np.where(complete, values, 0.0)
+    columns, length = points.values.shape
+    complete = ~np.isnan(points.values).any(axis=0)
+    values, weights = np.where(complete, points.values, 0.0), complete * points.rows
     counted = np.flatnonzero(complete)
     is_anchor = np.zeros(length, dtype=bool)
     is_anchor[counted] = np.diff(runs[counted], prepend=-1) != 0
     anchor = values[:, np.maximum.accumulate(is_anchor * np.arange(length))]
     shifted = np.where(complete, values - anchor, 0.0)
 
-    terms = np.vstack([complete, values, shifted, _outer(shifted).reshape(-1, length)])
+    products = _outer(shifted) * weights + np.where(complete, points.scatter, 0.0)
+    terms = np.vstack([weights, values * weights, shifted * weights, products.reshape(-1, length)])
     sums = pd.DataFrame(terms.T).groupby(runs, sort=False).cumsum().to_numpy().T
     (rows,), total, shift, squares = np.split(sums, [1, 1 + columns, 1 + 2 * columns])
     offset = shift / np.maximum(rows, 1)

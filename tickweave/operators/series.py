@@ -1,9 +1,8 @@
 """Window functions over each pair's time series, without sending a whole series to one task.
 
-``Window.partitionBy("id")`` gives the busiest pair a single task, and adaptive execution cannot split it. Here a
-series is cut into blocks of time that are processed side by side, and only what crosses a block's border is brought
-together per pair. The input has one row per ``id`` and ``timestamp``, so the calendar bounds both a block (43,200
-one-minute candles) and the number of blocks of a pair (13 a year).
+The blocks of a series are processed side by side, and only what crosses a block's border is brought together per pair.
+The input has one row per ``id`` and ``timestamp``. Every function keeps the block column and the rows' placement, so a
+chain of them shuffles the rows only once.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,36 +10,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import DAY, bucket_number
+from tickweave.operators.blocks import BLOCK, block_order, in_blocks, with_block
 
-BLOCK = "_block"
 GUEST = "_guest"
-BLOCK_SECONDS = 30 * DAY
 
 Measures = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def in_blocks(rows: DataFrame, seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Add the :data:`BLOCK` column, unless the rows have one, and bring each block's rows together.
-
-    The functions of this module keep the column and the placement, so a chain of them shuffles the rows only once.
-    """
-    return _with_block(rows, seconds).repartition("id", BLOCK)
-
-
-def _with_block(rows: DataFrame, seconds: int = BLOCK_SECONDS) -> DataFrame:
-    if BLOCK in rows.columns:
-        return rows
-    # Nullable join keys make Spark add filters to one branch of a plan, which then cannot share its shuffles.
-    block = F.coalesce(bucket_number("timestamp", seconds), F.lit(0))
-    return rows.where(F.col("id").isNotNull()).withColumn(BLOCK, block)
-
-
-def block_order() -> WindowSpec:
-    """The rows of one block of one pair, in time order."""
-    return Window.partitionBy("id", BLOCK).orderBy("timestamp")
-
-
 def over_series(rows: DataFrame, measures: Measures, *, before: int = 0, after: int = 0) -> DataFrame:
     """Add window columns that look at most ``before`` rows back and ``after`` rows ahead in a pair's series.
 
@@ -88,9 +64,9 @@ def carry_between_blocks(rows: DataFrame, summary: Mapping[str, Column], carry:
     """Give every row values that depend on its pair's other blocks, for frames that span the whole history.
 
     Each block is reduced to the aggregates in ``summary``. ``carry`` receives the window over a pair's summaries in
-    time order, and its columns are joined to the block's rows, where :func:`block_order` can finish a running figure.
+    time order, and its columns are joined to the block's rows, where a window can finish a running figure.
     """
-    summaries = _with_block(rows).groupBy("id", BLOCK).agg(*(value.alias(name) for name, value in summary.items()))
+    summaries = with_block(rows).groupBy("id", BLOCK).agg(*(value.alias(name) for name, value in summary.items()))
     carried = carry(Window.partitionBy("id").orderBy(BLOCK))
     return in_blocks(rows).join(summaries.withColumns(dict(carried)).select("id", BLOCK, *carried), ["id", BLOCK])
 

@@ -6,6 +6,7 @@ and all blocks are then smoothed side by side.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.operators.batches import map_blocks
-from tickweave.operators.series import BLOCK, in_blocks
+from tickweave.operators.blocks import BLOCK, with_block
 from tickweave.session import materialize
 
 
@@ -29,7 +30,7 @@ def pack_blocks(rows: DataFrame, value: str) -> DataFrame:
         return packed
 
     schema = f"id string, {BLOCK} bigint, timestamp array<timestamp>, {value} array<double>"
-    return map_blocks(in_blocks(rows.select("id", "timestamp", value)), pack, schema)
+    return map_blocks(with_block(rows).select("id", BLOCK, "timestamp", value), pack, schema)
 
 
 def smoothed(values: Column, start: Column, weight: float) -> Column:
@@ -49,7 +50,7 @@ def with_exponential_averages(blocks: DataFrame, value: str, weights: Mapping[st
     summaries = blocks.select(
         "id", BLOCK, *(_block_summary(values, weight).alias(name) for name, weight in weights.items())
     )
-    starts = summaries.withColumns({name: _starting_level(F.col(name)) for name in weights})
+    starts = reduce(_chain_summaries, weights, summaries)
     return blocks.join(starts, ["id", BLOCK]).withColumns(
         {name: smoothed(values, F.col(name), weight) for name, weight in weights.items()}
     )
@@ -64,10 +65,22 @@ def _block_summary(values: Column, weight: float) -> Column:
     )
 
 
-def _starting_level(summary: Column) -> Column:
+def _chain_summaries(summaries: DataFrame, name: str) -> DataFrame:
+    """Replace each block's summary in the column ``name`` by the level at which the block starts.
+
+    A block so long that nothing is left of its start begins a new chain, which keeps the chains of dense series short.
+    """
+    summary = F.col(name)
     in_order = Window.partitionBy("id").orderBy(BLOCK)
-    return F.aggregate(
-        F.collect_list(summary).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first(summary["first"]).over(in_order),
+    chain = Window.partitionBy("id", "_chain").orderBy(BLOCK)
+    end = F.aggregate(
+        F.collect_list(summary).over(chain),
+        F.first(summary["first"]).over(chain),
         lambda level, block: block["end"] + block["memory"] * (level - block["first"]),
     )
+    return (
+        summaries.withColumn("_chain", F.count_if(summary["memory"] == 0).over(in_order))
+        .withColumn("_end", end)
+        .withColumn(name, F.coalesce(F.lag("_end").over(in_order), summary["first"]))
+        .drop("_chain", "_end")
+    )

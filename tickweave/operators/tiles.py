@@ -44,7 +44,9 @@ def compare_tiles(
     """
     series = materialize(series)
     cores = series.sparkSession.sparkContext.defaultParallelism
-    tiles = max(math.ceil(series.count() / tile_size), math.isqrt(2 * cores))
+    count = series.count()
+    # Fewer series still get enough meetings to keep the cores busy.
+    tiles = max(math.ceil(count / tile_size), math.isqrt(min(2 * cores, count)), 1)
 
     def run(meeting: tuple, members: pd.DataFrame) -> pd.DataFrame:
         days = np.unique(np.concatenate(members["days"].to_list()))

@@ -2,22 +2,32 @@
 
 Spark adds up a sliding frame anew for every row. That is fine for a few rows, but a month of one-minute candles is
 43,200 of them. So Spark cuts the series into blocks, gives each block the rows before it and sorts it, and the frames
-of whole Arrow batches are then summed by :func:`tickweave.operators.moments.sliding_moments`. Every input column
-passes through Arrow, so callers select the ones they need first.
+of whole Arrow batches are then summed by :func:`tickweave.operators.moments.sliding_moments`.
+
+The input has one row per ``id`` and ``timestamp``. All its columns pass through Arrow, so callers select first.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import DAY, MICROS, bucket_number, shifted
+from tickweave.functions.numbers import floor_divide
+from tickweave.functions.statistics import varies
+from tickweave.functions.times import DAY, MICROS, bucket_number, shifted, utc_date
 from tickweave.operators.batches import map_blocks
-from tickweave.operators.moments import Moments, sliding_moments
-from tickweave.operators.series import BLOCK, BLOCK_SECONDS, GUEST, with_guests
+from tickweave.operators.blocks import BLOCK, BLOCK_SECONDS, crowded_blocks
+from tickweave.operators.joins import broadcast_if_small
+from tickweave.operators.moments import Moments, Points, sliding_moments
+from tickweave.operators.series import GUEST, with_guests
+
+# Every slice of a day gets a summary of each other one, so finer slices would only trade rows for summaries.
+MAX_SLICES = 1440
 
 
 class Trailing(NamedTuple):
@@ -29,17 +39,68 @@ class Trailing(NamedTuple):
 
 
 def over_trailing_rows(rows: DataFrame, figures: Mapping[str, Trailing]) -> DataFrame:
-    """Add figures whose spans count rows. The input has one row per ``id`` and ``timestamp``."""
-    return _measure(with_guests(rows, before=_longest(figures)), figures, by_time=False)
+    """Add figures whose spans count rows."""
+    names = rows.drop(BLOCK).columns
+    return _measure(with_guests(rows, before=_longest(figures)), names, figures, by_time=False)
+
 
+def over_trailing_days(
+    rows: DataFrame, figures: Mapping[str, Trailing], deliveries: DataFrame | None = None
+) -> DataFrame:
+    """Add figures whose spans count days, with both ends included.
 
-def over_trailing_days(rows: DataFrame, figures: Mapping[str, Trailing]) -> DataFrame:
-    """Add figures whose spans count days, both ends included. The input has one row per ``id`` and ``timestamp``."""
+    Given the ``deliveries`` that the rows stem from, a pair whose single window is too much for a task is split too.
+    """
+    rows = rows.drop(BLOCK)
+    crowded = None if deliveries is None else crowded_blocks(deliveries)
+    own = rows.withColumns({"_slice": F.lit(0), GUEST: F.lit(False)})
     reach = _longest(figures) * DAY
     width = BLOCK_SECONDS + reach
     home, last_reached = bucket_number("timestamp", width), bucket_number(shifted("timestamp", reach), width)
-    hosted = rows.withColumn(BLOCK, F.explode(F.sequence(home, last_reached))).withColumn(GUEST, F.col(BLOCK) != home)
-    return _measure(hosted, figures, by_time=True)
+    hosted = (
+        (own if crowded is None else _sliced_by_time_of_day(own, figures, crowded))
+        .withColumn(BLOCK, F.explode(F.sequence(home, last_reached)))
+        .withColumn(GUEST, F.col(GUEST) | (F.col(BLOCK) != home))
+        .withColumn(BLOCK, F.col(BLOCK) * MAX_SLICES + F.col("_slice"))
+    )
+    return _measure(hosted.drop("_slice"), rows.columns, figures, by_time=True)
+
+
+def _sliced_by_time_of_day(rows: DataFrame, figures: Mapping[str, Trailing], crowded: DataFrame) -> DataFrame:
+    """Give the rows of crowded pairs a ``_slice`` of the day, and give each slice the others as one guest per day.
+
+    A window of whole days starts at the time of day at which it ends. It therefore cuts through only its own row's
+    slice, and of every other slice it needs no more than each day's moments.
+    """
+    counts = crowded.groupBy("id").agg(F.least(F.max("parts"), F.lit(MAX_SLICES)).alias("_slices"))
+    time_of_day, slices = F.pmod(F.unix_micros("timestamp"), F.lit(DAY * MICROS)), F.coalesce("_slices", F.lit(1))
+    sliced = rows.join(broadcast_if_small(counts, crowded.count()), "id", "left").withColumn(
+        "_slice", floor_divide(time_of_day * slices, DAY * MICROS)
+    )
+    hosted = sliced
+    for columns in {figure.columns for figure in figures.values()}:
+        hosted = hosted.unionByName(_slice_summaries(sliced, columns), allowMissingColumns=True)
+    return hosted.drop("_day", "_slices")
+
+
+def _slice_summaries(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The moments of ``columns`` in each day's slice of a crowded pair, as a guest for each of its other slices."""
+    means = (F.when(varies(name), F.avg(name)).otherwise(F.min(name)).alias(name) for name in columns)
+    scatter = (
+        F.when(varies(first) & varies(second), F.covar_pop(first, second) * F.count("*")).alias(name)
+        for name, (first, second) in _scatter_columns(columns).items()
+    )
+    return (
+        sliced.dropna(subset=["_slices", *columns])
+        .groupBy("id", utc_date("timestamp").alias("_day"), "_slice", "_slices")
+        .agg(F.min("timestamp").alias("timestamp"), F.count("*").alias("_weight"), *means, *scatter)
+        .withColumn("_slice", F.explode(F.array_remove(F.sequence(F.lit(0), F.col("_slices") - 1), F.col("_slice"))))
+        .withColumns({GUEST: F.lit(True), "_summary_of": F.lit(" ".join(columns))})
+    )
+
+
+def _scatter_columns(columns: Sequence[str]) -> dict[str, tuple[str, str]]:
+    return {f"_scatter_{first}_{second}": (first, second) for first, second in product(columns, columns)}
 
 
 def _longest(figures: Mapping[str, Trailing]) -> int:
@@ -49,20 +110,27 @@ def _longest(figures: Mapping[str, Trailing]) -> int:
     return max(spans)
 
 
-def _measure(hosted: DataFrame, figures: Mapping[str, Trailing], by_time: bool) -> DataFrame:
+def _measure(hosted: DataFrame, kept: list[str], figures: Mapping[str, Trailing], by_time: bool) -> DataFrame:
     """Work out the figures on blocks that have their guests, and drop the guests."""
-    kept = hosted.drop(BLOCK, GUEST)
-    names = kept.columns
     unit = DAY * MICROS if by_time else 1
 
     def measure(blocks: pa.Table, places: np.ndarray) -> pa.Table:
         positions = blocks["timestamp"].cast(pa.int64()).to_numpy() if by_time else places
-        measured, moments = blocks.select(names), {}
+        measured, moments = blocks.select(kept), {}
         for name, (statistic, columns, span) in figures.items():
             if (columns, span) not in moments:
-                values = np.array([blocks[column].to_numpy() for column in columns])
-                moments[columns, span] = sliding_moments(values, positions, places == 0, span * unit)
+                moments[columns, span] = sliding_moments(_points(blocks, columns), positions, places == 0, span * unit)
             measured = measured.append_column(name, pa.array(statistic(moments[columns, span]), from_pandas=True))
         return measured.filter(~blocks[GUEST].to_numpy())
 
-    return map_blocks(hosted, measure, kept.withColumns({name: F.lit(None).cast("double") for name in figures}).schema)
+    schema = hosted.select(*kept, *(F.lit(None).cast("double").alias(name) for name in figures)).schema
+    return map_blocks(hosted, measure, schema)
+
+
+def _points(blocks: pa.Table, columns: Sequence[str]) -> Points:
+    values = np.array([blocks[name].to_numpy() for name in columns])
+    if "_summary_of" not in blocks.column_names:
+        return Points(values)
+    values[:, pc.not_equal(blocks["_summary_of"], " ".join(columns)).fill_null(False).to_numpy()] = np.nan
+    scatter = np.array([blocks[name].fill_null(0).to_numpy() for name in _scatter_columns(columns)])
+    return Points(values, blocks["_weight"].fill_null(1).to_numpy(), scatter.reshape(len(columns), len(columns), -1))

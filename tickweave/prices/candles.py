@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickweave import schemas
 from tickweave.functions.numbers import finite, is_price
 from tickweave.functions.times import utc_date
+from tickweave.operators.blocks import with_sized_block
 from tickweave.operators.versions import keep_greatest
 from tickweave.sources.inputs import read_history
 from tickweave.sources.tables import ResultTable, TableSpec
@@ -38,6 +39,16 @@ def priced_candles(history: DataFrame) -> DataFrame:
     return keep_greatest(priced_deliveries(history), CANDLE_KEY, DELIVERY_ORDER).drop("ingestion_timestamp")
 
 
+def candle_series(history: DataFrame, *columns: str) -> DataFrame:
+    """The closes and further ``columns`` of :func:`latest_candles`, cut into blocks for windows over time."""
+    return with_sized_block(latest_candles(history, *columns).drop("ingestion_timestamp"), history)
+
+
+def priced_series(history: DataFrame) -> DataFrame:
+    """:func:`priced_candles`, cut into blocks for windows over time."""
+    return with_sized_block(priced_candles(history), history)
+
+
 def last_candle(condition: Column | None = None) -> Column:
     """Aggregate deliveries to the winning one of the last candle, which spares de-duplicating all the others."""
     delivery = F.struct("timestamp", *DELIVERY_ORDER)

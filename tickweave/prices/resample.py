@@ -7,7 +7,7 @@ from tickweave.defaults import GRANULARITIES
 from tickweave.functions.numbers import floor_divide
 from tickweave.functions.times import DAY, HOUR, MICROS, bucket_number, bucket_start
 from tickweave.operators.series import over_series
-from tickweave.prices.candles import latest_candles, priced_candles
+from tickweave.prices.candles import latest_candles, priced_series
 from tickweave.sources.inputs import read_history
 
 
@@ -57,4 +57,4 @@ def resample_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_hourly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair on an hourly grid, with the last known close carried across gaps shorter than a day."""
-    return fill_grid(priced_candles(read_history(spark, data_dir))).withColumnRenamed("grid_time", "hour_start")
+    return fill_grid(priced_series(read_history(spark, data_dir))).withColumnRenamed("grid_time", "hour_start")

@@ -16,7 +16,7 @@ from tickweave.functions.times import (
 )
 from tickweave.operators.joins import asof_join
 from tickweave.operators.series import over_series
-from tickweave.prices.candles import CANDLE_KEY, priced_candles
+from tickweave.prices.candles import CANDLE_KEY, priced_candles, priced_series
 from tickweave.sources.inputs import read_history, read_snapshots
 
 SPIKE_NEIGHBOURS = 5
@@ -102,7 +102,7 @@ def price_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def neighbourhood(series: WindowSpec) -> dict[str, Column]:
         return {"nearby": F.collect_list("close").over(series.rowsBetween(-SPIKE_NEIGHBOURS, SPIKE_NEIGHBOURS))}
 
-    candles = priced_candles(read_history(spark, data_dir))
+    candles = priced_series(read_history(spark, data_dir))
     lower_middle = ((F.size("nearby") - 1) / 2).cast("int")
     return (
         over_series(candles, neighbourhood, before=SPIKE_NEIGHBOURS, after=SPIKE_NEIGHBOURS)

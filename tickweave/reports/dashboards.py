@@ -10,7 +10,7 @@ from tickweave.functions.statistics import sample_deviation
 from tickweave.functions.times import DAY, shifted, utc_week
 from tickweave.metrics.price_index import rebased, with_price_index
 from tickweave.operators.ranking import top_per_group
-from tickweave.prices.candles import latest_candles, priced_candles
+from tickweave.prices.candles import candle_series, latest_candles, priced_candles
 from tickweave.prices.snapshots import latest_day_snapshots, most_traded, with_share
 from tickweave.sources.inputs import read_history, read_snapshots
 
@@ -35,7 +35,7 @@ def dashboard_year_performance(
 ) -> DataFrame:
     """The last year of every pair's price index, with the pairs to draw marked as selected."""
     history = read_history(spark, data_dir)
-    return year_performance(with_price_index(latest_candles(history)), history, selected)
+    return year_performance(with_price_index(candle_series(history)), history, selected)
 
 
 def dashboard_trading_activity(

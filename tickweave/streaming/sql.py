@@ -76,13 +76,6 @@ SELECT topic, msg_partition, count(*) FILTER (reason IS NULL) AS loaded, count(r
 FROM messages GROUP BY ALL
 """
 
-CONSUME_RESTART_RECOVERY = f"""
-WITH {CANDLE_MESSAGES}
-SELECT id, count(*) AS row_count, count(msg_offset) AS appended, count(DISTINCT timestamp) AS candles,
-       count(*) FILTER (isfinite(close)) AS priced, max(timestamp) AS last_timestamp
-FROM (SELECT * FROM historical_data UNION ALL BY NAME SELECT * FROM sent) GROUP BY id
-"""
-
 UPSERT_CANDLES = f"""
 WITH {CANDLE_MESSAGES}
 SELECT id, timestamp, close, ingestion_timestamp, {utc_date("timestamp")} AS partition_date, {_ACTION} AS action
