@@ -270,3 +270,12 @@ def test_regimes_recover_a_planted_storm(spark, inputs):
     assert np.mean(np.equal(found, stormy)) > 0.95
     suits = {(row.id, row.regime): row.suits_better for row in market_regimes(spark, folder).collect()}
     assert (suits["HAVEN", "stormy"], suits["HAVEN", "calm"]) == (True, False)
+
+
+def test_regime_figures_follow_from_the_calendar(spark, awkward_dir):
+    calendar = dict(rows_of(market_regime_days(spark, awkward_dir), "day", "regime"))
+    returns = return_matrix(awkward_dir).rename(index=calendar).melt(ignore_index=False).dropna()
+    expected = returns.groupby(["id", "day"])["value"].agg(["count", "mean", "std"])
+    found = market_regimes(spark, awkward_dir).toPandas().set_index(["id", "regime"]).sort_index()
+    assert found.index.tolist() == expected.index.tolist()
+    np.testing.assert_allclose(found[["days", "mean_return", "volatility"]], expected, atol=1e-12)

@@ -70,7 +70,7 @@ def sliding_moments(points: Points, positions: np.ndarray, opens_series: np.ndar
     older = _Sums(*(np.where(runs[oldest] < runs, sums.take(-1 - oldest, axis=-1), 0.0) for sums in backwards))
 
     rows = older.rows + newer.rows
-    step = (newer.anchor - older.anchor) + (newer.offset - older.offset)
+    step = np.where(older.rows * newer.rows > 0, (newer.anchor - older.anchor) + (newer.offset - older.offset), 0.0)
     between = _outer(step) * (older.rows * newer.rows / np.maximum(rows, 1))
     return Moments(rows, older.total + newer.total, older.scatter + newer.scatter + between)
 

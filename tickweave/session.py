@@ -19,6 +19,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# However many cores are idle, one split of a scan is not worth more tasks than this.
+TASKS_PER_SPLIT = 64
+
 
 def build_session(name: str = "tickweave", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master, memory and parallelism are left to ``spark-submit`` or ``settings``."""
@@ -80,6 +83,7 @@ def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
         # Adaptive execution splits a heavy day over many writers. It must not give a small load of many days to one.
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Spark's default encoding of instants has no statistics, so filters on time could not skip any data.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Folders are listed in one task per core instead of one task each.
@@ -111,5 +115,5 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
     The rows are spread by their first column, which is a running number in all landed tables and topics.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() < cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, splits * TASKS_PER_SPLIT), scan.columns[0]) if 0 < splits < cores else scan

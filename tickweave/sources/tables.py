@@ -198,6 +198,8 @@ class LoadTable(Table):
         if not load.is_new:
             present = self.stored().where(F.col(LOAD_ID) == load.id)
             if not present.isEmpty():
+                # The earlier attempt may have ended between storing its files and telling the catalog.
+                self.spark.catalog.recoverPartitions(self.name)
                 rows = rows.exceptAll(present.select(*rows.columns))
         self._insert(rows, overwrite=False)
 
