@@ -14,7 +14,6 @@ from tickweave.prices.candles import CANDLE_KEY, candle_series
 from tickweave.prices.snapshots import with_share
 from tickweave.producer.backfill import backfill_candles_publish
 from tickweave.producer.selection import DEFAULT_SELECTION, Selection
-from tickweave.producer.service import producer_service_run
 from tickweave.producer.snapshot import daily_snapshot_publish
 from tickweave.reports.dashboards import trading_activity, year_performance
 from tickweave.session import side_by_side
@@ -77,10 +76,11 @@ def end_to_end_all_outputs(
     """Run every stage once, and describe the two warehouse tables, three metric tables and two dashboards."""
     topics = topics or Topics.scratch(spark)
     warehouse = warehouse or Warehouse.scratch(spark)
-    *tables, _ = side_by_side(
+    *tables, _, _ = side_by_side(
         spark,
         *(partial(import_table, warehouse, spec, data_dir) for spec in TABLES),
-        lambda: producer_service_run(spark, data_dir, selection=selection, topics=topics, warehouse=warehouse),
+        lambda: backfill_candles_publish(spark, data_dir, topics=topics, warehouse=warehouse),
+        lambda: daily_snapshot_publish(spark, data_dir, selection=selection, topics=topics),
     )
     consume(warehouse, topics)
 

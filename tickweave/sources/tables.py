@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 LOAD_ID = "load_id"
 WRITTEN_AT = "written_at"
 
+BUSY_WRITERS = 4
+
 # A partition is worth compacting when it has more files than this and they are smaller than this on average.
 MAX_SMALL_FILES = 32
 SMALL_FILE_BYTES = 16 * 2**20
@@ -29,13 +31,18 @@ SMALL_FILE_BYTES = 16 * 2**20
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and layout. Its files are sorted by ``cluster_by``, or else by its ``key``."""
+    """A table's name, columns and layout.
+
+    Its files are sorted by ``cluster_by``, or else by its ``key``. Adaptive execution gives a partition more writers
+    only once it is large; where one partition tends to take most of a batch, ``writers`` shares it from the start.
+    """
 
     name: str
     schema: str
     partition_by: str
     cluster_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    writers: int = 1
 
 
 MARKET_DATA = TableSpec("market_data", schemas.MARKET_DATA, "partition_date", ("base_currency", "quote_currency"))
@@ -138,11 +145,12 @@ class Table:
         self.recover()
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        partition = self.spec.partition_by
+        partition, order = self.spec.partition_by, self.spec.cluster_by or self.spec.key
         arranged = (
-            rows.select(*(name for name in StructType.fromDDL(self._columns).names if name != partition), partition)
-            .hint("rebalance", partition)
-            .sortWithinPartitions(partition, *(self.spec.cluster_by or self.spec.key))
+            rows.withColumn("_writer", F.pmod(F.xxhash64(partition, *order), F.lit(self.spec.writers)))
+            .hint("rebalance", partition, "_writer")
+            .select(*(name for name in StructType.fromDDL(self._columns).names if name != partition), partition)
+            .sortWithinPartitions(partition, *order)
         )
         with table_settings(rows.sparkSession):
             arranged.write.insertInto(self.name, overwrite)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.times import MINUTE, bucket_number, shifted, utc_date
 from tickweave.operators.joins import salted_join
 from tickweave.session import cached, materialize
-from tickweave.sources.tables import ChangeTable, Load, LoadTable, TableSpec
+from tickweave.sources.tables import BUSY_WRITERS, ChangeTable, Load, LoadTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, accepted
 from tickweave.streaming.runner import StreamJob
@@ -73,6 +73,8 @@ class SendingBursts(StreamJob):
         day date
         """,
         partition_by="day",
+        cluster_by=("id", "slot", "timestamp"),
+        writers=BUSY_WRITERS,
     )
 
     def __init__(self, warehouse: Warehouse):

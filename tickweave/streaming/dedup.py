@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.times import utc_month
 from tickweave.session import cached
-from tickweave.sources.tables import LOAD_ID, Load, LoadTable, TableSpec
+from tickweave.sources.tables import BUSY_WRITERS, LOAD_ID, Load, LoadTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, accepted
 from tickweave.streaming.runner import StreamJob
@@ -22,7 +22,13 @@ class CandleVersions(StreamJob):
 
     name = "candle_versions"
     feed = HISTORICAL
-    spec = TableSpec(name, "id string, timestamp timestamp, close double, month date", "month", ("id", "timestamp"))
+    spec = TableSpec(
+        name,
+        "id string, timestamp timestamp, close double, month date",
+        partition_by="month",
+        key=VERSION,
+        writers=BUSY_WRITERS,
+    )
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -20,7 +20,7 @@ from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY
 from tickweave.session import cached, materialize
-from tickweave.sources.tables import ChangeTable, Load, TableSpec
+from tickweave.sources.tables import BUSY_WRITERS, ChangeTable, Load, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, SENDING_ORDER, accepted
 from tickweave.streaming.runner import StreamJob
@@ -37,7 +37,8 @@ _CANDLES = """
 
 def _monthly(name: str, columns: str, key: tuple[str, ...]) -> TableSpec:
     """A backfill burst spans a year, so partitions by day would cost every batch hundreds of files."""
-    return TableSpec(name, f"{columns}, month date", "month", key=key)
+    writers = BUSY_WRITERS if key == CANDLE_KEY else 1
+    return TableSpec(name, f"{columns}, month date", "month", key=key, writers=writers)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
