@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, at, rows_of
 from tickweave import schemas
 from tickweave.metrics.beta import beta_table
 from tickweave.metrics.incremental import affected_metrics, refresh_metrics
+from tickweave.metrics.indicators import relative_strength_index
 from tickweave.metrics.price_index import with_price_index
 from tickweave.metrics.transform import MetricSettings, transform_all_metrics
 from tickweave.metrics.volatility import volatility_table, with_calendar_volatility, with_volatility
@@ -68,6 +69,13 @@ def test_beta_needs_both_series_to_move(spark):
     }
 
 
+def test_relative_strength_starts_at_the_fourteenth_change(spark, inputs):
+    closes = {"short": range(1, 15), "rising": range(1, 16), "falling": range(17, 0, -1), "flat": [3] * 16}
+    rows = [(pair, at(days=day), close) for pair, series in closes.items() for day, close in enumerate(series)]
+    found = rows_of(relative_strength_index(spark, inputs(historical_data=rows)), "id", "rsi")
+    assert found == [("falling", 0.0)] * 3 + [("flat", None)] * 2 + [("rising", 100.0)]
+
+
 def test_transform_replaces_its_tables_and_previews_them(spark, inputs, warehouse, caplog):
     folder = inputs(historical_data=[(pair, at(hours=hour), 1.0 + hour % 3) for pair in "AM" for hour in range(6)])
     settings = MetricSettings(volatility_window=2, beta_window=3, benchmark="M")

@@ -38,12 +38,28 @@ def smoothed(values: Column, start: Column, weight: float) -> Column:
 
     @F.pandas_udf("array<double>")
     def smooth(arrays: pd.Series, starts: pd.Series) -> pd.Series:
-        runs = (pd.Series(np.append(level, array)) for array, level in zip(arrays, starts, strict=True))
-        return pd.Series([run.ewm(alpha=weight, adjust=False).mean().to_numpy()[1:] for run in runs], dtype=object)
+        sizes = np.array([1 + len(array) for array in arrays])
+        heads = np.cumsum(sizes) - sizes
+        runs = np.insert(np.concatenate(arrays.to_list()), heads - np.arange(len(heads)), starts)
+        return pd.Series([run[1:] for run in np.split(_smooth_runs(runs, heads, weight), heads[1:])], dtype=object)
 
     return smooth(values, start)
 
 
+def _smooth_runs(values: np.ndarray, heads: np.ndarray, weight: float) -> np.ndarray:
+    """Smooth many runs that lie end to end, each from the level at its head. Every pass looks twice as far back."""
+    levels, memory = weight * values, np.full(len(values), 1 - weight)
+    levels[heads], memory[heads] = values[heads], 0
+    reach = 1
+    while memory.any():
+        levels[reach:] += memory[reach:] * levels[:-reach]
+        memory[reach:] = memory[reach:] * memory[:-reach]
+        reach *= 2
+    # Taking the last step plainly keeps a level that equals its value exactly.
+    before = np.roll(levels, 1)
+    return before + weight * (values - before)
+
+
 def with_exponential_averages(blocks: DataFrame, value: str, weights: Mapping[str, float]) -> DataFrame:
     """Add to packed blocks one array per ``name: weight``: the average of ``value`` since the pair's first row."""
     blocks, values = materialize(blocks), F.col(value)
