@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, rows_of
 from tickweave.functions.times import DAY, MICROS
 from tickweave.operators.blocks import BLOCK
 from tickweave.operators.graphs import spanning_forest
-from tickweave.operators.joins import asof_join, salted_join
+from tickweave.operators.joins import asof_join, salted_join, spread_join
 from tickweave.operators.moments import Moments
 from tickweave.operators.ranking import number_rows, top_per_group
 from tickweave.operators.series import over_series, periods_in_reach, with_series_position
@@ -131,6 +131,15 @@ def test_asof_join_reaches_into_the_previous_block(spark):
     assert [close for *_, close in rows_of(joined)] == [None, 5.0, 5.0, 5.0, None, None]
 
 
+def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark, many_partitions):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    lookup = spark.range(-1, 6000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    joined = spread_join(rows, lookup, "key", "id", "left").withColumn("task", F.spark_partition_id())
+    found = rows_of(joined, "id", "value", "task")
+    assert [value for _, value, _ in found] == [-2 if n % 3 == 0 else 2 * n if n < 6000 else None for n in range(9000)]
+    assert len({task for _, value, task in found if value == -2}) > 4
+
+
 def test_salted_join_keeps_every_row_once(spark):
     rows = spark.range(500).withColumn("key", F.least("id", F.lit(2)))
     lookup = spark.createDataFrame([(1, "one"), (2, "hot")], "key bigint, label string")

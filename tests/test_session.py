@@ -7,18 +7,28 @@ from types import SimpleNamespace
 import pytest
 
 from tickweave.session import session_settings, shared_folder, side_by_side
-from tickweave.sources.files import scratch_folder
+from tickweave.sources.files import release, scratch_folder, stash
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark)).parent == Path(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/x/"})) == "hdfs:/x"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_named_folder_the_warehouse_is_shared():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    conf = {"spark.sql.warehouse.dir": "hdfs:/tables"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == "hdfs:/tables/_scratch"
+    conf["spark.checkpoint.dir"] = "hdfs:/x/"
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == "hdfs:/x"
+
+
+def test_only_a_stash_is_released(spark):
+    stashed = stash(spark.range(3))
+    folder = Path(stashed.inputFiles()[0].removeprefix("file:")).parent
+    release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(stashed)
+    assert not folder.exists()
 
 
 def test_writes_put_back_the_callers_settings(spark, warehouse):

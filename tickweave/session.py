@@ -1,7 +1,6 @@
 """The Spark session, and ways to hold intermediate results that survive the loss of an executor."""
 
 import secrets
-import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -31,14 +30,11 @@ def build_session(name: str = "tickweave", settings: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure that checkpoints have one.
 
-    This is ``spark.checkpoint.dir``. Only a single-machine session may fall back to a temporary folder.
+    This is ``spark.checkpoint.dir`` or, where that is not set, a folder in Spark's warehouse.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tickweave-")
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

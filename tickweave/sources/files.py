@@ -1,11 +1,14 @@
 """Small helpers on the cluster's file system, whichever scheme a path has."""
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.session import shared_folder
 
+_STASHES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,4 +68,14 @@ def stash(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stashed = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STASHES[stashed] = folder
+    return stashed
+
+
+def release(*superseded: DataFrame) -> None:
+    """Remove the scratch tables that :func:`stash` made for these results. Any other DataFrame is left alone."""
+    for rows in superseded:
+        if folder := _STASHES.pop(rows, None):
+            system, location = _locate(rows.sparkSession, folder)
+            system.delete(location, True)
