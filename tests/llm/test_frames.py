@@ -1,21 +1,11 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.llm.support import frame
 from tests.support import rows_of
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import sample_texts, spread_join
-
-
-def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark, many_partitions):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    lookup = spark.range(-1, 6000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    joined = spread_join(rows, lookup, "key", "id", "left").withColumn("task", F.spark_partition_id())
-    found = rows_of(joined, "id", "value", "task")
-    assert [value for _, value, _ in found] == [-2 if n % 3 == 0 else 2 * n if n < 6000 else None for n in range(9000)]
-    assert len({task for _, value, task in found if value == -2}) > 4
+from tickweave.llm.frames import sample_texts
 
 
 def test_a_sample_is_bounded_counts_copies_once_and_ignores_row_order(spark):

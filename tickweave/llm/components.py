@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickweave.sources.files import stash
+from tickweave.sources.files import release, stash
 
 
 def unite(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -39,7 +39,8 @@ def _follow_to_ends(pointers: DataFrame) -> DataFrame:
         progress = Observation()
         joined = pointers.join(pointers.toDF("root", "next"), "root", "left")
         counted = joined.observe(progress, F.count("next").alias("moved"))
-        pointers = stash(counted.select("node", F.coalesce("next", "root").alias("root")))
+        shorter, pointers = pointers, stash(counted.select("node", F.coalesce("next", "root").alias("root")))
+        release(shorter)
         if not progress.get["moved"]:
             return pointers
 

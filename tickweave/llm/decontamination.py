@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from tickweave.llm.frames import join_by_key, row_key, spread_join
+from tickweave.llm.frames import join_by_key, row_key
 from tickweave.llm.words import words_of
+from tickweave.operators.joins import spread_join
 from tickweave.sources.files import stash
 
 # The filter has at most 128 MB. A benchmark that crowds it lets more seeds through to the join, and loses none.

@@ -14,10 +14,6 @@ from tickweave.operators.joins import broadcast_if_small
 from tickweave.session import materialize
 from tickweave.sources.files import stash
 
-# A hot key is cut into shares of one part in so many of all rows, but into none smaller than SMALLEST_SHARE rows.
-SHARES = 20_000
-SMALLEST_SHARE = 128
-
 
 def each_value(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to the rows of Arrow batches, decoding one row at a time."""
@@ -63,21 +59,6 @@ def join_by_key(rows: DataFrame, key: Column, results: DataFrame, how: str) -> D
     return keyed.join(results.withColumnRenamed("key", name), name, how).drop(name)
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with ``lookup``, dealing the rows of each hot key over several tasks by the column ``spread_by``.
-
-    Only the lookup rows of hot keys are copied. ``rows`` are read three times, so they should be stored.
-    """
-    share = max(rows.count() / SHARES, SMALLEST_SHARE)
-    counted = rows.groupBy(on).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    # Fewer than SHARES keys can each hold more than a share.
-    hot = F.broadcast(counted.where(F.col("_salts") > 1))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [on, "_salt"], how).drop("_salt")
-
-
 def sample_texts(rows: DataFrame, size: int) -> DataFrame:
     """Draw at most ``size`` different texts from each stratum of ``rows``, which have ``stratum`` and ``text``.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import each_value, row_key, spread_join, unused_name
+from tickweave.llm.frames import each_value, row_key, unused_name
+from tickweave.operators.joins import spread_join
 from tickweave.sources.files import stash
 
 SHINGLE_WORDS = 4

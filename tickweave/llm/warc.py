@@ -20,8 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickweave.llm import warc_format
-from tickweave.llm.frames import file_system, spread_join
+from tickweave.llm.frames import file_system
 from tickweave.llm.warc_format import RESPONSE, REVISIT, escaped
+from tickweave.operators.joins import spread_join
 from tickweave.sources.files import absolute, exists, make_folder, stash
 
 CHUNK_BYTES = 2**16
