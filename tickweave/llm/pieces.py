@@ -30,6 +30,7 @@ FAN_IN = 64
 
 _CHUNK = "number long, text string, begin int, end int"
 _MATRIX = "array<array<double>>"
+_PLACE = ["key", "number"]
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,14 @@ def encode_pieces(
 
     transfer = each_value_with(model.lattice, lambda lattice, *chunk: lattice.transfer(*chunk).tolist(), _MATRIX)
     matrices = stash(chunks.select("key", "number", transfer("text", "begin", "end").alias("matrix")))
-    states = _scan(matrices, matrices.agg(F.max("number")).first()[0] or 0, fan_in)
+    states = _scan(matrices.dropDuplicates(_PLACE), matrices.agg(F.max("number")).first()[0] or 0, fan_in)
 
     backtrace = each_value_with(model.lattice, Lattice.backtrace, "array<int>")
     part = F.struct("number", backtrace("text", "begin", "end", "entry", "leave").alias("ids"))
+    # This one shuffle of the text deals the chunks over the cluster, drops those of repeated rows and serves the join.
     assembled = (
-        chunks.join(states, ["key", "number"])
+        chunks.dropDuplicates(_PLACE)
+        .join(states, _PLACE)
         .select("key", part.alias("part"))
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("piece_ids"))
@@ -107,7 +110,7 @@ def _unless_null(model: PieceModel, function: Callable, result_type: str) -> Cal
 
 
 def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
-    """Normalise each text, and deal its chunks over the cluster. Those of a repeated row are kept once."""
+    """Normalise each text and give its numbered chunks, each with a margin of one piece's length on both sides."""
     schema = StructType([giants.schema["key"], *StructType.fromDDL(_CHUNK)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +125,7 @@ def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
                 keys = batch["key"].take(np.full(len(parts), row))
                 yield pa.record_batch([keys, np.arange(len(parts)), parts, *bounds], schema.names)
 
-    return giants.mapInArrow(run, schema).dropDuplicates(["key", "number"])
+    return giants.mapInArrow(run, schema)
 
 
 def _scan(matrices: DataFrame, last_number: int, fan_in: int) -> DataFrame:
@@ -135,7 +138,7 @@ def _scan(matrices: DataFrame, last_number: int, fan_in: int) -> DataFrame:
     else:
         multiply = each_value(lambda block: product(_arrays(block)).tolist(), _MATRIX)
         products = stash(blocks.select("key", "number", multiply("matrices").alias("matrix")))
-        bounded = blocks.join(_scan(products, last_number // fan_in, fan_in), ["key", "number"])
+        bounded = blocks.join(_scan(products, last_number // fan_in, fan_in), _PLACE)
 
     def steps(block: list, entry: int, leave: int | None) -> list[tuple[int, int]]:
         return list(pairwise(best_states(_arrays(block), entry, leave)))
