@@ -1,6 +1,7 @@
 """Steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,13 +15,21 @@ from tickweave.operators.joins import broadcast_if_small
 from tickweave.session import materialize
 from tickweave.sources.files import stash
 
+# Results can be larger than the texts that they come from, so they leave in smaller batches than those arrive in.
+_RESULTS_AT_ONCE = 256
+
 
 def each_value(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to the rows of Arrow batches, decoding one row at a time."""
     return each_value_with(lambda: None, lambda _, *values: function(*values), result_type)
 
 
-def each_value_with(prepare: Callable[[], object], function: Callable, result_type: str) -> Callable[..., Column]:
+def each_value_with(
+    prepare: Callable[[], object],
+    function: Callable,
+    result_type: str,
+    unpack: Callable[[pa.Scalar], object] = lambda value: value.as_py(),
+) -> Callable[..., Column]:
     """Like :func:`each_value`, with what ``prepare`` makes once per task as the function's first argument."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
@@ -28,7 +37,8 @@ def each_value_with(prepare: Callable[[], object], function: Callable, result_ty
         prepared = prepare()
         for batch in batches:
             rows = zip(*batch, strict=True) if isinstance(batch, tuple) else zip(batch)
-            yield pa.array([function(prepared, *(value.as_py() for value in row)) for row in rows], arrow_type)
+            while results := [function(prepared, *map(unpack, row)) for row in islice(rows, _RESULTS_AT_ONCE)]:
+                yield pa.array(results, arrow_type)
 
     return F.arrow_udf(apply, result_type)
 

@@ -6,7 +6,7 @@ state at every boundary comes down, and then each chunk is encoded on its own. T
 """
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -90,7 +90,7 @@ def encode_pieces(
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("piece_ids"))
     )
-    encode = _unless_null(model, lambda processor, text: processor.encode_as_numpy(text), "array<int>")
+    encode = each_value_with(model.processor, _encode, "array<int>")
     whole = docs.where(~is_giant).drop("piece_ids").withColumn("piece_ids", encode(text_column))
     return whole.union(join_by_key(giants, key, assembled, "inner"))
 
@@ -100,13 +100,15 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 
     This is the encoded text as the model normalises it. In particular U+2581, its sign for a space, becomes a space.
     """
-    return _unless_null(model, lambda processor, numbers: processor.decode(numbers), "string")(ids)
 
+    def decode(processor: SentencePieceProcessor, numbers: pa.Array | None) -> str | None:
+        return None if numbers is None else processor.decode(numbers.to_numpy())
 
-def _unless_null(model: PieceModel, function: Callable, result_type: str) -> Callable[..., Column]:
-    return each_value_with(
-        model.processor, lambda processor, value: None if value is None else function(processor, value), result_type
-    )
+    return each_value_with(model.processor, decode, "string", unpack=lambda listed: listed.values)(ids)
+
+
+def _encode(processor: SentencePieceProcessor, text: str | None) -> np.ndarray | None:
+    return None if text is None else processor.encode_as_numpy(text)
 
 
 def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
