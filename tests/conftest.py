@@ -65,6 +65,5 @@ def many_partitions(spark):
 
 @pytest.fixture
 def limit_blocks(monkeypatch):
-    """Makes small tables count as large, with blocks of the given number of rows."""
-    monkeypatch.setattr(blocks, "UNMEASURED_BYTES", 0)
+    """Makes blocks as small as the given number of rows."""
     return lambda rows: monkeypatch.setattr(blocks, "BLOCK_ROWS", rows)

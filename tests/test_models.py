@@ -11,9 +11,9 @@ from tests.brute_force import kruskal, priced_closes, return_matrix
 from tests.support import assert_same_rows, at, data_dir, rows_of, run_sql
 from tickweave.metrics.indicators import exponential_moving_averages
 from tickweave.metrics.risk import QUANTILES, approx_return_quantiles
-from tickweave.models import sql
+from tickweave.models import regimes, robust, sql
 from tickweave.models.clusters import cluster_pairs_by_behaviour, fit_centres
-from tickweave.models.factors import BLOCK_CELLS, market_factors, principal_factors, standardised_series
+from tickweave.models.factors import market_factors, principal_factors, standardised_series
 from tickweave.models.forecast import ERRORS_TABLE, MoveModel, forecast_volatility
 from tickweave.models.garch import garch_volatility
 from tickweave.models.networks import comovement_groups, correlation_spanning_forest
@@ -111,7 +111,7 @@ def test_correlation_survives_a_level_shift_outside_the_common_days():
 
 def test_small_tiles_change_nothing(spark, awkward_dir):
     assert_same_rows(hedge_candidates(spark, awkward_dir, tile_size=2), run_sql(awkward_dir, sql.HEDGE_CANDIDATES))
-    groups = comovement_groups(spark, awkward_dir, tile_size=2, task_links=2)
+    groups = comovement_groups(spark, awkward_dir, tile_size=2)
     assert_same_rows(groups, run_sql(awkward_dir, sql.COMOVEMENT_GROUPS))
 
 
@@ -174,13 +174,12 @@ def test_garch_beats_every_point_of_a_coarse_grid(spark, folder):
         assert row.log_likelihood >= max(garch(series, *point)[0] for point in grid) - 1e-8
 
 
-@pytest.mark.parametrize("block_cells", [BLOCK_CELLS, 1])
-def test_factors_match_a_singular_value_decomposition(spark, folder, block_cells):
+def test_factors_match_a_singular_value_decomposition(spark, folder):
     returns = return_matrix(folder)
     returns = returns.loc[:, (returns.count() >= 30) & (returns.nunique() > 1)]
     matrix = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy()
     series = standardised_series(daily_returns(read_history(spark, folder)))
-    found = principal_factors(series, 3, block_cells).toPandas()
+    found = principal_factors(series, 3).toPandas()
     loadings = found.pivot(index="id", columns="factor", values="loading")
     shares = found.groupby("factor")["explained_share"].first()
 
@@ -245,6 +244,22 @@ def test_forecast_beats_the_last_move_on_held_out_days(spark, folder, warehouse)
     assert MoveModel.load(warehouse) != MoveModel()
 
 
+@pytest.mark.parametrize("days", [38, 80])
+def test_a_forecast_is_trained_on_however_few_examples(spark, inputs, warehouse, days):
+    dice = random.Random(6)
+    folder = inputs(historical_data=history_of({"A": [dice.gauss(0, 0.02) for _ in range(days)]}))
+    assert forecast_volatility(spark, folder, warehouse=warehouse).where("predicted_move < 1").count() == 30
+    assert MoveModel.load(warehouse) != MoveModel()
+
+
+def test_a_fit_that_has_not_settled_is_not_returned(monkeypatch):
+    noise = np.random.default_rng(7).standard_t(2, size=(2, 200))
+    for module, fit in ((robust, lambda: fit_huber(*noise)), (regimes, lambda: regimes.storm_probabilities(noise[0]))):
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+        with pytest.raises(ArithmeticError, match="did not settle"):
+            fit()
+
+
 def test_forecast_does_not_look_ahead(spark, inputs):
     dice = random.Random(2)
     returns = {pair: [dice.gauss(0, 0.02) for _ in range(90)] for pair in "AB"}

@@ -1,17 +1,29 @@
 """Clean prices, on cases small enough to work out by hand."""
 
+import random
+
 import pytest
 
-from tests.support import assert_same_rows, at, rows_of, run_sql
+from tests.support import assert_same_rows, at, rows_of
 from tickweave.prices.bars import daily_bars_from_responses
 from tickweave.prices.candles import dedup_candles, latest_candles
-from tickweave.prices.cross_rates import convert, usd_prices_via_cross_rates
-from tickweave.prices.sql import USD_PRICES_VIA_CROSS_RATES
-
-
-def test_cross_rates_are_the_same_when_every_hop_is_distributed(spark, awkward_dir):
-    found = usd_prices_via_cross_rates(spark, awkward_dir, task_products=0)
-    assert_same_rows(found, run_sql(awkward_dir, USD_PRICES_VIA_CROSS_RATES))
+from tickweave.prices.cross_rates import convert
+
+
+def test_cross_rates_agree_with_a_search_by_levels(spark):
+    dice, names = random.Random(8), ["USD", *(f"C{number}" for number in range(60))]
+    steps = [(at(days=n % 3), f"P{n}", *dice.choices(names, k=2), dice.choice([0.5, 2.0, 4.0])) for n in range(330)]
+    found, level = {}, {(at(days=run), "USD"): (0, None, 1.0) for run in range(3)}
+    while level:
+        found |= level
+        level = {
+            (run, base): (level[run, quote][0] + 1, product, price * level[run, quote][2])
+            for run, product, base, quote, price in sorted(steps, reverse=True)
+            if (run, quote) in level and (run, base) not in found
+        }
+    products = spark.createDataFrame(steps, ["run_time", "id", "currency", "quote_currency", "price"])
+    assert 60 < len(found) < 170
+    assert rows_of(convert(products)) == sorted((*key, *route) for key, route in found.items() if route[0])
 
 
 def test_a_chain_of_quotes_is_followed_however_long_it_is(spark):

@@ -18,11 +18,9 @@ from tickweave.prices.daily import MIN_DAYS, daily_returns, pack_returns
 from tickweave.session import materialize
 from tickweave.sources.inputs import read_history
 
-# The days-by-width block that is iterated on holds about this many numbers (8 MB).
-BLOCK_CELLS = 1_000_000
-
 _LOADINGS = "id string, factor int, loading double, explained_share double"
-_SPARE_DIRECTIONS = 10
+# Directions that are carried beyond the wanted ones. More of them make a pass dearer and the passes fewer.
+_SPARE_DIRECTIONS = 125
 _MAX_PASSES = 200
 _CONVERGED = 1e-4
 _NEGLIGIBLE = 1e-12
@@ -35,13 +33,13 @@ def standardised_series(returns: DataFrame) -> DataFrame:
     return pack_returns(returns.withColumn("daily_return", score).dropna(subset="daily_return"), MIN_DAYS)
 
 
-def principal_factors(series: DataFrame, count: int, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def principal_factors(series: DataFrame, count: int) -> DataFrame:
     """Each pair's ``loading`` on the ``count`` strongest factors, and the share of all variance that each explains."""
     series = materialize(series)
     days = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
     if not len(days):
         return series.sparkSession.createDataFrame([], _LOADINGS)
-    variances, patterns = _strongest_patterns(series, days, count, block_cells)
+    variances, patterns = _strongest_patterns(series, days, count)
     weights = patterns / np.sqrt(variances)
     shares = variances / series.agg(F.sum(F.size("days") - 1)).first()[0]
 
@@ -54,12 +52,9 @@ def principal_factors(series: DataFrame, count: int, block_cells: int = BLOCK_CE
     return series.mapInPandas(project, _LOADINGS)
 
 
-def _strongest_patterns(series: DataFrame, days: np.ndarray, count: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues of the days' scatter matrix and their vectors, by subspace iteration.
-
-    Up to about a thousand days the block spans them all, and a single pass over the data is exact.
-    """
-    width = min(len(days), max(count + _SPARE_DIRECTIONS, cells // len(days)))
+def _strongest_patterns(series: DataFrame, days: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of the days' scatter matrix and their vectors, by subspace iteration."""
+    width = min(len(days), count + _SPARE_DIRECTIONS)
     product = np.random.default_rng(0).normal(size=(len(days), width))
     for _ in range(_MAX_PASSES):
         basis = np.linalg.qr(product).Q

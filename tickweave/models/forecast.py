@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 MODEL_TABLE = "move_forecast_model"
 ERRORS_TABLE = "move_forecast_errors"
 MIN_EARLIER_MOVES = 7
-MIN_EXAMPLES = 50
 
 # Added to a move before taking its logarithm, so that a flat day is not infinitely calm.
 MOVE_FLOOR = 0.001
@@ -34,7 +33,7 @@ LOOKBACKS = {"week": -7, "month": -30, "past": Window.unboundedPreceding}
 
 @dataclass(frozen=True)
 class MoveModel:
-    """The regression's coefficients. The defaults, for too little history, expect a move like those so far."""
+    """The regression's coefficients. The defaults, for want of any example, expect a move like those so far."""
 
     week: float = 0.0
     month: float = 0.0
@@ -44,7 +43,7 @@ class MoveModel:
     @classmethod
     def train(cls, examples: DataFrame) -> "MoveModel":
         """Fit the model. Coefficients are cut to six decimals, so that the order of summation cannot change them."""
-        if examples.count() < MIN_EXAMPLES:
+        if examples.isEmpty():
             return cls()
         vectors = VectorAssembler(inputCols=list(LOOKBACKS), outputCol="features").transform(examples)
         fitted = LinearRegression(labelCol="log_move", regParam=0.01, solver="normal").fit(vectors)

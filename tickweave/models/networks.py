@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.statistics import TIE_DECIMALS
 from tickweave.models.similarity import IN_TANDEM, correlate
-from tickweave.operators.graphs import TASK_LINKS, forest_of, spanning_forest
+from tickweave.operators.graphs import forest_of, spanning_forest
 from tickweave.operators.joins import salted_join
 from tickweave.operators.tiles import TILE_SIZE, Tile, compare_tiles, couples
 from tickweave.prices.daily import MIN_DAYS, daily_returns, pack_returns
@@ -31,7 +31,6 @@ def correlation_spanning_forest(
     *,
     threshold: float = 0.5,
     tile_size: int = TILE_SIZE,
-    task_links: int = TASK_LINKS,
 ) -> DataFrame:
     """A map of the market: the strongest links that join the same pairs as all links of at least ``threshold``."""
     series = pack_returns(daily_returns(read_history(spark, data_dir)), MIN_DAYS)
@@ -41,7 +40,7 @@ def correlation_spanning_forest(
         "id_a string, id_b string, strength double, correlation double",
         tile_size,
     )
-    return spanning_forest(candidates, task_links).select("id_a", "id_b", "correlation")
+    return spanning_forest(candidates).select("id_a", "id_b", "correlation")
 
 
 def comovement_groups(
@@ -50,7 +49,6 @@ def comovement_groups(
     *,
     threshold: float = IN_TANDEM,
     tile_size: int = TILE_SIZE,
-    task_links: int = TASK_LINKS,
 ) -> DataFrame:
     """The groups of pairs that move in tandem, directly or through others; each is named after its smallest id."""
 
@@ -65,7 +63,7 @@ def comovement_groups(
     comparable = series.where(F.size("returns") >= MIN_DAYS)
     ties = materialize(compare_tiles(comparable, local_groups, "id string, tree string, links bigint", tile_size))
     edges = ties.where(F.col("id") != F.col("tree")).select("id", "tree", F.lit(1.0)).toDF("id_a", "id_b", "strength")
-    forest = spanning_forest(edges.distinct(), task_links)
+    forest = spanning_forest(edges.distinct())
     members = materialize(forest.select(F.explode(F.array("id_a", "id_b")).alias("id"), "tree").distinct())
     groups = members.groupBy("tree").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return (

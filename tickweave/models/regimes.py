@@ -16,7 +16,7 @@ from tickweave.prices.daily import daily_returns
 from tickweave.session import materialize
 from tickweave.sources.inputs import read_history
 
-_MAX_STEPS = 200
+_MAX_STEPS = 100_000
 _SETTLED = 1e-6
 _MIN_VARIANCE = 1e-6
 
@@ -45,8 +45,8 @@ def storm_probabilities(stress: np.ndarray) -> np.ndarray:
         previous, means = means, stress @ states / states.sum(axis=0)
         variance = max((states * (stress[:, None] - means) ** 2).sum() / len(stress), _MIN_VARIANCE)
         if np.abs(means - previous).max() < _SETTLED:
-            break
-    return states[:, means.argmax()]
+            return states[:, means.argmax()]
+    raise ArithmeticError(f"The phases did not settle in {_MAX_STEPS} steps")
 
 
 def _forward_backward(fits: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

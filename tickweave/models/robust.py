@@ -14,7 +14,7 @@ from tickweave.sources.inputs import read_history
 # Residuals up to this size cost their square; larger ones only grow linearly.
 HUBER_BEND = 0.05
 
-_MAX_STEPS = 200
+_MAX_STEPS = 10_000
 _OUTLIER_CURVATURE = 1e-6
 
 
@@ -37,9 +37,9 @@ def fit_huber(market: np.ndarray, own: np.ndarray) -> tuple[float, float, float]
         next_alpha, next_beta = alpha + length * alpha_step, beta + length * beta_step
         next_loss = huber_loss(own - next_alpha - next_beta * market)
         if not next_loss < loss:
-            break
+            return alpha, beta, loss
         alpha, beta, loss = next_alpha, next_beta, next_loss
-    return alpha, beta, loss
+    raise ArithmeticError(f"The Huber regression did not settle in {_MAX_STEPS} steps")
 
 
 def _newton_direction(market: np.ndarray, residuals: np.ndarray) -> tuple[float, float]:

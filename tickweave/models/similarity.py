@@ -1,12 +1,14 @@
 """Which pairs move alike or apart, judged by their daily returns."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.defaults import BENCHMARK, TOP_PRODUCTS
-from tickweave.functions.statistics import TIE_DECIMALS
+from tickweave.functions.statistics import TIE_DECIMALS, correlation
 from tickweave.operators.ranking import top_per_group
 from tickweave.operators.tiles import TILE_SIZE, Tile, best_partners, compare_tiles, couples
 from tickweave.prices.daily import MIN_DAYS, daily_returns, daily_returns_with_benchmark, pack_returns
@@ -69,22 +71,15 @@ def comoving_pairs(
 
 def top_pairs_correlation_matrix(spark: SparkSession, data_dir: str, *, limit: int = TOP_PRODUCTS) -> DataFrame:
     """The full matrix of daily return correlations among the most traded pairs of the latest snapshot day."""
-
-    def cells(left: Tile, right: Tile) -> pd.DataFrame:
-        days, pearson = correlate(left, right)
-        block = pd.MultiIndex.from_product([left.ids, right.ids], names=["id_a", "id_b"]).to_frame(index=False)
-        block = block.assign(common_days=days.ravel(), correlation=pearson.ravel())
-        return block if left is right else pd.concat([block, block.rename(columns={"id_a": "id_b", "id_b": "id_a"})])
-
-    top = most_traded(latest_day_snapshots(read_snapshots(spark, data_dir)), limit).select("id").toArrow()
-    history = read_history(spark, data_dir).where(F.col("id").isin(top["id"].to_pylist()))
+    top = most_traded(latest_day_snapshots(read_snapshots(spark, data_dir)), limit)
+    ids = [row.id for row in top.select("id").collect()]
+    returns = daily_returns(read_history(spark, data_dir).where(F.col("id").isin(ids)))
+    a, b = (returns.select("day", "id", "daily_return").toDF("day", f"id_{side}", side) for side in "ab")
+    figures = (F.count("*").alias("common_days"), F.when(F.count("*") >= MIN_DAYS, correlation("a", "b")))
+    measured = a.join(b, "day").groupBy("id_a", "id_b").agg(*figures).toDF("id_a", "id_b", "common_days", "correlation")
     # A top pair without any return keeps its row and column of the matrix.
-    series = (
-        spark.createDataFrame(top)
-        .join(pack_returns(daily_returns(history), 1), "id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("days", "returns")})
-    )
-    return compare_tiles(series, cells, _CORRELATIONS)
+    cells = spark.createDataFrame(list(product(ids, ids)), "id_a string, id_b string")
+    return cells.join(measured, ["id_a", "id_b"], "left").fillna({"common_days": 0})
 
 
 def hedge_candidates(

@@ -10,43 +10,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.session import materialize
-from tickweave.sources.files import stash
+from tickweave.sources.files import release, stash
 
-# So many links fit easily in one task, which finishes sooner than further passes over the cluster would.
-TASK_LINKS = 200_000
 
-
-def spanning_forest(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def spanning_forest(links: DataFrame) -> DataFrame:
     """Return the forest's links, with the column ``tree`` naming the component of each.
 
-    Trees are merged by joins and aggregations until at most ``task_links`` links between trees are left.
+    Trees are merged by joins and aggregations until no link between two trees is left.
     """
     columns = links.columns
-    between = materialize(links.withColumns({"tree_a": F.col("id_a"), "tree_b": F.col("id_b")}))
-    forest = None
-    while between.count() > task_links:
+    between = stash(links.withColumns({"tree_a": F.col("id_a"), "tree_b": F.col("id_b")}))
+    forest = links.sparkSession.createDataFrame([], links.withColumn("tree", F.col("id_a")).schema)
+    while not between.isEmpty():
         choices = stash(_best_link_per_tree(between, columns))
         roots = _follow_to_roots(choices)
+        superseded = (between, forest, choices, roots)
         taken = _rename_trees(choices.select(*columns, "tree"), "tree", roots).distinct()
-        forest = stash(taken if forest is None else taken.unionByName(_rename_trees(forest, "tree", roots)))
+        forest = stash(taken.unionByName(_rename_trees(forest, "tree", roots)))
         between = stash(_links_between(between, roots, columns))
-
-    schema = between.withColumn("tree", F.col("tree_a")).schema
-    rest = between.groupBy().applyInPandas(lambda left_over: forest_of(left_over, ("tree_a", "tree_b")), schema)
-    if forest is None:
-        return rest.select(*columns, "tree")
-    rest = materialize(rest)
-    roots = rest.select(F.col("tree").alias("root"), F.explode(F.array("tree_a", "tree_b")).alias("tree")).distinct()
-    return rest.select(*columns, "tree").unionByName(_rename_trees(forest, "tree", roots))
+        release(*superseded)
+    return forest.select(*columns, "tree")
 
 
-def forest_of(links: pd.DataFrame, ends: tuple[str, str] = ("id_a", "id_b")) -> pd.DataFrame:
-    """The spanning forest of as many links as one task holds, with the ``tree`` of each. ``ends`` names the nodes."""
+def forest_of(links: pd.DataFrame) -> pd.DataFrame:
+    """The spanning forest of as many links as one task holds, with the ``tree`` of each."""
     places, _ = pd.factorize(np.concatenate([links["id_a"], links["id_b"]]), sort=True)
     place_a, place_b = np.split(places, 2)
     links = links.iloc[np.lexsort((place_b, place_a, -links["strength"].to_numpy()))]
-    nodes, names = pd.factorize(np.concatenate([links[end] for end in ends]))
+    nodes, names = pd.factorize(np.concatenate([links["id_a"], links["id_b"]]))
     first, second = np.split(nodes, 2)
     taken, root = _span(first, second, len(names))
     return links[taken].assign(tree=names[root[first[taken]]])
@@ -93,11 +84,10 @@ def _follow_to_roots(choices: DataFrame) -> DataFrame:
     start = F.when(F.col("next") == F.col("tree"), F.least("tree", "root")).otherwise(F.col("root"))
     parents = choices.select("tree", F.col("parent").alias("root"))
     pointers = stash(with_next(parents).select("tree", start.alias("root")))
-    while True:
-        jumped = stash(with_next(pointers))
-        if jumped.where(F.col("next") != F.col("root")).isEmpty():
-            return pointers
-        pointers = jumped.select("tree", F.col("next").alias("root"))
+    while not with_next(pointers).where(F.col("next") != F.col("root")).isEmpty():
+        shorter, pointers = pointers, stash(with_next(pointers).select("tree", F.col("next").alias("root")))
+        release(shorter)
+    return pointers
 
 
 def _rename_trees(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

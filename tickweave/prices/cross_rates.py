@@ -1,24 +1,14 @@
 """Prices in one currency for assets that are only quoted in others."""
 
-from collections import defaultdict
-from functools import reduce
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.defaults import QUOTE_CURRENCY
-from tickweave.operators.joins import salted_join
+from tickweave.operators.joins import spread_join
 from tickweave.producer.landed import first_listings, parse_listings, prices
-from tickweave.session import materialize
+from tickweave.sources.files import release, stash
 from tickweave.sources.inputs import read_payloads
 
-# So many products fit easily in one task, which follows a long chain sooner than one pass per hop would.
-TASK_PRODUCTS = 50_000
-
-_CURRENCY = ["run_time", "currency"]
-
 
 def quoted_products(listings: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each run's products that have a positive ``price``, as steps from a ``currency`` to its ``quote_currency``."""
@@ -30,63 +20,66 @@ def quoted_products(listings: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
-def convert(products: DataFrame, target: str = QUOTE_CURRENCY, task_products: int = TASK_PRODUCTS) -> DataFrame:
+def convert(products: DataFrame, target: str = QUOTE_CURRENCY) -> DataFrame:
     """Each currency's ``rate`` in ``target`` along its shortest chain of products; ties go to the smaller id.
 
-    The search spreads from the target one hop at a time, for all runs at once. Products of currencies that are already
-    priced are set aside, which also ends any cycle. Once no run that can get further has more than ``task_products``
-    waiting, each follows the rest of its chains by itself.
+    Every product starts a route. In each pass, a route that ends at a currency with just one route takes that one on,
+    so a plain chain is followed in a logarithmic number of passes. Routes that can no longer win are dropped, and a
+    currency is ``settled`` once its only route has arrived.
     """
-    in_target = F.when(F.col("quote_currency") == target, 1.0)
-    waiting = materialize(products.where(F.col("currency") != target).withColumn("quote_rate", in_target))
-    levels = []
+    steps = products.where(F.col("currency") != target).withColumn("hops", F.lit(1))
+    routes = stash(_best_routes(steps.withColumnsRenamed({"id": "via_id", "price": "rate"}), target))
+    # No currency that is still unsettled lies nearer to the target than this.
+    horizon, settled = 1, None
     while True:
-        levels.append(materialize(_priced_next(waiting, hops=len(levels) + 1)))
-        waiting = materialize(_still_waiting(waiting, levels[-1]))
-        runs = waiting.groupBy("run_time").agg(F.count("*").alias("products"), F.count("quote_rate").alias("ready"))
-        open_runs = runs.where(F.col("ready") > 0)
-        if open_runs.where(F.col("products") > task_products).isEmpty():
-            break
-    by_run = waiting.join(open_runs, "run_time", "left_semi").groupBy("run_time")
-    hops = len(levels) + 1
-    rest = by_run.applyInArrow(lambda left_over: _follow_chains(left_over, hops), levels[-1].schema.toNullable())
-    return reduce(DataFrame.unionByName, levels, rest)
-
-
-def _priced_next(waiting: DataFrame, hops: int) -> DataFrame:
-    """The currencies of the waiting products that have a ``quote_rate``."""
-    best = F.min(F.struct(F.col("id").alias("via_id"), (F.col("price") * F.col("quote_rate")).alias("rate")))
-    ready = waiting.where(F.col("quote_rate").isNotNull())
-    return ready.groupBy(*_CURRENCY).agg(best.alias("best")).select(*_CURRENCY, F.lit(hops).alias("hops"), "best.*")
-
-
-def _still_waiting(waiting: DataFrame, priced: DataFrame) -> DataFrame:
-    """The products of the other currencies, with a ``quote_rate`` if they are quoted in a newly priced one."""
-    others = waiting.drop("quote_rate").join(priced, _CURRENCY, "left_anti")
-    quotes = priced.select("run_time", F.col("currency").alias("quote_currency"), F.col("rate").alias("quote_rate"))
-    return salted_join(others, quotes, ["run_time", "quote_currency"], spread_by="id", how="left")
+        nearest_open = F.min(F.when(~F.col("settled") & (F.col("quote_currency") == target), F.col("hops")))
+        before, (settled, nearest) = settled, routes.agg(F.count_if("settled"), nearest_open).first()
+        if settled == before:
+            if nearest is None:
+                return routes.where("settled").select("run_time", "currency", "hops", "via_id", "rate")
+            horizon = nearest
+        shorter, routes = routes, stash(_best_routes(_extended(routes, target, horizon), target))
+        release(shorter)
+        horizon += 1
+
+
+def _extended(routes: DataFrame, target: str, horizon: int) -> DataFrame:
+    """Lengthen the routes that have only one way on, and drop those that cannot beat one that has arrived."""
+    onward = routes.where("is_only").select(
+        F.struct("run_time", F.col("currency").alias("quote_currency")).alias("end"), F.struct("*").alias("next")
+    )
+    ended = routes.withColumn("end", F.struct("run_time", "quote_currency"))
+    longer = {
+        "quote_currency": F.coalesce("next.quote_currency", "quote_currency"),
+        # Only a route that runs in circles can grow too long to count.
+        "hops": F.try_add("hops", F.coalesce("next.hops", F.lit(0))),
+        "rate": F.col("rate") * F.coalesce("next.rate", F.lit(1.0)),
+    }
+    arrived = F.col("quote_currency") == target
+    at_best = F.struct((F.col("hops") + F.when(arrived, 0).otherwise(horizon).cast("long")).alias("hops"), "via_id")
+    to_beat = F.min(F.when(arrived, at_best)).over(Window.partitionBy("run_time", "currency"))
+    return (
+        spread_join(ended, onward, "end", "via_id", "left")
+        .withColumns(longer)
+        .where(F.col("hops").isNotNull())
+        .withColumn("can_win", F.coalesce(at_best <= to_beat, F.lit(True)))
+        .where("can_win")
+    )
 
 
-def _follow_chains(waiting: pa.Table, hops: int) -> pa.Table:
-    """Carry the search to its end on the few products that one run has left."""
-    quoted_in, rates, found = defaultdict(list), {}, {}
-    for product in waiting.drop_columns("run_time").to_pylist():
-        quoted_in[product["quote_currency"]].append(product)
-        if product["quote_rate"] is not None:
-            rates[product["quote_currency"]] = product["quote_rate"]
-    while rates:
-        quote_rates, rates = rates, {}
-        for product in sorted((each for quote in quote_rates for each in quoted_in[quote]), key=itemgetter("id")):
-            if (currency := product["currency"]) not in found:
-                rates[currency] = product["price"] * quote_rates[product["quote_currency"]]
-                found[currency] = {"currency": currency, "hops": hops, "via_id": product["id"], "rate": rates[currency]}
-        hops += 1
-    schema = pa.schema({"currency": pa.string(), "hops": pa.int32(), "via_id": pa.string(), "rate": pa.float64()})
-    priced = pa.Table.from_pylist(list(found.values()), schema)
-    return priced.add_column(0, "run_time", waiting["run_time"][: len(priced)].cast(pa.timestamp("us", "UTC")))
+def _best_routes(routes: DataFrame, target: str) -> DataFrame:
+    """One route from each currency to each other, marked if it ``is_only`` one of its currency."""
+    return (
+        routes.where(F.col("currency") != F.col("quote_currency"))
+        .groupBy("run_time", "currency", "quote_currency")
+        .agg(F.min(F.struct("hops", "via_id", "rate")).alias("best"))
+        .select("run_time", "currency", "quote_currency", "best.*")
+        .withColumn("is_only", F.count("*").over(Window.partitionBy("run_time", "currency")) == 1)
+        .withColumn("settled", F.col("is_only") & (F.col("quote_currency") == target))
+    )
 
 
-def usd_prices_via_cross_rates(spark: SparkSession, data_dir: str, *, task_products: int = TASK_PRODUCTS) -> DataFrame:
+def usd_prices_via_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD price of every listed asset in each run, through as many quote currencies as it takes."""
     listings, tickers = (read_payloads(spark, data_dir, name) for name in ("product_listings", "ticker_responses"))
-    return convert(quoted_products(listings, tickers), "USD", task_products).withColumnRenamed("rate", "usd_price")
+    return convert(quoted_products(listings, tickers), "USD").withColumnRenamed("rate", "usd_price")

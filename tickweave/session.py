@@ -101,11 +101,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, which for a table is that of its files. It takes no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly parsing. Larger ones stay put.
 
