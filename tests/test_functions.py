@@ -47,6 +47,9 @@ def test_instants_are_utc_unless_they_have_an_offset(spark):
         "2024-01-01T03:00:00.000005Z": at(hours=3, microseconds=5),
         "2024-01-01T03:00+02:00": at(hours=1),
         "2024-01-01T03:00:00-0130": at(hours=4.5),
+        "20240101T030540Z": at(hours=3, minutes=5, seconds=40),
+        "20240101T0300+0100": at(hours=2),
+        "2024-01-01T03:05:40,5Z": at(hours=3, minutes=5, seconds=40.5),
     }
     cases |= dict.fromkeys(["2024-01-01", "2024-02-30T00:00:00", "2024-01-01T25:00:00", "yesterday", "now", ""])
     assert applied(spark, parse_instant, cases) == cases
@@ -67,6 +70,8 @@ def test_only_one_whole_object_is_an_object(spark):
     cases = dict.fromkeys(["{}", ' {"id": "A"}\n', '{"id": NaN}', '{"other": [1, {"id": 2}]}'], True)
     cases |= dict.fromkeys([None, "", "null", "5", '"text"', '[{"id": "A"}]'], False)
     cases |= dict.fromkeys(["{'id': 'A'}", '{"id": "A"', '{"id": "A"} x', "{},{}", "{}]}"], False)
+    cases |= dict.fromkeys(['{"id": "A"}],"x":[1', '{}],"documents":[{}', '{}],"complete":true}'], False)
+    cases |= dict.fromkeys(['{"id": {"a": 1, "a": 2}}', '{"x": [1], "y": NaN}'], True)
     parsed = with_json(texts(spark, cases), F.col("text"), object_with(["id"]))
     assert dict(rows_of(parsed.select("text", F.col("json").isNotNull().alias("read")))) == cases
 

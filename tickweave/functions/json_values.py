@@ -4,6 +4,7 @@ A typed struct would lose distinctions that the cleaning rules depend on, so fie
 a variant, an absent field differs from ``null``, and the string ``"5"`` from the number ``5``.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from tickweave.functions.numbers import parse_number
 ANY_OBJECT = "map<string, variant>"
 ANY_ARRAY = "array<variant>"
 
+# The key that ends a frame. No text can know it, so none can end the frame early.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -25,17 +29,24 @@ def object_with(variants: Sequence[str], texts: Sequence[str] = ()) -> str:
 
 
 def with_json(rows: DataFrame, text: Column, shape: str) -> DataFrame:
-    """Add the column ``json``: the parsed ``text`` if it is exactly one document of ``shape``, else null."""
+    """Add the column ``json``: the parsed ``text`` if it is exactly one document of ``shape``, else null.
+
+    JSON allows an object to repeat a key, but variants only do if the session says so. This turns that setting on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first document; inside a frame, trailing text becomes a syntax error.
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(framed, f"documents array<{shape}>, complete boolean, broken string", _READ_OPTIONS)
+    framed = F.concat(F.lit('{"documents":['), text, F.lit(f'],"{_SEAL}":true}}'))
+    parsed = F.from_json(framed, f"documents array<{shape}>, {_SEAL} boolean, broken string", _READ_OPTIONS)
+    # A text that closes the frame's array and opens another one adds a key. Few need a second reading to rule that out.
+    keys = F.size(F.from_json(framed, "map<string, string>", _READ_OPTIONS))
+    intact = F.when(text.contains("]") & text.rlike(r'\]\s*,\s*"'), keys == 2).otherwise(True)
     frame = F.col("_frame")
-    sound = frame["complete"] & frame["broken"].isNull() & (F.size(frame["documents"]) == 1)
+    sound = F.col("_intact") & frame[_SEAL] & frame["broken"].isNull() & (F.size(frame["documents"]) == 1)
     # Filters are not pushed through a generator, so the text is parsed once however often ``json`` is used.
     return (
-        rows.withColumn("_frame", F.explode(F.array(parsed)))
+        rows.select("*", F.inline(F.array(F.struct(parsed.alias("_frame"), intact.alias("_intact")))))
         .withColumn("json", F.when(sound, F.get(frame["documents"], 0)))
-        .drop("_frame")
+        .drop("_frame", "_intact")
     )
 
 

@@ -61,6 +61,13 @@ def candle_time(epoch_seconds: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date and time, in UTC unless it carries an offset. Anything else is null."""
+    spelled_out = F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5")
+    spelled_out = F.regexp_replace(spelled_out, r"(T\d\d:\d\d)(\d\d)", "$1:$2")
+    return F.coalesce(_parse_extended(text), _parse_extended(F.translate(spelled_out, ",", ".")))
+
+
+def _parse_extended(text: Column) -> Column:
+    """The usual form, with dashes, colons and a decimal point."""
 
     def has(*parts: str) -> Column:
         return text.rlike(rf"\A{''.join(parts)}\z")
