@@ -3,6 +3,8 @@
 import json
 import os
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -97,6 +99,19 @@ def files_of(table: Table) -> set[Path]:
     return set(Path(table.path.removeprefix("file:")).rglob("*.parquet"))
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt some files on purpose for the length of a ``with`` block, so that a job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 def deliver(topic: FolderTopic, rows: list[tuple]) -> None:
     """Put messages on a topic with the offsets that they already have, as one file that appears at once."""
     folder = Path(topic.path)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, candle, deliver, files_of, messages, rows_of, run_sql
+from tests.support import assert_same_rows, at, candle, deliver, files_of, messages, rows_of, run_sql, unreadable
 from tickweave import schemas
 from tickweave.sources.inputs import read_input
 from tickweave.sources.tables import Load
@@ -79,7 +79,37 @@ def test_an_upsert_rewrites_only_the_days_with_messages(warehouse):
     store(job, 0, candle("A", at(), 1), candle("A", at(days=1), 1))
     before = files_of(job.table)
     assert rows_of(store(job, 1, candle("A", at(days=1), 2)), "close", "action") == [(1, "inserted"), (2, "inserted")]
-    assert [path.parent.name for path in before & files_of(job.table)] == ["partition_date=2024-01-01"]
+    assert [path.parent.parent.name for path in before & files_of(job.table)] == ["partition_date=2024-01-01"]
+
+
+def test_an_upsert_of_known_candles_rewrites_nothing(warehouse):
+    job, known = CandleUpsert(warehouse), [candle("A", at(days=day), 2) for day in range(3)]
+    store(job, 0, *known)
+    before = files_of(job.table)
+    store(job, 1, *known, candle("A", at(), 1))
+    assert files_of(job.table) == before
+    store(job, 2, candle("A", at(hours=1), 1))
+    assert files_of(job.table) > before
+
+
+@pytest.mark.parametrize(
+    "job_class", [CandleUpsert, CandleVersions, LiveDailyBars, LiveVolatility, LivePriceAlerts, LiveBeta, SendingBursts]
+)
+def test_a_year_of_one_pair_opens_no_other_bucket(warehouse, job_class):
+    def year(pair, close):
+        return [candle(pair, at(days=day, hours=hour), close + hour) for day in range(0, 365, 91) for hour in (0, 1)]
+
+    def files():
+        return {path for table in job.tables() for path in files_of(table)}
+
+    job = job_class(warehouse)
+    store(job, 0, *year("A", 1), *(year("BTC-USD", 1) if job_class is LiveBeta else ()))
+    needed = {path.parent.name for path in files()}
+    store(job, 1, *(value for pair in "BCDEFGHI" for value in year(pair, 1)))
+    before = files()
+    with unreadable(path for path in before if path.parent.name not in needed):
+        store(job, 2, *year("A", 5))
+    assert files() - before
 
 
 def test_passed_versions_are_never_rewritten(warehouse):
@@ -118,10 +148,10 @@ def test_a_late_benchmark_candle_corrects_the_other_pairs(warehouse):
 def test_a_late_candle_corrects_the_next_seven_and_no_others(warehouse):
     job = LiveVolatility(warehouse)
     store(job, 0, *(candle("A", at(weeks=3 * step), 1) for step in range(20)))
-    before = set(rows_of(job.table.stored(), "timestamp", "written_at"))
+    before = set(rows_of(job.table.stored(), "timestamp", "version"))
     result = store(job, 1, candle("A", at(weeks=16), 2))
     assert [spread for _, spread in rows_of(result, "timestamp", "price_range_7d")] == [0] * 6 + [100] * 8 + [0] * 7
-    written = set(rows_of(job.table.stored(), "timestamp", "written_at")) - before
+    written = set(rows_of(job.table.stored(), "timestamp", "version")) - before
     assert sorted(time for time, _ in written) == [at(weeks=week) for week in (16, *range(18, 37, 3))]
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import at, files_of, rows_of
+from tests.support import at, files_of, rows_of, unreadable
 from tickweave.jobs.setup import create_tables
 from tickweave.sources.inputs import read_history
 from tickweave.sources.tables import (
@@ -38,14 +38,46 @@ def test_a_repeated_load_adds_nothing(spark, warehouse):
     for name in ("first", "second", "second"):
         table.append(candles(spark, 0, 1), Load(name))
     assert rows_of(table.stored(), "load_id") == [("first",), ("first",), ("second",), ("second",)]
-    assert table.read([at().date()]).count() == 2
+    assert table.read(["partition_date=2024-01-01"]).count() == 2
     assert table.read().dtypes == candles(spark).dtypes == read_history(spark, warehouse.folder).dtypes
 
 
+def test_the_catalog_shows_just_the_declared_columns(spark, warehouse):
+    tables = create_tables(warehouse)
+    assert [spark.table(table.name).columns for table in tables] == [table.schema.names for table in tables]
+    assert [len(table.schema) for table in tables] == [10, 5]
+
+
+def test_a_repeated_load_opens_no_file_of_another(spark, warehouse):
+    table = LoadTable(warehouse, HISTORICAL_DATA)
+    table.append(candles(spark, 0, 1), Load("first"))
+    with unreadable(files_of(table)):
+        assert [table.append(candles(spark, 1, 2), Load("second")) for _ in range(2)] == [2, 0]
+
+
+def test_a_repeated_load_tells_the_catalog_of_its_partitions(spark, warehouse):
+    table, rows = LoadTable(warehouse, NOTES), notes(spark, (1, "a", 0), (2, "b", None))
+    table.append(rows, Load("first"))
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (part = 0), PARTITION (part = null)")
+    assert table.append(rows, Load("first")) == 0
+    assert rows_of(spark.table(table.name)) == rows_of(rows)
+
+
+def test_upserts_are_numbered_on_by_a_later_process(spark, warehouse):
+    for note in ("z", "y", "x"):
+        ChangeTable(warehouse, NOTES).upsert(notes(spark, (1, note, 0)))
+    assert rows_of(ChangeTable(warehouse, NOTES).stored(), "version", "note") == [(1, "z"), (2, "y"), (3, "x")]
+
+
+def test_a_dataset_keeps_its_first_number_of_buckets(spark, warehouse):
+    root = warehouse.folder.rpartition("/")[0]
+    assert [Warehouse(spark, root, warehouse.dataset, wanted).id_buckets for wanted in (64, 2)] == [64, 64]
+
+
 def test_a_half_stored_load_is_completed_with_its_copies(spark, warehouse):
     table = LoadTable(warehouse, HISTORICAL_DATA)
-    table.append(candles(spark, 0), Load("cut short", is_new=True))
-    table.append(candles(spark, 0, 0, 0, 1), Load("cut short"))
+    table.append(candles(spark, 0), Load("cut-short", is_new=True))
+    table.append(candles(spark, 0, 0, 0, 1), Load("cut-short"))
     assert rows_of(table.read()) == rows_of(candles(spark, 0, 0, 0, 1))
 
 
@@ -132,6 +164,6 @@ def test_compaction_drops_replaced_versions_of_crowded_partitions_only(spark, wa
     assert table.compact() == []
     table.upsert(notes(spark, (1, "old", 0), (2, "old", None), (3, "old", 1)))
     table.upsert(notes(spark, (1, "new", 0), (2, "new", None)))
-    assert set(table.compact(max_files=1)) == {"0", None}
+    assert set(table.compact(max_files=1)) == {"part=0", "part=__HIVE_DEFAULT_PARTITION__"}
     assert len(files_of(table)) == 3
     assert rows_of(table.stored(), "key", "note") == [(1, "new"), (2, "new"), (3, "old")]

@@ -13,7 +13,10 @@ FLUSH_SECONDS = 60
 MESSAGES_PER_BATCH = 10_000_000
 FILES_PER_BATCH = 1000
 
-# A running stream compacts its tables after this many batches.
+# Tables that are merged into are also partitioned by a hash of the pair. A large market needs more buckets.
+ID_BUCKETS = 4
+
+# A running stream compacts its change tables after this many batches.
 BATCHES_PER_COMPACTION = 60
 
 BACKFILL_DAYS = 365

@@ -10,10 +10,11 @@ from tickweave.metrics.volatility import with_volatility
 from tickweave.operators.blocks import with_sized_block
 from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
-from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, latest_candles
+from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, first_candle, latest_candles
 from tickweave.session import materialize
+from tickweave.sources.files import release, stash
 from tickweave.sources.inputs import read_history
-from tickweave.sources.tables import KeyedTable, TableSpec
+from tickweave.sources.tables import ID_BUCKET, KeyedTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 
 CANDLE_METRICS = TableSpec(
@@ -22,36 +23,50 @@ CANDLE_METRICS = TableSpec(
     id string, timestamp timestamp, close double, ingestion_timestamp timestamp, price_index double,
     volatility_{VOLATILITY_WINDOW}d double, first_load string, week date
     """,
-    partition_by="week",
+    partition_by=f"week, {ID_BUCKET}",
     key=CANDLE_KEY,
 )
 
+# Per pair and week: at least how many candles it has, and the winning delivery of its first. This tells a load's reach.
+WEEK_SUMMARIES = TableSpec(
+    "candle_metrics_weeks",
+    """
+    id string, week date, rows bigint, opening struct<earliness: bigint, ingestion_timestamp: timestamp, close: double>
+    """,
+    partition_by=ID_BUCKET,
+    key=("id", "week"),
+)
+
 
 def refresh_metrics(warehouse: Warehouse, load: DataFrame, load_name: str) -> DataFrame:
     """Bring ``candle_metrics`` up to date with a load of deliveries, and return the table.
 
-    The outcome equals a rebuild from all loads, in whatever order and however often they are applied.
+    The outcome equals a rebuild from all loads, in whatever order and however often they are applied. A load that
+    was broken off must be repeated before the next.
     """
-    table = KeyedTable(warehouse, CANDLE_METRICS)
+    table, summaries = KeyedTable(warehouse, CANDLE_METRICS), KeyedTable(warehouse, WEEK_SUMMARIES)
     table.recover()
-    if table.is_empty():
-        metrics = with_volatility(with_price_index(with_sized_block(latest_candles(load), load)))
-        table.replace_partitions(metrics.withColumns({"first_load": F.lit(load_name), "week": utc_week("timestamp")}))
+    summaries.recover()
+    arrived = stash(latest_candles(load).withColumn("week", utc_week("timestamp")))
+    weeks = arrived.groupBy("id", "week").agg(F.count("*").alias("rows"), first_candle().alias("opening"))
+    if summaries.is_empty():
+        metrics = with_volatility(with_price_index(with_sized_block(arrived, arrived)))
+        table.replace_partitions(metrics.withColumn("first_load", F.lit(load_name)))
     else:
-        table.upsert(affected_metrics(table.read(), load, load_name))
+        scope = materialize(_weeks_to_recompute(summaries.read_pairs(weeks), weeks))
+        table.upsert(affected_metrics(table.read(table.partitions_of(scope)), arrived, scope, load_name))
+    # Written last, the summaries make a load that was broken off reach as far when it is repeated.
+    summaries.merge(weeks, _combine_weeks)
+    release(arrived)
     return table.read()
 
 
-def affected_metrics(stored: DataFrame, load: DataFrame, load_name: str) -> DataFrame:
+def affected_metrics(stored: DataFrame, arrived: DataFrame, scope: DataFrame, load_name: str) -> DataFrame:
     """The rows that a load changes: those with a new close in their frame, and all of a pair whose base moved."""
     stored = stored.select(*CANDLE_KEY, *DELIVERY_ORDER, "week", "first_load", F.lit(True).alias("stored"))
-    arrived = latest_candles(load).withColumns({"week": utc_week("timestamp"), "stored": F.lit(False)})
-    versions = stored.unionByName(materialize(arrived), allowMissingColumns=True)
-
-    scope = materialize(_weeks_to_recompute(versions))
-    weeks = [week for (week,) in scope.select("week").distinct().collect()]
+    versions = stored.unionByName(arrived.withColumn("stored", F.lit(False)), allowMissingColumns=True)
     candles = keep_greatest(
-        versions.where(F.col("week").isin(weeks)).join(scope, ["id", "week"]),
+        versions.join(scope, ["id", "week"]),
         [*CANDLE_KEY, "week"],
         [*DELIVERY_ORDER, "stored", "base", "base_moved"],
         first_load=F.coalesce(F.max("first_load"), F.lit(load_name)),
@@ -63,15 +78,17 @@ def affected_metrics(stored: DataFrame, load: DataFrame, load_name: str) -> Data
     )
 
 
-def _weeks_to_recompute(versions: DataFrame) -> DataFrame:
+def _combine_weeks(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per pair and week: the summary of both sides, whether it is ``touched``, and its ``stored_opening``."""
+    before, now = stored.withColumn("stored_opening", F.col("opening")), arrived.withColumn("touched", F.lit(True))
+    both = before.withColumn("touched", F.lit(False)).unionByName(now, allowMissingColumns=True)
+    figures = ("rows", "opening", "stored_opening", "touched")
+    return both.groupBy("id", "week").agg(*(F.max(name).alias(name) for name in figures))
+
+
+def _weeks_to_recompute(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The weeks of each pair that a load can affect or must read, with the pair's ``base`` and whether it moved."""
-    opening = F.struct((-F.unix_micros("timestamp")).alias("earliness"), *DELIVERY_ORDER)
-    weeks = versions.groupBy("id", "week").agg(
-        F.count_if("stored").alias("rows"),
-        F.bool_or(~F.col("stored")).alias("touched"),
-        F.max(opening).alias("opening"),
-        F.max(F.when(F.col("stored"), opening)).alias("stored_opening"),
-    )
+    weeks = _combine_weeks(stored, arrived)
     base, stored_base = (F.max(name).over(Window.partitionBy("id"))["close"] for name in ("opening", "stored_opening"))
     based = weeks.withColumns({"base": base, "base_moved": ~base.eqNullSafe(stored_base)})
     return (

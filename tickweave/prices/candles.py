@@ -49,6 +49,12 @@ def priced_series(history: DataFrame) -> DataFrame:
     return with_sized_block(priced_candles(history), history)
 
 
+def first_candle() -> Column:
+    """Aggregate deliveries to the winning one of the first candle, even if it has no close."""
+    earliness = (-F.unix_micros("timestamp")).alias("earliness")
+    return F.max(F.struct(earliness, "ingestion_timestamp", finite(F.col("close")).alias("close")))
+
+
 def last_candle(condition: Column | None = None) -> Column:
     """Aggregate deliveries to the winning one of the last candle, which spares de-duplicating all the others."""
     delivery = F.struct("timestamp", *DELIVERY_ORDER)

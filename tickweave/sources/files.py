@@ -27,10 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """True when some file or folder matches a glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or ())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -55,6 +55,24 @@ def is_flag_raised(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
+def stored_number(spark: SparkSession, folder: str, first: int) -> int:
+    """The number that a folder keeps as the name of its one entry. A new folder starts with ``first``."""
+    system, entries = _locate(spark, f"{folder}/[0-9]*")
+    numbers = [int(entry.getPath().getName()) for entry in system.globStatus(entries) or ()]
+    if not numbers:
+        make_folder(spark, f"{folder}/{first}")
+    return max(numbers, default=first)
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """Count a folder's :func:`stored_number` up by one, and return it."""
+    last = stored_number(spark, folder, 0)
+    (system, old), (_, new) = (_locate(spark, f"{folder}/{number}") for number in (last, last + 1))
+    if not system.rename(old, new):
+        raise OSError(f"The number in {folder} could not be counted up")
+    return last + 1
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unique path under the shared folder."""
     return f"{shared_folder(spark)}/tickweave-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from tickweave.sources.topics import FolderTopic
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables of :data:`tickweave.schemas.INPUTS` with its declared schema."""
     with table_settings(spark):
-        return spark.read.schema(schemas.INPUTS[name]).parquet(_path(spark, data_dir, name))
+        return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,11 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str, since: datetime
 
 def input_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """A table of messages, as a topic that can be streamed from its start."""
-    return FolderTopic(name, _path(spark, data_dir, name))
+    return FolderTopic(name, table_path(spark, data_dir, name))
 
 
-def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a folder holds a table."""
     for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"):
         if exists(spark, path):
             return path

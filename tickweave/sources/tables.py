@@ -1,37 +1,42 @@
 """Partitioned warehouse tables, and four ways of writing to them that are all safe to repeat after a failure.
 
-Each table takes one writer at a time.
+Each table takes one writer at a time. A partition is named like its folder, as in ``month=2024-01-01/id_bucket=3``.
 """
 
 import logging
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickweave import schemas
 from tickweave.operators.versions import keep_greatest
-from tickweave.session import cached, table_settings
-from tickweave.sources.files import has_match, is_flag_raised, make_folder, set_flag
+from tickweave.session import table_settings
+from tickweave.sources.files import count_matches, is_flag_raised, make_folder, next_number, release, set_flag, stash
 from tickweave.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 LOAD_ID = "load_id"
-WRITTEN_AT = "written_at"
+VERSION = "version"
+
+# A table that is partitioned by this column derives it from ``id``, so that a few pairs touch only a few of its files.
+ID_BUCKET = "id_bucket"
 
 BUSY_WRITERS = 4
 
-# A partition is worth compacting when it has more files than this and they are smaller than this on average.
-MAX_SMALL_FILES = 32
-SMALL_FILE_BYTES = 16 * 2**20
+# A partition of a change table is compacted once it has more files than this.
+MAX_FILES = 32
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and layout.
+    """A table's name, columns and layout. ``partition_by`` names one column, or several with commas between.
 
     Its files are sorted by ``cluster_by``, or else by its ``key``. Adaptive execution gives a partition more writers
     only once it is large; where one partition tends to take most of a batch, ``writers`` shares it from the start.
@@ -56,6 +61,10 @@ class Load:
     id: str
     is_new: bool = False
 
+    def __post_init__(self):
+        if not re.fullmatch(r"[\w-]+", self.id, re.ASCII):
+            raise ValueError(f"The load id {self.id!r} cannot be part of a file's name")
+
 
 INITIAL_LOAD = Load("initial")
 
@@ -72,7 +81,9 @@ class Table:
         self.name = warehouse.qualified(spec.name)
         self.path = f"{warehouse.folder}/{spec.name}"
         self.schema = StructType.fromDDL(spec.schema)
-        self._columns = ", ".join([spec.schema, *self.bookkeeping])
+        self._levels = spec.partition_by.split(", ")
+        self.buckets = warehouse.id_buckets if ID_BUCKET in self._levels else 0
+        self._columns = ", ".join([spec.schema, *self.bookkeeping, *([f"{ID_BUCKET} int"] if self.buckets else [])])
         self._staged = f"{warehouse.folder}/_staged/{spec.name}"
         self._unfinished = f"{self._staged}.unfinished"
         if self.spark.catalog.tableExists(self.name):
@@ -80,16 +91,20 @@ class Table:
         else:
             self._create()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, of all or some partitions, with the declared columns."""
         return self.current(self.stored(partitions)).select(*self.schema.names)
 
-    def stored(self, partitions: Collection | None = None) -> DataFrame:
+    def read_pairs(self, rows: DataFrame) -> DataFrame:
+        """The table's rows of the pairs in ``rows``, read from only their buckets."""
+        buckets = [bucket for (bucket,) in self._bucketed(rows).select(ID_BUCKET).distinct().collect()]
+        stored = self.spark.table(self.name).where(F.col(ID_BUCKET).isin(buckets))
+        return self.current(stored.join(rows.select("id"), "id", "left_semi")).select(*self.schema.names)
+
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Everything that the files of all or some partitions hold, bookkeeping included."""
         if partitions is not None:
-            value = F.col(self.spec.partition_by)
-            wanted = value.isin([str(partition) for partition in partitions if partition is not None])
-            return self.spark.table(self.name).where(wanted | value.isNull() if None in partitions else wanted)
+            return self.spark.table(self.name).where(self._partition_name().isin(list(partitions)))
         if self.is_empty():
             return self.spark.table(self.name)
         with table_settings(self.spark):
@@ -101,38 +116,27 @@ class Table:
 
     def is_empty(self) -> bool:
         """True while the table has no partition. This is told from its folder, without running a job."""
-        return not has_match(self.spark, f"{self.path}/{self.spec.partition_by}=*")
+        return not count_matches(self.spark, f"{self.path}/{self._levels[0]}=*")
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in. They are dates or a fixed set of buckets, so the list is short.
-
-        They are named as text, because a message can carry a date that Python cannot hold.
-        """
-        names = rows.select(self.spec.partition_by).distinct().select(F.col(self.spec.partition_by).cast("string"))
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` fall in. They are made of dates and a fixed set of buckets, so they are few."""
+        names = self._bucketed(rows).select(*self._levels).distinct().select(self._partition_name())
         return [name for (name,) in names.collect()]
 
-    def compact(self, max_files: int = MAX_SMALL_FILES) -> list:
-        """Rewrite the partitions that frequent writes have left with many small files, and list them."""
-        self.recover()
-        crowded = self._crowded_partitions(max_files)
-        if crowded:
-            self._rewrite(self.current(self.stored(crowded)))
-            log.info("Compacted %d partitions of %s", len(crowded), self.name)
-        return crowded
-
     def recover(self) -> None:
         """Complete a rewrite that was broken off. A writer that reads the table must call this first."""
         if is_flag_raised(self.spark, self._unfinished):
-            self._insert(self.spark.read.schema(self._columns).parquet(self._staged), overwrite=True)
+            self._insert(self.spark.read.parquet(self._staged), overwrite=True)
             set_flag(self.spark, self._unfinished, False)
 
-    def _crowded_partitions(self, max_files: int) -> list:
-        if self.is_empty():
-            return []
-        files = self.spark.read.format("binaryFile").load(self.path)
-        is_crowded = (F.count("*") > max_files) & (F.avg("length") < SMALL_FILE_BYTES)
-        partitions = files.groupBy(self.spec.partition_by).agg(is_crowded.alias("is_crowded"))
-        return self.partitions_of(partitions.where("is_crowded"))
+    def _partition_name(self) -> Column:
+        values = {level: F.coalesce(F.col(level).cast("string"), F.lit(_NULL_PARTITION)) for level in self._levels}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{level}="), value) for level, value in values.items()))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets or ID_BUCKET in rows.columns:
+            return rows
+        return rows.withColumn(ID_BUCKET, F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int"))
 
     def _rewrite(self, rows: DataFrame) -> None:
         """Replace partitions by rows that were made from them.
@@ -144,19 +148,26 @@ class Table:
         set_flag(self.spark, self._unfinished, True)
         self.recover()
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        partition, order = self.spec.partition_by, self.spec.cluster_by or self.spec.key
-        arranged = (
-            rows.withColumn("_writer", F.pmod(F.xxhash64(partition, *order), F.lit(self.spec.writers)))
-            .hint("rebalance", partition, "_writer")
-            .select(*(name for name in StructType.fromDDL(self._columns).names if name != partition), partition)
-            .sortWithinPartitions(partition, *order)
-        )
+    def _insert(self, rows: DataFrame, overwrite: bool, written: Observation | None = None) -> None:
         with table_settings(rows.sparkSession):
-            arranged.write.insertInto(self.name, overwrite)
+            self._arranged(rows, written).write.insertInto(self.name, overwrite)
         # A stream writes through a session of its own, which leaves this one with an outdated list of files.
         self.spark.catalog.refreshTable(self.name)
 
+    def _arranged(self, rows: DataFrame, written: Observation | None) -> DataFrame:
+        """The rows as their writers need them. ``written`` learns how many ``rows`` and which ``partitions``."""
+        levels, order = self._levels, self.spec.cluster_by or self.spec.key
+        dealt = (
+            self._bucketed(rows)
+            .withColumn("_writer", F.pmod(F.xxhash64(*levels, *order), F.lit(self.spec.writers)))
+            .hint("rebalance", *levels, "_writer")
+            .select(*(name for name in StructType.fromDDL(self._columns).names if name not in levels), *levels)
+        )
+        if written:
+            partitions = F.collect_set(self._partition_name())
+            dealt = dealt.observe(written, F.count("*").alias("rows"), partitions.alias("partitions"))
+        return dealt.sortWithinPartitions(*levels, *order)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(self._checked(field) for field in self.schema))
 
@@ -195,25 +206,37 @@ class ResultTable(Table):
 
 
 class LoadTable(Table):
-    """A table that only grows. Every row remembers the load that brought it."""
+    """A table that only grows. It has just its declared columns; the name of a file tells which load wrote it."""
 
-    bookkeeping = (f"{LOAD_ID} string",)
+    def stored(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return super().stored(partitions).withColumn(LOAD_ID, F.substring_index("_metadata.file_name", ".", 1))
 
-    def append(self, rows: DataFrame, load: Load) -> None:
-        """Add a load. Of one that is repeated, only the rows that are still missing are added."""
-        self.recover()
-        rows = self._conform(rows).withColumn(LOAD_ID, F.lit(load.id))
-        if not load.is_new:
-            present = self.stored().where(F.col(LOAD_ID) == load.id)
-            if not present.isEmpty():
+    def append(self, rows: DataFrame, load: Load) -> int:
+        """Add a load and count its rows. Of one that is repeated, only the rows that are still missing are added."""
+        rows, prefix, added = self._conform(rows), f"{load.id}.part", Observation()
+        if not load.is_new and not self.is_empty() and (partitions := self.partitions_of(rows)):
+            own_files = f"{self.path}/{{{','.join(partitions)}}}/{prefix}-*"
+            if count_matches(self.spark, own_files):
                 # The earlier attempt may have ended between storing its files and telling the catalog.
-                self.spark.catalog.recoverPartitions(self.name)
+                self._register(partitions)
+                with table_settings(self.spark):
+                    present = self.spark.read.schema(self._columns).option("basePath", self.path).parquet(own_files)
                 rows = rows.exceptAll(present.select(*rows.columns))
-        self._insert(rows, overwrite=False)
+        writer = self._arranged(rows, added).write.option("mapreduce.output.basename", prefix)
+        with table_settings(rows.sparkSession):
+            writer.parquet(self.path, "append", self._levels)
+        self._register(added.get["partitions"])
+        return added.get["rows"]
+
+    def _register(self, partitions: Collection[str]) -> None:
+        values = (re.sub("=([^/]*)", r"='\1'", name).replace("/", ", ") for name in partitions)
+        clauses = " ".join(f"PARTITION ({value})" for value in values).replace(f"'{_NULL_PARTITION}'", "null")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
 
 class KeyedTable(Table):
-    """A table whose files hold each key once. It is cheap to read, but a change rewrites the partitions it falls in."""
+    """A table whose files hold each key once. It is cheap to read, but replacing a row rewrites its partition."""
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in, and leave the others untouched."""
@@ -221,37 +244,46 @@ class KeyedTable(Table):
         self._insert(self._conform(rows), overwrite=True)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(their stored rows, rows)``."""
+        """Store ``combine(the stored rows with the keys of rows, rows)``, as far as that differs from them."""
         self.recover()
         if self.is_empty():
             self.replace_partitions(combine(self.read().limit(0), rows))
         else:
-            self._rewrite(self._conform(combine(self.read(self.partitions_of(rows)), rows)))
+            keys = rows.select(*self.spec.key).distinct()
+            matched = self._conform(self.read(self.partitions_of(rows)).join(keys, list(self.spec.key), "left_semi"))
+            self.upsert(self._conform(combine(matched, rows)).exceptAll(matched))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, each in place of the stored row with the same key."""
-
-        def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(self.spec.key), "left_anti").unionByName(new)
-
-        with cached(rows.select(*self.schema.names)) as changes:
-            self.merge(changes, replace_matches)
+        """Store ``rows`` in place of those with the same keys. Partitions that get only new keys are appended to."""
+        self.recover()
+        key, changes = list(self.spec.key), stash(self._bucketed(self._conform(rows)))
+        touched = self.partitions_of(changes)
+        replacing = self.partitions_of(self.stored(touched).join(changes, key, "left_semi"))
+        is_replacing = self._partition_name().isin(replacing)
+        if replacing:
+            kept = self.stored(replacing).join(changes, key, "left_anti")
+            self._rewrite(kept.unionByName(changes.where(is_replacing)))
+        if len(touched) > len(replacing):
+            self._insert(changes.where(~is_replacing), overwrite=False)
+        release(changes)
 
 
 class ChangeTable(Table):
     """A table for frequent small upserts, each of which writes only its own rows.
 
     Versions are appended to ``<name>_changes``. The view ``<name>`` shows for each key the one that is greatest in
-    ``order``, by default the last one written. Compaction drops the others.
+    ``order``, by default that of the last upsert. Upserts are numbered in the warehouse, so no clock is involved.
     """
 
-    bookkeeping = (f"{WRITTEN_AT} timestamp",)
+    bookkeeping = (f"{VERSION} bigint",)
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, order: Sequence[str] = (WRITTEN_AT,)):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, order: Sequence[str] = (VERSION,)):
         super().__init__(warehouse, replace(spec, name=f"{spec.name}_changes"))
         self._order = list(order)
+        self._versions = f"{warehouse.folder}/_versions/{spec.name}"
+        self._written = set()
         # A key never changes its partition. Naming that as well lets filters on it reach the scan.
-        self._group = list(dict.fromkeys([*spec.key, spec.partition_by]))
+        self._group = list(dict.fromkeys([*spec.key, *self._levels]))
         ranking = f"PARTITION BY {', '.join(self._group)} ORDER BY {', '.join(f'{name} DESC' for name in order)}"
         self.spark.sql(
             f"""
@@ -268,4 +300,15 @@ class ChangeTable(Table):
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` as new versions of their keys."""
         self.recover()
-        self._insert(self._conform(rows).withColumn(WRITTEN_AT, F.current_timestamp()), overwrite=False)
+        number, written = F.lit(next_number(self.spark, self._versions)), Observation()
+        self._insert(self._conform(rows).withColumn(VERSION, number), overwrite=False, written=written)
+        self._written.update(written.get["partitions"])
+
+    def compact(self, max_files: int = MAX_FILES) -> list[str]:
+        """Drop replaced versions from the crowded ones of the partitions written since last time, and list those."""
+        self.recover()
+        files = {name: count_matches(self.spark, f"{self.path}/{name}/part-*") for name in self._written}
+        crowded, self._written = [name for name, count in files.items() if count > max_files], set()
+        if crowded:
+            self._rewrite(self.current(self.stored(crowded)))
+        return crowded

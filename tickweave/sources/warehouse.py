@@ -2,21 +2,22 @@
 
 import uuid
 from collections.abc import Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweave.defaults import DATASET
+from tickweave.defaults import DATASET, ID_BUCKETS
 from tickweave.session import side_by_side, table_settings
-from tickweave.sources.files import absolute, scratch_folder
+from tickweave.sources.files import absolute, scratch_folder, stored_number
 
 
 class Warehouse:
     """A dataset whose tables, and the progress of the streams that fill them, lie under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str = DATASET):
+    def __init__(self, spark: SparkSession, root: str, dataset: str = DATASET, id_buckets: int = ID_BUCKETS):
         self.spark = spark
         self.dataset = dataset
+        self._wanted_buckets = id_buckets
         self.folder = absolute(spark, f"{root}/{dataset}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}` LOCATION {{folder}}", folder=self.folder)
 
@@ -25,6 +26,11 @@ class Warehouse:
         """A new, empty warehouse under the shared folder, for a run that is given none."""
         return cls(spark, scratch_folder(spark), f"{DATASET}_{uuid.uuid4().hex}")
 
+    @cached_property
+    def id_buckets(self) -> int:
+        """Into how many buckets tables deal their pairs. The dataset keeps the number that it was first used with."""
+        return stored_number(self.spark, f"{self.folder}/_id_buckets", self._wanted_buckets)
+
     def qualified(self, name: str) -> str:
         """A table's full name in the catalog."""
         return f"`{self.dataset}`.`{name}`"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.times import MINUTE, bucket_number, shifted, utc_date
 from tickweave.operators.joins import salted_join
 from tickweave.session import cached, materialize
-from tickweave.sources.tables import BUSY_WRITERS, ChangeTable, Load, LoadTable, TableSpec
+from tickweave.sources.tables import BUSY_WRITERS, ID_BUCKET, ChangeTable, Load, LoadTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, accepted
 from tickweave.streaming.runner import StreamJob
@@ -27,6 +27,10 @@ def _slot_day() -> Column:
     return utc_date(F.timestamp_seconds(F.col("slot") * MAX_PAUSE))
 
 
+def _standing(bursts: DataFrame) -> DataFrame:
+    return bursts.where(~F.col("absorbed")).drop("absorbed", "day")
+
+
 def count_sightings(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each candle was sent in each slot."""
     return messages.groupBy("id", _slot("msg_time").alias("slot"), "timestamp").agg(
@@ -63,7 +67,7 @@ class SendingBursts(StreamJob):
         id string, burst_start timestamp, burst_end timestamp, messages bigint, candles bigint,
         oldest_candle timestamp, newest_candle timestamp, absorbed boolean, day date
         """,
-        partition_by="day",
+        partition_by=f"day, {ID_BUCKET}",
         key=("id", "burst_start"),
     )
     sightings_spec = TableSpec(
@@ -72,7 +76,7 @@ class SendingBursts(StreamJob):
         id string, slot bigint, timestamp timestamp, messages bigint, first_sent timestamp, last_sent timestamp,
         day date
         """,
-        partition_by="day",
+        partition_by=f"day, {ID_BUCKET}",
         cluster_by=("id", "slot", "timestamp"),
         writers=BUSY_WRITERS,
     )
@@ -86,7 +90,7 @@ class SendingBursts(StreamJob):
         with cached(count_sightings(accepted(self.decode(batch)))) as arrived:
             self.sightings.append(arrived.withColumn("day", _slot_day()), load)
             slots = materialize(self._slots_of_grown_bursts(arrived))
-        known = self.result()
+        known = _standing(self.table.read_pairs(slots))
         absorbed = (
             known.withColumn("slot", _slot("burst_start"))
             .join(slots, ["id", "slot"])
@@ -97,13 +101,13 @@ class SendingBursts(StreamJob):
         self.table.upsert(changes.withColumn("day", utc_date("burst_start")))
 
     def result(self) -> DataFrame:
-        return self.table.read().where(~F.col("absorbed")).drop("absorbed", "day")
+        return _standing(self.table.read())
 
     def _slots_of_grown_bursts(self, arrived: DataFrame) -> DataFrame:
         """Every ``slot`` of the bursts that hold an arrived sighting, with the burst's ``start``."""
         new_spans = arrived.groupBy("id", "slot").agg(F.min("first_sent"), F.max("last_sent"), F.lit(True)).drop("slot")
         # Absorbed bursts count too: a write that was cut short may have stored their mark but not what absorbed them.
-        known = self.table.read().join(new_spans, "id", "left_semi")
+        known = self.table.read_pairs(new_spans)
         known_spans = known.select("id", "burst_start", "burst_end", F.lit(False))
         bursts = join_spans(new_spans.union(known_spans).toDF("id", "first_sent", "last_sent", "is_new"))
         covered = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end")))

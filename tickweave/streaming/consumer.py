@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
+from tickweave.progress import report
 from tickweave.session import cached
 from tickweave.sources.inputs import input_topic
 from tickweave.sources.tables import Load, LoadTable, TableSpec
@@ -35,17 +36,22 @@ class Consumer(StreamJob):
     def store(self, batch: DataFrame, load: Load) -> None:
         is_rejected = F.col("reason").isNotNull()
         decoded = self.decode(batch).withColumn("msg_value", F.when(is_rejected, F.col("msg_value"))).drop("msg_key")
+        # The writes stay on the stream's own thread. From any other, py4j would send an interrupted one again.
+        with cached(decoded):
+            stored = self.table.append(accepted(decoded), load)
+            report(f"Stored {stored} rows in {self.name} (load {load.id})")
+            self.rejects.append(rejected(decoded, self.feed), load)
+            self.account(decoded, load)
+
+    def account(self, decoded: DataFrame, load: Load) -> None:
+        """Enter a decoded batch in the ledger."""
         entries = decoded.groupBy("msg_partition", "id").agg(
-            F.count_if(~is_rejected).alias("loaded"),
-            F.count_if(is_rejected).alias("rejected"),
+            F.count_if(F.isnull("reason")).alias("loaded"),
+            F.count("reason").alias("rejected"),
             F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
         )
-        # The writes stay on the stream's own thread. From any other, py4j would send an interrupted one again.
-        with cached(decoded):
-            self.table.append(accepted(decoded), load)
-            self.rejects.append(rejected(decoded, self.feed), load)
-            self.ledger.append(entries, load)
+        self.ledger.append(entries, load)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,7 +1,7 @@
 """Passing each version of a candle on once.
 
 A copy may come a year after the original, so no watermark could bound Spark's state. The output table is the memory
-instead: a batch is checked against only the months that its candles fall in.
+instead: a batch is checked against only the months and buckets of pairs that its candles fall in.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.times import utc_month
 from tickweave.session import cached
-from tickweave.sources.tables import BUSY_WRITERS, LOAD_ID, Load, LoadTable, TableSpec
+from tickweave.sources.tables import BUSY_WRITERS, ID_BUCKET, LOAD_ID, Load, LoadTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, accepted
 from tickweave.streaming.runner import StreamJob
@@ -25,7 +25,7 @@ class CandleVersions(StreamJob):
     spec = TableSpec(
         name,
         "id string, timestamp timestamp, close double, month date",
-        partition_by="month",
+        partition_by=f"month, {ID_BUCKET}",
         key=VERSION,
         writers=BUSY_WRITERS,
     )
@@ -39,6 +39,7 @@ class CandleVersions(StreamJob):
         with cached(versions.withColumn("month", utc_month("timestamp"))) as arrived:
             # A repeated batch must come out as it did before, so its own earlier rows do not count as seen.
             seen = self.table.stored(self.table.partitions_of(arrived)).where(F.col(LOAD_ID) != load.id)
+            seen = seen.join(arrived.select(F.col("id").alias("pair")).distinct(), F.expr("id = pair"), "left_semi")
             same = [arrived[name].eqNullSafe(seen[name]) for name in VERSION]
             self.table.append(arrived.join(seen, same, "left_anti"), load)
 

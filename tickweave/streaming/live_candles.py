@@ -6,7 +6,6 @@ within its reach are recomputed from there. The reach depends only on the batch'
 """
 
 from abc import abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,11 +15,12 @@ from tickweave.functions.numbers import is_price, relative_change
 from tickweave.functions.statistics import beta
 from tickweave.functions.times import HOUR, shifted, utc_date
 from tickweave.metrics.volatility import VOLATILITY_FIGURES, windowed_names, with_volatility
+from tickweave.operators.blocks import with_sized_block
 from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY
 from tickweave.session import cached, materialize
-from tickweave.sources.tables import BUSY_WRITERS, ChangeTable, Load, TableSpec
+from tickweave.sources.tables import BUSY_WRITERS, ID_BUCKET, ChangeTable, Load, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, SENDING_ORDER, accepted
 from tickweave.streaming.runner import StreamJob
@@ -38,7 +38,7 @@ _CANDLES = """
 def _monthly(name: str, columns: str, key: tuple[str, ...]) -> TableSpec:
     """A backfill burst spans a year, so partitions by day would cost every batch hundreds of files."""
     writers = BUSY_WRITERS if key == CANDLE_KEY else 1
-    return TableSpec(name, f"{columns}, month date", "month", key=key, writers=writers)
+    return TableSpec(name, f"{columns}, month date", f"month, {ID_BUCKET}", key=key, writers=writers)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
@@ -57,7 +57,9 @@ def _by_day_served(candles: DataFrame) -> DataFrame:
 
 def _hourly_moves(versions: DataFrame) -> DataFrame:
     """From the versions that serve some days, those days' candles that have a ``prev_close`` just an hour before."""
-    hour_before = Window.partitionBy(*DAY_KEY).orderBy(F.unix_seconds("timestamp")).rangeBetween(-HOUR, -HOUR)
+    seconds = F.unix_seconds("timestamp")
+    # Only candles at the same second of the hour can meet, so however dense a pair is, a group has at most 25.
+    hour_before = Window.partitionBy(*DAY_KEY, seconds % HOUR).orderBy(seconds).rangeBetween(-HOUR, -HOUR)
     moves = _last_sent(versions).withColumn("prev_close", F.max("close").over(hour_before))
     return moves.where(F.col("prev_close").isNotNull())
 
@@ -86,20 +88,16 @@ class LiveCandleTable(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
 
-    def versions_near(self, rows: DataFrame, all_pairs: bool = False) -> DataFrame:
-        """The stored versions that may be of a pair in ``rows``, on one of their days or the day before.
+    def partitions_near(self, rows: DataFrame) -> list[str]:
+        """The partitions with the candles of the pairs in ``rows``, on their days and the days before."""
+        days = rows.withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
+        return self.candles.partitions_of(_with_month(days))
 
-        The conditions are ranges, by which the scan can skip partitions, files and pages.
-        """
-        extents = rows.groupBy("day").agg(F.min("id"), F.max("id")).collect()
-        if not extents:
-            return self.candles.stored(partitions=[])
-        days, first_pairs, last_pairs = zip(*extents, strict=True)
-        days = {*days, *(day - timedelta(1) for day in days)}
-        near = F.col("day").between(min(days), max(days))
-        if not all_pairs:
-            near &= F.col("id").between(min(first_pairs), max(last_pairs))
-        return self.candles.stored({day.replace(day=1) for day in days}).where(near)
+    def versions_near(self, rows: DataFrame) -> DataFrame:
+        """The versions in :meth:`partitions_near`, within ranges of ids and days by which the scan can skip pages."""
+        extent = rows.agg(F.min("id"), F.max("id"), F.date_sub(F.min("day"), 1), F.max("day")).first()
+        near = F.col("id").between(*extent[:2]) & F.col("day").between(*extent[2:])
+        return self.candles.stored(self.partitions_near(rows)).where(near)
 
 
 class LiveDailyBars(LiveCandleTable):
@@ -138,7 +136,7 @@ class LiveVolatility(LiveCandleTable):
     name = "live_volatility"
     figures = ", ".join(f"{figure} double" for figure in windowed_names(VOLATILITY_FIGURES, VOLATILITY_WINDOW))
     spec = _monthly(name, f"id string, timestamp timestamp, close double, {figures}", CANDLE_KEY)
-    sizes_spec = _monthly(f"{name}_days", "id string, day date, rows bigint", DAY_KEY)
+    sizes_spec = TableSpec(f"{name}_days", "id string, day date, rows bigint", ID_BUCKET, key=DAY_KEY)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -147,19 +145,18 @@ class LiveVolatility(LiveCandleTable):
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
         span = F.struct(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
         arrivals = arrived.groupBy(*DAY_KEY).agg(F.count("*").alias("rows"), span.alias("arrived"))
-        self.sizes.upsert(_with_month(arrivals))
+        self.sizes.upsert(arrivals)
         days = (
-            self.sizes.stored()
+            self.sizes.read_pairs(arrivals)
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy(*DAY_KEY)
             .agg(F.max("rows").alias("rows"), F.max("arrived").alias("arrived"))
             .withColumn("touched", F.col("arrived").isNotNull())
         )
         needed = materialize(periods_in_reach(days, "day", VOLATILITY_WINDOW).where("in_reach"))
-        candles = _last_sent(
-            self.versions_near(needed).join(needed, list(DAY_KEY)),
-            changed=F.bool_or(F.col("timestamp").between(F.col("arrived.first"), F.col("arrived.last"))),
-        )
+        versions = self.versions_near(needed).join(needed, list(DAY_KEY))
+        changed = F.col("timestamp").between(F.col("arrived.first"), F.col("arrived.last"))
+        candles = with_sized_block(_last_sent(versions, changed=F.bool_or(changed)), versions)
         return with_volatility(candles, changed="changed").where("affected")
 
 
@@ -202,6 +199,7 @@ class LiveBeta(LiveCandleTable):
 
     def __init__(self, warehouse: Warehouse, benchmark: str = BENCHMARK):
         super().__init__(warehouse)
+        self.benchmark = benchmark
         self.is_benchmark = F.col("id") == benchmark
 
     def affected_rows(self, arrived: DataFrame) -> DataFrame:
@@ -219,8 +217,12 @@ class LiveBeta(LiveCandleTable):
         served = _by_day_served(arrived)
         touched = served.select(*DAY_KEY, F.lit(True).alias("touched")).distinct()
         one_row_per_day = served.groupBy("day").agg(F.bool_or(self.is_benchmark).alias("benchmark_touched"))
+        with_benchmark = touched.withColumn("id", F.explode(F.array("id", F.lit(self.benchmark))))
+        every_bucket = F.explode(F.sequence(F.lit(0), F.lit(self.candles.buckets - 1)))
+        whole_days = one_row_per_day.where("benchmark_touched").withColumn(ID_BUCKET, every_bucket)
+        partitions = {*self.partitions_near(with_benchmark), *self.partitions_near(whole_days)}
         return (
-            _by_day_served(self.versions_near(served, all_pairs=True))
+            _by_day_served(self.candles.stored(partitions))
             .join(F.broadcast(one_row_per_day), "day")
             .join(touched, list(DAY_KEY), "left")
             .where(F.col("touched") | F.col("benchmark_touched") | self.is_benchmark)

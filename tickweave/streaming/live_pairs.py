@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_price
 from tickweave.metrics.price_index import rebased
-from tickweave.sources.tables import ChangeTable, Load, TableSpec
+from tickweave.sources.tables import ID_BUCKET, ChangeTable, Load, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, MARKET, SENDING_ORDER, accepted
 from tickweave.streaming.runner import StreamJob
 
-# The tables are written and compacted in this many parts. The number is part of the stored layout.
-BUCKETS = 8
-
 
 class LivePairTable(StreamJob):
     """Keeps the table ``spec`` equal to an aggregation per pair of all loadable messages."""
@@ -40,10 +37,10 @@ class LivePairTable(StreamJob):
         return self.summarise(accepted(self.feed.decode(spread)))
 
     def store(self, batch: DataFrame, load: Load) -> None:
-        self.table.upsert(batch.withColumn("bucket", F.pmod(F.hash("id"), F.lit(BUCKETS))))
+        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read()
 
 
 class LiveProducts(LivePairTable):
@@ -55,9 +52,9 @@ class LiveProducts(LivePairTable):
         name,
         """
         id string, status string, price double, volume_30d double, updated_at timestamp, last_known_price double,
-        messages bigint, bucket int
+        messages bigint
         """,
-        partition_by="bucket",
+        partition_by=ID_BUCKET,
         key=("id",),
     )
 
@@ -88,9 +85,9 @@ class LivePriceIndex(LivePairTable):
         name,
         """
         id string, base_timestamp timestamp, base_close double, last_timestamp timestamp, last_close double,
-        price_index double, bucket int
+        price_index double
         """,
-        partition_by="bucket",
+        partition_by=ID_BUCKET,
         key=("id",),
     )
 

@@ -14,7 +14,7 @@ from tickweave.defaults import BATCHES_PER_COMPACTION, CONSUMER_GROUP_SUFFIX, FL
 from tickweave.session import table_settings, use_all_cores
 from tickweave.sources.files import exists
 from tickweave.sources.inputs import input_topic
-from tickweave.sources.tables import Load, Table
+from tickweave.sources.tables import ChangeTable, Load, Table
 from tickweave.sources.topics import Topic
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import Feed
@@ -98,7 +98,8 @@ class StreamJob(ABC):
             log.info("Stored batch %d of %s in %s", number, topic.name, self.name)
             if (number + 1) % options.batches_per_compaction == 0:
                 for table in self.tables():
-                    table.compact()
+                    if isinstance(table, ChangeTable):
+                        table.compact()
 
         return (
             self.prepare(topic.stream(self.warehouse.spark))

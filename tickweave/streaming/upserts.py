@@ -15,7 +15,7 @@ from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER
 from tickweave.prices.snapshots import SNAPSHOT_KEY, SNAPSHOT_ORDER, dated_snapshots
 from tickweave.session import cached
 from tickweave.sources.inputs import read_history, read_snapshots
-from tickweave.sources.tables import KeyedTable, Load, TableSpec
+from tickweave.sources.tables import ID_BUCKET, KeyedTable, Load, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import HISTORICAL, MARKET, accepted
 from tickweave.streaming.runner import StreamJob
@@ -68,7 +68,7 @@ class CandleUpsert(UpsertJob):
 
     name = "current_candles"
     feed = HISTORICAL
-    spec = TableSpec(name, f"{schemas.HISTORICAL_DATA}, {_ORIGIN}", "partition_date", key=CANDLE_KEY)
+    spec = TableSpec(name, f"{schemas.HISTORICAL_DATA}, {_ORIGIN}", f"partition_date, {ID_BUCKET}", key=CANDLE_KEY)
     order = DELIVERY_ORDER
 
     def clean(self, rows: DataFrame) -> DataFrame:
