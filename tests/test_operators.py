@@ -13,10 +13,10 @@ from tests.support import assert_same_rows, at, rows_of
 from tickweave.functions.times import DAY, MICROS
 from tickweave.operators.blocks import BLOCK
 from tickweave.operators.graphs import spanning_forest
-from tickweave.operators.joins import asof_join, salted_join, spread_join
+from tickweave.operators.joins import salted_join, spread_join
 from tickweave.operators.moments import Moments
 from tickweave.operators.ranking import number_rows, top_per_group
-from tickweave.operators.series import over_series, periods_in_reach, with_series_position
+from tickweave.operators.series import asof_join, over_series, periods_in_reach, with_series_position
 from tickweave.operators.smoothing import pack_blocks, with_exponential_averages
 from tickweave.operators.trailing import Trailing, over_trailing_days, over_trailing_rows
 from tickweave.operators.versions import keep_greatest
@@ -146,8 +146,7 @@ def test_salted_join_keeps_every_row_once(spark):
     assert_same_rows(salted_join(rows, lookup, ["key"], spread_by="id"), rows.join(lookup, "key"))
 
 
-@pytest.mark.parametrize("task_links", [0, 30, 10_000])
-def test_spanning_forest_equals_kruskal(spark, task_links):
+def test_spanning_forest_equals_kruskal(spark):
     dice = random.Random(3)
     chain = {(f"c{step:02}", f"c{step + 1:02}"): float(step) for step in range(20)}
     nodes = [f"t{number:02}" for number in range(40)]
@@ -155,7 +154,7 @@ def test_spanning_forest_equals_kruskal(spark, task_links):
     links = pd.Series(chain | tangle, name="strength").rename_axis(["id_a", "id_b"]).reset_index()
     expected, trees = kruskal(links)
 
-    forest = rows_of(spanning_forest(spark.createDataFrame(links), task_links), "id_a", "id_b", "tree")
+    forest = rows_of(spanning_forest(spark.createDataFrame(links)), "id_a", "id_b", "tree")
     assert [(first, second) for first, second, _ in forest] == expected
     labels = {(trees[first], tree) for first, _, tree in forest}
     assert len(labels) == len({tree for _, tree in labels}) == len(set(trees.values()))

@@ -12,7 +12,10 @@ from tickweave.metrics.price_index import price_index_table
 from tickweave.metrics.sql import BETA_METRICS, TRANSFORM_ALL_METRICS
 from tickweave.metrics.volatility import volatility_table, with_calendar_volatility
 from tickweave.operators import blocks, joins
+from tickweave.operators.series import asof_join
+from tickweave.plans.requests import plan_repairs
 from tickweave.prices.candles import candle_series, latest_candles
+from tickweave.reports.dashboards import last_year_indices
 from tickweave.session import session_settings
 from tickweave.sources.inputs import read_history, read_input
 from tickweave.streaming.feeds import accepted, decode_candles
@@ -67,9 +70,32 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<id:string,timestamp:timestamp,close:double>" in plan
 
 
+def test_only_the_last_year_is_deduplicated_or_counted(spark):
+    history = read_history(spark, data_dir("sf0.001"))
+    for rows in (last_year_indices(history), plan_repairs(history)):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            (scan,) = re.findall("FileScan.*historical_data.*", final_plan(rows))
+        assert "GreaterThanOrEqual(timestamp,2024-02" in scan
+
+
+def test_the_dashboard_is_the_same_from_the_stored_indices(spark, awkward_dir, warehouse):
+    dashboard = QUERIES["dashboard_year_performance"]
+    QUERIES["price_indices"](spark, awkward_dir, warehouse=warehouse)
+    assert_same_rows(dashboard(spark, warehouse.folder, stored=True), dashboard(spark, awkward_dir))
+
+
+def test_a_dense_hour_is_joined_as_of_in_several_tasks(spark, many_partitions, limit_blocks):
+    limit_blocks(100)
+    dense = spark.range(3000).select(F.lit("A").alias("id"), F.timestamp_seconds("id").alias("timestamp"))
+    joined = asof_join(dense.withColumnRenamed("timestamp", "asked"), dense, "asked", 60)
+    tasks = joined.where("match.timestamp = asked").select(F.spark_partition_id()).toArrow()[0].to_pandas()
+    assert len(tasks) == 3000
+    assert tasks.value_counts(normalize=True).max() < 1 / 3
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark):
     decoded = decode_candles(read_input(spark, data_dir("sf0.001"), "candle_messages"))
-    assert final_plan(accepted(decoded).where(F.col("close") > 0)).count("from_json") == 1
+    assert final_plan(accepted(decoded).where(F.col("close") > 0)).count("from_json(StructField") == 1
 
 
 @pytest.mark.parametrize("table", [price_index_table, volatility_table, beta_table, with_calendar_volatility])
@@ -102,6 +128,9 @@ def test_a_dense_stretch_is_cut_by_its_rows_and_a_pile_of_copies_is_not(spark, i
         "volatility_calendar_windows",
         "beta_calendar_windows",
         "incremental_metrics_refresh",
+        "snapshot_price_vs_candle",
+        "product_status_history",
+        "stream_volatility",
     ],
 )
 def test_where_blocks_are_cut_changes_nothing(spark, awkward_dir, limit_blocks, name):

@@ -1,12 +1,10 @@
-"""Joins that Spark lacks, or that need help when one key is hot."""
+"""Joins that need help when one side is large or one key is hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import WEEK, bucket_number, shifted
-
 SALTS = 32
 
 # A hot key is cut into shares of one part in so many of all rows, but into none smaller than SMALLEST_SHARE rows.
@@ -42,29 +40,3 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how
     salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copies = lookup.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [on, "_salt"], how).drop("_salt")
-
-
-def asof_join(rows: DataFrame, series: DataFrame, time: str, max_age_seconds: int) -> DataFrame:
-    """Add the struct ``match``: the pair's latest ``series`` row at or before ``time``, if it is recent enough.
-
-    Both sides are sorted together in blocks of time, so no row is compared with more than one candidate. Series rows
-    near the end of a block also visit the next one. ``series`` has one row per ``id`` and ``timestamp``.
-    """
-    width = max(WEEK, max_age_seconds)
-    blocks = F.sequence(bucket_number("timestamp", width), bucket_number(shifted("timestamp", max_age_seconds), width))
-    offers = series.select(
-        "id", F.explode(blocks).alias("_block"), F.col("timestamp").alias("_time"), F.struct("*").alias("match")
-    )
-    asks = rows.withColumns({"_block": bucket_number(time, width), "_time": F.col(time), "_asks": F.lit(True)})
-    so_far = (
-        Window.partitionBy("id", "_block")
-        .orderBy("_time", F.asc_nulls_first("_asks"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    recent = F.col("match.timestamp") >= shifted(time, -max_age_seconds)
-    return (
-        asks.unionByName(offers, allowMissingColumns=True)
-        .withColumn("match", F.last("match", ignorenulls=True).over(so_far))
-        .where("_asks")
-        .select(*rows.columns, F.when(recent, F.col("match")).alias("match"))
-    )

@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.operators.blocks import BLOCK, block_order, in_blocks, with_block
+from tickweave.functions.times import shifted
+from tickweave.operators.blocks import BLOCK, block_order, in_blocks, with_block, with_sized_block
 
 GUEST = "_guest"
 
@@ -90,6 +91,26 @@ def with_series_position(rows: DataFrame) -> DataFrame:
     )
 
 
+def asof_join(rows: DataFrame, series: DataFrame, time: str, max_age_seconds: int) -> DataFrame:
+    """Add the struct ``match``: the pair's latest ``series`` row at or before ``time``, if it is recent enough.
+
+    Both sides are sorted together in blocks, so no row is compared with more than one candidate.
+    """
+    offers = series.select("id", "timestamp", F.struct("*").alias("match"))
+    asks = rows.select("id", F.col(time).alias("timestamp"), F.struct("*").alias("ask"))
+    both = asks.unionByName(offers, allowMissingColumns=True)
+    carried = carry_between_blocks(
+        with_sized_block(both, both),
+        {"closing": F.max_by("match", "match.timestamp")},
+        lambda blocks: {"earlier": F.last("closing", True).over(blocks.rowsBetween(Window.unboundedPreceding, -1))},
+    )
+    offers_first = Window.partitionBy("id", BLOCK).orderBy("timestamp", F.isnull("match"))
+    latest = F.coalesce(F.last("match", True).over(offers_first), "earlier")
+    recent = F.col("match.timestamp") >= shifted("timestamp", -max_age_seconds)
+    answered = carried.withColumn("match", latest).where(F.col("ask").isNotNull())
+    return answered.select("ask.*", F.when(recent, F.col("match")).alias("match"))
+
+
 def periods_in_reach(periods: DataFrame, period: str, reach: int) -> DataFrame:
     """Mark the days or weeks of a stored series that a rolling figure must read to be repaired after new rows.
 

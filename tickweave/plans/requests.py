@@ -10,6 +10,7 @@ from tickweave.functions.numbers import floor_divide, is_finite
 from tickweave.functions.times import DAY, HOUR, bucket_number, bucket_start, seconds_between, shifted
 from tickweave.producer.landed import ProductResponses
 from tickweave.producer.selection import DEFAULT_SELECTION, Selection, top_products
+from tickweave.sources.files import stash
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
 
@@ -36,14 +37,15 @@ def plan_repairs(history: DataFrame, days: int = BACKFILL_DAYS) -> DataFrame:
 
     Requests that end before a pair's first candle are not planned: it was not traded yet.
     """
-    end = history.agg(shifted(bucket_start(F.max("timestamp"), HOUR), HOUR)).scalar()
-    pairs = history.groupBy("id").agg(F.min("timestamp").alias("first_seen")).withColumn("end", end)
-    wanted = with_chunks(pairs, "end", days).where(F.col("end_time") > F.col("first_seen"))
+    seen = (F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    pairs = stash(history.groupBy("id").agg(*seen))
+    end_hour = (pairs.agg(bucket_number(F.max("last_seen"), HOUR)).first()[0] or 0) + 1
+    end = F.timestamp_seconds(F.lit(end_hour * HOUR))
+    wanted = with_chunks(pairs, end, days).where(F.col("end_time") > F.col("first_seen"))
 
-    hours_in = bucket_number("timestamp", HOUR) - bucket_number(shifted("end", -days * DAY), HOUR)
+    hours_in = bucket_number("timestamp", HOUR) - (end_hour - days * 24)
     covered = (
-        history.where(is_finite(F.col("close")))
-        .withColumn("end", end)
+        history.where(is_finite(F.col("close")) & (F.col("timestamp") >= shifted(end, -days * DAY)))
         .select("id", hours_in.alias("hour"))
         .groupBy("id", floor_divide(F.col("hour"), REQUEST_DAYS * 24).cast("int").alias("chunk"))
         .agg(F.count_distinct("hour").alias("covered_hours"))

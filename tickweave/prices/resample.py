@@ -1,5 +1,7 @@
 """Closes at other spacings than they were delivered in."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,20 @@ from tickweave.sources.inputs import read_history
 def resample(candles: DataFrame, *granularities: str) -> DataFrame:
     """The last close and the number of candles in every bucket of each named granularity."""
     buckets = [
-        F.struct(F.lit(name).alias("granularity"), bucket_start("timestamp", GRANULARITIES[name]).alias("bucket_start"))
+        F.struct(F.lit(name).alias("granularity"), bucket_start("start", GRANULARITIES[name]).alias("bucket_start"))
         for name in granularities
     ]
-    # Every bucket lies within a day, so the candles are shuffled once, by day, and not once per granularity.
+    # However dense a pair is, its day has few of the finest buckets. All others are then made in one shuffle by day.
+    finest = math.gcd(*(GRANULARITIES[name] for name in granularities))
     return (
         candles.where(F.col("close").isNotNull())
-        .withColumn("day", bucket_number("timestamp", DAY))
+        .groupBy("id", bucket_start("timestamp", finest).alias("start"))
+        .agg(F.max_by("close", "timestamp").alias("close"), F.count("*").alias("candles"))
+        .withColumn("day", bucket_number("start", DAY))
         .repartition("id", "day")
-        .select("id", "day", "timestamp", "close", F.inline(F.array(*buckets)))
+        .select("*", F.inline(F.array(*buckets)))
         .groupBy("id", "day", "granularity", "bucket_start")
-        .agg(F.max_by("close", "timestamp").alias("close"), F.count("*").alias("candles"))
+        .agg(F.max_by("close", "start").alias("close"), F.sum("candles").alias("candles"))
         .drop("day")
     )
 

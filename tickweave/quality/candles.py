@@ -14,8 +14,7 @@ from tickweave.functions.times import (
     utc_date,
     utc_month,
 )
-from tickweave.operators.joins import asof_join
-from tickweave.operators.series import over_series
+from tickweave.operators.series import asof_join, over_series
 from tickweave.prices.candles import CANDLE_KEY, priced_candles, priced_series
 from tickweave.sources.inputs import read_history, read_snapshots
 

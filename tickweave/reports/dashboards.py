@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from tickweave.defaults import BENCHMARK, QUOTE_CURRENCY, TOP_PRODUCTS, VOLATILITY_WINDOW
 from tickweave.functions.statistics import sample_deviation
 from tickweave.functions.times import DAY, shifted, utc_week
-from tickweave.metrics.price_index import rebased, with_price_index
+from tickweave.metrics.price_index import PRICE_INDICES, rebased
+from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.ranking import top_per_group
-from tickweave.prices.candles import candle_series, latest_candles, priced_candles
+from tickweave.prices.candles import first_candle, latest_candles, priced_candles
 from tickweave.prices.snapshots import latest_day_snapshots, most_traded, with_share
-from tickweave.sources.inputs import read_history, read_snapshots
+from tickweave.sources.files import stash
+from tickweave.sources.inputs import read_history, read_snapshots, table_path
 
 YEAR_DAYS = 365
 
 
-def year_performance(indices: DataFrame, history: DataFrame, selected: Sequence[str] = (BENCHMARK,)) -> DataFrame:
-    """The price indices of the year that ends with the last candle of ``history``, with the chosen pairs marked."""
-    year_start = history.agg(shifted(F.max("timestamp"), -YEAR_DAYS * DAY)).scalar()
-    shown = indices.where(F.col("timestamp") >= year_start)
-    return shown.select("id", "timestamp", "price_index", F.col("id").isin(list(selected)).alias("selected"))
+def year_performance(indices: DataFrame, selected: Sequence[str] = (BENCHMARK,)) -> DataFrame:
+    """The last year of a table of price indices, with the chosen pairs marked."""
+    year_start = indices.agg(shifted(F.max("timestamp"), -YEAR_DAYS * DAY)).scalar()
+    return _chart(indices.where(F.col("timestamp") >= year_start), selected)
+
+
+def _chart(indices: DataFrame, selected: Sequence[str]) -> DataFrame:
+    return indices.select("id", "timestamp", "price_index", F.col("id").isin(list(selected)).alias("selected"))
 
 
 def trading_activity(market: DataFrame, limit: int = TOP_PRODUCTS, quote_currency: str = QUOTE_CURRENCY) -> DataFrame:
@@ -30,12 +35,27 @@ def trading_activity(market: DataFrame, limit: int = TOP_PRODUCTS, quote_currenc
     return top.select("partition_date", "id", "position", "volume_30d", "price", "notional", "share")
 
 
+def last_year_indices(history: DataFrame) -> DataFrame:
+    """The price indices of the year that ends with the last candle. Older deliveries are only searched for bases."""
+    last_time = F.max(F.unix_micros("timestamp")).alias("last_time")
+    bases = stash(history.groupBy("id").agg(first_candle()["close"].alias("base"), last_time))
+    pairs, end = bases.agg(F.count("*"), F.max("last_time")).first()
+    year = history.where(F.col("timestamp") >= shifted(F.timestamp_micros(F.lit(end or 0)), -YEAR_DAYS * DAY))
+    based = latest_candles(year).join(broadcast_if_small(bases, pairs), "id")
+    return based.withColumn("price_index", rebased("close", "base"))
+
+
 def dashboard_year_performance(
-    spark: SparkSession, data_dir: str, *, selected: Sequence[str] = (BENCHMARK,)
+    spark: SparkSession, data_dir: str, *, selected: Sequence[str] = (BENCHMARK,), stored: bool = False
 ) -> DataFrame:
-    """The last year of every pair's price index, with the pairs to draw marked as selected."""
-    history = read_history(spark, data_dir)
-    return year_performance(with_price_index(candle_series(history)), history, selected)
+    """The last year of every pair's price index, with the pairs to draw marked as selected.
+
+    With ``stored``, it is read from the folder's ``price_indices`` table instead of being worked out from the history.
+    """
+    if stored:
+        indices = spark.read.parquet(table_path(spark, data_dir, PRICE_INDICES))
+        return year_performance(indices, selected)
+    return _chart(last_year_indices(read_history(spark, data_dir)), selected)
 
 
 def dashboard_trading_activity(

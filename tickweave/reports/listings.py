@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.defaults import TOP_PRODUCTS
-from tickweave.functions.times import WEEK
-from tickweave.operators.blocks import with_block
+from tickweave.operators.blocks import with_sized_block
 from tickweave.operators.series import over_series, with_series_position
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.snapshots import daily_snapshots, most_traded
@@ -19,7 +18,7 @@ DESCRIPTION = ("status", "display_name")
 def status_versions(market: DataFrame) -> DataFrame:
     """One row for each stretch of a product's snapshots with the same status and display name."""
     timed = market.withColumnRenamed("ingestion_timestamp", "timestamp").where(F.col("timestamp").isNotNull())
-    snapshots = with_series_position(with_block(keep_greatest(timed, ["id", "timestamp"], DESCRIPTION), WEEK))
+    snapshots = with_series_position(with_sized_block(keep_greatest(timed, ["id", "timestamp"], DESCRIPTION), timed))
 
     def starts_version(series: WindowSpec) -> dict[str, Column]:
         return {"starts": ~F.struct(*DESCRIPTION).eqNullSafe(F.lag(F.struct(*DESCRIPTION)).over(series))}
