@@ -1,6 +1,5 @@
 """The rules of the three metric tables, on series small enough to work out by hand."""
 
-import logging
 import math
 
 import pytest
@@ -8,12 +7,13 @@ import pytest
 from tests.support import assert_same_rows, at, rows_of
 from tickweave import schemas
 from tickweave.metrics.beta import beta_table
-from tickweave.metrics.incremental import affected_metrics, refresh_metrics
+from tickweave.metrics.incremental import CANDLE_METRICS, refresh_metrics
 from tickweave.metrics.indicators import relative_strength_index
 from tickweave.metrics.price_index import with_price_index
 from tickweave.metrics.transform import MetricSettings, transform_all_metrics
 from tickweave.metrics.volatility import volatility_table, with_calendar_volatility, with_volatility
 from tickweave.prices.candles import latest_candles
+from tickweave.sources.tables import KeyedTable
 
 
 def history(spark, rows):
@@ -76,21 +76,21 @@ def test_relative_strength_starts_at_the_fourteenth_change(spark, inputs):
     assert found == [("falling", 0.0)] * 3 + [("flat", None)] * 2 + [("rising", 100.0)]
 
 
-def test_transform_replaces_its_tables_and_previews_them(spark, inputs, warehouse, caplog):
+def test_transform_replaces_its_tables_and_previews_them(spark, inputs, warehouse, capsys):
     folder = inputs(historical_data=[(pair, at(hours=hour), 1.0 + hour % 3) for pair in "AM" for hour in range(6)])
     settings = MetricSettings(volatility_window=2, beta_window=3, benchmark="M")
     unwritten = transform_all_metrics(spark, folder, settings=settings, write=False, warehouse=warehouse).toArrow()
     assert not spark.catalog.listTables(warehouse.dataset)
 
     transform_all_metrics(spark, folder, warehouse=warehouse)
-    with caplog.at_level(logging.INFO, "tickweave"):
-        assert_same_rows(transform_all_metrics(spark, folder, settings=settings, warehouse=warehouse), unwritten)
+    capsys.readouterr()
+    assert_same_rows(transform_all_metrics(spark, folder, settings=settings, warehouse=warehouse), unwritten)
     names = ("price_indices", "volatility_metrics", "beta_metrics")
     stored = {name: spark.table(warehouse.qualified(name)) for name in names}
     assert [table.count() for table in stored.values()] == [12, 12, 10]
     assert "volatility_2d" in stored["volatility_metrics"].columns
     assert "beta_3d" in stored["beta_metrics"].columns
-    assert [len(line.splitlines()) for line in caplog.messages if line.startswith("Preview")] == [7, 7, 7]
+    assert [len(shown.splitlines()) for shown in capsys.readouterr().err.split("Preview")[1:]] == [7, 7, 7]
 
 
 @pytest.mark.parametrize(
@@ -103,13 +103,21 @@ def test_transform_replaces_its_tables_and_previews_them(spark, inputs, warehous
         pytest.param(("A", at(), None, at(days=500)), 30, id="first close withdrawn"),
     ],
 )
-def test_a_refresh_touches_only_what_a_load_affects(spark, warehouse, delivery, rows_affected):
+def test_a_refresh_touches_only_what_a_load_affects(spark, warehouse, monkeypatch, delivery, rows_affected):
     rows = [(pair, at(days=10 * step), 1.0 + step % 4, at(days=400)) for pair in "AB" for step in range(30)]
     old, new = history(spark, rows), history(spark, [delivery])
-    assert affected_metrics(refresh_metrics(warehouse, old, "old"), new, "new").count() == rows_affected
+    refresh_metrics(warehouse, old, "old")
+    upserted, upsert = [], KeyedTable.upsert
 
+    def count_and_upsert(table, changes):
+        if table.spec == CANDLE_METRICS:
+            upserted.append(changes.count())
+        upsert(table, changes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", count_and_upsert)
     refreshed = refresh_metrics(warehouse, new, "new")
     columns = ["id", "timestamp", "close", "price_index", "volatility_7d"]
     rebuilt = with_volatility(with_price_index(latest_candles(old.union(new))))
     assert_same_rows(refreshed.select(columns), rebuilt.select(columns))
-    assert affected_metrics(refreshed, new, "again").isEmpty()
+    refresh_metrics(warehouse, new, "again")
+    assert upserted == [rows_affected, 0]

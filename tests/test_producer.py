@@ -10,7 +10,7 @@ from tickweave.plans.requests import backfill_request_plan
 from tickweave.producer.backfill import SKIPPED_RESPONSES, backfill_candles_publish
 from tickweave.producer.landed import ProductResponses
 from tickweave.producer.selection import Selection, top_products
-from tickweave.producer.service import producer_service_run
+from tickweave.producer.service import BackfillError, producer_service_run
 from tickweave.producer.snapshot import daily_snapshot_publish
 from tickweave.sources.tables import ChangeTable
 from tickweave.sources.topics import Topics
@@ -114,7 +114,7 @@ def test_earlier_runs_can_be_left_out(spark, awkward_dir, topics, warehouse):
     assert rows_of(topics.market.read(spark).select("msg_time").distinct()) == [(at(hours=26, microseconds=7),)]
 
 
-def test_a_failed_backfill_does_not_stop_the_snapshot(spark, one_product, topics, warehouse, caplog):
+def test_a_failed_backfill_does_not_stop_the_snapshot(spark, one_product, topics, warehouse):
     class UnreachableTopic:
         name = "unreachable"
 
@@ -122,9 +122,23 @@ def test_a_failed_backfill_does_not_stop_the_snapshot(spark, one_product, topics
             raise ConnectionError("no broker")
 
     half_broken = Topics(topics.market, UnreachableTopic())
-    report = producer_service_run(spark, one_product, topics=half_broken, warehouse=warehouse)
-    assert rows_of(report, "candles_sent", "products_sent") == [(0, 1)]
-    assert "no broker" in caplog.text
+    with pytest.raises(BackfillError) as failure:
+        producer_service_run(spark, one_product, topics=half_broken, warehouse=warehouse)
+    assert rows_of(failure.value.report, "candles_sent", "products_sent") == [(0, 1)]
+    assert str(failure.value.__cause__) == "no broker"
+    assert topics.market.read(spark).count() == 1
+
+
+def test_sent_counts_show_without_any_logging_setup(spark, one_product, topics, warehouse, capsys):
+    producer_service_run(spark, one_product, topics=topics, warehouse=warehouse)
+    assert "Sent 2 candles to market-data-historical\nSent 1 of 1 products to market-data" in capsys.readouterr().err
+
+
+def test_a_listing_with_a_repeated_nested_key_is_published(spark, inputs, topics):
+    tables = landed(({"id": "A"}, {"volume_30day": 1}, {"price": 1}))
+    tables["product_listings"] = [(0, at(), '{"id": "A", "quote_currency": "USD", "x": {"a": 1, "a": 2}}')]
+    daily_snapshot_publish(spark, inputs(**tables), topics=topics)
+    assert [value["x"] for _, value in values_in(spark, topics.market)] == [{"a": 2}]
 
 
 @pytest.mark.parametrize(("days", "borders"), [(0, []), (14, [-14, -7, 0]), (10, [-10, -3, 0])])

@@ -9,7 +9,7 @@ from tickweave.functions.numbers import traded_value
 from tickweave.functions.times import utc_date
 from tickweave.jobs.setup import TABLES, import_table
 from tickweave.metrics.price_index import PRICE_INDICES, price_index_table
-from tickweave.metrics.transform import DEFAULT_METRICS, MetricSettings, transform_history
+from tickweave.metrics.transform import DEFAULT_METRICS, MetricSettings, all_metrics, metric_tables
 from tickweave.prices.candles import CANDLE_KEY, candle_series
 from tickweave.prices.snapshots import with_share
 from tickweave.producer.backfill import backfill_candles_publish
@@ -85,9 +85,9 @@ def end_to_end_all_outputs(
     consume(warehouse, topics)
 
     stored = {table.spec.name: table.read() for table in tables}
-    metrics = transform_history(stored["historical_data"], warehouse, settings)
+    metrics = metric_tables(all_metrics(stored["historical_data"], settings), warehouse, settings)
     charts = {
-        "year_performance": year_performance(metrics[PRICE_INDICES], metrics[PRICE_INDICES], [settings.benchmark]),
+        "year_performance": year_performance(metrics[PRICE_INDICES], [settings.benchmark]),
         "trading_activity": trading_activity(stored["market_data"], selection.limit, selection.quote_currency),
     }
     dashboards = warehouse.overwrite_all(charts)

@@ -1,23 +1,22 @@
 """The transform job: one read of the candle history, three metric tables."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.defaults import BENCHMARK, BETA_WINDOW, VOLATILITY_WINDOW
-from tickweave.metrics.beta import BETA_METRICS, beta_table
-from tickweave.metrics.price_index import PRICE_INDICES, price_index_table
-from tickweave.metrics.volatility import VOLATILITY_METRICS, volatility_table
+from tickweave.metrics.beta import BETA_METRICS, MARKET, OWN, beta_table
+from tickweave.metrics.price_index import PRICE_INDICES, with_price_index
+from tickweave.metrics.volatility import VOLATILITY_FIGURES, VOLATILITY_METRICS, windowed_names, with_volatility
 from tickweave.operators.blocks import in_blocks
 from tickweave.prices.candles import CANDLE_KEY, candle_series
-from tickweave.session import cached
+from tickweave.progress import report_rows
+from tickweave.session import cached, table_settings
+from tickweave.sources.files import stash
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 PREVIEW_ROWS = 5
 
 
@@ -33,44 +32,56 @@ class MetricSettings:
 DEFAULT_METRICS = MetricSettings()
 
 
-def transform_history(
-    history: DataFrame, warehouse: Warehouse | None, settings: MetricSettings = DEFAULT_METRICS
+def all_metrics(history: DataFrame, settings: MetricSettings = DEFAULT_METRICS) -> DataFrame:
+    """Every candle with all its figures, as a scratch table. Only those that are ``in_beta`` have returns and beta."""
+    figures = _figures(settings)
+    # Cached by block of time, the candles are already where all the windows need them.
+    with table_settings(history.sparkSession), cached(in_blocks(candle_series(history, "partition_date"))) as candles:
+        priced = with_volatility(with_price_index(candles), settings.volatility_window)
+        betas = beta_table(candles, settings.beta_window, settings.benchmark).drop("close", "partition_date")
+        joined = priced.join(betas.withColumn("in_beta", F.lit(True)), list(CANDLE_KEY), "left")
+        columns = (*figures[PRICE_INDICES], *figures[VOLATILITY_METRICS], "in_beta", *figures[BETA_METRICS])
+        return stash(joined.fillna({"in_beta": False}).select(*CANDLE_KEY, "close", *columns, "partition_date"))
+
+
+def metric_tables(
+    metrics: DataFrame, warehouse: Warehouse | None, settings: MetricSettings = DEFAULT_METRICS, preview: bool = True
 ) -> dict[str, DataFrame]:
-    """Build the three metric tables, log a preview of each, and return them by name.
+    """Split :func:`all_metrics` into the three metric tables, show a few rows of each, and return them by name.
 
-    With a warehouse they replace its tables; without one nothing is written.
+    With a warehouse they replace its tables; without one no table is written.
     """
-    # Cached by block of time, the candles are already where all three tables' windows need them.
-    with cached(in_blocks(candle_series(history, "partition_date"))) as candles:
-        tables = {
-            PRICE_INDICES: price_index_table(candles),
-            VOLATILITY_METRICS: volatility_table(candles, settings.volatility_window),
-            BETA_METRICS: beta_table(candles, settings.beta_window, settings.benchmark),
-        }
-        if warehouse:
-            tables = warehouse.overwrite_all(tables)
-        if log.isEnabledFor(logging.INFO):
-            for name, rows in tables.items():
-                log.info("Preview of %s:\n%s", name, rows.limit(PREVIEW_ROWS).toPandas().to_string(index=False))
+    sources = {PRICE_INDICES: metrics, VOLATILITY_METRICS: metrics, BETA_METRICS: metrics.where("in_beta")}
+    tables = {
+        name: sources[name].select(*CANDLE_KEY, "close", *figures, "partition_date")
+        for name, figures in _figures(settings).items()
+    }
+    if warehouse:
+        tables = warehouse.overwrite_all(tables)
+    if preview:
+        for name, rows in tables.items():
+            report_rows(f"Preview of {name}", rows.limit(PREVIEW_ROWS))
     return tables
 
 
+def _figures(settings: MetricSettings) -> dict[str, list[str]]:
+    return {
+        PRICE_INDICES: ["price_index"],
+        VOLATILITY_METRICS: windowed_names(VOLATILITY_FIGURES, settings.volatility_window),
+        BETA_METRICS: [OWN, MARKET, *windowed_names(["beta"], settings.beta_window)],
+    }
+
+
 def transform_all_metrics(
     spark: SparkSession,
     data_dir: str,
     *,
     settings: MetricSettings = DEFAULT_METRICS,
     write: bool = True,
+    preview: bool = True,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Overwrite the price index, volatility and beta tables, and show them side by side per candle."""
-    target = (warehouse or Warehouse.scratch(spark)) if write else None
-    tables = transform_history(read_history(spark, data_dir), target, settings)
-    volatility, beta = (tables[name].drop("close", "partition_date") for name in (VOLATILITY_METRICS, BETA_METRICS))
-    return (
-        tables[PRICE_INDICES]
-        .drop("partition_date")
-        .join(volatility, list(CANDLE_KEY))
-        .join(beta.select(F.lit(True).alias("in_beta"), "*"), list(CANDLE_KEY), "left")
-        .fillna({"in_beta": False})
-    )
+    metrics = all_metrics(read_history(spark, data_dir), settings)
+    metric_tables(metrics, (warehouse or Warehouse.scratch(spark)) if write else None, settings, preview)
+    return metrics.drop("partition_date")

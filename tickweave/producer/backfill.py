@@ -1,6 +1,5 @@
 """The backfill: landed candle arrays, published to the historical topic as one message per candle."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,13 @@ from tickweave.functions.json_values import encode_json
 from tickweave.functions.numbers import finite, parse_double, parse_integer
 from tickweave.functions.times import utc_date
 from tickweave.producer.landed import CANDLE_ELEMENTS, HTTP_OK, candle_element, with_candle_entries
-from tickweave.session import materialize, side_by_side
+from tickweave.progress import report
+from tickweave.session import materialize
 from tickweave.sources.inputs import read_payloads
 from tickweave.sources.tables import ChangeTable, TableSpec
 from tickweave.sources.topics import Topic, Topics, envelope
 from tickweave.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 SKIPPED_RESPONSES = TableSpec(
     "skipped_candle_responses",
     """
@@ -79,12 +77,9 @@ def publish_backfill(responses: DataFrame, topic: Topic, warehouse: Warehouse) -
     """Record the responses that must be skipped, publish the candles of the others, and return the screening."""
     screened = materialize(screen_responses(responses))
     skipped = screened.where(F.col("reason").isNotNull()).withColumn("run_date", utc_date("run_time"))
-    _, sent = side_by_side(
-        warehouse.spark,
-        lambda: ChangeTable(warehouse, SKIPPED_RESPONSES).upsert(skipped),
-        lambda: topic.publish(candle_messages(unpack_candles(screened))),
-    )
-    log.info("Sent %d candles to %s", sent, topic.name)
+    # Publishing comes last, so that a failure never leaves candles on the topic that go uncounted.
+    ChangeTable(warehouse, SKIPPED_RESPONSES).upsert(skipped)
+    report(f"Sent {topic.publish(candle_messages(unpack_candles(screened)))} candles to {topic.name}")
     return screened
 
 

@@ -1,6 +1,5 @@
 """One start of the producer: the backfill, then the snapshot. It ends by itself, so any scheduler can call it."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,17 @@ from tickweave.sources.inputs import read_payloads
 from tickweave.sources.topics import Topic, Topics
 from tickweave.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 COUNTS = ("candles_sent", "responses_skipped", "products_listed", "products_eligible", "products_sent")
 
 
+class BackfillError(RuntimeError):
+    """The backfill failed. ``report`` counts what the rest of the run sent all the same."""
+
+    def __init__(self, report: DataFrame):
+        super().__init__("The backfill failed; the rest of the run was carried out")
+        self.report = report
+
+
 def producer_service_run(
     spark: SparkSession,
     data_dir: str,
@@ -33,22 +38,27 @@ def producer_service_run(
 ) -> DataFrame:
     """Publish the backfill and then the snapshot, and count per run what went to the two topics.
 
-    Fresh prices matter more than old ones, so a backfill that fails is logged and the snapshot still goes out.
+    Fresh prices matter more than old ones, so the snapshot goes out even if the backfill fails. The failure is
+    raised afterwards, as a :class:`BackfillError`.
     """
     topics = topics or Topics.scratch(spark)
     tally = spark.range(0).withColumns({"run_time": F.timestamp_seconds("id"), **dict.fromkeys(COUNTS, F.lit(0))})
+    failure = None
     if backfill:
         try:
             responses = read_payloads(spark, data_dir, "candle_responses", since)
             sent = _send_backfill(responses, topics.historical, warehouse or Warehouse.scratch(spark))
-        except Exception:
-            log.exception("The backfill failed; going on without it")
+        except Exception as error:
+            failure = error
         else:
             tally = tally.unionByName(sent, allowMissingColumns=True)
     if snapshot:
         sent = _send_snapshot(ProductResponses.read(spark, data_dir, since), selection, topics.market)
         tally = tally.unionByName(sent, allowMissingColumns=True)
-    return tally.groupBy("run_time").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS))
+    report = tally.groupBy("run_time").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS))
+    if failure:
+        raise BackfillError(report) from failure
+    return report
 
 
 def _send_backfill(responses: DataFrame, topic: Topic, warehouse: Warehouse) -> DataFrame:
@@ -60,8 +70,8 @@ def _send_backfill(responses: DataFrame, topic: Topic, warehouse: Warehouse) ->
 
 
 def _send_snapshot(responses: ProductResponses, selection: Selection, topic: Topic) -> DataFrame:
-    competing = materialize(candidates(responses, selection, "body"))
-    sent = publish_snapshot(pick_top(competing, selection.limit), topic)
+    competing = materialize(candidates(responses, selection))
+    sent = publish_snapshot(pick_top(competing, selection.limit), responses.listings, topic)
     listed = competing.select(
         "run_time",
         F.lit(1).alias("products_listed"),

@@ -1,19 +1,18 @@
 """The daily snapshot: each run's most traded products, published to the market topic."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.json_values import ANY_OBJECT, encode_json, object_entries, with_json
+from tickweave.operators.joins import broadcast_if_small
 from tickweave.producer.landed import ProductResponses
 from tickweave.producer.selection import DEFAULT_SELECTION, Selection, top_products
+from tickweave.progress import report
 from tickweave.session import materialize
 from tickweave.sources.topics import Topic, Topics, envelope
 
-log = logging.getLogger(__name__)
-
 
 def snapshot_messages(top: DataFrame) -> DataFrame:
     """One message per picked product: its whole listing ``body`` plus its figures, keyed by its id.
@@ -30,11 +29,12 @@ def snapshot_messages(top: DataFrame) -> DataFrame:
     )
 
 
-def publish_snapshot(top: DataFrame, topic: Topic) -> DataFrame:
-    """Publish picked products, log how many went out, and return them."""
+def publish_snapshot(top: DataFrame, listings: DataFrame, topic: Topic) -> DataFrame:
+    """Publish picked products, report how many went out, and return them. Only now are their bodies fetched."""
     top = materialize(top)
-    sent = topic.publish(snapshot_messages(top))
-    log.info("Sent %d of %d products to %s", sent, top.count(), topic.name)
+    picked = top.count()
+    whole = listings.select("listing_id", "body").join(broadcast_if_small(top, picked), "listing_id")
+    report(f"Sent {topic.publish(snapshot_messages(whole))} of {picked} products to {topic.name}")
     return top
 
 
@@ -49,6 +49,6 @@ def daily_snapshot_publish(
     """Publish each run's most traded products to the market topic; one row per message."""
     topics = topics or Topics.scratch(spark)
     shown = ("base_currency", "display_name", "status")
-    top = top_products(ProductResponses.read(spark, data_dir, since), selection, *shown, "body")
-    sent = publish_snapshot(top, topics.market)
+    responses = ProductResponses.read(spark, data_dir, since)
+    sent = publish_snapshot(top_products(responses, selection, *shown), responses.listings, topics.market)
     return sent.select("run_time", F.col("id").alias("message_key"), *shown, "volume_30d", "price", "rank")

@@ -1,6 +1,5 @@
 """Audits of the two topics: what cannot be loaded, what is dropped on the way, and what never reached the table."""
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,12 @@ from tickweave.functions.json_values import ANY_OBJECT, as_text, is_blank, objec
 from tickweave.operators.ranking import top_per_group
 from tickweave.operators.versions import keep_greatest
 from tickweave.prices.candles import CANDLE_KEY, latest_candles
+from tickweave.progress import report_rows
 from tickweave.sources.inputs import read_history, read_input, read_payloads
 from tickweave.sources.tables import ResultTable, TableSpec
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.feeds import FEEDS, SENDING_ORDER, accepted, decode_candles, rejected
 
-log = logging.getLogger(__name__)
-
 QUARANTINE = TableSpec("quarantine", schemas.REJECTED_MESSAGES, "partition_date")
 SAMPLE_ROWS = 5
 
@@ -31,14 +29,15 @@ def quarantine_samples(quarantine: DataFrame) -> DataFrame:
     return top_per_group(quarantine, ["reason"], ["topic", "msg_partition", "msg_offset"], SAMPLE_ROWS, "sample")
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def quarantine_bad_messages(
+    spark: SparkSession, data_dir: str, *, samples: bool = True, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Write the ``quarantine`` table: every message of both topics that cannot be loaded, with the reason."""
     table = ResultTable(warehouse or Warehouse.scratch(spark), QUARANTINE)
     rejects = (rejected(feed.decode(read_payloads(spark, data_dir, feed.input_table)), feed) for feed in FEEDS)
     quarantine = table.overwrite(reduce(DataFrame.unionByName, rejects))
-    if log.isEnabledFor(logging.INFO):
-        samples = quarantine_samples(quarantine).toPandas()
-        log.info("Samples of rejected messages:\n%s", samples.to_string(index=False, max_colwidth=80))
+    if samples:
+        report_rows("Samples of rejected messages", quarantine_samples(quarantine))
     return quarantine
 
 
