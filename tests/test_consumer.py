@@ -1,5 +1,6 @@
 """Decoding and loading. The messages, including the corrupted ones, are made up for the tests."""
 
+import re
 import signal
 import threading
 from functools import partialmethod
@@ -10,10 +11,13 @@ from pyspark.errors import StreamingQueryException
 from tests.support import at, candle, deliver, files_of, messages, rows_of
 from tickweave import schemas
 from tickweave.jobs.drill import FailingConsumer
-from tickweave.quality.messages import quarantine_bad_messages, quarantine_samples
-from tickweave.sources.tables import Load, Table
+from tickweave.jobs.monitoring import MonitoredConsumer
+from tickweave.quality.messages import quarantine_bad_messages, quarantine_samples, undeclared_fields_report
+from tickweave.sources.tables import ChangeTable, Load
 from tickweave.streaming.consumer import Consumer, consume, load_account
 from tickweave.streaming.feeds import HISTORICAL, MARKET, accepted, decode_candles, decode_market
+from tickweave.streaming.live_pairs import LiveProducts
+from tickweave.streaming.replay import replay_rejected
 from tickweave.streaming.runner import RunOptions
 
 
@@ -102,17 +106,56 @@ def test_a_running_consumer_picks_up_new_messages(warehouse, topics):
         query.stop()
 
 
-def test_a_stream_compacts_its_tables_from_time_to_time(warehouse, topics, monkeypatch):
-    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, max_files=1))
-    consumer = Consumer(warehouse, MARKET)
+def test_a_stream_compacts_its_change_tables_from_time_to_time(warehouse, topics, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "compact", partialmethod(ChangeTable.compact, max_files=1))
+    job = LiveProducts(warehouse)
     for offset, files in enumerate([1, 2, 1]):
         deliver(topics.market, messages({"id": "A"}, first_offset=offset))
-        assert consumer.run(topics.market, RunOptions(batches_per_compaction=3)).count() == offset + 1
-        assert len(files_of(consumer.table)) == files
+        assert rows_of(job.run(topics.market, RunOptions(batches_per_compaction=3)), "messages") == [(offset + 1,)]
+        assert len(files_of(job.table)) == files
+
+
+def test_a_repeated_nested_key_loses_no_message(spark, inputs):
+    value = b'{"id": "A", "status": {"a": 1, "a": 2}, "x": {"a": 1, "a": 2}}'
+    assert decoded(spark, decode_market, [value], "id", "status", "reason") == [("A", None, None)]
+    assert rows_of(undeclared_fields_report(spark, inputs(market_messages=messages(value))), "field") == [("x",)]
+
+
+def test_a_repeated_batch_is_reported_once(spark, warehouse, capsys):
+    consumer, product = MonitoredConsumer(warehouse, MARKET), b'{"id": "A"}'
+    first, late = [(359, product), (660, b"junk")], [(0, product), (59, product)]
+    for name, sent in (("first", first), ("first", first), ("late", late)):
+        rows = [(second, 0, at(seconds=second), None, value) for second, value in sent]
+        consumer.store(spark.createDataFrame(rows, schemas.MESSAGES), Load(name))
+    assert re.findall(r"Stored (\d+) rows in market_data", capsys.readouterr().err) == ["1", "0", "2"]
+    assert [row[1:] for row in rows_of(consumer.load_report())] == [
+        (at(), 2, 0, 2, False),
+        (at(minutes=5), 1, 0, 3, False),
+        (at(minutes=11), 0, 1, 3, True),
+    ]
+
+
+def test_repaired_candles_are_loaded_once_and_the_rest_stay(spark, warehouse, topics):
+    repairable, hopeless = [60.9, 60.9, 0.5, 10**12 + 999, f" {10**12} "], ["60.9", -0.5, 1e12, 10**11, 9999999999.5]
+    deliver(topics.historical, messages(*({"id": "A", "timestamp": time} for time in repairable + hopeless)))
+    consumer = Consumer(warehouse, HISTORICAL)
+    consumer.run(topics.historical)
+    assert rows_of(replay_rejected(warehouse), "msg_offset", "recovered") == [(n, n < 5) for n in range(10)]
+    before = files_of(consumer.table)
+    replay_rejected(warehouse)
+    assert files_of(consumer.table) == before
+
+    deliver(topics.historical, messages({"id": "A", "timestamp": 60.0}, {"timestamp": 1.5}, first_offset=10))
+    consumer.run(topics.historical)
+    replay_rejected(warehouse)
+    assert [time.timestamp() for (time,) in rows_of(consumer.result(), "timestamp")] == [0, 60, 60, 60, 1e9, 1e9]
+    left = rows_of(spark.table(warehouse.qualified("candle_quarantine")), "msg_offset", "reason")
+    assert left == [*((offset, "bad_timestamp") for offset in range(5, 10)), (11, "missing_id")]
 
 
-def test_quarantine_keeps_everything_and_samples_five_per_reason(spark, inputs, warehouse):
+def test_quarantine_keeps_everything_and_samples_five_per_reason(spark, inputs, warehouse, capsys):
     folder = inputs(market_messages=messages(*[b"junk"] * 8, {}))
     quarantine = quarantine_bad_messages(spark, folder, warehouse=warehouse)
     assert quarantine.count() == 9
+    assert capsys.readouterr().err.count("undecodable") == 5
     assert rows_of(quarantine_samples(quarantine).groupBy("reason").count()) == [("missing_id", 1), ("undecodable", 5)]

@@ -2,6 +2,7 @@
 
 from tickweave.jobs.drill import consume_restart_recovery
 from tickweave.jobs.end_to_end import end_to_end_all_outputs, end_to_end_price_indices, end_to_end_trading_activity
+from tickweave.jobs.monitoring import consumer_load_report
 from tickweave.jobs.setup import create_warehouse_tables
 from tickweave.metrics.beta import (
     benchmark_lead_lag,
@@ -57,6 +58,7 @@ from tickweave.quality.messages import (
     undeclared_fields_report,
 )
 from tickweave.quality.pairs import id_variant_report, pair_freshness_report
+from tickweave.reports.backtest import backtest_momentum_portfolios
 from tickweave.reports.dashboards import (
     chart_downsample,
     dashboard_trading_activity,
@@ -72,6 +74,7 @@ from tickweave.streaming.dedup import stream_dedup_candles
 from tickweave.streaming.live_activity import stream_trading_activity
 from tickweave.streaming.live_candles import stream_beta, stream_daily_bars, stream_price_move_alerts, stream_volatility
 from tickweave.streaming.live_pairs import stream_current_products, stream_price_index
+from tickweave.streaming.replay import replay_rejected_candles
 from tickweave.streaming.upserts import upsert_candles, upsert_market_snapshots
 
 QUERIES = {
@@ -166,5 +169,8 @@ QUERIES = {
         end_to_end_trading_activity,
         end_to_end_all_outputs,
         create_warehouse_tables,
+        consumer_load_report,
+        replay_rejected_candles,
+        backtest_momentum_portfolios,
     )
 }

@@ -14,14 +14,13 @@ from tickweave import defaults
 from tickweave.catalog import QUERIES
 from tickweave.jobs.end_to_end import end_to_end_all_outputs, end_to_end_price_indices, end_to_end_trading_activity
 from tickweave.jobs.setup import create_tables
-from tickweave.metrics.transform import MetricSettings, transform_history
+from tickweave.metrics.transform import MetricSettings, transform_all_metrics
 from tickweave.plans.requests import backfill_repair_plan, backfill_request_plan
 from tickweave.producer.backfill import backfill_candles_publish
 from tickweave.producer.selection import Selection
 from tickweave.producer.service import producer_service_run
 from tickweave.producer.snapshot import daily_snapshot_publish
 from tickweave.session import build_session
-from tickweave.sources.inputs import read_history
 from tickweave.sources.topics import Topics
 from tickweave.sources.warehouse import Warehouse
 from tickweave.streaming.bursts import SendingBursts
@@ -31,6 +30,7 @@ from tickweave.streaming.feeds import FEEDS, HISTORICAL, MARKET
 from tickweave.streaming.live_activity import LiveActivity
 from tickweave.streaming.live_candles import LiveBeta, LiveDailyBars, LivePriceAlerts, LiveVolatility
 from tickweave.streaming.live_pairs import LivePriceIndex, LiveProducts
+from tickweave.streaming.replay import replay_rejected
 from tickweave.streaming.runner import RunOptions, run_streams
 from tickweave.streaming.upserts import CandleUpsert, SnapshotUpsert
 
@@ -111,6 +111,11 @@ def run_consume(spark: SparkSession, args: Arguments) -> None:
     consume(warehouse, _topics(args), [feed for feed in FEEDS if feed in (args.feeds or FEEDS)], _run_options(args))
 
 
+def run_replay(spark: SparkSession, args: Arguments) -> None:
+    """Load the rejected candles whose time can be repaired."""
+    replay_rejected(_warehouse(spark, args))
+
+
 def run_live(spark: SparkSession, args: Arguments) -> None:
     """Keep some live tables up to date from the topics."""
     warehouse = _warehouse(spark, args)
@@ -121,8 +126,8 @@ def run_live(spark: SparkSession, args: Arguments) -> None:
 def run_transform(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the price index, volatility and beta tables."""
     warehouse = _warehouse(spark, args)
-    history = read_history(spark, args.data_dir or warehouse.folder)
-    transform_history(history, warehouse if args.write else None, _metric_settings(args))
+    folder, settings = args.data_dir or warehouse.folder, _metric_settings(args)
+    transform_all_metrics(spark, folder, settings=settings, write=args.write, preview=args.preview, warehouse=warehouse)
 
 
 def run_end_to_end(spark: SparkSession, args: Arguments) -> None:
@@ -180,11 +185,13 @@ def build_parser() -> Parser:
     sub.add_argument("--market-data", dest="feeds", action="append_const", const=MARKET, help="load snapshots")
     sub.add_argument("--historical-data", dest="feeds", action="append_const", const=HISTORICAL, help="load candles")
     sub.add_argument("--all", dest="feeds", action="store_const", const=list(FEEDS), help="load both (the default)")
+    command("replay-rejected", run_replay, _warehouse_flags)
     sub = command("live", run_live, _topic_flags, _warehouse_flags, _stream_flags)
     sub.add_argument("tables", nargs="+", choices=LIVE_TABLES, metavar="TABLE", help=", ".join(LIVE_TABLES))
 
     sub = command("transform", run_transform, _history_flags, _warehouse_flags, _metric_flags)
     sub.add_argument("--write", action=switch, default=True, help="store the tables, or only preview them")
+    sub.add_argument("--preview", action=switch, default=True, help="show five rows of each table")
 
     stages = (_input_flags, _topic_flags, _warehouse_flags, _selection_flags, _metric_flags)
     command("end-to-end", run_end_to_end, *stages).add_argument("path", choices=("candles", "snapshots", "all"))
@@ -227,6 +234,7 @@ def _history_flags(parser: Parser) -> None:
 def _warehouse_flags(parser: Parser, required: bool = True) -> None:
     parser.add_argument("--warehouse", required=required, help="the folder that holds the datasets")
     parser.add_argument("--dataset", default=defaults.DATASET, help="the dataset's name")
+    parser.add_argument("--id-buckets", type=int, default=defaults.ID_BUCKETS, help="buckets of pairs in a new dataset")
 
 
 def _topic_flags(parser: Parser) -> None:
@@ -240,7 +248,6 @@ def _topic_flags(parser: Parser) -> None:
 def _selection_flags(parser: Parser) -> None:
     parser.add_argument("--limit", type=int, default=defaults.TOP_PRODUCTS, help="products to pick per run")
     parser.add_argument("--quote-currency", default=defaults.QUOTE_CURRENCY, help="empty for all currencies")
-    parser.add_argument("--rate-limited", action="store_true", help="examine only the first 10 x LIMIT listed products")
 
 
 def _span_flags(parser: Parser) -> None:
@@ -280,7 +287,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.dataset)
+    return Warehouse(spark, args.warehouse, args.dataset, args.id_buckets)
 
 
 def _topics(args: Arguments) -> Topics:
@@ -290,7 +297,7 @@ def _topics(args: Arguments) -> Topics:
 
 
 def _selection(args: Arguments) -> Selection:
-    return Selection(args.limit, args.quote_currency, args.rate_limited)
+    return Selection(args.limit, args.quote_currency)
 
 
 def _run_options(args: Arguments) -> RunOptions:

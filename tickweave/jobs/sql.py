@@ -1,10 +1,10 @@
 """The results of the chained jobs in DuckDB's SQL."""
 
-from tickweave.functions.sql import utc_date
+from tickweave.functions.sql import bucket_start, utc_date
 from tickweave.metrics.sql import PRICE_INDEX
 from tickweave.prices.sql import latest_of
 from tickweave.producer.sql import SENT_CANDLES, ranked_products
-from tickweave.streaming.sql import CANDLE_MESSAGES
+from tickweave.streaming.sql import ALL_MESSAGES, CANDLE_MESSAGES
 
 CREATE_WAREHOUSE_TABLES = """
 SELECT table_name, partition_date, count(*) AS row_count, count(DISTINCT id) AS pair_count,
@@ -43,3 +43,14 @@ SELECT id, count(*) AS row_count, count(msg_offset) AS appended, count(DISTINCT
        count(*) FILTER (isfinite(close)) AS priced, max(timestamp) AS last_timestamp
 FROM (SELECT * FROM historical_data UNION ALL BY NAME SELECT * FROM sent) GROUP BY id
 """
+
+CONSUMER_LOAD_REPORT = f"""
+WITH {ALL_MESSAGES},
+minutes AS (
+    SELECT topic, {bucket_start("msg_time", 60)} AS minute_start, count(*) - count(reason) AS stored,
+           count(reason) AS rejected, min(msg_time) AS earliest, max(msg_time) AS latest
+    FROM messages GROUP BY ALL)
+SELECT topic, minute_start, stored, rejected, (sum(stored) OVER in_order)::BIGINT AS total_stored,
+       coalesce(earliest > lag(latest) OVER in_order + to_seconds(300), false) AS after_silence
+FROM minutes WINDOW in_order AS (PARTITION BY topic ORDER BY minute_start)
+"""

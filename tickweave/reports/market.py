@@ -1,11 +1,11 @@
 """The state of the market beyond its prices: how broad its moves are, and what it costs to trade."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.json_values import object_with, with_json, with_parsed
 from tickweave.functions.numbers import parse_number
-from tickweave.prices.daily import daily_closes, day_order, with_daily_return
+from tickweave.prices.daily import daily_closes, with_daily_return
 from tickweave.producer.landed import successful_body
 from tickweave.sources.inputs import read_history, read_payloads
 
@@ -14,12 +14,14 @@ QUOTE_SIDES = ("bid", "ask")
 
 
 def market_breadth(spark: SparkSession, data_dir: str, *, lookback: int = 30) -> DataFrame:
-    """Per day, how many pairs rose, fell, or left the range of their ``lookback`` daily closes before.
+    """Per day, how many pairs rose, fell, or left the range of their closes in the ``lookback`` days before.
 
-    An index can rise on a few large pairs alone; these counts show whether the rest of the market went along.
+    An index can rise on a few large pairs alone; these counts show whether the rest of the market went along. A pair
+    that is younger than the lookback has no range yet.
     """
-    earlier = day_order().rowsBetween(-lookback, -1)
-    has_range = F.row_number().over(day_order()) > lookback
+    days = Window.partitionBy("id").orderBy(F.unix_date("day"))
+    earlier = days.rangeBetween(-lookback, -1)
+    has_range = F.datediff("day", F.min("day").over(days)) >= lookback
     events = {
         "advancers": F.col("daily_return") > 0,
         "decliners": F.col("daily_return") < 0,

@@ -113,12 +113,13 @@ SELECT *, 100 * product(growth) OVER (ORDER BY partition_date) AS index_level FR
 MARKET_BREADTH = f"""
 WITH {DAILY},
 ranges AS (
-    SELECT *, list(close) OVER (PARTITION BY id ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS earlier
+    SELECT *, day - min(day) OVER (PARTITION BY id) AS age, list(close) OVER (
+        PARTITION BY id ORDER BY day RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING) AS earlier
     FROM closes LEFT JOIN returns USING (id, day))
 SELECT day, count(*) AS pairs, count(*) FILTER (daily_return > 0) AS advancers,
        count(*) FILTER (daily_return < 0) AS decliners,
-       count(*) FILTER (len(earlier) = 30 AND close > list_max(earlier)) AS new_highs,
-       count(*) FILTER (len(earlier) = 30 AND close < list_min(earlier)) AS new_lows
+       count(*) FILTER (age >= 30 AND close > list_max(earlier)) AS new_highs,
+       count(*) FILTER (age >= 30 AND close < list_min(earlier)) AS new_lows
 FROM ranges GROUP BY day
 """
 
@@ -131,3 +132,23 @@ SELECT product_id, count(*) AS quotes, count(*) FILTER (bid > ask) AS crossed_qu
        max(20000 * (ask - bid) / (ask + bid)) FILTER (bid <= ask) AS max_spread_bps
 FROM quotes WHERE bid > 0 AND ask > 0 GROUP BY product_id
 """
+
+BACKTEST_MOMENTUM_PORTFOLIOS = f"""
+WITH {PRICED},
+weekly AS (
+    SELECT id, date_trunc('week', {utc_date("timestamp")})::DATE AS week, arg_max(close, timestamp) AS close
+    FROM priced GROUP BY ALL),
+signals AS (
+    SELECT last.id, last.week + 7 AS week_start, last.close / old.close AS signal,
+           coalesce(held.close / last.close, 1) AS growth
+    FROM weekly last JOIN weekly old ON old.id = last.id AND old.week = last.week - 28
+    LEFT JOIN weekly held ON held.id = last.id AND held.week = last.week + 7
+    WHERE last.week < (SELECT max(week) FROM weekly)),
+sorted AS (
+    SELECT *, 1 + 5 * (row_number() OVER (PARTITION BY week_start ORDER BY signal DESC, id) - 1)
+                  // count(*) OVER (PARTITION BY week_start) AS portfolio
+    FROM signals)
+SELECT week_start, portfolio::INTEGER AS portfolio, count(*) AS members, avg(growth) AS growth,
+       100 * product(avg(growth)) OVER (PARTITION BY portfolio ORDER BY week_start) AS equity
+FROM sorted GROUP BY week_start, portfolio
+"""

@@ -161,3 +161,17 @@ SELECT id, min(msg_time) AS burst_start, max(msg_time) AS burst_end, count(*) AS
        count(DISTINCT timestamp) AS candles, min(timestamp) AS oldest_candle, max(timestamp) AS newest_candle
 FROM bursts GROUP BY id, burst
 """
+
+REPLAY_REJECTED_CANDLES = f"""
+WITH {CANDLE_MESSAGES},
+repaired AS (
+    SELECT *, to_timestamp(CASE
+        WHEN id IS NULL THEN NULL
+        WHEN {integer(".timestamp")} BETWEEN 1000000000000 AND 9999999999999 THEN {integer(".timestamp")} // 1000
+        WHEN json_type(doc, '$.timestamp') = 'DOUBLE' AND {number(".timestamp")} BETWEEN 0 AND 9999999999
+            THEN floor({number(".timestamp")}) END) AS timestamp, timestamp IS NOT NULL AS recovered
+    FROM candle_feed WHERE reason IS NOT NULL)
+SELECT msg_partition, msg_offset, recovered, CASE WHEN recovered THEN id END AS id, timestamp,
+       CASE WHEN recovered THEN {number(".close")} END AS close, {utc_date("timestamp")} AS partition_date
+FROM repaired
+"""
