@@ -6,12 +6,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tickweave.operators.joins import broadcast_if_small
+from tickweave.operators.ranking import number_rows
 from tickweave.session import materialize
 from tickweave.sources.files import stash
 
@@ -77,10 +78,15 @@ def sample_texts(rows: DataFrame, size: int) -> DataFrame:
     """
     keyed = rows.select("stratum", "text", F.xxhash64("text").alias("draw")).dropna()
     strata = materialize(keyed.groupBy("stratum").agg(F.approx_count_distinct("draw", 0.02).alias("texts")))
-    likely = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 1.2 * size + 100
+    likely = _may_be_drawn(F.col("draw"), F.col("texts"), size)
     drawn = stash(
         keyed.join(broadcast_if_small(strata, strata.count()), "stratum").where(likely).drop("texts").distinct()
     )
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
-    places = drawn.select("stratum", "draw", place.alias("place")).where(F.col("place") <= size)
-    return drawn.join(broadcast_if_small(places, drawn.count()), ["stratum", "draw"])
+    numbered = number_rows(drawn.drop("text"), ["stratum", "draw"], {"place": ["stratum"]})
+    places = materialize(numbered.where(F.col("place") <= size))
+    return drawn.join(broadcast_if_small(places, places.count()), ["stratum", "draw"])
+
+
+def _may_be_drawn(draw: Column, different: Column, size: int) -> Column:
+    """Whether a hash can be among the ``size`` smallest of about so many ``different`` ones, with room to spare."""
+    return (draw / 2.0**64 + 0.5) * different <= 1.2 * size + 100
