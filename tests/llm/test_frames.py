@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame
 from tests.support import rows_of
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import sample_texts
+from tickweave.llm.frames import sample_rows, sample_texts
 
 
 def test_a_sample_is_bounded_counts_copies_once_and_ignores_row_order(spark):
@@ -16,6 +17,11 @@ def test_a_sample_is_bounded_counts_copies_once_and_ignores_row_order(spark):
     assert rows_of(sample_texts(frame(spark, rows[::-1], schema), 50), "stratum", "place", "text") == drawn
 
 
+def test_a_sample_of_rows_is_that_of_the_smallest_hashes(spark):
+    rows = spark.range(30_000).selectExpr("greatest(id, 10000) AS id")
+    assert rows_of(sample_rows(rows, 500)) == rows_of(rows.distinct().orderBy(F.xxhash64("id")).limit(500))
+
+
 def test_a_shuffled_chain_and_a_star_are_two_components(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:], strict=False), *((999, leaf) for leaf in range(100, 400)), (7777, 7777), (999, 100)]

@@ -70,6 +70,13 @@ def join_by_key(rows: DataFrame, key: Column, results: DataFrame, how: str) -> D
     return keyed.join(results.withColumnRenamed("key", name), name, how).drop(name)
 
 
+def sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """Draw at most ``size`` different rows by their hash. Hardly more than that leave the tasks that read them."""
+    draw = F.xxhash64(*rows.columns)
+    different = rows.agg(F.approx_count_distinct(draw, 0.02)).first()[0]
+    return rows.where(_may_be_drawn(draw, F.lit(different), size)).distinct().orderBy(draw).limit(size)
+
+
 def sample_texts(rows: DataFrame, size: int) -> DataFrame:
     """Draw at most ``size`` different texts from each stratum of ``rows``, which have ``stratum`` and ``text``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.llm.forest import Forest
-from tickweave.llm.frames import each_value_with
+from tickweave.llm.frames import each_value_with, sample_rows
 from tickweave.sources.files import stash
 
 TREES = 8
@@ -90,7 +90,7 @@ def build_index(
         return None
     dimensions, rows, longest_square = commonest
     vectors = vectors.where(F.size("vector") == dimensions)
-    _, sample = _unpack(_draw(vectors, max(sample_components // dimensions, 1)))
+    _, sample = _unpack(sample_rows(vectors, max(sample_components // dimensions, 1)).toArrow())
     # Leaves of about twice the root of the number of rows balance the work of the queue and that of scoring.
     leaves = min(math.sqrt(rows) / 2, len(sample) / 8)
     forest = Forest.fit(sample, math.sqrt(longest_square), trees, max(math.ceil(math.log2(leaves)), 1))
@@ -106,7 +106,7 @@ def build_index(
 
 def leaves_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int:
     """How many leaves :data:`TRIAL_QUERIES` queries must each take to find that share of their true neighbours."""
-    trial = _draw(queries, TRIAL_QUERIES)
+    trial = sample_rows(queries, TRIAL_QUERIES).toArrow()
     if not len(trial):
         return 0
     ids, vectors = _unpack(trial)
@@ -173,10 +173,6 @@ def search_index(
     return _ranked(paired.applyInArrow(rerank, _FOUND), k)
 
 
-def _draw(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(size).toArrow()
-
-
 def _rows_per_leaf(rows: DataFrame, forest: Forest) -> np.ndarray:
     counted = rows.groupBy("leaf").count().toArrow()
     counts = np.zeros(forest.cuts.size, np.int64)

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.frames import each_value, sample_texts
+from tickweave.llm.frames import each_value, sample_rows, sample_texts
 from tickweave.llm.words import words_of
+from tickweave.session import materialize
 
 THRESHOLD = 0.7
 
@@ -105,7 +106,7 @@ def train_toxicity_on_labels(
     """
     judged = labels.select(id_column, (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     prior = judged.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    drawn = judged.where("toxic").select(id_column).distinct().orderBy(F.xxhash64(id_column)).limit(sample_size)
+    drawn = materialize(sample_rows(judged.where("toxic").select(id_column), sample_size))
     return train_toxicity(docs.join(F.broadcast(drawn), id_column, "semi"), docs, prior, text_column, sample_size)
 
 
