@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from tests.llm.support import DOCS, frame, invent_text
 from tests.support import rows_of
 from tickweave.llm.piece_lattice import best_states, product
-from tickweave.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from tickweave.llm.pieces import PieceModel, decode_pieces, encode_and_verify, encode_pieces
 
-FRAGMENTS = ["a", "aaaa", " ", " " * 9, "-", "-" * 11, "the", "ing", "internation", "é", "\n", "\0", "𓀀", "<s>", "1"]
+FRAGMENTS = ["a", "aaaa", " ", " " * 9, "-", "-" * 11, "the", "ing", "nation", "é", "\n", "\0", "𓀀", "<s>", "1"]
 
 
 @pytest.fixture(scope="module")
@@ -64,5 +64,11 @@ def test_a_very_long_text(spark, model):
     assert rows_of(encode_pieces(frame(spark, [(1, text)]), model), "piece_ids") == [(model.processor().encode(text),)]
 
 
+def test_a_text_that_the_model_cannot_give_back_is_marked(spark, model):
+    docs = frame(spark, [(1, "a b"), (2, "a▁b"), (3, ""), (4, None)], f"{DOCS}, pieces string, _digest string")
+    found = rows_of(encode_and_verify(docs, model), "doc_id", "pieces", "round_trip")
+    assert found == [(1, 2, True), (2, 2, False), (3, 0, True), (4, None, None)]
+
+
 def test_no_documents(spark, model):
     assert rows_of(encode_pieces(frame(spark, []), model)) == []

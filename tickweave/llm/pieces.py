@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from tickweave.llm.frames import each_value, each_value_with, join_by_key, row_key
+from tickweave.llm.frames import each_value, each_value_with, join_by_key, row_key, unused_name
 from tickweave.llm.piece_lattice import Lattice, best_states, product
 from tickweave.sources.files import stash
 
@@ -107,6 +107,19 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     return each_value_with(model.processor, decode, "string", unpack=lambda listed: listed.values)(ids)
 
 
+def encode_and_verify(
+    docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Replace each text by its ``piece_ids``, their number ``pieces``, and ``round_trip``: whether they decode to it.
+
+    All three are null for a null text. Only a digest of the text is carried along for the comparison.
+    """
+    digest = unused_name(docs, "_digest")
+    encoded = encode_pieces(docs.withColumn(digest, F.xxhash64(text_column)), model, id_column, text_column)
+    same = F.when(F.isnotnull("piece_ids"), F.xxhash64(decode_pieces("piece_ids", model)) == F.col(digest))
+    return encoded.withColumns({"pieces": F.array_size("piece_ids"), "round_trip": same}).drop(text_column, digest)
+
+
 def _encode(processor: SentencePieceProcessor, text: str | None) -> np.ndarray | None:
     return None if text is None else processor.encode_as_numpy(text)
 

@@ -8,7 +8,7 @@ from tickweave.llm.corpus import read_table
 from tickweave.llm.decontamination import mark_contamination
 from tickweave.llm.language import identify_languages
 from tickweave.llm.neighbours import nearest_neighbours
-from tickweave.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from tickweave.llm.pieces import PieceModel, encode_and_verify
 from tickweave.llm.sharding import assign_shards
 from tickweave.llm.simhash import near_duplicate_groups
 from tickweave.llm.token_counts import SENTENCE_END, Vocabulary, tokens_per_section
@@ -72,14 +72,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS
 
 def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids, decode them, and tell whether that gave the text back."""
-    model = PieceModel.load(model_path)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_digest"))
-    return encode_pieces(docs, model).select(
-        "doc_id",
-        "piece_ids",
-        F.array_size("piece_ids").alias("pieces"),
-        (F.xxhash64(decode_pieces("piece_ids", model)) == F.col("text_digest")).alias("round_trip"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_verify(docs, PieceModel.load(model_path))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
