@@ -4,16 +4,18 @@ Each stage takes a session, the documents that the stage before it kept, and the
 those that they keep, with the columns unchanged. Ids may be null or repeated, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickweave.llm import corpus
 from tickweave.llm.decontamination import drop_contaminated
 from tickweave.llm.language import keep_languages
-from tickweave.llm.pieces import PieceModel, encode_pieces
+from tickweave.llm.pieces import PieceModel, encode_and_verify
 from tickweave.llm.simhash import drop_near_duplicates
 from tickweave.llm.toxicity import drop_toxic
-from tickweave.sources.files import stash
+from tickweave.session import build_session
+from tickweave.sources.files import release, stash
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``piece_ids`` and their number, ``pieces``. Both are null for a null text."""
-    return encode_pieces(docs, PieceModel.load()).drop("text").withColumn("pieces", F.array_size("piece_ids"))
+    """Replace each text by its ``piece_ids``, and check that they decode to it. A null text has null ids."""
+    return encode_and_verify(docs, PieceModel.load())
 
 
 STAGES = [
@@ -54,5 +56,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus folder's documents. Each stage's result is written as Parquet and read again."""
     docs = corpus.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
+        earlier, docs = docs, stash(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids that are fit for training.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the result as Parquet")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
