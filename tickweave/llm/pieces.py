@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from tickweave.llm.frames import each_value, each_value_with, join_by_key, row_key, unused_name
+from tickweave.llm.frames import each_value, each_value_with, join_by_key, row_key
 from tickweave.llm.piece_lattice import Lattice, best_states, product
 from tickweave.sources.files import stash
 
@@ -63,12 +63,15 @@ def encode_pieces(
     text_column: str = "text",
     chunk_chars: int = CHUNK_CHARS,
     fan_in: int = FAN_IN,
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``, the encoding of each whole text. A text of one chunk has no boundary and is not shuffled.
 
-    A null text has null ids and an empty one has none. Ids may be null or repeated. Every row is kept, with all columns
-    but one named like the added one. With a model that lacks byte fallback, a run of unknown characters gives one
-    unknown id in each chunk that it touches.
+    With ``verify``, ``round_trip`` is added too: whether the pieces decode to the text.
+
+    Both are null for a null text, and an empty one has no pieces. Document ids may be null or repeated. Every row is
+    kept, with all columns but those named like the added ones. With a model that lacks byte fallback, a run of unknown
+    characters gives one unknown piece in each chunk that it touches.
     """
     if chunk_chars < 1 or fan_in < 2:
         raise ValueError("A chunk needs at least one character, and a step at least two matrices")
@@ -90,9 +93,18 @@ def encode_pieces(
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("piece_ids"))
     )
-    encode = each_value_with(model.processor, _encode, "array<int>")
-    whole = docs.where(~is_giant).drop("piece_ids").withColumn("piece_ids", encode(text_column))
-    return whole.union(join_by_key(giants, key, assembled, "inner"))
+    if verify:
+        decoded = decode_pieces("piece_ids", model)
+        assembled = assembled.withColumn("round_trip", F.xxhash64(decoded) == F.col("key.digest"))
+
+    def encode(processor: SentencePieceProcessor, text: str | None) -> tuple[np.ndarray | None, bool | None]:
+        ids = None if text is None else processor.encode_as_numpy(text)
+        # Decoding here spares each task a second Python worker, and the ids a trip to it.
+        return ids, processor.decode(ids) == text if verify and text is not None else None
+
+    encoded = each_value_with(model.processor, encode, "piece_ids array<int>, round_trip boolean")(text_column)
+    added = {name: encoded[name] for name in assembled.drop("key").columns}
+    return docs.where(~is_giant).drop(*added).withColumns(added).union(join_by_key(giants, key, assembled, "inner"))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -110,18 +122,9 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 def encode_and_verify(
     docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Replace each text by its ``piece_ids``, their number ``pieces``, and ``round_trip``: whether they decode to it.
-
-    All three are null for a null text. Only a digest of the text is carried along for the comparison.
-    """
-    digest = unused_name(docs, "_digest")
-    encoded = encode_pieces(docs.withColumn(digest, F.xxhash64(text_column)), model, id_column, text_column)
-    same = F.when(F.isnotnull("piece_ids"), F.xxhash64(decode_pieces("piece_ids", model)) == F.col(digest))
-    return encoded.withColumns({"pieces": F.array_size("piece_ids"), "round_trip": same}).drop(text_column, digest)
-
-
-def _encode(processor: SentencePieceProcessor, text: str | None) -> np.ndarray | None:
-    return None if text is None else processor.encode_as_numpy(text)
+    """Replace each text by its ``piece_ids``, ``round_trip`` and number of ``pieces``. All are null for a null text."""
+    encoded = encode_pieces(docs, model, id_column, text_column, verify=True)
+    return encoded.withColumn("pieces", F.array_size("piece_ids")).drop(text_column)
 
 
 def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
