@@ -94,8 +94,11 @@ def encode_pieces(
         .agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("piece_ids"))
     )
     if verify:
-        decoded = decode_pieces("piece_ids", model)
-        assembled = assembled.withColumn("round_trip", F.xxhash64(decoded) == F.col("key.digest"))
+        # Decoding before the join would cost the ids another shuffle, so the text's digest travels in its place.
+        joined = join_by_key(giants, key, assembled.withColumn("round_trip", F.col("key.digest")), "inner")
+        scanned = joined.withColumn("round_trip", F.xxhash64(decode_pieces("piece_ids", model)) == F.col("round_trip"))
+    else:
+        scanned = join_by_key(giants, key, assembled, "inner")
 
     def encode(processor: SentencePieceProcessor, text: str | None) -> tuple[np.ndarray | None, bool | None]:
         ids = None if text is None else processor.encode_as_numpy(text)
@@ -103,8 +106,8 @@ def encode_pieces(
         return ids, processor.decode(ids) == text if verify and text is not None else None
 
     encoded = each_value_with(model.processor, encode, "piece_ids array<int>, round_trip boolean")(text_column)
-    added = {name: encoded[name] for name in assembled.drop("key").columns}
-    return docs.where(~is_giant).drop(*added).withColumns(added).union(join_by_key(giants, key, assembled, "inner"))
+    added = {name: encoded[name] for name in (("piece_ids", "round_trip") if verify else ("piece_ids",))}
+    return docs.where(~is_giant).drop(*added).withColumns(added).union(scanned)
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
