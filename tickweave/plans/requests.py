@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweave.defaults import BACKFILL_DAYS, GRANULARITIES, REQUEST_DAYS
 from tickweave.functions.numbers import floor_divide, is_finite
-from tickweave.functions.times import DAY, HOUR, bucket_number, bucket_start, seconds_between, shifted
+from tickweave.functions.times import DAY, HOUR, bucket_number, seconds_between, shifted
 from tickweave.producer.landed import ProductResponses
 from tickweave.producer.selection import DEFAULT_SELECTION, Selection, top_products
 from tickweave.sources.files import stash
