@@ -1,12 +1,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame
 from tests.support import rows_of
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import sample_rows, sample_texts
+from tickweave.llm.frames import BATCH_BYTES, bound_batches, map_batches, sample_rows, sample_texts
+from tickweave.session import session_settings
 
 
 def test_a_sample_is_bounded_counts_copies_once_and_ignores_row_order(spark):
@@ -32,3 +34,16 @@ def test_a_shuffled_chain_and_a_star_are_two_components(spark):
 def test_uniting_in_steps_keeps_earlier_links():
     root = unite(np.arange(7), np.array([5, 3]), np.array([6, 4]))
     assert unite(root, np.array([6, 4, 2]), np.array([4, 1, 2])).tolist() == [0, 1, 2, 1, 1, 1, 1]
+
+
+def test_a_batch_ends_with_the_text_that_fills_it(spark):
+    texts = spark.range(0, 12, 1, 1).select(F.rpad(F.col("id").cast("string"), BATCH_BYTES * 2 // 5, "x"))
+    sizes = map_batches(texts, lambda batches: (pa.record_batch({"rows": [len(one)]}) for one in batches), "rows long")
+    assert rows_of(sizes) == [(3,)] * 4
+
+
+def test_a_session_keeps_its_own_bound_on_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {setting: "32m"}):
+        bound_batches(spark)
+        assert spark.conf.get(setting) == "32m"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from tickweave.llm.frames import join_by_key, row_key
+from tickweave.llm.frames import join_by_key, map_batches, row_key
 from tickweave.llm.words import words_of
 from tickweave.operators.joins import spread_join
 from tickweave.sources.files import stash
@@ -173,4 +173,4 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, seed_filter: Broadcast | No
             if found:
                 yield as_batch(batch["key"], found)
 
-    return texts.mapInArrow(run, schema)
+    return map_batches(texts, run, schema)

@@ -6,20 +6,39 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.ranking import number_rows
 from tickweave.session import materialize
 from tickweave.sources.files import stash
 
+# A batch is held several times over, outside the heap and in the worker, and neither gives that memory back soon.
+BATCH_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Results can be larger than the texts that they come from, so they leave in smaller batches than those arrive in.
 _RESULTS_AT_ONCE = 256
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """End each Arrow batch with the row that fills :data:`BATCH_BYTES`, unless the session has a bound of its own.
+
+    The setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches of bounded bytes."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def each_value(function: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to the rows of Arrow batches, decoding one row at a time."""
     return each_value_with(lambda: None, lambda _, *values: function(*values), result_type)
@@ -32,6 +51,7 @@ def each_value_with(
     unpack: Callable[[pa.Scalar], object] = lambda value: value.as_py(),
 ) -> Callable[..., Column]:
     """Like :func:`each_value`, with what ``prepare`` makes once per task as the function's first argument."""
+    bound_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

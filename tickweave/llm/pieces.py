@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from tickweave.llm.frames import each_value, each_value_with, join_by_key, row_key
+from tickweave.llm.frames import each_value, each_value_with, join_by_key, map_batches, row_key
 from tickweave.llm.piece_lattice import Lattice, best_states, product
 from tickweave.sources.files import stash
 
@@ -146,7 +146,7 @@ def _cut(giants: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:
                 keys = batch["key"].take(np.full(len(parts), row))
                 yield pa.record_batch([keys, np.arange(len(parts)), parts, *bounds], schema.names)
 
-    return giants.mapInArrow(run, schema)
+    return map_batches(giants, run, schema)
 
 
 def _scan(matrices: DataFrame, last_number: int, fan_in: int) -> DataFrame:

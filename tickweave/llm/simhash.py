@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import each_value, row_key, unused_name
+from tickweave.llm.frames import each_value, map_batches, row_key, unused_name
 from tickweave.operators.joins import spread_join
 from tickweave.sources.files import stash
 
@@ -119,7 +119,7 @@ def spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFram
             for meeting in batch["tiles"]:
                 yield pa.record_batch(link_tiles([tile.values.to_numpy() for tile in meeting], radius), ["a", "b"])
 
-    return meetings.select("tiles").mapInArrow(compare, "a long, b long")
+    return map_batches(meetings.select("tiles"), compare, "a long, b long")
 
 
 def link_tiles(tiles: list[np.ndarray], radius: int) -> list[np.ndarray]:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickweave.llm.frames import map_batches
+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies cut a text into words before merging.
@@ -187,4 +189,4 @@ def _count(rows: DataFrame, sections_of: Callable[..., np.ndarray], vocabulary:
             yield pa.record_batch([owners, *placed, *counts], schema.names)
 
     numbered = rows.toDF(*(f"input_{number}" for number in range(len(rows.columns))))
-    return numbered.mapInArrow(run, schema)
+    return map_batches(numbered, run, schema)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.frames import each_value, sample_rows, sample_texts
+from tickweave.llm.frames import each_value, map_batches, sample_rows, sample_texts
 from tickweave.llm.words import words_of
 from tickweave.session import materialize
 
@@ -163,8 +163,7 @@ def _find_cues(sample: DataFrame, prior: float, max_cues: int) -> list[str]:
     if len(texts) < 2:
         return []
     counts = (
-        apart.select("toxic", "text")
-        .mapInArrow(_count_terms, "term string, toxic long, total long")
+        map_batches(apart.select("toxic", "text"), _count_terms, "term string, toxic long, total long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     )

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickweave.llm import warc_format
-from tickweave.llm.frames import file_system
+from tickweave.llm.frames import file_system, map_batches
 from tickweave.llm.warc_format import RESPONSE, REVISIT, escaped
 from tickweave.operators.joins import spread_join
 from tickweave.sources.files import absolute, exists, make_folder, stash
@@ -96,7 +96,7 @@ def write_warc(
             segments = _write_archive(chain([first], members), folder, segment_bytes, archive_bytes)
             yield pa.RecordBatch.from_pylist(segments)
 
-    chunks.mapInArrow(write, _SEGMENTS).write.parquet(f"{folder}/{_MANIFEST}")
+    map_batches(chunks, write, _SEGMENTS).write.parquet(f"{folder}/{_MANIFEST}")
 
 
 def read_warc_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
