@@ -2,12 +2,13 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import frame
+from tests.llm.support import frame, plan_of
 from tests.support import rows_of
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import BATCH_BYTES, bound_batches, map_batches, sample_rows, sample_texts
+from tickweave.llm.frames import BATCH_BYTES, bound_batches, map_batches, sample_rows, sample_texts, split_by_keys
 from tickweave.session import session_settings
 
 
@@ -47,3 +48,18 @@ def test_a_session_keeps_its_own_bound_on_batches(spark):
     with session_settings(spark, {setting: "32m"}):
         bound_batches(spark)
         assert spark.conf.get(setting) == "32m"
+
+
+@pytest.mark.parametrize(("max_cells", "most_doubtful"), [(1000, 1200), (1, 10_000)])
+def test_a_split_loses_no_row_and_clears_no_listed_key_even_if_crowded(spark, max_cells, most_doubtful):
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS id", "'kept' AS _digest", "7 AS _CELL", "8 AS key")
+    listed = spark.range(0, 10_000, 10).selectExpr("nullif(id, 0) AS key")
+    clear, doubtful = split_by_keys(rows, F.col("id"), listed, max_cells)
+    assert rows_of(clear.union(doubtful)) == rows_of(rows)
+    assert clear.where("id IS NULL OR id % 10 = 0").isEmpty()
+    assert doubtful.count() <= most_doubtful
+
+
+def test_a_split_shuffles_only_its_filter(spark, many_partitions):
+    clear, _ = split_by_keys(spark.range(100), F.col("id"), spark.range(10).toDF("key"))
+    assert plan_of(clear).count("Exchange hashpartitioning") == plan_of(clear).count("partial_bit_or") == 1

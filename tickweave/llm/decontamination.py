@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from tickweave.llm.frames import join_by_key, map_batches, row_key
+from tickweave.llm.frames import join_by_key, map_batches, row_key, split_by_keys
 from tickweave.llm.words import words_of
 from tickweave.operators.joins import spread_join
 from tickweave.sources.files import stash
@@ -89,9 +89,11 @@ def drop_contaminated(
     text_column: str = "text",
     seeds: SpacedSeeds | None = None,
 ) -> DataFrame:
-    """The rows that :func:`mark_contamination` finds clean, with their columns unchanged."""
+    """The rows that :func:`mark_contamination` finds clean, with their columns unchanged. Few of them are shuffled."""
     overlaps = _overlaps(docs, benchmark, id_column, text_column, seeds or SpacedSeeds())
-    return join_by_key(docs, row_key(id_column, text_column), overlaps.select("key"), "anti")
+    key = row_key(id_column, text_column)
+    clean, doubtful = split_by_keys(docs, key, overlaps)
+    return clean.union(join_by_key(doubtful, key, overlaps.select("key"), "anti"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, seeds: SpacedSeeds) -> DataFrame:

@@ -1,6 +1,7 @@
 """Steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from tickweave.operators.joins import broadcast_if_small
+from tickweave.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from tickweave.operators.ranking import number_rows
 from tickweave.session import materialize
 from tickweave.sources.files import stash
@@ -90,6 +91,27 @@ def join_by_key(rows: DataFrame, key: Column, results: DataFrame, how: str) -> D
     return keyed.join(results.withColumnRenamed("key", name), name, how).drop(name)
 
 
+def split_by_keys(
+    rows: DataFrame, key: Column, listed: DataFrame, max_cells: int = BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``key`` is certainly not in the column ``key`` of ``listed``, and the rest.
+
+    A Bloom filter of at most ``max_cells`` 64-bit cells decides within the scan, so that only the rest need be shuffled
+    to an exact join. Keys that crowd it only make the rest larger. Both inputs are read twice, so store them first.
+    """
+    cells = min(listed.count() // 4 + 1, max_cells)
+    digest, cell, filled = (unused_name(rows, name) for name in ("_digest", "_cell", "_filled"))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, one: some.bitwiseOR(one), ones)
+    hashed = listed.select(F.xxhash64("key").alias(digest))
+    sieve = hashed.groupBy(F.pmod(digest, cells).alias(cell)).agg(F.bit_or(bits).alias(filled))
+    probed = rows.withColumn(digest, F.xxhash64(key))
+    probed = probed.join(F.broadcast(sieve), F.pmod(digest, cells) == F.col(cell), "left")
+    caught = F.col(filled).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(~caught).drop(digest, cell, filled), probed.where(caught).drop(digest, cell, filled)
+
+
 def sample_rows(rows: DataFrame, size: int) -> DataFrame:
     """Draw at most ``size`` different rows by their hash. Hardly more than that leave the tasks that read them."""
     draw = F.xxhash64(*rows.columns)

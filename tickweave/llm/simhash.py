@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickweave.llm.components import connected_components, unite
-from tickweave.llm.frames import each_value, map_batches, row_key, unused_name
+from tickweave.llm.frames import each_value, map_batches, row_key, split_by_keys, unused_name
 from tickweave.operators.joins import spread_join
 from tickweave.sources.files import stash
 
@@ -80,15 +80,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, with its columns unchanged: that with the smallest id, null ids last.
 
-    Of a repeated row one copy stays. All texts without a word are one group.
+    Of a repeated row one copy stays. All texts without a word are one group. Texts that certainly stay are not
+    shuffled.
     """
-    key, name = row_key(id_column, text_column), unused_name(docs, "_key")
+    key = row_key(id_column, text_column)
     keyed = docs.select(key.alias("key"), F.col(text_column).alias("text"))
     groups = near_duplicate_groups(keyed, "key", "text", shingle_words, radius)
-    keepers = groups.select(F.col("component_id").alias(name)).distinct()
-    copy = unused_name(docs, "_copy")
-    numbered = docs.withColumn(name, key).withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-    return numbered.where(F.col(copy) == 1).join(keepers, name).drop(name, copy)
+    judged = groups.groupBy("key", (F.col("key") != F.col("component_id")).alias("goes")).count()
+    surplus = stash(judged.where(F.col("goes") | (F.col("count") > 1)))
+    safe, doubtful = split_by_keys(docs, key, surplus)
+
+    name, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
+    number = F.row_number().over(Window.partitionBy(name).orderBy(name))
+    single = doubtful.withColumn(name, key).withColumn(copy, number).where(F.col(copy) == 1)
+    losers = surplus.where("goes").select(F.col("key").alias(name))
+    return safe.union(single.join(losers, name, "anti").drop(name, copy))
 
 
 def spanning_links(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
