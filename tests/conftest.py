@@ -3,7 +3,8 @@ import uuid
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import rows_of, write_inputs
+from tickweave.catalog import QUERIES
 from tickweave.operators import blocks
 from tickweave.session import build_session, session_settings
 from tickweave.sources.topics import Topics
@@ -67,3 +68,9 @@ def many_partitions(spark):
 def limit_blocks(monkeypatch):
     """Makes blocks as small as the given number of rows."""
     return lambda rows: monkeypatch.setattr(blocks, "BLOCK_ROWS", rows)
+
+
+@pytest.fixture
+def run(spark, inputs):
+    """Runs a query on the given tables, and lists the rows of its result."""
+    return lambda name, settings=None, **tables: rows_of(QUERIES[name](spark, inputs(**tables), **settings or {}))

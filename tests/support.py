@@ -5,13 +5,14 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +34,28 @@ def at(**elapsed: float) -> datetime:
     return START + timedelta(**elapsed)
 
 
+def day(number: int) -> date:
+    """The date so many days after the start of 2024."""
+    return at(days=number).date()
+
+
+def daily(pair: str, closes: dict[float, float | None]) -> list[tuple]:
+    """Stored candles of a pair, from its closes by day."""
+    return [(pair, at(days=number), close) for number, close in closes.items()]
+
+
+def snapshot(
+    pair: str, number: int, volume: float | None = 1.0, price: float | None = 1.0, status: str | None = None
+) -> tuple:
+    """The stored snapshot of a USD pair on one day."""
+    return pair, None, "USD", None, status, volume, price, None, at(days=number), day(number)
+
+
+def about(*rows: tuple) -> list[tuple]:
+    """Expected rows whose doubles may differ in their last digits."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table. Missing trailing values are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema).toNullable())

@@ -5,26 +5,7 @@ import math
 
 import pytest
 
-from tests.support import at, rows_of
-from tickweave.catalog import QUERIES
-
-
-@pytest.fixture
-def run(spark, inputs):
-    """Runs a query on the given tables, and lists the rows of its result."""
-    return lambda name, settings=None, **tables: rows_of(QUERIES[name](spark, inputs(**tables), **settings or {}))
-
-
-def day(number):
-    return at(days=number).date()
-
-
-def daily(pair, closes):
-    return [(pair, at(days=number), close) for number, close in closes.items()]
-
-
-def snapshot(pair, number, volume=1.0, price=1.0, status=None):
-    return pair, None, "USD", None, status, volume, price, None, at(days=number), day(number)
+from tests.support import at, daily, day, snapshot
 
 
 def test_breadth_looks_back_thirty_days_and_not_thirty_closes(run):
