@@ -49,7 +49,7 @@ def test_toxicity_scores(spark):
     truth = column(data_dir("sf0.1"), "labels", "toxic")
     found = rows_of(queries.toxicity_scores(spark, data_dir("sf0.1")).where("held_out"), "doc_id", "predicted")
     assert [n for n, _ in found] == [n for n in range(10_000) if zlib.crc32(str(n).encode()) % 3 == 1]
-    assert np.mean([predicted for n, predicted in found if truth.get(n) == 1]) > 0.75
+    assert np.mean([predicted for n, predicted in found if truth.get(n) == 1]) > 0.9
     assert np.mean([predicted for n, predicted in found if truth.get(n) == 0]) < 0.01
 
 

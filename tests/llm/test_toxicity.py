@@ -4,9 +4,11 @@ import pytest
 from tests.llm.support import DOCS, frame, invent_text
 from tests.support import rows_of
 from tickweave.llm.toxicity import (
+    ToxicityModel,
     drop_toxic,
     fit_non_negative_risk,
     score_toxicity,
+    terms_of,
     train_toxicity,
     train_toxicity_on_labels,
 )
@@ -35,6 +37,29 @@ def test_a_new_form_of_a_known_stem_is_toxic(model):
     assert model.probability("ZUNKABLE!") >= 0.7
 
 
+def test_a_word_that_only_starts_like_an_insult_is_clean(model):
+    assert model.probability("blorp") >= 0.7
+    assert model.probability("blossom blorange") == model.probability("")
+
+
+def test_a_term_recurs_from_twice_on_but_not_if_it_is_rare_for_the_length():
+    assert {term for term in terms_of("a zunked A zunko") if term.endswith("+")} == {"a +", "zun+", "zunk+"}
+    assert "zunk+" in terms_of("zunked zunko" + " a" * 298)
+    assert "zunk+" not in terms_of("zunked zunko" + " a" * 299)
+
+
+def test_skipping_words_by_their_opening_loses_no_cue():
+    text = f"a a of of 語語 {invent_text(1, 30)}"
+    for term in terms_of(text):
+        assert ToxicityModel(0.0, {term: 1.0}).cues_in(text) == {term}
+
+
+def test_a_cue_that_is_never_seen_alone_counts_alone():
+    is_toxic, toxic = np.arange(440) < 40, np.arange(80)
+    bias, weights = fit_non_negative_risk(toxic.repeat(2), np.tile([0, 1], 80), is_toxic, 2, prior=0.11)
+    assert 1 / (1 + np.exp(-bias - weights.min())) >= 0.7
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
     long = invent_text("long", 200_000)
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} blorp"), (None, "blorp"), (None, "blorp")]

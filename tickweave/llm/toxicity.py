@@ -7,13 +7,14 @@ which no true loss can be. Non-negative risk (Kiryo and others, 2017) holds it a
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickweave.llm.frames import each_value, map_batches, sample_rows, sample_texts
@@ -25,36 +26,61 @@ THRESHOLD = 0.7
 # The beginnings of a word that stand for its other forms.
 STEM_LENGTHS = range(3, 9)
 
+# A long text has most stems somewhere by chance. One recurs if it comes at least twice, and once in so many words.
+RECURRENCE_WORDS = 150
+
 # A cue is a term whose surplus among toxic texts has this log-likelihood ratio, and that multiplies the odds so much.
 MIN_EVIDENCE = 6.0
 MIN_ODDS_RATIO = 4.0
 
 _STEPS = 600
 _STEP_SIZE = 0.1
-_SPARSITY = 0.02
+_WEIGHT_DECAY = 0.005
+_DROPOUT = 0.1
+
+# Among so many terms some become cues by chance. A weight's extra price at the least evidence, and what halves it.
+_DOUBT = 0.2
+_HALVING_EVIDENCE = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model of which terms a text has. One insult counts as much in a long text as in a short one."""
+    """A logistic model of which terms a text has, however long it is, and of which of them recur."""
 
     bias: float
     weights: dict[str, float]
 
+    @cached_property
+    def _openings(self) -> frozenset[str]:
+        return frozenset(term[: STEM_LENGTHS[0]].rstrip(" +") for term in self.weights)
+
+    def cues_in(self, text: str | None) -> set[str]:
+        """The terms of a whole text that have a weight, and so explain its score."""
+        return self.weights.keys() & terms_of(text, self._openings)
+
     def probability(self, text: str | None) -> float:
         """How likely a whole text is to be toxic."""
-        evidence = math.fsum(self.weights[term] for term in self.weights.keys() & terms_of(text))
-        return float(_sigmoid(self.bias + evidence))
+        return float(_sigmoid(self.bias + math.fsum(self.weights[cue] for cue in self.cues_in(text))))
 
     def score(self, text: Column | str) -> Column:
         """:meth:`probability` as a column."""
         return each_value(self.probability, "double")(text)
 
 
-def terms_of(text: str | None) -> set[str]:
-    """A text's words, each followed by a space, and their beginnings."""
-    words = {f"{word} " for word in set(words_of(text))}
-    return words.union([word[:length] for length in STEM_LENGTHS for word in words])
+def terms_of(text: str | None, openings: Container[str] | None = None) -> set[str]:
+    """A text's words, each followed by a space, and their beginnings. Those that recur come again, followed by ``+``.
+
+    Given ``openings``, the terms of words whose shortest beginning is not among them are left out, which saves time.
+    """
+    words, counts, shortest = words_of(text), {}, STEM_LENGTHS[0]
+    for word, count in Counter(words).items():
+        if openings is None or word[:shortest] in openings:
+            counts[f"{word} "] = count
+            for length in range(shortest, min(len(word), STEM_LENGTHS[-1]) + 1):
+                stem = word[:length]
+                counts[stem] = counts.get(stem, 0) + count
+    often = max(len(words) / RECURRENCE_WORDS, 2)
+    return {*counts, *(f"{term}+" for term, count in counts.items() if count >= often)}
 
 
 def train_toxicity(
@@ -82,8 +108,8 @@ def train_toxicity(
     cues = _find_cues(sample, prior, max_cues)
     if not cues:
         return ToxicityModel(math.log(prior / (1 - prior)), {})
-    numbers = {cue: number for number, cue in enumerate(cues)}
-    cues_of = each_value(lambda text: sorted(numbers[cue] for cue in numbers.keys() & terms_of(text)), "array<int>")
+    numbers, untrained = {cue: number for number, cue in enumerate(cues)}, ToxicityModel(0.0, dict.fromkeys(cues, 0.0))
+    cues_of = each_value(lambda text: sorted(numbers[cue] for cue in untrained.cues_in(text)), "array<int>")
     examples = sample.select("toxic", "place", cues_of("text").alias("cues")).toArrow()
     examples = examples.sort_by([("toxic", "ascending"), ("place", "ascending")])
     present = examples["cues"].combine_chunks()
@@ -92,7 +118,8 @@ def train_toxicity(
     # Too low a prior forces toxic texts to be called clean, while too high a one only lifts the lowest scores. So it is
     # taken a standard error higher.
     cautious = prior + prior * (1 - prior) / math.sqrt(is_toxic.sum() + 1)
-    bias, weights = fit_non_negative_risk(rows, columns, is_toxic, len(cues), cautious)
+    doubts = _DOUBT * 0.5 ** ((np.array([*cues.values()]) - MIN_EVIDENCE) / _HALVING_EVIDENCE)
+    bias, weights = fit_non_negative_risk(rows, columns, is_toxic, len(cues), cautious, doubts)
     return ToxicityModel(bias, {cue: weight for cue, weight in zip(cues, weights.tolist(), strict=True) if weight})
 
 
@@ -130,23 +157,30 @@ def drop_toxic(
 
 
 def fit_non_negative_risk(
-    rows: np.ndarray, columns: np.ndarray, is_toxic: np.ndarray, width: int, prior: float
+    rows: np.ndarray,
+    columns: np.ndarray,
+    is_toxic: np.ndarray,
+    width: int,
+    prior: float,
+    doubts: np.ndarray | float = 0.0,
 ) -> tuple[float, np.ndarray]:
     """Minimise the non-negative risk of the sigmoid loss with Adam, and return the bias and the weights.
 
-    Example ``rows[i]`` has the cue ``columns[i]``. Weights are never negative and each pays a price by its size, so
-    that a few cues that many texts share win over many that only describe one text.
+    Example ``rows[i]`` has the cue ``columns[i]``. Weights are never negative, and pay a price by their square and by
+    their size times their cue's ``doubts``. Insults come in company, so each step hides some of an example's cues:
+    otherwise one that is never seen alone would not learn to count alone.
     """
     toxic_share = is_toxic * prior / is_toxic.sum()
     clean_share = ~is_toxic / (~is_toxic).sum() - toxic_share
-    price = np.append(np.full(width, _SPARSITY * prior / is_toxic.sum()), 0.0)
     fitted = np.append(np.zeros(width), math.log(prior / (1 - prior)))
-    momentum, variance = np.zeros(width + 1), np.zeros(width + 1)
+    momentum, variance, random = np.zeros(width + 1), np.zeros(width + 1), np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(fitted[-1] + np.bincount(rows, fitted[columns], len(is_toxic)))
+        shown = random.random(len(rows), np.float32) >= _DROPOUT
+        scores = _sigmoid(fitted[-1] + np.bincount(rows, fitted[columns] * shown, len(is_toxic)))
         shares = clean_share - toxic_share if clean_share @ scores >= 0 else -clean_share
         slopes = shares * scores * (1 - scores)
-        gradient = np.append(np.bincount(columns, slopes[rows], width), slopes.sum()) + price
+        prices = (doubts + _WEIGHT_DECAY * fitted[:-1]) * toxic_share.max()
+        gradient = np.append(np.bincount(columns, slopes[rows] * shown, width) + prices, slopes.sum())
         momentum = 0.9 * momentum + 0.1 * gradient
         variance = 0.99 * variance + 0.01 * gradient**2
         fitted -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-12)
@@ -154,14 +188,14 @@ def fit_non_negative_risk(
     return float(fitted[-1]), fitted[:-1]
 
 
-def _find_cues(sample: DataFrame, prior: float, max_cues: int) -> list[str]:
-    """The terms that are far more common in the toxic texts than in the others, by falling evidence."""
+def _find_cues(sample: DataFrame, prior: float, max_cues: int) -> dict[str, float]:
+    """The terms that are far more common in the toxic texts than in the others, with the evidence for each."""
     confirmed = sample.where("toxic")
     # The draws are bounded by the sample size.
     apart = confirmed.unionByName(sample.join(F.broadcast(confirmed.select("draw")), "draw", "anti"))
     texts = dict(apart.groupBy("toxic").count().collect())
     if len(texts) < 2:
-        return []
+        return {}
     counts = (
         map_batches(apart.select("toxic", "text"), _count_terms, "term string, toxic long, total long")
         .groupBy("term")
@@ -176,7 +210,19 @@ def _find_cues(sample: DataFrame, prior: float, max_cues: int) -> list[str]:
     toxic_rate = toxic / texts[True]
     clean_rate = (other / texts[False] - prior * toxic_rate) / (1 - prior)
     telling = counts.where((toxic_rate >= MIN_ODDS_RATIO * clean_rate) & (evidence >= MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_cues).collect()]
+    ranked = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), F.desc("term"))
+    return _longest_forms(ranked.limit(max_cues).collect())
+
+
+def _longest_forms(counted: list[Row]) -> dict[str, float]:
+    """Drop each stem that is in just the same texts as a longer term, so that it cannot accuse other words later."""
+    covered = {
+        (term[:length] + ("+" if term.endswith("+") else ""), toxic, total)
+        for term, toxic, total, _ in counted
+        for length in STEM_LENGTHS
+        if length < len(term.removesuffix("+"))
+    }
+    return {term: evidence for term, toxic, total, evidence in counted if (term, toxic, total) not in covered}
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
