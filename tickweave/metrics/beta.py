@@ -25,12 +25,16 @@ BETA_METRICS = "beta_metrics"
 OWN, MARKET = "daily_return", "btc_return"
 
 
+def with_beta(candles: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
+    """Keep the candles whose return the benchmark matches, and add both returns and beta over ``window`` more."""
+    returns = with_benchmark_return(candles, benchmark)
+    return over_trailing_rows(returns, {f"beta_{window}d": Trailing(Moments.beta, (OWN, MARKET), window)})
+
+
 def beta_table(candles: DataFrame, window: int = BETA_WINDOW, benchmark: str = BENCHMARK) -> DataFrame:
     """The rows of the ``beta_metrics`` table: beta over a return and the ``window`` matched returns before it."""
-    name = f"beta_{window}d"
-    returns = with_benchmark_return(candles, benchmark)
-    measured = over_trailing_rows(returns, {name: Trailing(Moments.beta, (OWN, MARKET), window)})
-    return measured.select("id", "timestamp", "close", OWN, MARKET, name, "partition_date")
+    measured = with_beta(candles, window, benchmark)
+    return measured.select("id", "timestamp", "close", OWN, MARKET, f"beta_{window}d", "partition_date")
 
 
 def beta_metrics(
@@ -56,7 +60,8 @@ def rolling_benchmark_correlation(
         "crypto_stddev": Trailing(Moments.deviation, (OWN,), window),
         "btc_stddev": Trailing(Moments.deviation, (MARKET,), window),
     }
-    return over_trailing_rows(_matched_returns(read_history(spark, data_dir), benchmark), figures).drop(OWN, MARKET)
+    returns = _matched_returns(read_history(spark, data_dir), benchmark)
+    return over_trailing_rows(returns, figures).drop(BLOCK, OWN, MARKET)
 
 
 def beta_calendar_windows(

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.defaults import BENCHMARK, BETA_WINDOW, VOLATILITY_WINDOW
-from tickweave.metrics.beta import BETA_METRICS, MARKET, OWN, beta_table
+from tickweave.metrics.beta import BETA_METRICS, MARKET, OWN, with_beta
 from tickweave.metrics.price_index import PRICE_INDICES, with_price_index
 from tickweave.metrics.volatility import VOLATILITY_FIGURES, VOLATILITY_METRICS, windowed_names, with_volatility
-from tickweave.operators.blocks import in_blocks
+from tickweave.operators.blocks import BLOCK, in_blocks
 from tickweave.prices.candles import CANDLE_KEY, candle_series
 from tickweave.progress import report_rows
-from tickweave.session import cached, table_settings
+from tickweave.session import cached, session_settings, table_settings
 from tickweave.sources.files import stash
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 5
 
+# Lets a join by block and time leave rows where they are when they are placed by block alone.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 @dataclass(frozen=True)
 class MetricSettings:
@@ -34,12 +37,16 @@ DEFAULT_METRICS = MetricSettings()
 
 def all_metrics(history: DataFrame, settings: MetricSettings = DEFAULT_METRICS) -> DataFrame:
     """Every candle with all its figures, as a scratch table. Only those that are ``in_beta`` have returns and beta."""
-    figures = _figures(settings)
-    # Cached by block of time, the candles are already where all the windows need them.
-    with table_settings(history.sparkSession), cached(in_blocks(candle_series(history, "partition_date"))) as candles:
+    spark, figures = history.sparkSession, _figures(settings)
+    # Cached by block of time, the candles are already where all the windows and the last join need them.
+    with (
+        table_settings(spark),
+        session_settings(spark, _JOIN_IN_PLACE),
+        cached(in_blocks(candle_series(history, "partition_date"))) as candles,
+    ):
         priced = with_volatility(with_price_index(candles), settings.volatility_window)
-        betas = beta_table(candles, settings.beta_window, settings.benchmark).drop("close", "partition_date")
-        joined = priced.join(betas.withColumn("in_beta", F.lit(True)), list(CANDLE_KEY), "left")
+        betas = with_beta(candles.drop("partition_date"), settings.beta_window, settings.benchmark).drop("close")
+        joined = priced.join(in_blocks(betas).withColumn("in_beta", F.lit(True)), ["id", BLOCK, "timestamp"], "left")
         columns = (*figures[PRICE_INDICES], *figures[VOLATILITY_METRICS], "in_beta", *figures[BETA_METRICS])
         return stash(joined.fillna({"in_beta": False}).select(*CANDLE_KEY, "close", *columns, "partition_date"))
 

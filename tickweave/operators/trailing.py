@@ -39,9 +39,8 @@ class Trailing(NamedTuple):
 
 
 def over_trailing_rows(rows: DataFrame, figures: Mapping[str, Trailing]) -> DataFrame:
-    """Add figures whose spans count rows."""
-    names = rows.drop(BLOCK).columns
-    return _measure(with_guests(rows, before=_longest(figures)), names, figures, by_time=False)
+    """Add figures whose spans count rows. Rows that come with their block column keep it."""
+    return _measure(with_guests(rows, before=_longest(figures)), rows.columns, figures, by_time=False)
 
 
 def over_trailing_days(
