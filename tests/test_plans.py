@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, data_dir, rows_of, run_sql
 from tickweave.catalog import QUERIES
+from tickweave.defaults import GRANULARITIES
+from tickweave.metrics import transform
 from tickweave.metrics.beta import beta_table
 from tickweave.metrics.price_index import price_index_table
 from tickweave.metrics.sql import BETA_METRICS, TRANSFORM_ALL_METRICS
@@ -15,7 +17,9 @@ from tickweave.operators import blocks, joins
 from tickweave.operators.series import asof_join
 from tickweave.plans.requests import plan_repairs
 from tickweave.prices.candles import candle_series, latest_candles
+from tickweave.prices.resample import resample
 from tickweave.reports.dashboards import last_year_indices
+from tickweave.reports.listings import status_versions
 from tickweave.session import session_settings
 from tickweave.sources.inputs import read_history, read_input
 from tickweave.streaming.feeds import accepted, decode_candles
@@ -51,6 +55,14 @@ def test_beta_reads_the_history_once_for_all_its_steps(candles):
     assert "BroadcastHashJoin" in plan
 
 
+def test_cached_candles_are_not_shuffled_again_to_meet_their_betas(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(transform, "stash", final_plan)
+    plan = transform.all_metrics(read_history(spark, data_dir("sf0.001")))
+    above_the_cache = plan.partition("InMemoryRelation")[0]
+    assert re.search(r"SortMergeJoin \[id#\d+, _block#\w+, timestamp#\d+\].*LeftOuter", above_the_cache)
+    assert "Exchange" not in above_the_cache
+
+
 def test_a_long_benchmark_is_not_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     betas = beta_table(latest_candles(read_history(spark, awkward_dir), "partition_date"))
@@ -93,6 +105,23 @@ def test_a_dense_hour_is_joined_as_of_in_several_tasks(spark, many_partitions, l
     assert tasks.value_counts(normalize=True).max() < 1 / 3
 
 
+def test_a_dense_hour_of_status_changes_is_spread_over_the_tasks(spark, many_partitions, limit_blocks):
+    limit_blocks(100)
+    dense = spark.range(3000).selectExpr(
+        "'A' AS id", "timestamp_seconds(id) AS ingestion_timestamp", "string(id % 2) AS status", "'A' AS display_name"
+    )
+    tasks = status_versions(dense).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert len(tasks) == 3000
+    assert tasks.value_counts(normalize=True).max() < 1 / 3
+
+
+def test_a_dense_day_is_reduced_to_its_finest_buckets_before_it_is_brought_together(spark):
+    dense = spark.range(3000).selectExpr("'A' AS id", "timestamp_millis(id) AS timestamp", "id AS close")
+    resampled = resample(dense, *GRANULARITIES)
+    assert "partial_max_by" in final_plan(resampled).rpartition("Exchange")[2]
+    assert rows_of(resampled, "close", "candles") == [(2999, 3000)] * len(GRANULARITIES)
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark):
     decoded = decode_candles(read_input(spark, data_dir("sf0.001"), "candle_messages"))
     assert final_plan(accepted(decoded).where(F.col("close") > 0)).count("from_json(StructField") == 1
