@@ -10,10 +10,8 @@ from tickweave.prices.candles import dedup_candles, latest_candles
 from tickweave.prices.cross_rates import convert
 
 
-def test_cross_rates_agree_with_a_search_by_levels(spark):
-    dice, names = random.Random(8), ["USD", *(f"C{number}" for number in range(60))]
-    steps = [(at(days=n % 3), f"P{n}", *dice.choices(names, k=2), dice.choice([0.5, 2.0, 4.0])) for n in range(330)]
-    found, level = {}, {(at(days=run), "USD"): (0, None, 1.0) for run in range(3)}
+def search_by_levels(steps):
+    found, level = {}, {(run, "USD"): (0, None, 1.0) for run, *_ in steps}
     while level:
         found |= level
         level = {
@@ -21,11 +19,44 @@ def test_cross_rates_agree_with_a_search_by_levels(spark):
             for run, product, base, quote, price in sorted(steps, reverse=True)
             if (run, quote) in level and (run, base) not in found
         }
+    return found
+
+
+def test_cross_rates_agree_with_a_search_by_levels(spark):
+    dice, names = random.Random(8), ["USD", *(f"C{number}" for number in range(60))]
+    steps = [(at(days=n % 3), f"P{n}", *dice.choices(names, k=2), dice.choice([0.5, 2.0, 4.0])) for n in range(330)]
+    found = search_by_levels(steps)
     products = spark.createDataFrame(steps, ["run_time", "id", "currency", "quote_currency", "price"])
     assert 60 < len(found) < 170
     assert rows_of(convert(products)) == sorted((*key, *route) for key, route in found.items() if route[0])
 
 
+@pytest.mark.parametrize(
+    ("pairs", "expected"),
+    [("Z-C Z-Y Y-C A-Z", (3, "A-Z", 8.0)), ("B-C D-B A-D", (4, "A-D", 16.0))],
+    ids=["shorter", "tied"],
+)
+def test_the_best_route_wins_even_if_another_arrives_first(spark, pairs, expected):
+    ids = f"C-USD C-EUR EUR-USD A-P P-Q Q-R R-USD {pairs}".split()
+    steps = [(at(), pair, *pair.split("-"), 2.0) for pair in ids]
+    products = spark.createDataFrame(steps, ["run_time", "id", "currency", "quote_currency", "price"])
+    assert rows_of(convert(products).where("currency = 'A'"), "hops", "via_id", "rate") == [expected]
+
+
+def test_deep_branching_quotes_agree_with_a_search_by_levels(spark):
+    dice, names = random.Random(3), ["USD", *(f"C{number}" for number in range(24))]
+    steps = [
+        (at(days=run), f"{base}-{quote}", base, quote, dice.choice([0.5, 2.0, 4.0]))
+        for run in range(200)
+        for place, base in enumerate(names)
+        for quote in dice.sample(names[max(place - 4, 0) : place + 2], dice.randint(1, 2))
+    ]
+    found = search_by_levels(steps)
+    products = spark.createDataFrame(steps, ["run_time", "id", "currency", "quote_currency", "price"])
+    assert max(hops for hops, *_ in found.values()) > 8
+    assert rows_of(convert(products)) == sorted((*key, *route) for key, route in found.items() if route[0])
+
+
 def test_a_chain_of_quotes_is_followed_however_long_it_is(spark):
     names = ["USD", *(f"C{number}" for number in range(1, 2001))]
     steps = [(at(), f"{base}-{quote}", base, quote, 1.001) for quote, base in zip(names, names[1:], strict=False)]

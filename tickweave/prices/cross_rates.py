@@ -55,11 +55,15 @@ def _extended(routes: DataFrame, target: str, horizon: int) -> DataFrame:
         "hops": F.try_add("hops", F.coalesce("next.hops", F.lit(0))),
         "rate": F.col("rate") * F.coalesce("next.rate", F.lit(1.0)),
     }
-    arrived = F.col("quote_currency") == target
-    at_best = F.struct((F.col("hops") + F.when(arrived, 0).otherwise(horizon).cast("long")).alias("hops"), "via_id")
+    arrived, hops = F.col("quote_currency") == target, F.col("hops").cast("long")
+    # A route that does not arrive now had an unsettled end, so the horizon counts from there. Its new end may be
+    # settled, and as little as one hop from the target.
+    fewest = F.when(arrived, hops).otherwise(F.greatest("by_horizon", hops + 1))
+    at_best = F.struct(fewest.alias("hops"), "via_id")
     to_beat = F.min(F.when(arrived, at_best)).over(Window.partitionBy("run_time", "currency"))
     return (
         spread_join(ended, onward, "end", "via_id", "left")
+        .withColumn("by_horizon", hops + horizon)
         .withColumns(longer)
         .where(F.col("hops").isNotNull())
         .withColumn("can_win", F.coalesce(at_best <= to_beat, F.lit(True)))
