@@ -50,7 +50,43 @@ def test_short_items_must_appear_whole(spark):
     nine, five = invent_words(9, 9), invent_text(5, 5)
     docs = [(1, f"x {' '.join(nine)} y"), (2, replaced(nine, [8])), (3, " ".join(nine[1:])), (4, f"{five} {five}")]
     marked = mark_contamination(frame(spark, docs), frame(spark, [(1, " ".join(nine)), (2, five)], ITEMS))
-    assert rows_of(marked.where("contaminated"), *FINDINGS) == [(1, 1, 0, 1, 10)]
+    assert rows_of(marked.where("contaminated"), *FINDINGS) == [(1, 1, 0, 1, 10), (2, 1, 1, 0, 9), (4, 2, 0, 0, 10)]
+
+
+def test_items_of_every_length_are_found_and_from_seven_words_on_one_may_be_replaced(spark):
+    items = {length: [f"w{length}x{place}" for place in range(length)] for length in range(1, 13)}
+    cases = [(size, places) for size in items for count in range(3) for places in combinations(range(size), count)]
+    docs = frame(spark, [(n, replaced(items[size], places)) for n, (size, places) in enumerate(cases)])
+    benchmark = frame(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    leaks = {n: (n, size, len(p), 0, size) for n, (size, p) in enumerate(cases) if len(p) <= (1 if size >= 7 else 0)}
+    assert rows_of(mark_contamination(docs, benchmark).where("contaminated"), *FINDINGS) == list(leaks.values())
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(n,) for n in range(len(cases)) if n not in leaks]
+
+
+@pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(12, 3, ("111",))])
+def test_short_and_long_items_together_agree_with_sliding_them_over_every_text(spark, seeds):
+    dice = random.Random(5)
+    items = [dice.choices("abcd", k=length) for length in range(16, 4, -1) for _ in range(2)]
+    texts = [dice.choices("abcd", k=dice.randint(0, 30)) for _ in range(150)]
+    for text in texts:
+        at = dice.randint(0, len(text))
+        text[at:at] = [word if dice.random() < 0.8 else "other" for word in dice.choice(items)]
+    expected = []
+    for n, text in enumerate(texts):
+        windows = [
+            (sum(a != b for a, b in zip(text[at : at + size], item[start:], strict=False)), number, at, size)
+            for number, item in enumerate(items)
+            for size in [min(len(item), seeds.window)]
+            for at in range(len(text) - size + 1)
+            for start in range(len(item) - size + 1)
+        ]
+        if close := [window for window in windows if window[0] <= window[3] * seeds.substitutions // seeds.window]:
+            first, end = min(at for *_, at, _ in close), max(at + size for *_, at, size in close)
+            expected.append((n, min(close)[1], min(close)[0], first, end))
+    docs, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    marked = mark_contamination(frame(spark, docs), frame(spark, benchmark, ITEMS), seeds=seeds)
+    assert 40 < len(expected) < 140
+    assert rows_of(marked.where("contaminated"), *FINDINGS) == expected
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text(spark):

@@ -36,7 +36,8 @@ _NO_WORD = 0
 class SpacedSeeds:
     """An overlap is ``window`` words in a row that agree in all but at most ``substitutions`` places.
 
-    Masks that could miss such an overlap are refused.
+    Masks that could miss such an overlap are refused. An item shorter than the window is compared whole, with masks of
+    its own, and may differ in the same share of its words, rounded down.
     """
 
     window: int = 13
@@ -54,10 +55,20 @@ class SpacedSeeds:
         """How many words before a seed an overlap that holds it can start."""
         return self.window - min(map(len, self.masks))
 
-    def kernels(self) -> list[np.ndarray]:
-        """For each mask, an odd multiplier for every word that counts and zero for the others."""
-        factors = np.random.default_rng(0).integers(2**64, size=(len(self.masks), self.window), dtype=np.uint64) | 1
-        return [factors[n, : len(mask)] * np.array([*mask], np.uint64) for n, mask in enumerate(self.masks)]
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that miss no overlap of ``length`` words, from one word up to the window."""
+        if length == self.window:
+            return self.masks
+        # With two more groups of words than may be replaced, some two groups are left unchanged.
+        groups = length * self.substitutions // self.window + 2
+        pairs = combinations(range(groups), 2)
+        return tuple("".join("1" if place % groups in pair else "0" for place in range(length)) for pair in pairs)
+
+    def kernels(self, length: int) -> list[np.ndarray]:
+        """For each mask for ``length`` words, an odd multiplier for every word that counts and zero for the others."""
+        masks, dice = self.masks_for(length), np.random.default_rng(self.window - length)
+        factors = dice.integers(2**64, size=(len(masks), self.window), dtype=np.uint64) | 1
+        return [factors[n, : len(mask)] * np.array([*mask], np.uint64) for n, mask in enumerate(masks)]
 
 
 def mark_contamination(
@@ -72,10 +83,10 @@ def mark_contamination(
     Overlaps lie from ``first_word`` up to ``end_word``, counted from 0. ``substitutions`` is the fewest that one has,
     and ``item_id`` the smallest id among the items matched that well. All four are null for a clean text.
 
-    Case and punctuation are ignored. An item shorter than the window must appear whole and unchanged, and one shorter
-    than every mask is too like ordinary language to count. Null and empty texts match nothing, on either side, and an
-    empty benchmark leaves all clean. Every row is kept, repeated or not, with all columns but those named like the
-    five added ones.
+    Case and punctuation are ignored. An item shorter than the window must appear whole: by default with at most one
+    word replaced if it has 7 to 12, and unchanged if it has fewer. Even an item of one word marks every text that holds
+    it. Texts without a word match nothing, on either side, and an empty benchmark leaves all clean. Every row is kept,
+    repeated or not, with all columns but those named like the five added ones.
     """
     overlaps = _overlaps(docs, benchmark, id_column, text_column, seeds or SpacedSeeds())
     marked = join_by_key(docs, row_key(id_column, text_column), overlaps, "left")
@@ -106,7 +117,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str, text_column
         .toDF("seed", "bits", "passage", "length", "item_id")
     )
     keyed = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    hits = stash(_seed_rows(keyed, seeds, _seed_filter(passages)).drop("bits", "words"))
+    lengths = [length for (length,) in passages.select("length").distinct().collect()]
+    hits = stash(_seed_rows(keyed, seeds, lengths, _seed_filter(passages)).drop("bits", "words"))
 
     def cost(ours, theirs):
         return F.when((ours == _NO_WORD) | (theirs == _NO_WORD), seeds.window).otherwise((ours != theirs).cast("int"))
@@ -118,7 +130,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str, text_column
         .withColumn("costs", F.zip_with("context", "passage", cost))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.reach))))
         .withColumn("substitutions", F.aggregate(costs, F.lit(0), lambda total, one: total + one))
-        .where(F.col("substitutions") <= F.when(F.col("length") == seeds.window, seeds.substitutions).otherwise(0))
+        .where(F.col("substitutions") * seeds.window <= F.col("length") * seeds.substitutions)
         .groupBy("key")
         .agg(
             F.min(F.struct("substitutions", "item_id"))["item_id"].alias("item_id"),
@@ -138,14 +150,21 @@ def _seed_filter(passages: DataFrame) -> Broadcast:
     return passages.sparkSession.sparkContext.broadcast(cells)
 
 
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, seed_filter: Broadcast | None = None) -> DataFrame:
-    """A row for each seed of each ``text`` that passes the filter, with the hashes of the words around it."""
-    kernels, width = seeds.kernels(), seeds.reach + seeds.window
+def _seed_rows(
+    texts: DataFrame, seeds: SpacedSeeds, lengths: list[int] | None = None, seed_filter: Broadcast | None = None
+) -> DataFrame:
+    """A row for each seed of each ``text`` that passes the filter, with the hashes of the words around it.
+
+    The seeds are for overlaps of the given ``lengths``, or else for the text's own length up to the window.
+    """
+    kernels = {length: seeds.kernels(length) for length in range(1, seeds.window + 1)}
+    width = seeds.reach + seeds.window
     schema = StructType([texts.schema["key"], *StructType.fromDDL(_SEEDS)])
 
     def seeds_of(text: str | None) -> Iterator[tuple[np.ndarray, ...]]:
         words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words_of(text))), np.uint64) | 1
-        for kernel in (kernel for kernel in kernels if len(kernel) <= len(words)):
+        sought = [min(len(words), seeds.window)] if lengths is None else lengths
+        for kernel in (kernel for length in sought if 0 < length <= len(words) for kernel in kernels[length]):
             # The lowest bit of a sum of odd numbers tells nothing.
             hashes = (np.correlate(words, kernel) >> 1).view(np.int64)
             bits = 1 << (hashes >> 57) | 1 << (hashes >> 51 & 63) | 1 << (hashes >> 45 & 63) | 1 << (hashes >> 39 & 63)
