@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import kruskal
 from tests.support import assert_same_rows, at, rows_of
 from tickweave.functions.times import DAY, MICROS
+from tickweave.operators import smoothing
 from tickweave.operators.blocks import BLOCK
 from tickweave.operators.graphs import spanning_forest
 from tickweave.operators.joins import salted_join, spread_join
@@ -105,6 +106,20 @@ def test_exponential_averages_run_across_blocks(series, weight):
             assert found_level == pytest.approx(level, rel=1e-12)
 
 
+@pytest.mark.parametrize("block_rows", [150, 200])
+def test_smoothing_holds_no_more_than_a_block_and_a_batch(spark, monkeypatch, block_rows):
+    # Every level tells how many values were smoothed together with it.
+    monkeypatch.setattr(smoothing, "_smooth_runs", lambda values, *_: np.full(len(values), float(len(values))))
+    rows = spark.range(30_000).selectExpr(
+        "'A' AS id", "timestamp_seconds(id) AS timestamp", "1d AS x", f"id div {block_rows} AS {BLOCK}"
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        blocks = with_exponential_averages(pack_blocks(rows, "x"), "x", {"level": 0.5})
+        held = blocks.select(F.explode("level")).toArrow()[0].to_numpy()
+    assert len(held) == 30_000
+    assert held.max() <= block_rows + 100
+
+
 def test_reach_counts_rows_and_not_weeks(spark):
     sizes = [(0, 9, False), (5, 1, False), (30, 2, False), (31, 0, True), (40, 3, False), (41, 1, False)]
     weeks = spark.createDataFrame(sizes, "week int, rows bigint, touched boolean").withColumn("id", F.lit("A"))

@@ -8,10 +8,11 @@ from tickweave.functions.times import DAY, shifted, utc_week
 from tickweave.metrics.price_index import rebased, with_price_index
 from tickweave.metrics.volatility import with_volatility
 from tickweave.operators.blocks import with_sized_block
+from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
-from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, first_candle, latest_candles
-from tickweave.session import materialize
+from tickweave.prices.candles import CANDLE_KEY, DELIVERY_ORDER, dealt_candles, first_candle, latest_candles
+from tickweave.session import cached_in_place, materialize
 from tickweave.sources.files import release, stash
 from tickweave.sources.inputs import read_history
 from tickweave.sources.tables import ID_BUCKET, KeyedTable, TableSpec
@@ -47,26 +48,46 @@ def refresh_metrics(warehouse: Warehouse, load: DataFrame, load_name: str) -> Da
     table, summaries = KeyedTable(warehouse, CANDLE_METRICS), KeyedTable(warehouse, WEEK_SUMMARIES)
     table.recover()
     summaries.recover()
-    arrived = stash(latest_candles(load).withColumn("week", utc_week("timestamp")))
-    weeks = arrived.groupBy("id", "week").agg(F.count("*").alias("rows"), first_candle().alias("opening"))
     if summaries.is_empty():
-        metrics = with_volatility(with_price_index(with_sized_block(arrived, arrived)))
-        table.replace_partitions(metrics.withColumn("first_load", F.lit(load_name)))
+        weeks = _build(table, load, load_name)
     else:
-        scope = materialize(_weeks_to_recompute(summaries.read_pairs(weeks), weeks))
-        table.upsert(affected_metrics(table.read(table.partitions_of(scope)), arrived, scope, load_name))
+        weeks = _repair(table, summaries, load, load_name)
     # Written last, the summaries make a load that was broken off reach as far when it is repeated.
     summaries.merge(weeks, _combine_weeks)
-    release(arrived)
+    release(weeks)
     return table.read()
 
 
+def _build(table: KeyedTable, load: DataFrame, load_name: str) -> DataFrame:
+    """Write the metrics of the first load, and return the summaries of its weeks."""
+    with cached_in_place(*dealt_candles(load.where(F.col("id").isNotNull()))) as candles:
+        arrived = candles.withColumn("week", utc_week("timestamp"))
+        metrics = with_volatility(with_price_index(arrived))
+        table.replace_partitions(metrics.withColumn("first_load", F.lit(load_name)))
+        return _summarise_weeks(arrived)
+
+
+def _repair(table: KeyedTable, summaries: KeyedTable, load: DataFrame, load_name: str) -> DataFrame:
+    """Upsert the metrics that a later load affects, and return the summaries of its weeks."""
+    arrived = stash(latest_candles(load).withColumn("week", utc_week("timestamp")))
+    weeks = _summarise_weeks(arrived)
+    scope = materialize(_weeks_to_recompute(summaries.read_pairs(weeks), weeks))
+    table.upsert(affected_metrics(table.read(table.partitions_of(scope)), arrived, scope, load_name))
+    release(arrived)
+    return weeks
+
+
+def _summarise_weeks(arrived: DataFrame) -> DataFrame:
+    return stash(arrived.groupBy("id", "week").agg(F.count("*").alias("rows"), first_candle().alias("opening")))
+
+
 def affected_metrics(stored: DataFrame, arrived: DataFrame, scope: DataFrame, load_name: str) -> DataFrame:
     """The rows that a load changes: those with a new close in their frame, and all of a pair whose base moved."""
     stored = stored.select(*CANDLE_KEY, *DELIVERY_ORDER, "week", "first_load", F.lit(True).alias("stored"))
     versions = stored.unionByName(arrived.withColumn("stored", F.lit(False)), allowMissingColumns=True)
+    versions = versions.join(broadcast_if_small(scope, scope.count()), ["id", "week"])
     candles = keep_greatest(
-        versions.join(scope, ["id", "week"]),
+        versions,
         [*CANDLE_KEY, "week"],
         [*DELIVERY_ORDER, "stored", "base", "base_moved"],
         first_load=F.coalesce(F.max("first_load"), F.lit(load_name)),

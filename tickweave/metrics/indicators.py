@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.operators.smoothing import pack_blocks, smoothed, with_exponential_averages
+from tickweave.operators.smoothing import pack_blocks, with_exponential_averages, with_smoothed
 from tickweave.prices.candles import priced_series
 from tickweave.prices.daily import daily_closes, day_order
 from tickweave.sources.inputs import read_history
@@ -58,14 +58,15 @@ def relative_strength_index(spark: SparkSession, data_dir: str, *, period: int =
         .agg(F.sort_array(F.collect_list(moves)).alias("moves"))
         .where(F.size("moves") >= period)
     )
-    averages = {"day": F.slice("moves.day", period, F.size("moves"))}
+    runs, averages = {"day": F.slice("moves.day", period, F.size("moves"))}, {}
     for side in ("gain", "loss"):
         values = F.col("moves")[side]
         seed = F.aggregate(F.slice(values, 1, period), F.lit(0.0), lambda total, value: total + value) / period
-        later = smoothed(F.slice(values, period + 1, F.size("moves")), seed, 1 / period)
-        averages[f"avg_{side}"] = F.array_prepend(later, seed)
+        runs[side] = F.array_prepend(F.slice(values, period + 1, F.size("moves")), seed)
+        runs[f"avg_{side}"] = seed
+        averages[f"avg_{side}"] = (side, 1 / period)
     return (
-        series.withColumns(averages)
-        .select("id", F.inline(F.arrays_zip(*averages)))
+        with_smoothed(series.withColumns(runs).drop("moves"), averages)
+        .select("id", F.inline(F.arrays_zip("day", *averages)))
         .withColumn("rsi", F.try_divide("avg_gain", F.col("avg_gain") + F.col("avg_loss")) * 100)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickweave.defaults import BENCHMARK
 from tickweave.functions.numbers import relative_change
 from tickweave.functions.times import seconds_between
-from tickweave.operators.joins import broadcast_if_small
+from tickweave.operators.joins import broadcast_if_small, fits_broadcast
 from tickweave.operators.series import over_series
 from tickweave.prices.candles import candle_series
 from tickweave.session import materialize
@@ -32,7 +32,18 @@ def with_benchmark_return(candles: DataFrame, benchmark: str = BENCHMARK) -> Dat
     own = with_return(candles, "daily_return").drop("prev_close", "prev_timestamp")
     market_candles = materialize(candles.where(F.col("id") == benchmark))
     market = with_return(market_candles, "btc_return").select("timestamp", "btc_return")
-    return own.join(broadcast_if_small(market, market_candles.count()), "timestamp")
+    if fits_broadcast(market_candles.count()):
+        return own.join(F.broadcast(market), "timestamp")
+    # The benchmark's own rows need no lookup, so of a dense one only the times that other pairs share are sent round.
+    is_benchmark = F.col("id") == benchmark
+    shared_times = candles.where(~is_benchmark).select("timestamp").distinct()
+    shared = materialize(market.join(shared_times, "timestamp", "left_semi").withColumn("_matched", F.lit(True)))
+    return (
+        own.join(broadcast_if_small(shared, shared.count()), "timestamp", "left")
+        .where(is_benchmark | F.col("_matched"))
+        .withColumn("btc_return", F.when(is_benchmark, F.col("daily_return")).otherwise(F.col("btc_return")))
+        .drop("_matched")
+    )
 
 
 def simple_returns(spark: SparkSession, data_dir: str) -> DataFrame:

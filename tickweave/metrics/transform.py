@@ -10,9 +10,9 @@ from tickweave.metrics.beta import BETA_METRICS, MARKET, OWN, with_beta
 from tickweave.metrics.price_index import PRICE_INDICES, with_price_index
 from tickweave.metrics.volatility import VOLATILITY_FIGURES, VOLATILITY_METRICS, windowed_names, with_volatility
 from tickweave.operators.blocks import BLOCK, in_blocks
-from tickweave.prices.candles import CANDLE_KEY, candle_series
+from tickweave.prices.candles import CANDLE_KEY, dealt_candles
 from tickweave.progress import report_rows
-from tickweave.session import cached, session_settings, table_settings
+from tickweave.session import cached_in_place, session_settings, table_settings
 from tickweave.sources.files import stash
 from tickweave.sources.inputs import read_history
 from tickweave.sources.warehouse import Warehouse
@@ -38,11 +38,12 @@ DEFAULT_METRICS = MetricSettings()
 def all_metrics(history: DataFrame, settings: MetricSettings = DEFAULT_METRICS) -> DataFrame:
     """Every candle with all its figures, as a scratch table. Only those that are ``in_beta`` have returns and beta."""
     spark, figures = history.sparkSession, _figures(settings)
+    dealt, tasks = dealt_candles(history.where(F.col("id").isNotNull()), "partition_date")
     # Cached by block of time, the candles are already where all the windows and the last join need them.
     with (
         table_settings(spark),
         session_settings(spark, _JOIN_IN_PLACE),
-        cached(in_blocks(candle_series(history, "partition_date"))) as candles,
+        cached_in_place(dealt.drop("ingestion_timestamp"), tasks) as candles,
     ):
         priced = with_volatility(with_price_index(candles), settings.volatility_window)
         betas = with_beta(candles.drop("partition_date"), settings.beta_window, settings.benchmark).drop("close")

@@ -9,28 +9,47 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tickweave.operators.blocks import BLOCK, block_order
 
 _PLACE = "_place"
 
+BlockFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
-def map_blocks(
-    blocked: DataFrame, function: Callable[[pa.Table, np.ndarray], pa.Table], schema: StructType | str
-) -> DataFrame:
+
+def map_blocks(blocked: DataFrame, function: BlockFunction, schema: StructType | str) -> DataFrame:
     """Apply ``function`` to rows that have the column :data:`tickweave.operators.blocks.BLOCK`.
 
     Each call receives some whole blocks end to end, each in time order, and every row's place in its block, from 0.
     """
+    # Only the window binds adaptive execution to keep a block together; an earlier repartition does not.
+    numbered = blocked.withColumn(_PLACE, F.row_number().over(block_order()) - 1)
+    return _map_numbered(numbered.sortWithinPartitions("id", BLOCK, "timestamp"), function, schema)
+
+
+def map_packed(packed: DataFrame, function: BlockFunction, schema: StructType | str) -> DataFrame:
+    """:func:`map_blocks` for blocks that are each packed into one row, as arrays of equal length.
+
+    The arrays reach Python as one row per element. Spark counts a batch in rows, so packed it could hold a whole task.
+    """
+    arrays = array_columns(packed)
+    others = [name for name in packed.columns if name not in arrays]
+    numbered = packed.select(*others, F.posexplode(F.arrays_zip(*arrays)).alias(_PLACE, "_element"))
+    return _map_numbered(numbered.select(*others, _PLACE, "_element.*"), function, schema)
+
+
+def array_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold arrays."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
 
+
+def _map_numbered(numbered: DataFrame, function: BlockFunction, schema: StructType | str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _whole_blocks(batches):
             yield from function(blocks, blocks[_PLACE].to_numpy()).to_batches()
 
-    # Only the window binds adaptive execution to keep a block together; an earlier repartition does not.
-    numbered = blocked.withColumn(_PLACE, F.row_number().over(block_order()) - 1)
-    return numbered.sortWithinPartitions("id", BLOCK, "timestamp").mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema)
 
 
 def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -38,7 +57,7 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     unfinished = []
     for batch in batches:
         last_start = len(batch) - 1 - batch[_PLACE][-1].as_py()
-        if last_start > 0:
+        if last_start > 0 or (last_start == 0 and unfinished):
             yield pa.Table.from_batches([*unfinished, batch[:last_start]])
             unfinished = [batch[last_start:]]
         else:

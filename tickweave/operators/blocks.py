@@ -4,6 +4,9 @@
 30 days of one pair, which is at most 43,200 one-minute candles, or a shorter stretch where a series is denser still.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,14 +19,20 @@ BLOCK = "_block"
 BLOCK_SECONDS = 30 * DAY
 BLOCK_ROWS = 250_000
 
+# So many rows of whole blocks are sorted by one task in some tens of megabytes.
+TASK_ROWS = 500_000
+
 
 def with_block(rows: DataFrame, seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Add :data:`BLOCK` by the calendar, unless the rows have it already."""
     if BLOCK in rows.columns:
         return rows
+    return rows.where(F.col("id").isNotNull()).withColumn(BLOCK, _calendar_block(seconds))
+
+
+def _calendar_block(seconds: int = BLOCK_SECONDS) -> Column:
     # Nullable join keys make Spark add filters to one branch of a plan, which then cannot share its shuffles.
-    start = F.coalesce(bucket_number("timestamp", seconds) * (seconds * MICROS), F.lit(0))
-    return rows.where(F.col("id").isNotNull()).withColumn(BLOCK, start)
+    return F.coalesce(bucket_number("timestamp", seconds) * (seconds * MICROS), F.lit(0))
 
 
 def crowded_blocks(deliveries: DataFrame) -> DataFrame | None:
@@ -69,6 +78,25 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     return with_block(rows).repartition("id", BLOCK)
 
 
+def deal_blocks(deliveries: DataFrame, drop_copies: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """Deal deliveries by block to tasks of about :data:`TASK_ROWS` rows. Return them and the number of tasks.
+
+    Adaptive execution would size the tasks by compressed bytes, which say little about the memory that candles take.
+    Only the blocks that are too large as delivered take another shuffle first, to ``drop_copies``, and are then cut.
+    """
+    key, blocked = ["id", BLOCK], deliveries.withColumn(BLOCK, _calendar_block())
+    sizes = materialize(blocked.groupBy(*key).count())
+    is_large = F.col("count") > BLOCK_ROWS
+    rows, large_blocks = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_large)).first()
+    if large_blocks:
+        large = broadcast_if_small(sizes.where(is_large), large_blocks)
+        in_large = blocked.join(large, key, "left_semi").drop(BLOCK)
+        blocked = blocked.join(large, key, "left_anti").unionByName(with_sized_block(drop_copies(in_large), in_large))
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(rows / TASK_ROWS / cores), 1)
+    return blocked.repartition(tasks, *key), tasks
+
+
 def block_order() -> WindowSpec:
     """The rows of one block of one pair, in time order."""
     return Window.partitionBy("id", BLOCK).orderBy("timestamp")

@@ -15,9 +15,14 @@ SMALLEST_SHARE = 128
 BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(count: int) -> bool:
+    """True when so many narrow rows can be copied to every executor."""
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark a narrow join side of at most ``count`` rows for a broadcast if that many fit, and for a shuffle if not."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(count) else rows.hint("merge")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

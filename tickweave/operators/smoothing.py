@@ -5,16 +5,15 @@ block of values can be summarised by three numbers. Chaining the summaries gives
 and all blocks are then smoothed side by side.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.operators.batches import map_blocks
+from tickweave.operators.batches import array_columns, map_blocks, map_packed
 from tickweave.operators.blocks import BLOCK, with_block
 from tickweave.session import materialize
 
@@ -23,27 +22,41 @@ def pack_blocks(rows: DataFrame, value: str) -> DataFrame:
     """One row per pair and block of time, with ``timestamp`` and ``value`` as arrays in time order."""
 
     def pack(blocks: pa.Table, places: np.ndarray) -> pa.Table:
-        borders = np.append(np.flatnonzero(places == 0), len(blocks))
-        packed = blocks.select(["id", BLOCK]).filter(places == 0)
-        for name in ("timestamp", value):
-            packed = packed.append_column(name, pa.ListArray.from_arrays(borders, blocks[name].combine_chunks()))
-        return packed
+        return _packed(blocks.select(["id", BLOCK, "timestamp", value]), places, ["timestamp", value])
 
     schema = f"id string, {BLOCK} bigint, timestamp array<timestamp>, {value} array<double>"
     return map_blocks(with_block(rows).select("id", BLOCK, "timestamp", value), pack, schema)
 
 
-def smoothed(values: Column, start: Column, weight: float) -> Column:
-    """The levels reached by moving from ``start`` by ``weight`` of the way towards each of an array's values."""
+def _packed(blocks: pa.Table, places: np.ndarray, arrays: Collection[str]) -> pa.Table:
+    """One row per block, with all its values of the columns in ``arrays`` and its first of the others."""
+    borders = np.append(np.flatnonzero(places == 0), len(blocks))
+    columns = [
+        pa.ListArray.from_arrays(borders, column.combine_chunks()) if name in arrays else column.take(borders[:-1])
+        for name, column in zip(blocks.column_names, blocks.columns, strict=True)
+    ]
+    return pa.table(columns, blocks.column_names)
 
-    @F.pandas_udf("array<double>")
-    def smooth(arrays: pd.Series, starts: pd.Series) -> pd.Series:
-        sizes = np.array([1 + len(array) for array in arrays])
-        heads = np.cumsum(sizes) - sizes
-        runs = np.insert(np.concatenate(arrays.to_list()), heads - np.arange(len(heads)), starts)
-        return pd.Series([run[1:] for run in np.split(_smooth_runs(runs, heads, weight), heads[1:])], dtype=object)
 
-    return smooth(values, start)
+def with_smoothed(runs: DataFrame, levels: Mapping[str, tuple[str, float]]) -> DataFrame:
+    """For each ``name: (values, weight)``, replace the starting level in the column ``name`` by an array of levels.
+
+    They are reached by moving ``weight`` of the way towards each element of ``values`` in turn. All arrays of a row
+    have the same length, of at least one.
+    """
+    columns, arrays = runs.columns, [*array_columns(runs), *levels]
+
+    def smooth(blocks: pa.Table, places: np.ndarray) -> pa.Table:
+        firsts = np.flatnonzero(places == 0)
+        heads = firsts + np.arange(len(firsts))
+        smoothed = {name: blocks[name] for name in columns}
+        for name, (values, weight) in levels.items():
+            headed = np.insert(blocks[values].to_numpy(), firsts, blocks[name].to_numpy()[firsts])
+            smoothed[name] = pa.array(np.delete(_smooth_runs(headed, heads, weight), heads), from_pandas=True)
+        return _packed(pa.table(smoothed), places, arrays)
+
+    types = {**dict(runs.dtypes), **dict.fromkeys(levels, "array<double>")}
+    return map_packed(runs, smooth, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
 
 
 def _smooth_runs(values: np.ndarray, heads: np.ndarray, weight: float) -> np.ndarray:
@@ -67,9 +80,8 @@ def with_exponential_averages(blocks: DataFrame, value: str, weights: Mapping[st
         "id", BLOCK, *(_block_summary(values, weight).alias(name) for name, weight in weights.items())
     )
     starts = reduce(_chain_summaries, weights, summaries)
-    return blocks.join(starts, ["id", BLOCK]).withColumns(
-        {name: smoothed(values, F.col(name), weight) for name, weight in weights.items()}
-    )
+    levels = {name: (value, weight) for name, weight in weights.items()}
+    return with_smoothed(blocks.join(starts, ["id", BLOCK]), levels)
 
 
 def _block_summary(values: Column, weight: float) -> Column:

@@ -2,35 +2,61 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.defaults import GRANULARITIES
 from tickweave.functions.numbers import floor_divide
 from tickweave.functions.times import DAY, HOUR, MICROS, bucket_number, bucket_start
+from tickweave.operators.blocks import BLOCK
 from tickweave.operators.series import over_series
-from tickweave.prices.candles import latest_candles, priced_series
+from tickweave.prices.candles import dealt_candles, priced_series
 from tickweave.sources.inputs import read_history
 
 
-def resample(candles: DataFrame, *granularities: str) -> DataFrame:
-    """The last close and the number of candles in every bucket of each named granularity."""
-    buckets = [
-        F.struct(F.lit(name).alias("granularity"), bucket_start("start", GRANULARITIES[name]).alias("bucket_start"))
-        for name in granularities
-    ]
+def resample(candles: DataFrame, *granularities: str, tasks: int | None = None) -> DataFrame:
+    """The last close and the number of candles in every bucket of each named granularity.
+
+    The pairs' days are shared among so many ``tasks``, or else among as many as Spark chooses.
+    """
     # However dense a pair is, its day has few of the finest buckets. All others are then made in one shuffle by day.
     finest = math.gcd(*(GRANULARITIES[name] for name in granularities))
-    return (
+    # Candles that lie in blocks are reduced where they are. A bucket that two blocks share is put together later.
+    place = [name for name in ("id", BLOCK) if name in candles.columns]
+    parts = (
         candles.where(F.col("close").isNotNull())
-        .groupBy("id", bucket_start("timestamp", finest).alias("start"))
-        .agg(F.max_by("close", "timestamp").alias("close"), F.count("*").alias("candles"))
-        .withColumn("day", bucket_number("start", DAY))
-        .repartition("id", "day")
-        .select("*", F.inline(F.array(*buckets)))
-        .groupBy("id", "day", "granularity", "bucket_start")
-        .agg(F.max_by("close", "start").alias("close"), F.sum("candles").alias("candles"))
-        .drop("day")
+        .groupBy(*place, bucket_number("timestamp", finest))
+        .agg(
+            F.max("timestamp").alias("time"), F.max_by("close", "timestamp").alias("close"), F.count("*").alias("rows")
+        )
+        .select("id", bucket_number("time", DAY).alias("day"), "time", "close", "rows")
+    )
+    days = parts.repartition(tasks, "id", "day") if tasks else parts
+    in_day = Window.partitionBy("id", "day").orderBy("time")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = {"previous": F.lag("time").over(in_day), "next": F.lead("time").over(in_day)}
+    return (
+        days.withColumns({**neighbours, "seen": F.sum("rows").over(so_far)})
+        .withColumn("buckets", F.array(*(_bucket_so_far(name, so_far) for name in granularities)))
+        .select("id", "close", F.inline("buckets"))
+        .where("complete")
+        .select("id", "granularity", "bucket_start", "close", "candles")
+    )
+
+
+def _bucket_so_far(granularity: str, so_far: WindowSpec) -> Column:
+    """A row's bucket, counted up to that row. Unlike grouping, this keeps no table of all buckets in memory."""
+    seconds = GRANULARITIES[granularity]
+    opens, completes = (
+        F.coalesce(bucket_number(neighbour, seconds) != bucket_number("time", seconds), F.lit(True))
+        for neighbour in ("previous", "next")
+    )
+    before_bucket = F.max(F.when(opens, F.col("seen") - F.col("rows"))).over(so_far)
+    return F.struct(
+        F.lit(granularity).alias("granularity"),
+        bucket_start("time", seconds).alias("bucket_start"),
+        (F.col("seen") - before_bucket).alias("candles"),
+        completes.alias("complete"),
     )
 
 
@@ -57,7 +83,8 @@ def fill_grid(candles: DataFrame, step_seconds: int = HOUR, max_age_seconds: int
 
 def resample_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's closes at each candle length that the exchange offers, from one minute to one day."""
-    return resample(latest_candles(read_history(spark, data_dir)), *GRANULARITIES)
+    candles, tasks = dealt_candles(read_history(spark, data_dir))
+    return resample(candles, *GRANULARITIES, tasks=tasks)
 
 
 def fill_hourly_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -33,6 +33,9 @@ MAX_FILES = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows with this column already lie together by partition, so they are written without a shuffle.
+_IN_PLACE = "_in_place"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -157,12 +160,11 @@ class Table:
     def _arranged(self, rows: DataFrame, written: Observation | None) -> DataFrame:
         """The rows as their writers need them. ``written`` learns how many ``rows`` and which ``partitions``."""
         levels, order = self._levels, self.spec.cluster_by or self.spec.key
-        dealt = (
-            self._bucketed(rows)
-            .withColumn("_writer", F.pmod(F.xxhash64(*levels, *order), F.lit(self.spec.writers)))
-            .hint("rebalance", *levels, "_writer")
-            .select(*(name for name in StructType.fromDDL(self._columns).names if name not in levels), *levels)
-        )
+        dealt = self._bucketed(rows)
+        if _IN_PLACE not in rows.columns:
+            writer = F.pmod(F.xxhash64(*levels, *order), F.lit(self.spec.writers))
+            dealt = dealt.withColumn("_writer", writer).hint("rebalance", *levels, "_writer")
+        dealt = dealt.select(*(name for name in StructType.fromDDL(self._columns).names if name not in levels), *levels)
         if written:
             partitions = F.collect_set(self._partition_name())
             dealt = dealt.observe(written, F.count("*").alias("rows"), partitions.alias("partitions"))
@@ -258,14 +260,31 @@ class KeyedTable(Table):
         self.recover()
         key, changes = list(self.spec.key), stash(self._bucketed(self._conform(rows)))
         touched = self.partitions_of(changes)
-        replacing = self.partitions_of(self.stored(touched).join(changes, key, "left_semi"))
+        place = list(dict.fromkeys([*self._levels, *key]))
+        replaced = stash(self.stored(touched).join(changes, key, "left_semi").select(*place))
+        replacing = self.partitions_of(replaced)
         is_replacing = self._partition_name().isin(replacing)
         if replacing:
-            kept = self.stored(replacing).join(changes, key, "left_anti")
-            self._rewrite(kept.unionByName(changes.where(is_replacing)))
+            self._rewrite(_exchanged(self.stored(replacing), replaced, changes.where(is_replacing)))
         if len(touched) > len(replacing):
             self._insert(changes.where(~is_replacing), overwrite=False)
-        release(changes)
+        release(changes, replaced)
+
+
+def _exchanged(stored: DataFrame, replaced: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``changes`` and the ``stored`` rows other than those ``replaced``, which are named by partition and key.
+
+    One shuffle in that order both brings a key's rows together and lays all rows out for their writers.
+    """
+    place = replaced.columns
+    return (
+        stored.unionByName(replaced.withColumn("_replaced", F.lit(True)), allowMissingColumns=True)
+        .unionByName(changes.withColumn("_replaced", F.lit(False)))
+        .repartitionByRange(*place)
+        .withColumn("_replaced", F.coalesce("_replaced", F.bool_or("_replaced").over(Window.partitionBy(*place))))
+        .where(~F.col("_replaced").eqNullSafe(True))
+        .select(*stored.columns, F.lit(True).alias(_IN_PLACE))
+    )
 
 
 class ChangeTable(Table):
