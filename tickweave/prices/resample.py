@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweave.defaults import GRANULARITIES
 from tickweave.functions.numbers import floor_divide
-from tickweave.functions.times import DAY, HOUR, MICROS, bucket_number, bucket_start
+from tickweave.functions.times import DAY, HOUR, MICROS, bucket_number
 from tickweave.operators.blocks import BLOCK
 from tickweave.operators.series import over_series
 from tickweave.prices.candles import dealt_candles, priced_series
@@ -25,41 +25,41 @@ def resample(candles: DataFrame, *granularities: str, tasks: int | None = None)
     place = [name for name in ("id", BLOCK) if name in candles.columns]
     parts = (
         candles.where(F.col("close").isNotNull())
-        .groupBy(*place, bucket_number("timestamp", finest))
+        .groupBy(*place, (bucket_number("timestamp", finest) * finest).alias("start"))
         .agg(
             F.max("timestamp").alias("time"), F.max_by("close", "timestamp").alias("close"), F.count("*").alias("rows")
         )
-        .select("id", bucket_number("time", DAY).alias("day"), "time", "close", "rows")
+        .select("id", bucket_number("time", DAY).alias("day"), "start", "time", "close", "rows")
     )
     days = parts.repartition(tasks, "id", "day") if tasks else parts
+    # A bucket is read off its last row. Unlike grouping, this keeps no table of all buckets in memory.
     in_day = Window.partitionBy("id", "day").orderBy("time")
     so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbours = {"previous": F.lag("time").over(in_day), "next": F.lead("time").over(in_day)}
+    neighbours = {"previous": F.lag("start").over(in_day), "next": F.lead("start").over(in_day)}
+    start = _aligned_start(F.col("seconds"))
     return (
         days.withColumns({**neighbours, "seen": F.sum("rows").over(so_far)})
-        .withColumn("buckets", F.array(*(_bucket_so_far(name, so_far) for name in granularities)))
-        .select("id", "close", F.inline("buckets"))
-        .where("complete")
+        .withColumn("buckets", F.array(*(_bucket(name, so_far) for name in granularities)))
+        .select("id", "start", "next", "close", "seen", F.inline("buckets"))
+        .where(F.col("next").isNull() | (F.col("next") >= start + F.col("seconds")))
+        .withColumns({"bucket_start": F.timestamp_seconds(start), "candles": F.col("seen") - F.col("earlier")})
         .select("id", "granularity", "bucket_start", "close", "candles")
     )
 
 
-def _bucket_so_far(granularity: str, so_far: WindowSpec) -> Column:
-    """A row's bucket, counted up to that row. Unlike grouping, this keeps no table of all buckets in memory."""
-    seconds = GRANULARITIES[granularity]
-    opens, completes = (
-        F.coalesce(bucket_number(neighbour, seconds) != bucket_number("time", seconds), F.lit(True))
-        for neighbour in ("previous", "next")
-    )
-    before_bucket = F.max(F.when(opens, F.col("seen") - F.col("rows"))).over(so_far)
+def _bucket(granularity: str, so_far: WindowSpec) -> Column:
+    """The name and length of a row's bucket, and how many candles of the day are ``earlier`` than that bucket."""
+    seconds = F.lit(GRANULARITIES[granularity])
+    earlier = F.when(F.col("previous") < _aligned_start(seconds), F.col("seen") - F.col("rows")).otherwise(0)
     return F.struct(
-        F.lit(granularity).alias("granularity"),
-        bucket_start("time", seconds).alias("bucket_start"),
-        (F.col("seen") - before_bucket).alias("candles"),
-        completes.alias("complete"),
+        F.lit(granularity).alias("granularity"), seconds.alias("seconds"), F.max(earlier).over(so_far).alias("earlier")
     )
 
 
+def _aligned_start(seconds: Column) -> Column:
+    return F.col("start") - F.pmod("start", seconds)
+
+
 def fill_grid(candles: DataFrame, step_seconds: int = HOUR, max_age_seconds: int = DAY) -> DataFrame:
     """Carry each close forward onto a regular grid until the next candle, but for less than ``max_age_seconds``."""
     step = step_seconds * MICROS
