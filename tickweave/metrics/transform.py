@@ -45,7 +45,7 @@ def all_metrics(history: DataFrame, settings: MetricSettings = DEFAULT_METRICS)
         session_settings(spark, _JOIN_IN_PLACE),
         cached_in_place(dealt.drop("ingestion_timestamp"), tasks) as candles,
     ):
-        priced = with_volatility(with_price_index(candles), settings.volatility_window)
+        priced = with_price_index(with_volatility(candles, settings.volatility_window))
         betas = with_beta(candles.drop("partition_date"), settings.beta_window, settings.benchmark).drop("close")
         joined = priced.join(in_blocks(betas).withColumn("in_beta", F.lit(True)), ["id", BLOCK, "timestamp"], "left")
         columns = (*figures[PRICE_INDICES], *figures[VOLATILITY_METRICS], "in_beta", *figures[BETA_METRICS])

@@ -90,8 +90,9 @@ def deal_blocks(deliveries: DataFrame, drop_copies: Callable[[DataFrame], DataFr
     rows, large_blocks = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_large)).first()
     if large_blocks:
         large = broadcast_if_small(sizes.where(is_large), large_blocks)
-        in_large = blocked.join(large, key, "left_semi").drop(BLOCK)
-        blocked = blocked.join(large, key, "left_anti").unionByName(with_sized_block(drop_copies(in_large), in_large))
+        # Finding the cuts takes two more passes, which need not go over all the other blocks.
+        in_large = materialize(drop_copies(blocked.join(large, key, "left_semi").drop(BLOCK)))
+        blocked = blocked.join(large, key, "left_anti").unionByName(with_sized_block(in_large, in_large))
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     tasks = cores * max(math.ceil(rows / TASK_ROWS / cores), 1)
     return blocked.repartition(tasks, *key), tasks
