@@ -19,6 +19,9 @@ HISTORICAL_SUFFIX = "-historical"
 UNKNOWN_KEY = "unknown"
 FOLDER_PARTITIONS = 3
 
+# Messages are small to store but slow to decode. In files of at most so many, a consumer's cores can share them evenly.
+MESSAGES_PER_FILE = 200_000
+
 # Delivery settings of the Kafka producer.
 KAFKA_PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -77,7 +80,7 @@ class FolderTopic:
             )
         )
         with table_settings(messages.sparkSession):
-            rows.write.mode("append").parquet(self.path)
+            rows.write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(self.path)
         return sent.get["messages"]
 
     def stream(self, spark: SparkSession) -> DataFrame:
