@@ -1,6 +1,7 @@
 """The smoothed indicators hold a bounded number of values in Python, and do not depend on where batches end."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, at
@@ -24,3 +25,16 @@ def test_a_batch_is_bounded_in_values_and_changes_no_result(spark, inputs, monke
         # Every level tells how many values were smoothed together with it.
         monkeypatch.setattr(smoothing, "_smooth_runs", lambda values, *_: np.full(len(values), float(len(values))))
         assert indicator(spark, folder).toArrow()[column].to_numpy().max() <= DAYS + BATCH_ROWS
+
+
+def test_a_burst_of_candles_is_smoothed_whole_but_not_at_once(spark, inputs, monkeypatch):
+    closes = 1.0 + np.arange(45_000) % 97
+    folder = inputs(historical_data=[("A", at(milliseconds=step), close) for step, close in enumerate(closes)])
+    found = exponential_moving_averages(spark, folder).orderBy("timestamp").toArrow()
+    fast, slow = (pd.Series(closes).ewm(span=span, adjust=False).mean() for span in (12, 26))
+    wanted = {"ema_12": fast, "ema_26": slow, "signal_line": (fast / slow).ewm(span=9, adjust=False).mean()}
+    for name, values in wanted.items():
+        np.testing.assert_allclose(found[name].to_numpy(), values, rtol=1e-12)
+    # Every level tells how many values were smoothed together with it.
+    monkeypatch.setattr(smoothing, "_smooth_runs", lambda values, *_: np.full(len(values), float(len(values))))
+    assert exponential_moving_averages(spark, folder).toArrow()["signal_line"].to_numpy().max() < len(closes) / 2

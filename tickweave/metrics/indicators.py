@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.operators.smoothing import pack_blocks, with_exponential_averages, with_smoothed
-from tickweave.prices.candles import priced_series
+from tickweave.prices.candles import dealt_candles, priced_deliveries
 from tickweave.prices.daily import daily_closes, day_order
 from tickweave.sources.inputs import read_history
 
@@ -37,7 +37,8 @@ def exponential_moving_averages(
 ) -> DataFrame:
     """Fast and slow exponential averages of each pair's closes, their ratio, and the ratio's own average."""
     fast_name, slow_name = f"ema_{fast}", f"ema_{slow}"
-    blocks = pack_blocks(priced_series(read_history(spark, data_dir)), "close")
+    candles, _ = dealt_candles(priced_deliveries(read_history(spark, data_dir)).where(F.col("id").isNotNull()))
+    blocks = pack_blocks(candles, "close")
     averages = with_exponential_averages(blocks, "close", {fast_name: 2 / (fast + 1), slow_name: 2 / (slow + 1)})
     trend = averages.withColumn("trend_ratio", F.zip_with(fast_name, slow_name, lambda quick, calm: quick / calm))
     lines = with_exponential_averages(trend.drop("close"), "trend_ratio", {"signal_line": 2 / (signal + 1)})

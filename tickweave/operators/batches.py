@@ -18,13 +18,17 @@ _PLACE = "_place"
 BlockFunction = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
-def map_blocks(blocked: DataFrame, function: BlockFunction, schema: StructType | str) -> DataFrame:
+def map_blocks(
+    blocked: DataFrame, function: BlockFunction, schema: StructType | str, max_rows: int | None = None
+) -> DataFrame:
     """Apply ``function`` to rows that have the column :data:`tickweave.operators.blocks.BLOCK`.
 
     Each call receives some whole blocks end to end, each in time order, and every row's place in its block, from 0.
+    A block of more than ``max_rows`` rows arrives as several shorter ones.
     """
     # Only the window binds adaptive execution to keep a block together; an earlier repartition does not.
-    numbered = blocked.withColumn(_PLACE, F.row_number().over(block_order()) - 1)
+    place = F.row_number().over(block_order()) - 1
+    numbered = blocked.withColumn(_PLACE, place % max_rows if max_rows else place)
     return _map_numbered(numbered.sortWithinPartitions("id", BLOCK, "timestamp"), function, schema)
 
 

@@ -17,15 +17,22 @@ from tickweave.operators.batches import array_columns, map_blocks, map_packed
 from tickweave.operators.blocks import BLOCK, with_block
 from tickweave.session import materialize
 
+# A packed block holds at most so many values. Python works on one of them and one Arrow batch at a time.
+PACKED_ROWS = 10_000
+
 
 def pack_blocks(rows: DataFrame, value: str) -> DataFrame:
-    """One row per pair and block of time, with ``timestamp`` and ``value`` as arrays in time order."""
+    """One row per pair and block of time, with ``timestamp`` and ``value`` as arrays in time order.
+
+    Blocks are cut by time, from an estimate of their rows. Here the rows are counted, and long blocks are cut again.
+    """
 
     def pack(blocks: pa.Table, places: np.ndarray) -> pa.Table:
         return _packed(blocks.select(["id", BLOCK, "timestamp", value]), places, ["timestamp", value])
 
     schema = f"id string, {BLOCK} bigint, timestamp array<timestamp>, {value} array<double>"
-    return map_blocks(with_block(rows).select("id", BLOCK, "timestamp", value), pack, schema)
+    packed = map_blocks(with_block(rows).select("id", BLOCK, "timestamp", value), pack, schema, PACKED_ROWS)
+    return packed.withColumn(BLOCK, F.coalesce(F.unix_micros(F.col("timestamp")[0]), BLOCK))
 
 
 def _packed(blocks: pa.Table, places: np.ndarray, arrays: Collection[str]) -> pa.Table:
