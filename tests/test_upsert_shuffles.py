@@ -1,7 +1,9 @@
 """Replacing a few rows of a keyed table moves the others only once."""
 
-from tests.support import rows_of
+from tests.support import assert_same_rows, files_of, rows_of
 from tests.test_plans import final_plan
+from tickweave.session import session_settings
+from tickweave.sources import tables
 from tickweave.sources.tables import KeyedTable, TableSpec
 
 PRICES = TableSpec("prices", "id bigint, price bigint, part bigint", "part", key=("id",))
@@ -22,3 +24,33 @@ def test_stored_rows_take_one_shuffle_from_their_old_files_to_their_new(spark, w
     table.upsert(changes)
     assert [plan.count("Exchange") for plan in plans] == [1, 0]
     assert rows_of(table.read(), "id", "price") == [(key, 1 if key < 90 else 2) for key in range(110)]
+
+
+def test_only_the_rows_between_replaced_ones_are_shuffled(spark, warehouse, many_partitions, monkeypatch):
+    table = KeyedTable(warehouse, PRICES)
+    stored = spark.range(60_000).selectExpr("nullif(id, 0) AS id", "1L AS price", "nullif(id % 2, 0) AS part")
+    table.replace_partitions(stored)
+    moved, exchanged = [], tables._exchanged
+
+    def count_and_exchange(rows, *others):
+        moved.append(rows.count())
+        return exchanged(rows, *others)
+
+    monkeypatch.setattr(tables, "_exchanged", count_and_exchange)
+    is_revised = "id IN (100, 101, 108, 109)"
+    revised = stored.selectExpr("id", f"if({is_revised}, 2, price) AS price", "part")
+    added = spark.createDataFrame([(70_001, 3, 1), (None, 3, None)], PRICES.schema)
+    table.upsert(revised.where(is_revised).union(added))
+    assert_same_rows(table.read(), revised.union(added))
+    assert moved == [10]
+
+
+def test_files_do_not_pile_up_over_many_upserts(spark, warehouse):
+    table, files = KeyedTable(warehouse, PRICES), []
+    table.replace_partitions(spark.range(15_000).selectExpr("id", "1 AS price", "0 AS part"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for key in range(3):
+            table.upsert(spark.range(key, key + 1).selectExpr("id", "2 AS price", "0 AS part"))
+            files.append(len(files_of(table)))
+    assert max(files) <= 2
+    assert rows_of(table.read(), "id", "price") == [(key, 2 if key < 3 else 1) for key in range(15_000)]

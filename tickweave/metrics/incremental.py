@@ -7,7 +7,7 @@ from tickweave.defaults import VOLATILITY_WINDOW
 from tickweave.functions.times import DAY, shifted, utc_week
 from tickweave.metrics.price_index import rebased, with_price_index
 from tickweave.metrics.volatility import with_volatility
-from tickweave.operators.blocks import with_sized_block
+from tickweave.operators.blocks import BLOCK, in_blocks, with_sized_block
 from tickweave.operators.joins import broadcast_if_small
 from tickweave.operators.series import periods_in_reach
 from tickweave.operators.versions import keep_greatest
@@ -60,10 +60,10 @@ def refresh_metrics(warehouse: Warehouse, load: DataFrame, load_name: str) -> Da
 
 def _build(table: KeyedTable, load: DataFrame, load_name: str) -> DataFrame:
     """Write the metrics of the first load, and return the summaries of its weeks."""
-    with cached_in_place(*dealt_candles(load.where(F.col("id").isNotNull()))) as candles:
+    with cached_in_place(*dealt_candles(load.where(F.col("id").isNotNull()), buckets=table.buckets)) as candles:
         arrived = candles.withColumn("week", utc_week("timestamp"))
         metrics = with_volatility(with_price_index(arrived))
-        table.replace_partitions(metrics.withColumn("first_load", F.lit(load_name)))
+        table.replace_partitions(metrics.withColumn("first_load", F.lit(load_name)), in_place=True)
         return _summarise_weeks(arrived)
 
 
@@ -86,14 +86,15 @@ def affected_metrics(stored: DataFrame, arrived: DataFrame, scope: DataFrame, lo
     stored = stored.select(*CANDLE_KEY, *DELIVERY_ORDER, "week", "first_load", F.lit(True).alias("stored"))
     versions = stored.unionByName(arrived.withColumn("stored", F.lit(False)), allowMissingColumns=True)
     versions = versions.join(broadcast_if_small(scope, scope.count()), ["id", "week"])
+    # A candle has at most two versions here. They meet in its block, where the windows need it too.
     candles = keep_greatest(
-        versions,
-        [*CANDLE_KEY, "week"],
+        in_blocks(with_sized_block(versions, versions)),
+        ["id", BLOCK, "timestamp", "week"],
         [*DELIVERY_ORDER, "stored", "base", "base_moved"],
         first_load=F.coalesce(F.max("first_load"), F.lit(load_name)),
     )
     return (
-        with_volatility(with_sized_block(candles.withColumn("changed", ~F.col("stored")), versions), changed="changed")
+        with_volatility(candles.withColumn("changed", ~F.col("stored")), changed="changed")
         .where(F.col("affected") | F.col("base_moved"))
         .withColumn("price_index", rebased("close", "base"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import DAY, HOUR, MICROS, bucket_number
+from tickweave.functions.times import DAY, HOUR, MICROS, bucket_number, utc_week
 from tickweave.operators.joins import broadcast_if_small
 from tickweave.session import materialize
 
@@ -22,6 +22,9 @@ BLOCK_ROWS = 250_000
 # So many rows of whole blocks are sorted by one task in some tens of megabytes.
 TASK_ROWS = 500_000
 
+# Rows with this column are placed by their block alone, which they share with the other pairs of their lane.
+IN_LANES = "_in_lanes"
+
 
 def with_block(rows: DataFrame, seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Add :data:`BLOCK` by the calendar, unless the rows have it already."""
@@ -35,6 +38,10 @@ def _calendar_block(seconds: int = BLOCK_SECONDS) -> Column:
     return F.coalesce(bucket_number("timestamp", seconds) * (seconds * MICROS), F.lit(0))
 
 
+def _week_block() -> Column:
+    return F.coalesce(F.unix_date(utc_week("timestamp")).cast("bigint") * (DAY * MICROS), F.lit(0))
+
+
 def crowded_blocks(deliveries: DataFrame) -> DataFrame | None:
     """The calendar blocks with too many timestamps for one task, and how many ``parts`` they need; None without any.
 
@@ -58,7 +65,7 @@ def with_sized_block(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     widths = broadcast_if_small(materialize(_span_widths(in_crowded)), count)
     time = F.unix_micros("timestamp")
     start = F.coalesce(time - (time - F.col(BLOCK)) % F.col("_width"), BLOCK)
-    return blocked.join(widths, ["id", BLOCK], "left").select(*rows.columns, start.alias(BLOCK))
+    return blocked.join(widths, ["id", BLOCK], "left").select(*rows.drop(BLOCK).columns, start.alias(BLOCK))
 
 
 def _span_widths(deliveries: DataFrame) -> DataFrame:
@@ -75,29 +82,47 @@ def _distinct_times() -> Column:
 
 def in_blocks(rows: DataFrame) -> DataFrame:
     """Bring each block's rows together. Spark leaves the shuffle out for rows that are already so placed."""
-    return with_block(rows).repartition("id", BLOCK)
+    return rows.repartition(BLOCK) if IN_LANES in rows.columns else with_block(rows).repartition("id", BLOCK)
 
 
-def deal_blocks(deliveries: DataFrame, drop_copies: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+def deal_blocks(
+    deliveries: DataFrame, drop_copies: Callable[[DataFrame], DataFrame], buckets: int = 0
+) -> tuple[DataFrame, int]:
     """Deal deliveries by block to tasks of about :data:`TASK_ROWS` rows. Return them and the number of tasks.
 
     Adaptive execution would size the tasks by compressed bytes, which say little about the memory that candles take.
     Only the blocks that are too large as delivered take another shuffle first, to ``drop_copies``, and are then cut.
+
+    Given the ``buckets`` of a table that is partitioned by week and pair, blocks are weeks and are placed
+    :data:`IN_LANES`. A task then holds the rows of a few partitions, and can write them without another shuffle.
     """
-    key, blocked = ["id", BLOCK], deliveries.withColumn(BLOCK, _calendar_block())
+    block = _week_block() if buckets else _calendar_block()
+    key, blocked = ["id", BLOCK], deliveries.withColumn(BLOCK, block)
     sizes = materialize(blocked.groupBy(*key).count())
     is_large = F.col("count") > BLOCK_ROWS
     rows, large_blocks = sizes.agg(F.zeroifnull(F.sum("count")), F.count_if(is_large)).first()
     if large_blocks:
         large = broadcast_if_small(sizes.where(is_large), large_blocks)
         # Finding the cuts takes two more passes, which need not go over all the other blocks.
-        in_large = materialize(drop_copies(blocked.join(large, key, "left_semi").drop(BLOCK)))
+        in_large = materialize(drop_copies(blocked.join(large, key, "left_semi").drop(BLOCK))).withColumn(BLOCK, block)
         blocked = blocked.join(large, key, "left_anti").unionByName(with_sized_block(in_large, in_large))
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
     tasks = cores * max(math.ceil(rows / TASK_ROWS / cores), 1)
+    if buckets:
+        return _in_lanes(blocked, sizes, buckets).repartition(tasks, BLOCK), tasks
     return blocked.repartition(tasks, *key), tasks
 
 
+def _in_lanes(blocked: DataFrame, sizes: DataFrame, buckets: int) -> DataFrame:
+    """Split each bucket's pairs into lanes that fill about half a task in the busiest week.
+
+    The number of its lane is added to all blocks of a pair, which keeps their order.
+    """
+    busiest = sizes.groupBy(BLOCK).agg(F.sum("count").alias("rows")).agg(F.max("rows")).first()[0] or 1
+    lanes = buckets * math.ceil(2 * busiest / TASK_ROWS / buckets)
+    return blocked.withColumns({BLOCK: F.col(BLOCK) + F.pmod(F.xxhash64("id"), F.lit(lanes)), IN_LANES: F.lit(True)})
+
+
 def block_order() -> WindowSpec:
     """The rows of one block of one pair, in time order."""
     return Window.partitionBy("id", BLOCK).orderBy("timestamp")

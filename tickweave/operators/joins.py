@@ -25,6 +25,21 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(count) else rows.hint("merge")
 
 
+def spans_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per value of the leading columns of ``key``, the ``low`` and ``high`` of its last, as a struct of that name."""
+    *leading, last = key
+    return rows.groupBy(*leading).agg(F.struct(F.min(last).alias("low"), F.max(last).alias("high")).alias(last))
+
+
+def join_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """The ``rows`` inside (``left_semi``) or outside (``left_anti``) some :func:`spans_of` that fit a broadcast."""
+    *leading, last = spans.columns
+    span = F.col("_span")
+    alike = [F.col(name).eqNullSafe(span[name]) for name in leading]
+    inside = F.col(last).between(span[last]["low"], span[last]["high"])
+    return rows.join(F.broadcast(spans.select(F.struct("*").alias("_span"))), [*alike, inside], how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with a lookup of one row per key, spreading each key's rows by the column ``spread_by``."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))

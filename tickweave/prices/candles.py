@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickweave import schemas
 from tickweave.functions.numbers import finite, is_price
 from tickweave.functions.times import utc_date
-from tickweave.operators.blocks import BLOCK, deal_blocks, with_sized_block
+from tickweave.operators.blocks import BLOCK, IN_LANES, deal_blocks, with_sized_block
 from tickweave.operators.versions import keep_greatest
 from tickweave.sources.inputs import read_history
 from tickweave.sources.tables import ResultTable, TableSpec
@@ -44,15 +44,16 @@ def candle_series(history: DataFrame, *columns: str) -> DataFrame:
     return with_sized_block(latest_candles(history, *columns).drop("ingestion_timestamp"), history)
 
 
-def dealt_candles(history: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+def dealt_candles(history: DataFrame, *columns: str, buckets: int = 0) -> tuple[DataFrame, int]:
     """:func:`latest_candles` with their blocks, dealt to tasks of bounded size, and the number of those tasks.
 
     The copies of a candle meet in its block, so one shuffle serves both to drop them and to place the rest.
+    With ``buckets``, it also lays them out for a table of weeks that has so many buckets of pairs.
     """
     order = [*DELIVERY_ORDER, *columns]
     deliveries = history.select(*CANDLE_KEY, *order).withColumn("close", finite(F.col("close")))
-    dealt, tasks = deal_blocks(deliveries, lambda copies: latest_candles(copies, *columns))
-    return keep_greatest(dealt, ["id", BLOCK, "timestamp"], order), tasks
+    dealt, tasks = deal_blocks(deliveries, lambda copies: latest_candles(copies, *columns), buckets)
+    return keep_greatest(dealt, ["id", BLOCK, "timestamp", *([IN_LANES] if buckets else [])], order), tasks
 
 
 def priced_series(history: DataFrame) -> DataFrame:

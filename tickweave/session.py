@@ -78,6 +78,8 @@ def cached_in_place(rows: DataFrame, tasks: int) -> Iterator[DataFrame]:
     """:func:`cached` for rows that are dealt by a key to so many ``tasks``. Steps by that key then need no shuffle."""
     # Spark deals the rows anew for every step that would have another number of tasks, or after it has merged some.
     settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    # It would also deal them anew for a join on more columns than they are dealt by.
+    settings["spark.sql.requireAllClusterKeysForCoPartition"] = "false"
     with session_settings(rows.sparkSession, settings), cached(rows):
         # Only a cache that is filled tells how its rows are placed.
         rows.count()

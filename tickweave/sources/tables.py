@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickweave import schemas
+from tickweave.operators.joins import fits_broadcast, join_spans, spans_of
 from tickweave.operators.versions import keep_greatest
-from tickweave.session import table_settings
+from tickweave.session import session_settings, table_settings
 from tickweave.sources.files import count_matches, is_flag_raised, make_folder, next_number, release, set_flag, stash
 from tickweave.sources.warehouse import Warehouse
 
@@ -31,6 +32,12 @@ BUSY_WRITERS = 4
 # A partition of a change table is compacted once it has more files than this.
 MAX_FILES = 32
 
+# The files that an upsert rewrites are merged if on average they hold fewer rows than this.
+MIN_FILE_ROWS = 10_000
+
+# Rows that are copied between files are sorted by their writer, where they take several times their stored size.
+_COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "256k"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Rows with this column already lie together by partition, so they are written without a shuffle.
@@ -77,6 +84,7 @@ class Table:
 
     bookkeeping: tuple[str, ...] = ()
     overwrite_mode = "dynamic"
+    encoding: tuple[tuple[str, str], ...] = ()
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spark = warehouse.spark
@@ -129,7 +137,8 @@ class Table:
     def recover(self) -> None:
         """Complete a rewrite that was broken off. A writer that reads the table must call this first."""
         if is_flag_raised(self.spark, self._unfinished):
-            self._insert(self.spark.read.parquet(self._staged), overwrite=True)
+            with session_settings(self.spark, _COPY_SETTINGS):
+                self._insert(self.spark.read.parquet(self._staged), overwrite=True)
             set_flag(self.spark, self._unfinished, False)
 
     def _partition_name(self) -> Column:
@@ -146,8 +155,8 @@ class Table:
 
         The rows are staged first, so they are not lost if the process dies while the partitions are being swapped.
         """
-        with table_settings(rows.sparkSession):
-            rows.write.mode("overwrite").parquet(self._staged)
+        with table_settings(rows.sparkSession), session_settings(rows.sparkSession, _COPY_SETTINGS):
+            rows.write.mode("overwrite").options(**dict(self.encoding)).parquet(self._staged)
         set_flag(self.spark, self._unfinished, True)
         self.recover()
 
@@ -182,10 +191,11 @@ class Table:
 
     def _create(self) -> None:
         make_folder(self.spark, self.path)
+        encoding = "".join(f", '{name}' '{value}'" for name, value in self.encoding)
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({self._columns})
-            USING parquet OPTIONS (partitionOverwriteMode '{self.overwrite_mode}')
+            USING parquet OPTIONS (partitionOverwriteMode '{self.overwrite_mode}'{encoding})
             PARTITIONED BY ({self.spec.partition_by}) LOCATION {{path}}
             """,
             path=self.path,
@@ -240,10 +250,17 @@ class LoadTable(Table):
 class KeyedTable(Table):
     """A table whose files hold each key once. It is cheap to read, but replacing a row rewrites its partition."""
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in, and leave the others untouched."""
+    # Sorted by key, neighbouring times are close. Parquet's second version stores just their differences.
+    encoding = (("compression", "zstd"), ("parquet.writer.version", "v2"))
+
+    def replace_partitions(self, rows: DataFrame, in_place: bool = False) -> None:
+        """Make ``rows`` the whole content of the partitions they fall in, and leave the others untouched.
+
+        Rows that already lie together by partition can be written ``in_place``, without a shuffle.
+        """
         self.recover()
-        self._insert(self._conform(rows), overwrite=True)
+        rows = self._conform(rows)
+        self._insert(rows.withColumn(_IN_PLACE, F.lit(True)) if in_place else rows, overwrite=True)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(the stored rows with the keys of rows, rows)``, as far as that differs from them."""
@@ -261,15 +278,37 @@ class KeyedTable(Table):
         key, changes = list(self.spec.key), stash(self._bucketed(self._conform(rows)))
         touched = self.partitions_of(changes)
         place = list(dict.fromkeys([*self._levels, *key]))
-        replaced = stash(self.stored(touched).join(changes, key, "left_semi").select(*place))
+        replaced = stash(self._with_keys_of(self.stored(touched), changes).select(*place))
         replacing = self.partitions_of(replaced)
         is_replacing = self._partition_name().isin(replacing)
         if replacing:
-            self._rewrite(_exchanged(self.stored(replacing), replaced, changes.where(is_replacing)))
+            self._exchange(replacing, replaced, changes.where(is_replacing))
         if len(touched) > len(replacing):
             self._insert(changes.where(~is_replacing), overwrite=False)
         release(changes, replaced)
 
+    def _with_keys_of(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The ``stored`` rows with the key of a change. Those outside the changes' spans are not shuffled to see."""
+        key, levels = list(self.spec.key), [level for level in self._levels if level not in self.spec.key]
+        spans = spans_of(changes, [*levels, *key]).drop(*levels)
+        near = join_spans(stored, spans, "left_semi") if fits_broadcast(spans.count()) else stored
+        return near.join(changes, key, "left_semi")
+
+    def _exchange(self, partitions: Collection[str], replaced: DataFrame, changes: DataFrame) -> None:
+        """Rewrite ``partitions`` with the ``changes`` in place of the ``replaced`` rows.
+
+        Only stored rows that lie between replaced ones are shuffled; the others are copied from file to file. That
+        leaves more files each time, so once they are small all rows take the shuffle, which merges them.
+        """
+        stored, spans = self.stored(partitions), spans_of(replaced, replaced.columns)
+        files = count_matches(self.spark, f"{self.path}/{{{','.join(partitions)}}}/part-*")
+        if stored.count() < files * MIN_FILE_ROWS or not fits_broadcast(spans.count()):
+            self._rewrite(_exchanged(stored, replaced, changes))
+        else:
+            patch = stash(_exchanged(join_spans(stored, spans, "left_semi"), replaced, changes))
+            self._rewrite(join_spans(stored, spans, "left_anti").withColumn(_IN_PLACE, F.lit(True)).unionByName(patch))
+            release(patch)
+
 
 def _exchanged(stored: DataFrame, replaced: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``changes`` and the ``stored`` rows other than those ``replaced``, which are named by partition and key.
